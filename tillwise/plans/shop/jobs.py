@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.concurrency import map_concurrently
+from tillwise.concurrency import run_concurrently
 from tillwise.operators.joins import hot_key_splits
 from tillwise.operators.profiling import null_counts
 from tillwise.plans.packs import publish_pack
@@ -193,15 +193,15 @@ def shop_report_pack(spark: SparkSession, folder: str, output_folder: str | None
     events, transactions, customers = sources.values()
     lines = catalog.read_lines(spark, folder)
 
-    preparations = [
+    counts, searches, products, items, splits, _ = run_concurrently(
+        spark,
         lambda: materialize(clicks.event_counts(events, "session_id", "event_name", "traffic_source", "event_month")),
         lambda: materialize(clicks.search_counts(events)),
         lambda: materialize(catalog.products(lines)),
         lambda: booking_items_explode(spark, folder, output.folder),
         lambda: hot_key_splits(transactions, "session_id"),
         lambda: output.write("source_counts", null_counts({**sources, "shop_catalog_lines": lines})),
-    ]
-    counts, searches, products, items, splits, _ = map_concurrently(spark, lambda step: step(), preparations)
+    )
 
     people = shoppers.shopper_attributes(customers, transactions, REPORT_DATE)
     bought = items.select("booking_id", "session_id", "customer_id", "product_id")

@@ -13,6 +13,11 @@ def _files() -> dict[str, Path]:
     return {file.stem: file for file in sorted(Path(__file__).parent.glob("**/sql/*.sql"))}
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions."""
+    return set(_files())
+
+
 def _uses(name: str) -> list[str]:
     """The definitions that this one rests on, each after those that it needs itself."""
     line = re.search(r"^-- uses: (.+)$", _files()[name].read_text(), re.MULTILINE)
