@@ -2,7 +2,10 @@
 
 import pytest
 
+from tests.odd_tables import odd_tables
+from tests.support import data_folder, write_tables
 from tillwise.session import build_session
+from tillwise.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +24,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def generated_folder() -> str:
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles spread over several tasks and joins unbroadcast, as large ones would be."""

@@ -2,17 +2,22 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.sources.delimited import write_csv
 from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.tables import read_table
 from tillwise.sql_definitions import sql_definition
 
 
@@ -29,6 +34,24 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def export_csv(spark: SparkSession, source: str, folder: Path, names: Iterable[str], extension: str = "csv") -> str:
+    """Copy input tables into a new input folder as comma- or tab-separated exports."""
+    for name in names:
+        write_csv(read_table(spark, source, name), f"{folder}/{name}.{extension}", "," if extension == "csv" else "\t")
+    return str(folder)
+
+
+def read_frame(folder: str | Path, name: str) -> pd.DataFrame:
+    """An input table, or a published one, read without Spark."""
+    published = Path(folder) / name
+    return pq.read_table(published if published.exists() else f"{published}.parquet").to_pandas()
+
+
+def to_frame(rows: DataFrame) -> pd.DataFrame:
+    """A small result in pandas."""
+    return rows.toArrow().to_pandas()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:
@@ -39,15 +62,21 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def defined_frame(folder: str, definition: str) -> pd.DataFrame:
+    """The result of a SQL definition in pandas."""
+    return run_sql(folder, sql_definition(definition)).to_pandas()
+
+
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
+    row = [value.item() if isinstance(value, np.generic) else value for value in row]
+    exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [float(f"{value:.6g}") for value in row if isinstance(value, float)]
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that depends on their values only."""
-    columns = (table.toArrow() if isinstance(table, DataFrame) else table).to_pydict().values()
-    return sorted(zip(*columns), key=_sort_key)
+    columns = (table.toArrow() if isinstance(table, DataFrame) else table).columns
+    return sorted(zip(*[column.to_pylist() for column in columns]), key=_sort_key)
 
 
 def _same_value(left, right) -> bool:
@@ -72,3 +101,16 @@ def assert_matches_sql(result: DataFrame, folder: str, definition: str) -> int:
     assert types == expected_types, f"\nfound  {types}\nwanted {expected_types}"
     assert_rows(actual, rows_of(expected))
     return actual.num_rows
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan: a tree of numbered operators, followed by the details of each."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def executed_scans(rows: DataFrame, table: str) -> int:
+    """How often the final adaptive plans of a collected result, subqueries included, scan a table."""
+    plan = physical_plan(rows)
+    final_trees = "".join(re.findall(r"(?s)== Final Plan ==(.*?)== Initial Plan ==", plan))
+    scans = re.findall(rf"\((\d+)\) Scan parquet.*\n(?:.+\n)*?Location: .*/{table}\.parquet", plan)
+    return len(set(scans) & set(re.findall(r"Scan parquet +\((\d+)\)", final_trees)))

@@ -41,8 +41,8 @@ def weekday_name(weekday: ColumnOrName) -> Column:
 
 def _whole_units(start: ColumnOrName, end: ColumnOrName, unit: str) -> Column:
     span = as_column(end) - as_column(start)
-    toward_zero = span.cast(f"interval {unit}")
-    return toward_zero.cast("bigint") - (span < toward_zero).cast("bigint")
+    toward_zero = span.cast(f"interval {unit}").cast("bigint")
+    return toward_zero - (span < toward_zero.cast(f"interval {unit}")).cast("bigint")
 
 
 def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -18,12 +18,11 @@ def first_match(rules: Mapping[str, Column], default: Column | str | None = None
     return choice.otherwise(default)
 
 
-def group_label(
-    value: ColumnOrName, groups: Mapping[str, Sequence[str]], default: Column | str | None = None
-) -> Column:
+def group_label(value: ColumnOrName, groups: Mapping[str, Sequence], default: Column | str | None = None) -> Column:
     """The label of the group that lists the value, else `default`."""
-    value = as_column(value)
-    return first_match({label: value.isin(*members) for label, members in groups.items()}, default)
+    labels = {member: label for label, members in groups.items() for member in members}
+    lookup = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
+    return F.coalesce(F.try_element_at(lookup, as_column(value)), F.lit(default))
 
 
 def recode(value: ColumnOrName, groups: Mapping[str, Sequence[str]]) -> Column:

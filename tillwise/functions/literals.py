@@ -1,12 +1,13 @@
 """Reading records that were exported as Python literals, like `{'quantity': 1, 'promo_code': None}`.
 
-A JSON reader would miss `None` and Python's escapes, and would salvage parts of cut-off text. Here a pattern
-first checks the whole text, then the values are cut out of it. Values are quoted strings, decimal integers
-and `None`. Every repetition is possessive, so time is linear and no stack grows, however long the text.
+A JSON reader alone would miss `None` and Python's escapes, and would salvage parts of cut-off text. Here a
+pattern first checks the whole text, and then the values are cut out of it. Values are quoted strings, decimal
+integers and `None`. Nearly all texts are laid out just as Python prints them, so that cheap case is tried first.
+Every repetition is possessive, so time is linear and no stack grows, however long the text.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import permutations
 
 from pyspark.sql import Column
@@ -34,51 +35,35 @@ _STRING = rf"""(?:'(?:[^'\\\n\r]++|{_ESCAPE})*+'|"(?:[^"\\\n\r]++|{_ESCAPE})*+")
 _INTEGER = r"[-+]?+(?:[1-9]\d*+|0++)"
 _VALUE = rf"(?:{_STRING}|{_INTEGER}|None)"
 
+# Values that need no decoding and no range check.
+_PLAIN_STRING = r"'[^'\\\p{Cntrl}]*+'"
+_PLAIN_INTEGER = r"(?:[1-9]\d{0,17}+|0)"
+
 
 def _entry(key: str, value: str) -> str:
     return rf"{key}\s*+:\s*+{value}"
 
 
-def _quoted(key: str) -> str:
-    return rf"""(?:'{re.escape(key)}'|"{re.escape(key)}")"""
+def _as_printed(opening: str, element: str, closing: str) -> str:
+    """A whole text of elements between brackets, separated by a comma and a space."""
+    return rf"\A\{opening}(?:{element})(?:, (?:{element}))*+\{closing}\z"
 
 
-def _whole_text(opening: str, element: str, closing: str) -> str:
-    """Elements between brackets, separated by commas; a last comma is allowed."""
+def _in_any_layout(opening: str, element: str, closing: str) -> str:
+    """A whole text of elements between brackets, with any white space and perhaps a last comma."""
     return rf"\A\s*+\{opening}\s*+(?:{element}\s*+(?:,\s*+|(?=\{closing})))*+\{closing}\s*+\z"
 
 
-def is_record(text: ColumnOrName) -> Column:
-    """Whether the text is one flat record with string keys."""
-    return as_column(text).rlike(_whole_text("{", _entry(_STRING, _VALUE), "}"))
-
-
-def record_entries(text: ColumnOrName) -> Column:
-    """The `keys` and `values` of a flat record as written, last entry first; null for any other text."""
-    entry = F.lit(_entry(f"({_STRING})", f"({_VALUE})"))
-    keys, values = (F.reverse(F.regexp_extract_all(text, entry, group)) for group in (1, 2))
-    return F.when(is_record(text), F.struct(keys.alias("keys"), values.alias("values")))
-
-
-def entry_value(entries: ColumnOrName, key: str) -> Column:
-    """The value of a key in `record_entries`, as written. As in Python, the last of equal keys wins."""
-    keys, values = as_column(entries)["keys"], as_column(entries)["values"]
-    positions = [F.nullif(F.array_position(keys, f"{quote}{key}{quote}"), F.lit(0)) for quote in "'\""]
-    return F.get(values, (F.least(*positions) - 1).cast("int"))
-
+def _using(value: Column, build: Callable[[Column], Column]) -> Column:
+    """`build(value)` with the value computed once; Spark shares no work inside a conditional branch."""
+    return F.get(F.transform(F.array(value), build), 0)
 
-def integer_value(literal: ColumnOrName) -> Column:
-    """The 64-bit integer that a literal stands for; null for any other literal."""
-    return as_column(literal).try_cast("bigint")
 
-
-def string_value(literal: ColumnOrName) -> Column:
-    """The text that a quoted literal stands for, with escapes decoded; null for any other literal."""
-    literal = as_column(literal)
-    body = F.substring(literal, 2, F.length(literal) - 2)
-    pieces = F.regexp_extract_all(body, F.lit(rf"{_ESCAPE}|[^\\]++"), 0)
-    text = F.when(literal.contains("\\"), F.array_join(F.transform(pieces, _unescape), "")).otherwise(body)
-    return F.when(literal.startswith("'") | literal.startswith('"'), text)
+def _character(hex_digits: Column) -> Column:
+    """The character with this code point. A surrogate, which UTF-8 cannot hold, becomes U+FFFD."""
+    code_point = F.regexp_replace(F.lpad(hex_digits, 8, "0"), "(?i)0000d[89a-f]..", "0000fffd")
+    byte_order_mark = F.lit("0000feff")
+    return F.decode(F.unhex(F.concat(byte_order_mark, code_point)), "UTF-32")
 
 
 def _unescape(piece: Column) -> Column:
@@ -91,28 +76,52 @@ def _unescape(piece: Column) -> Column:
     )
 
 
-def _character(hex_digits: Column) -> Column:
-    """The character with this code point. A surrogate, which UTF-8 cannot hold, becomes U+FFFD."""
-    code_point = F.regexp_replace(F.lpad(hex_digits, 8, "0"), "(?i)0000d[89a-f]..", "0000fffd")
-    byte_order_mark = F.lit("0000feff")
-    return F.decode(F.unhex(F.concat(byte_order_mark, code_point)), "UTF-32")
+def _string_value(literal: Column) -> Column:
+    """The text that a quoted literal stands for; null for any other literal."""
+    pieces = F.regexp_extract_all(F.substring(literal, 2, F.length(literal) - 2), F.lit(rf"{_ESCAPE}|[^\\]++"), 0)
+    return F.when(literal.rlike("\\A['\"]"), F.array_join(F.transform(pieces, _unescape), ""))
 
 
-def integer_records(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """A list of records with exactly these keys, each a 64-bit integer or None, as an array of structs.
+def typed_record(text: ColumnOrName, text_keys: Sequence[str], integer_keys: Sequence[str]) -> Column:
+    """A flat record with string keys as a struct of the given keys; null for any other text.
 
-    Any other text gives null.
+    A field is null if its key is absent, None, of the other type or beyond 64 bits. As in Python, the last of
+    equal keys wins.
     """
     text = as_column(text)
-    entries = [_entry(_quoted(key), rf"(?:{_INTEGER}|None)") for key in keys]
+    kinds = {**dict.fromkeys(text_keys, "string"), **dict.fromkeys(integer_keys, "bigint")}
+    plain_values = {"string": _PLAIN_STRING, "bigint": _PLAIN_INTEGER}
+    plain_entry = "|".join(f"'{re.escape(key)}': {plain_values[kind]}" for key, kind in kinds.items())
+    as_json = F.from_json(text, ", ".join(f"`{key}` {kind}" for key, kind in kinds.items()))
+
+    def decoded(literal: Column) -> Column:
+        return F.struct(_string_value(literal).alias("string"), literal.try_cast("bigint").alias("bigint"))
+
+    def field(keys_and_values: Column, key: str) -> Column:
+        values = F.filter(keys_and_values, lambda _, at: (at % 2 == 1) & (F.get(keys_and_values, at - 1).string == key))
+        return F.try_element_at(values, F.lit(-1))[kinds[key]].alias(key)
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(_VALUE), 0), decoded)
+    by_tokens = _using(tokens, lambda keys_and_values: F.struct(*[field(keys_and_values, key) for key in kinds]))
+    is_record = text.rlike(_in_any_layout("{", _entry(_STRING, _VALUE), "}"))
+    return F.when(text.rlike(_as_printed("{", plain_entry, "}")), as_json).when(is_record, by_tokens)
+
+
+def is_integer_records(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """Whether the text is a list of records with exactly these keys, each a 64-bit integer or None."""
+    text, names = as_column(text), [re.escape(key) for key in keys]
+    printed = ", ".join(f"'{name}': (?:{_PLAIN_INTEGER}|None)" for name in names)
+    entries = [_entry(f"""(?:'{name}'|"{name}")""", f"(?:{_INTEGER}|None)") for name in names]
     any_order = "|".join(r"\s*+,\s*+".join(order) for order in permutations(entries))
-    well_formed = text.rlike(_whole_text("[", rf"\{{\s*+(?:{any_order})\s*+,?+\s*+\}}", "]"))
+    well_formed = text.rlike(_in_any_layout("[", rf"\{{\s*+(?:{any_order})\s*+,?+\s*+\}}", "]"))
 
-    long_numbers = F.regexp_extract_all(text, F.lit(r"-?\d{19,}+"), 0)
-    in_range = F.size(F.array_compact(long_numbers.try_cast("array<bigint>"))) == F.size(long_numbers)
+    # A number beyond 64 bits is cast to null, which sorts first.
+    numbers = F.sort_array(F.regexp_extract_all(text, F.lit(r"-?\d++"), 0).try_cast("array<bigint>"))
+    in_range = (F.array_size(numbers) == 0) | F.get(numbers, 0).isNotNull()
+    return text.rlike(_as_printed("[", rf"\{{{printed}\}}", "]")) | (well_formed & in_range)
 
-    def values_of(key: str) -> Column:
-        entry = _entry(f"{re.escape(key)}['\"]", r"([-+\w]++)")
-        return F.regexp_extract_all(text, F.lit(entry), 1).try_cast("array<bigint>").alias(key)
 
-    return F.when(well_formed & in_range, F.arrays_zip(*map(values_of, keys)))
+def integer_field(text: ColumnOrName, key: str) -> Column:
+    """The values of one key, record by record, in a text that `is_integer_records`."""
+    entry = _entry(f"{re.escape(key)}['\"]", r"([-+\w]++)")
+    return F.regexp_extract_all(text, F.lit(entry), 1).try_cast("array<bigint>")

@@ -5,6 +5,7 @@ fine grid. Only the best start for each k is then carried to convergence on all
 pass, so the points themselves are read just a few times.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -27,7 +28,7 @@ GRID_CELLS = 128 * 128
 MAX_PASSES = 100
 
 # Refining stops once moving the centres would remove less than this share of the sum of squares.
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -38,24 +39,23 @@ class Clustering:
     sum_of_squares: float
 
 
-def _squared_distances(columns: Sequence[str], centres: Centres) -> Column:
-    coordinates = [F.col(column) for column in columns]
-    return F.array(*[row_sum([F.pow(x - at, 2) for x, at in zip(coordinates, centre)]) for centre in centres])
-
-
 def assign(points: DataFrame, columns: Sequence[str], centres: Mapping[int, Centres]) -> DataFrame:
     """One row per point and `k`, with its nearest centre's number, `cluster`, and its `squared_distance` to it."""
-    distances = F.col("distances")
-    options = [
-        F.struct(F.lit(k).alias("k"), _squared_distances(columns, of_k).alias("distances"))
-        for k, of_k in centres.items()
-    ]
-    typed_options = F.array(*options).cast("array<struct<k int, distances array<double>>>")
-    return points.select("*", F.inline(typed_options)).select(
-        *points.columns,
-        "k",
-        (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("cluster"),
-        F.array_min(distances).alias("squared_distance"),
+    # As one constant value, the centres stay out of the generated code, which is then compiled once for all passes.
+    listed = json.dumps([{"k": k, "centres": of_k} for k, of_k in centres.items()])
+    options = F.from_json(F.lit(listed), "array<struct<k int, centres array<array<double>>>>")
+
+    def squared_distance(centre: Column) -> Column:
+        return row_sum([F.pow(F.col(column) - centre[axis], 2) for axis, column in enumerate(columns)])
+
+    most = max([1, *map(len, centres.values())])
+    distances = F.array(*[squared_distance(F.get("centres", cluster)) for cluster in range(most)])
+    nearest = F.array_min("distances")
+    return (
+        points.select("*", F.inline(options))
+        .withColumn("distances", distances)
+        .withColumn("cluster", (F.array_position("distances", nearest) - 1).cast("int"))
+        .select(*points.columns, "k", "cluster", nearest.alias("squared_distance"))
     )
 
 

@@ -39,8 +39,8 @@ def category_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[s
 
 
 def ordinal(column: str, levels: Sequence[str]) -> Column:
-    """A value's position among the levels, from 0; -1 for an unseen value."""
-    return F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(column)) - 1
+    """A value's position among the levels, from 0; -1 for null or an unseen value."""
+    return F.zeroifnull(F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(column))) - 1
 
 
 def one_hot(column: str, levels: Sequence[str]) -> dict[str, Column]:

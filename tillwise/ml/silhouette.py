@@ -24,9 +24,10 @@ from tillwise.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The grids to try, in cells per cluster. The last one bounds what is collected and broadcast.
-CELLS_PER_CLUSTER = (12**2, 48**2, 192**2)
+CELLS_PER_CLUSTER = (10**2, 20**2, 50**2, 200**2)
 
-_DISTANCES_AT_ONCE = 100_000
+# Few enough to stay in a processor's cache.
+_DISTANCES_AT_ONCE = 15_000
 
 
 class _Cells(NamedTuple):
@@ -36,11 +37,17 @@ class _Cells(NamedTuple):
 
     def distance_sums(self, coordinates: np.ndarray) -> np.ndarray:
         """Two rows: the least and the most that each point's distances to all members can sum to."""
-        bounds = []
-        for block in np.array_split(coordinates, 1 + len(coordinates) * len(self.points) // _DISTANCES_AT_ONCE):
-            squares = sum(np.subtract.outer(own, other) ** 2 for own, other in zip(block.T, self.centres.T))
-            bounds.append([np.sqrt(squares) @ self.points, np.sqrt(squares + self.spreads) @ self.points])
-        return np.hstack(bounds)
+        # |x - c|² = x·(-2c) + |x|² + |c|² is one matrix product; measuring from a centre keeps it precise.
+        x, c = coordinates - self.centres[0], self.centres - self.centres[0]
+        left = np.column_stack([x, np.square(x).sum(axis=1), np.ones(len(x))])
+        bounds = np.empty((2, len(x)))
+        step = max(1, _DISTANCES_AT_ONCE // len(c))
+        for sums, spreads in zip(bounds, (0, self.spreads)):
+            right = np.vstack([-2 * c.T, np.ones(len(c)), np.square(c).sum(axis=1) + spreads])
+            for start in range(0, len(x), step):
+                squares = left[start : start + step] @ right
+                sums[start : start + step] = np.sqrt(np.abs(squares, out=squares), out=squares) @ self.points
+        return bounds
 
 
 def _silhouette_bounds(coordinates: np.ndarray, own: _Cells, others: list[_Cells]) -> np.ndarray:

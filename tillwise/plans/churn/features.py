@@ -72,7 +72,7 @@ def session_features(transactions: DataFrame, clicks: DataFrame, period_of: Peri
 
 
 def _spending(transactions: DataFrame, period_of: PeriodOf) -> DataFrame:
-    quantities = F.array_compact(item_list()["quantity"])
+    quantities = F.array_compact(item_list("quantity")["quantity"])
     measures = {
         "amount": F.col("total_amount"),
         "quantity": F.aggregate(quantities, F.lit(None).cast("bigint"), lambda sum_, one: F.zeroifnull(sum_) + one),
@@ -115,7 +115,7 @@ def _usual_payment(transactions: DataFrame, period_of: PeriodOf) -> DataFrame:
 
 
 def _variety(transactions: DataFrame, catalog: DataFrame, period_of: PeriodOf) -> DataFrame:
-    paid, product_id = purchases(transactions), F.explode(item_list()["product_id"])
+    paid, product_id = purchases(transactions), F.explode(item_list("product_id")["product_id"])
     bought = paid.select(period_of("created_at").alias(PERIOD), "customer_id", product_id.alias("product_id"))
     look = F.struct("base_colour", "product_year", "product_name")
     named = catalog.where(F.col("product_name").isNotNull()).select("product_id", look.alias("look"))

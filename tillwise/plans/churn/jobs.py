@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.concurrency import run_concurrently
 from tillwise.ml.classifiers import GaussianBayes, Logistic
+from tillwise.ml.metrics import classification_report, roc_curve
 from tillwise.plans.churn import baseline, features, models, risk, snapshots, training
-from tillwise.plans.churn.features import KEYS
+from tillwise.plans.churn.features import KEYS, PERIOD
 from tillwise.plans.churn.models import SCORING_MODEL, ChurnData
 from tillwise.plans.churn.snapshots import LABEL, ShopHistory
 from tillwise.plans.rfm.jobs import rfm_scores
@@ -159,6 +160,17 @@ def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return models.feature_importance(_data(spark, folder))
 
 
+def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the scoring model's confusion counts and per-class scores for each test and backtest month."""
+    scored = _data(spark, folder).scored(SCORING_MODEL, "test", "backtest")
+    return classification_report(scored, LABEL, "predicted", by=["split", PERIOD])
+
+
+def churn_model_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace the scoring model's ROC curve on the test rows, for choosing a probability threshold."""
+    return roc_curve(_data(spark, folder).scored(SCORING_MODEL, "test"), LABEL, "probability")
+
+
 def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Check the scoring model on earlier months that it has never seen."""
     return models.backtest(materialize(_data(spark, folder).scored(SCORING_MODEL, "backtest")))

@@ -45,14 +45,23 @@ def _label(returned: Column, last_day: Column, transactions: DataFrame) -> Colum
     return F.when(last_day <= latest, F.when(returned, 0).otherwise(1))
 
 
-def monthly_labels(transactions: DataFrame) -> DataFrame:
-    """Each month's buyers with their `last_booking` of it; `churn` is 1 if they buy nothing the next month."""
-    months = purchases(transactions).groupBy(month_start("created_at").alias(PERIOD), "customer_id")
+def monthly_labels(transactions: DataFrame, months: tuple[date, date] | None = None) -> DataFrame:
+    """Each month's buyers with their `last_booking` of it; `churn` is 1 if they buy nothing the next month.
+
+    `months` limits the result to the months from the first to the last given.
+    """
+    bought, wanted = purchases(transactions), F.lit(True)
+    if months:
+        bought = bought.where(during("created_at", months[0], add_months(months[1], 2)))
+        wanted = F.col(PERIOD) <= months[1]
     next_month = F.add_months(PERIOD, 1)
     # The window holds one row per month, however many bookings a customer has.
     returned = F.lead(PERIOD).over(Window.partitionBy("customer_id").orderBy(PERIOD)) == next_month
-    return months.agg(F.max("created_at").alias("last_booking")).withColumn(
-        LABEL, _label(returned, F.last_day(next_month), transactions)
+    return (
+        bought.groupBy(month_start("created_at").alias(PERIOD), "customer_id")
+        .agg(F.max("created_at").alias("last_booking"))
+        .withColumn(LABEL, _label(returned, F.last_day(next_month), transactions))
+        .where(wanted)
     )
 
 
@@ -77,7 +86,7 @@ def _with_customer(rows: DataFrame, keys: list[str], customers: DataFrame, day:
 
 def monthly_snapshots(history: ShopHistory, months: tuple[date, date] | None = None) -> DataFrame:
     """Features and label for every buyer and month, or only for the months from the first to the last given."""
-    labels = monthly_labels(history.transactions).drop("last_booking")
+    labels = monthly_labels(history.transactions, months).drop("last_booking")
     if months:
         history = history.between(months[0], add_months(months[1], 1))
     labelled = _behaviour(history, month_start).join(labels, KEYS)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import run_concurrently
+from tillwise.concurrency import map_concurrently, run_concurrently
 from tillwise.ml.features import FEATURE_SCORE_SCHEMA, score_features
 from tillwise.ml.neural import TrainedNetwork
 from tillwise.ml.search import trial_table
 from tillwise.operators.profiling import null_counts, repeated_rows
+from tillwise.operators.reshaping import stack_tables
 from tillwise.plans.fares import pricing, reports
 from tillwise.plans.fares.pricing import PriceData, PriceModel
 from tillwise.sources.output import Output
@@ -99,6 +100,14 @@ def fare_linear_model(spark: SparkSession, folder: str, output_folder: str | Non
     return _publish_model(spark, folder, output_folder, "linear")
 
 
+def fare_untuned_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much a tree and a forest overfit before tuning, by their train and validation errors."""
+    data = PriceData.prepare(read_columnar(spark, folder, FARES))
+    fitted = map_concurrently(spark, lambda space: PriceModel.tune(space, data), pricing.UNTUNED_TREES.values())
+    errors = [pricing.split_metrics(model.predictions(data), "train", "validation") for model in fitted]
+    return stack_tables(dict(zip(pricing.UNTUNED_TREES, errors)), "model")
+
+
 def fare_tree_search(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Tune a regression tree; publish its predictions and errors, and every candidate's cross-validation error."""
     return _publish_model(spark, folder, output_folder, "tree")

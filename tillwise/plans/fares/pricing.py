@@ -33,6 +33,7 @@ MODELS = {
     "forest": SearchSpace(RandomForest, {"trees": (100, 125), "min_leaf": (1, 5, 9), "split_features": (1, 10)}),
     "neural": SearchSpace(NeuralNetwork, {}),
 }
+UNTUNED_TREES = {"tree": SearchSpace(RegressionTree, {}), "forest": SearchSpace(RandomForest, {})}
 
 
 def with_split(fares: DataFrame, seed: int = SEED, shares: Mapping[str, float] = SHARES) -> DataFrame:

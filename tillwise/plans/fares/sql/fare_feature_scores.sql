@@ -13,9 +13,12 @@ WITH cells AS (
     UNION ALL SELECT price, 'days_left', days_left FROM flight_fares
     UNION ALL SELECT price, attribute, position FROM cells WHERE NOT is_one_hot
     UNION ALL SELECT price, attribute || '_' || level, (value = level)::INT FROM cells JOIN levels USING (attribute)
+    -- These features exist even without any fare.
+    UNION ALL
+    SELECT NULL, unnest(['duration', 'days_left', 'departure_time', 'stops', 'arrival_time', 'seat_class']), NULL
 ), scored AS (
-    SELECT feature, CASE WHEN count(*) > 2 AND min(x) < max(x) AND min(price) < max(price)
-        THEN pow(corr(x, price), 2) / (1 - pow(corr(x, price), 2)) * (count(*) - 2)
+    SELECT feature, CASE WHEN count(x) > 2 AND min(x) < max(x) AND min(price) < max(price)
+        THEN pow(corr(x, price), 2) / (1 - pow(corr(x, price), 2)) * (count(x) - 2)
     END AS f_score
     FROM encoded
     GROUP BY feature

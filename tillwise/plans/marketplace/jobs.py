@@ -31,6 +31,11 @@ def market_order_fact(spark: SparkSession, folder: str, output_folder: str | Non
     return Output.at(spark, output_folder).write_all(tables)["market_order_fact"]
 
 
+def market_dropped_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how many orders the profiles miss for want of an item, a payment, a review or a value."""
+    return orders.dropped_orders(orders.joined_orders(Marketplace.read(spark, folder)))
+
+
 def customer_360(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Publish every person's 33-column profile, with the `source_counts` and `dropped_orders` behind it."""
     market = Marketplace.read(spark, folder)
@@ -76,6 +81,11 @@ def customer_360_label_mix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.label_mix(profiles.full_profile(fact), fact)
 
 
+def customer_360_measure_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how many people have each order count, recency, number of focus items and of commented orders."""
+    return reports.measure_mix(profiles.full_profile(materialize(_fact(spark, folder))))
+
+
 def category_year_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each year's categories by orders, broken down by state."""
     return reports.category_year_ranking(_fact(spark, folder))

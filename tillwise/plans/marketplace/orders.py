@@ -114,10 +114,14 @@ def dropped_orders(joined: DataFrame) -> DataFrame:
     )
 
 
+def day_part(hour: Column) -> Column:
+    """The part of the day that an hour belongs to."""
+    return first_match({part: hour.between(*hours) for part, hours in DAY_PARTS.items()}, "night")
+
+
 def order_fact(joined: DataFrame) -> DataFrame:
     """The complete `joined_orders` with calendar fields and exact decimal values."""
     purchased_at, units = F.col("order_purchase_timestamp"), F.col("order_item_id")
-    day_parts = {part: F.hour(purchased_at).between(*hours) for part, hours in DAY_PARTS.items()}
     return joined.where(_is_complete()).select(
         "order_id",
         "customer_unique_id",
@@ -127,7 +131,7 @@ def order_fact(joined: DataFrame) -> DataFrame:
         F.year(purchased_at).alias("order_year"),
         F.month(purchased_at).alias("order_month"),
         F.weekday(purchased_at).alias("day_of_week"),
-        first_match(day_parts, "night").alias("day_part"),
+        day_part(F.hour(purchased_at)).alias("day_part"),
         "product_id",
         "category",
         "product_weight_g",

@@ -12,6 +12,7 @@ from tillwise.functions.dates import weekday_name, whole_days
 from tillwise.functions.labels import first_match
 from tillwise.functions.numbers import sample_deviation
 from tillwise.operators.grouping import group_modes
+from tillwise.plans.marketplace.orders import day_part
 
 PERSON = "customer_unique_id"
 
@@ -106,8 +107,10 @@ def _habits(fact: DataFrame, pick: Pick) -> DataFrame:
     if pick == "mode":
         habits = group_modes(fact, [PERSON], HABITS, distinct={"category_count": "category"})
     elif pick == "max":
-        largest = [F.max(column).alias(name) for name, column in HABITS.items()]
-        habits = fact.groupBy(PERSON).agg(*largest, F.count_distinct("category").alias("category_count"))
+        largest = {name: F.max(column) for name, column in HABITS.items()}
+        largest["usual_day_part"] = day_part(F.max(F.hour("purchased_at")))
+        largest["category_count"] = F.count_distinct("category")
+        habits = fact.groupBy(PERSON).agg(*[value.alias(name) for name, value in largest.items()])
     else:
         raise ValueError(f"pick must be 'mode' or 'max', not {pick!r}")
     return habits.select(
@@ -142,7 +145,7 @@ def review_profile(fact: DataFrame, growth_years: tuple[int, int] = GROWTH_YEARS
 def preferences(fact: DataFrame, focus: str = FOCUS_CATEGORY, pick: Pick = "mode") -> DataFrame:
     """Typical month, day, payment type and category, and the items bought in a focus category.
 
-    The typical value is the most frequent one or, with `pick="max"`, the largest.
+    The typical value is the most frequent one or, with `pick="max"`, the latest in time or in the alphabet.
     """
     return _habits(fact, pick).join(fact.groupBy(PERSON).agg(_focus_items(focus)), PERSON)
 

@@ -26,6 +26,7 @@ PROFILE_LABELS = (
     "satisfaction_level",
     "growth_status",
 )
+PROFILE_COUNTS = ("total_order", "recency_days", "health_beauty_items", "commented_orders")
 
 
 def customers_by_location(profiles: DataFrame) -> DataFrame:
@@ -42,6 +43,11 @@ def label_mix(profiles: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def measure_mix(profiles: DataFrame) -> DataFrame:
+    """How people spread over the values of the full profile's counts; those without a value are left out."""
+    return value_counts(profiles, PROFILE_COUNTS, "row_count")
+
+
 def category_year_ranking(fact: DataFrame) -> DataFrame:
     """Orders per year, category and state; categories are ranked within the year on all states together."""
     keys = ["order_year", "category"]

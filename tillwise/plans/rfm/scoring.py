@@ -38,7 +38,7 @@ def rfm_measures(transactions: DataFrame, count_items: bool = False) -> DataFram
 
     With `count_items`, a booking adds its number of item rows to the frequency instead of 1.
     """
-    weight = F.greatest(F.array_size(item_list()), F.lit(1)) if count_items else F.lit(1)
+    weight = F.greatest(F.array_size(item_list("product_id")), F.lit(1)) if count_items else F.lit(1)
     paid = unique_bookings(purchases(transactions), "customer_id", "created_at", "total_amount", weight.alias("weight"))
     latest = transactions.agg(F.max("created_at")).scalar()
     return paid.groupBy("customer_id").agg(

@@ -14,8 +14,9 @@ from tillwise.operators.reshaping import count_columns
 
 def top_category_by_country(located_customers: DataFrame, sold_lines: DataFrame) -> DataFrame:
     """The categories with the most invoice lines in each country, and their share of its lines."""
-    lines = sold_lines.where("has_quantity").join(located_customers, "customer_id")
-    counts = lines.groupBy("country", "category").agg(F.count("*").alias("line_count"))
+    per_customer = sold_lines.where("has_quantity").groupBy("customer_id", "category").count()
+    located = per_customer.join(located_customers, "customer_id")
+    counts = located.groupBy("country", "category").agg(F.sum("count").alias("line_count"))
     countries = counts.groupBy("country").agg(F.max("line_count").alias("most"), F.sum("line_count").alias("lines"))
     share = rounded_percent("line_count", "lines", digits=2)
     return (

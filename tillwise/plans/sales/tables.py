@@ -65,6 +65,9 @@ def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sold_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `invoice_lines` of a known invoice and a categorised product, with the columns of both."""
+    """The `invoice_lines` of a known invoice and a categorised product, with the columns of both.
+
+    Both joins shuffle plain scans, so adaptive execution splits a hot product or invoice over several tasks.
+    """
     categorised = products(spark, folder).where(F.col("category").isNotNull())
     return invoice_lines(spark, folder).join(categorised, "product_id").join(invoices(spark, folder), "invoice_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.labels import first_match
-from tillwise.functions.literals import integer_records
+from tillwise.functions.literals import integer_field, is_integer_records
 
 ITEM_FIELDS = ("product_id", "quantity", "item_price")
 
@@ -27,9 +27,10 @@ def unique_bookings(transactions: DataFrame, *columns: Column | str) -> DataFram
     return transactions.select("booking_id", *columns).distinct()
 
 
-def item_list() -> Column:
-    """A booking's items as an array of structs; null if the text is missing or not a well-formed list."""
-    return integer_records("product_metadata", ITEM_FIELDS)
+def item_list(*fields: str) -> Column:
+    """Some fields of a booking's items as an array of structs; null unless the text is a well-formed list."""
+    values = [integer_field("product_metadata", field).alias(field) for field in fields]
+    return F.when(is_integer_records("product_metadata", ITEM_FIELDS), F.arrays_zip(*values))
 
 
 def booking_items(transactions: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def booking_items(transactions: DataFrame) -> DataFrame:
     A booking without readable items gives one row with `item_no` 0; `parse_status` tells why.
     """
     carried = [column for column in transactions.columns if column not in ("booking_id", "product_metadata")]
-    parsed = unique_bookings(transactions, *carried, "product_metadata").withColumn("items", item_list())
+    parsed = unique_bookings(transactions, *carried, "product_metadata").withColumn("items", item_list(*ITEM_FIELDS))
     problems = {
         "missing": F.col("product_metadata").isNull(),
         "malformed": F.col("items").isNull(),

@@ -1,16 +1,15 @@
 """Reports on the click stream alone.
 
-Dropping repeated events is the one large shuffle here. Reports therefore take `event_counts` or
-`search_counts`, at their own grain or any finer one, so that several of them can share that shuffle.
+The export repeats some events exactly, so reports count distinct event ids. That is their one large shuffle:
+it carries only the id and the columns to count by, and is balanced whatever those columns hold.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions import literals
-from tillwise.functions.dates import month_start
+from tillwise.functions.literals import typed_record
 from tillwise.functions.numbers import percent
-from tillwise.operators.grouping import with_group_total
+from tillwise.operators.grouping import with_group_total, with_percent
 from tillwise.operators.ranking import top_k
 
 # The keys that occur in event metadata.
@@ -21,48 +20,33 @@ INTEGER_KEYS = ("product_id", "quantity", "item_price", "promo_amount")
 def metadata_fields(clicks: DataFrame) -> DataFrame:
     """The metadata of each event that has any, as typed columns; all are null if it is `malformed`."""
     events = clicks.select("event_id", "event_name", "event_metadata").dropna(subset="event_metadata").distinct()
-    entries = events.withColumn("entries", literals.record_entries("event_metadata"))
-    values = entries.withColumns({key: literals.entry_value("entries", key) for key in TEXT_KEYS + INTEGER_KEYS})
-    return values.select(
-        "event_id",
-        "event_name",
-        F.col("entries").isNull().alias("malformed"),
-        *[literals.string_value(key).alias(key) for key in TEXT_KEYS],
-        *[literals.integer_value(key).alias(key) for key in INTEGER_KEYS],
-    )
+    parsed = events.withColumn("fields", typed_record("event_metadata", TEXT_KEYS, INTEGER_KEYS))
+    return parsed.select("event_id", "event_name", F.col("fields").isNull().alias("malformed"), "fields.*")
 
 
-def event_counts(clicks: DataFrame, *grain: str) -> DataFrame:
-    """The number of distinct `events` for each combination of click columns, or of `event_month`."""
-    dated = clicks.withColumn("event_month", month_start("event_time"))
-    return dated.groupBy(*grain).agg(F.count_distinct("event_id").alias("events"))
+def _event_counts(clicks: DataFrame, *grain: Column | str) -> DataFrame:
+    return clicks.groupBy(*grain).agg(F.count_distinct("event_id").alias("events"))
 
 
-def event_mix(counts: DataFrame) -> DataFrame:
-    """Each event type's count and share. Needs counts by `event_name`."""
-    events = counts.groupBy("event_name").agg(F.sum("events").alias("events"))
-    return with_group_total(events, "events", "all_events").select(
-        *events.columns, percent("events", "all_events").alias("event_percent")
-    )
+def event_mix(clicks: DataFrame) -> DataFrame:
+    """Each event type's count and share."""
+    return with_percent(_event_counts(clicks, "event_name"), "events", name="event_percent")
 
 
-def traffic_event_mix(counts: DataFrame) -> DataFrame:
-    """Each source's share of events, and the event types within it. Needs counts by source and `event_name`."""
-    sourced = counts.where(F.col("traffic_source").isNotNull())
-    events = sourced.groupBy("traffic_source", "event_name").agg(F.sum("events").alias("events"))
-    return with_group_total(events, "events", "source_events", by=["traffic_source"]).select(
-        *events.columns,
+def traffic_event_mix(clicks: DataFrame) -> DataFrame:
+    """Each traffic source's share of events, and the event types within it."""
+    counts = _event_counts(clicks.where(F.col("traffic_source").isNotNull()), "traffic_source", "event_name")
+    return with_group_total(counts, "events", "source_events", by=["traffic_source"]).select(
+        *counts.columns,
         percent("events", "source_events").alias("percent_of_source"),
-        percent("source_events", events.agg(F.sum("events")).scalar()).alias("source_percent"),
+        percent("source_events", counts.agg(F.sum("events")).scalar()).alias("source_percent"),
     )
 
 
-def events_same_period(counts: DataFrame, through_month: int) -> DataFrame:
-    """Events per year and type up to the same month of each year. Needs counts by `event_month` and name."""
-    comparable = counts.where(F.month("event_month") <= through_month)
-    return comparable.groupBy(F.year("event_month").alias("event_year"), "event_name").agg(
-        F.sum("events").alias("events")
-    )
+def events_same_period(clicks: DataFrame, through_month: int) -> DataFrame:
+    """Events per year and type, up to the same month of each year."""
+    comparable = clicks.where(F.month("event_time") <= through_month)
+    return _event_counts(comparable, F.year("event_time").alias("event_year"), "event_name")
 
 
 def search_counts(clicks: DataFrame) -> DataFrame:
@@ -82,4 +66,4 @@ def top_searches(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def search_trend(counts: DataFrame, k: int = 3) -> DataFrame:
     """The yearly `search_counts` of the `k` most frequent searches."""
-    return counts.join(F.broadcast(top_searches(counts, k)), "search_text", "left_semi")
+    return counts.join(F.broadcast(top_searches(counts, k).select("search_text")), "search_text")

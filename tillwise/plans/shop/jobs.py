@@ -40,6 +40,11 @@ def catalog_load(spark: SparkSession, folder: str, output_folder: str | None = N
     return Output.at(spark, output_folder).write_all(tables)["catalog"]
 
 
+def catalog_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """List the lines of the product export that hold no product, and what is wrong with each."""
+    return catalog.invalid_lines(catalog.read_lines(spark, folder))
+
+
 def booking_items_explode(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Save one CSV row per booking and item, and return the saved rows.
 
@@ -62,19 +67,17 @@ def event_metadata_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Show each event type's share of all events."""
-    return clicks.event_mix(clicks.event_counts(read_table(spark, folder, CLICKS), "event_name"))
+    return clicks.event_mix(read_table(spark, folder, CLICKS))
 
 
 def traffic_event_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Show where traffic comes from and what it does."""
-    counts = clicks.event_counts(read_table(spark, folder, CLICKS), "traffic_source", "event_name")
-    return clicks.traffic_event_mix(counts)
+    return clicks.traffic_event_mix(read_table(spark, folder, CLICKS))
 
 
 def events_same_period(spark: SparkSession, folder: str, through_month: int = REPORT_DATE.month) -> DataFrame:
     """Compare event volumes across years on the same months."""
-    counts = clicks.event_counts(read_table(spark, folder, CLICKS), "event_month", "event_name")
-    return clicks.events_same_period(counts, through_month)
+    return clicks.events_same_period(read_table(spark, folder, CLICKS), through_month)
 
 
 def top_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +93,7 @@ def search_trend(spark: SparkSession, folder: str) -> DataFrame:
 def event_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Report how many customers use each event type."""
     events, transactions, customers = (read_table(spark, folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS))
-    splits = hot_key_splits(transactions, "session_id")
-    return journeys.event_reach(event_mix(spark, folder), events, transactions, customers, splits)
+    return journeys.event_reach(events, transactions, customers, hot_key_splits(transactions, "session_id"))
 
 
 def approx_event_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +105,7 @@ def approx_event_reach(spark: SparkSession, folder: str) -> DataFrame:
 def checkout_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Compare how readily customers of each gender and location go from cart to booking."""
     events, transactions, customers = (read_table(spark, folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS))
-    counts = clicks.event_counts(events, "session_id", "event_name")
-    return journeys.checkout_rate(counts, transactions, customers, hot_key_splits(transactions, "session_id"))
+    return journeys.checkout_rate(events, transactions, customers, hot_key_splits(transactions, "session_id"))
 
 
 def keyword_affinity(spark: SparkSession, folder: str, keyword: str = KEYWORD) -> DataFrame:
@@ -185,17 +186,16 @@ def cohort_retention(
 def shop_report_pack(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Publish all 18 shop reports and `source_counts`, replacing earlier ones, and list the reports' row counts.
 
-    The reports share one pass that drops repeated clicks, and the item rows that `booking_items_explode`
-    saves in the same output folder.
+    The reports share the search counts, the typed catalog, and the item rows that `booking_items_explode` saves
+    in the same output folder.
     """
     output = Output.at(spark, output_folder)
     sources = {name: read_columnar(spark, folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS)}
     events, transactions, customers = sources.values()
     lines = catalog.read_lines(spark, folder)
 
-    counts, searches, products, items, splits, _ = run_concurrently(
+    searches, products, items, splits, _ = run_concurrently(
         spark,
-        lambda: materialize(clicks.event_counts(events, "session_id", "event_name", "traffic_source", "event_month")),
         lambda: materialize(clicks.search_counts(events)),
         lambda: materialize(catalog.products(lines)),
         lambda: booking_items_explode(spark, folder, output.folder),
@@ -207,12 +207,12 @@ def shop_report_pack(spark: SparkSession, folder: str, output_folder: str | None
     bought = items.select("booking_id", "session_id", "customer_id", "product_id")
     mentioned = journeys.with_mentions(bought, events, KEYWORD, splits)
     reports = {
-        "traffic_event_mix": clicks.traffic_event_mix(counts),
-        "events_same_period": clicks.events_same_period(counts, REPORT_DATE.month),
+        "traffic_event_mix": clicks.traffic_event_mix(events),
+        "events_same_period": clicks.events_same_period(events, REPORT_DATE.month),
         "top_searches": clicks.top_searches(searches),
         "search_trend": clicks.search_trend(searches),
-        "event_reach": journeys.event_reach(clicks.event_mix(counts), counts, transactions, customers, splits),
-        "checkout_rate": journeys.checkout_rate(counts, transactions, customers, splits),
+        "event_reach": journeys.event_reach(events, transactions, customers, splits),
+        "checkout_rate": journeys.checkout_rate(events, transactions, customers, splits),
         "keyword_affinity": journeys.keyword_affinity(mentioned, people, products),
         "shopper_mix": shoppers.shopper_mix(people, REPORT_DATE.month),
         "shopper_age_histogram": shoppers.age_histogram(people),

@@ -15,6 +15,7 @@ from tillwise.operators.joins import salted_join
 from tillwise.operators.ranking import top_k
 from tillwise.operators.reshaping import long_form
 from tillwise.plans.shop.bookings import unique_bookings
+from tillwise.plans.shop.clicks import event_mix
 from tillwise.plans.shop.shoppers import ADULT_FROM
 
 # A sketch keeps 2**13 hashes: exact up to that many values, and about 1.1% standard error beyond.
@@ -25,10 +26,8 @@ def _session_customers(transactions: DataFrame) -> DataFrame:
     return transactions.select("session_id", "customer_id").dropna().distinct()
 
 
-def event_reach(
-    mix: DataFrame, clicks: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
-) -> DataFrame:
-    """Extend the `event_mix` by the customers who booked in a session with each event type, and their share."""
+def event_reach(clicks: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping) -> DataFrame:
+    """Per event type: its share of events, and the customers who booked in a session with it, with their share."""
     visits = clicks.select("session_id", "event_name").distinct()
     reached = (
         salted_join(_session_customers(transactions), visits, ["session_id"], session_splits)
@@ -37,7 +36,8 @@ def event_reach(
     )
     everyone = customers.agg(F.count("*")).scalar()
     return (
-        mix.join(reached, "event_name", "left")
+        event_mix(clicks)
+        .join(reached, "event_name", "left")
         .fillna(0, "customers")
         .withColumn("customer_percent", percent("customers", everyone))
     )
@@ -62,19 +62,16 @@ def sketched_event_reach(clicks: DataFrame, transactions: DataFrame, session_spl
 
 
 def checkout_rate(
-    counts: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
+    clicks: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
 ) -> DataFrame:
     """Booking events over add-to-cart events, by gender and by home location.
 
-    Every booking credits its customer with its session's events. Needs event counts by session and name.
+    Every booking credits its customer with its session's events.
     """
     steps = {"add_to_cart_events": "ADD_TO_CART", "booking_events": "BOOKING"}
     name = F.col("event_name")
-    sessions = (
-        counts.where(name.isin(*steps.values()))
-        .groupBy("session_id")
-        .agg(*[F.sum(F.when(name == event, F.col("events"))).alias(step) for step, event in steps.items()])
-    )
+    events = clicks.where(name.isin(*steps.values())).select("event_id", "session_id", "event_name").distinct()
+    sessions = events.groupBy("session_id").agg(*[F.count_if(name == steps[step]).alias(step) for step in steps])
     summed = [F.zeroifnull(F.sum(step)).alias(step) for step in steps]
     bookings = unique_bookings(transactions, "session_id", "customer_id")
     credits = salted_join(bookings, sessions, ["session_id"], session_splits).groupBy("customer_id").agg(*summed)
@@ -103,7 +100,9 @@ def keyword_affinity(items: DataFrame, shoppers: DataFrame, catalog: DataFrame,
     adult, male, female = F.col("age") >= ADULT_FROM, F.col("gender") == "M", F.col("gender") == "F"
     audiences = {"men": male & adult, "women": female & adult, "boys": male & ~adult, "girls": female & ~adult}
     bought = (
-        items.join(shoppers, "customer_id")
+        items.groupBy("customer_id", "product_id")
+        .agg(F.sum("mentions").alias("mentions"))
+        .join(shoppers, "customer_id")
         .groupBy("product_id", first_match(audiences).alias("audience"))
         .agg(F.sum("mentions").alias("pairs"))
         .join(catalog, "product_id")

@@ -20,7 +20,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that a folder is complete. Spark does so itself, unless the cluster has switched that off."""
+    touch(spark, f"{folder}/_SUCCESS")
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the sub-folders whose write was committed, as opposed to stopped half-way."""
+    """Names of the sub-folders that are marked as finished, as opposed to stopped half-way."""
     file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]

@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 class Output:
     """A folder with one sub-folder per published table.
 
-    Writing a table again replaces that table and nothing else in the folder. Every write returns the
-    table as read back, so later steps start from the files instead of computing it again.
+    Publishing a table again replaces it. Anything else in the folder is left alone, even under a table's name.
+    Every write returns the table as read back, so later steps start from the files instead of computing it again.
     """
 
     spark: SparkSession
@@ -35,6 +35,15 @@ class Output:
         """Where the named table lies."""
         return f"{self.folder}/{name}"
 
+    def _claim(self, name: str) -> str:
+        """The path of a table that is about to be written, after recording that it was published here."""
+        record = f"{self.folder}/_published_{name}"
+        if exists(self.spark, self.path(name)) and not exists(self.spark, record):
+            raise FileExistsError(f"{self.path(name)} was not published by a job and will not be replaced")
+        touch(self.spark, record)
+        log.info("publishing %s", self.path(name))
+        return self.path(name)
+
     def stamp(self, name: str, version: str) -> None:
         """Record which version of its input a finished table was made from. Replacing the table clears this."""
         touch(self.spark, f"{self.path(name)}/_MADE_FROM_{version}")
@@ -45,8 +54,7 @@ class Output:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish one Parquet table."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        log.info("published %s", self.path(name))
+        rows.write.mode("overwrite").parquet(self._claim(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -56,8 +64,7 @@ class Output:
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish one table as CSV files with headers."""
-        delimited.write_csv(rows, self.path(name), mode="overwrite")
-        log.info("published %s", self.path(name))
+        delimited.write_csv(rows, self._claim(name), mode="overwrite")
         return self.read_csv(name, rows.schema)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:

@@ -63,6 +63,3 @@ SCHEMAS = {
         auction_id string, experiment string, seen_date date, seen_hour int, device_make string,
         platform_os int, browser string, said_yes int, said_no int""",
 }
-
-# Tables with free text, whose CSV records may span several lines.
-MULTILINE_TABLES = {"market_reviews"}

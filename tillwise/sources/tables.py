@@ -7,9 +7,9 @@ or a folder of files. All three are read with the declared schema, so nothing is
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.delimited import csv_read_options
+from tillwise.sources.delimited import csv_read_options, read_csv
 from tillwise.sources.files import exists
-from tillwise.sources.schemas import MULTILINE_TABLES, SCHEMAS
+from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.workspace import new_folder
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
@@ -23,17 +23,13 @@ def _extension(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds no table {name} as any of: {', '.join(_EXTENSIONS)}")
 
 
-def _load_arguments(name: str, extension: str) -> dict[str, object]:
-    if extension == "parquet":
-        return {"format": "parquet", "schema": SCHEMAS[name]}
-    options = csv_read_options(_SEPARATORS[extension], multiline=name in MULTILINE_TABLES)
-    return {"format": "csv", "schema": SCHEMAS[name], **options}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named table of an input folder."""
     extension = _extension(spark, folder, name)
-    return spark.read.load(f"{folder}/{name}.{extension}", **_load_arguments(name, extension))
+    path = f"{folder}/{name}.{extension}"
+    if extension == "parquet":
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_csv(spark, path, SCHEMAS[name], _SEPARATORS[extension])
 
 
 def read_columnar(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,5 +54,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     extension = _extension(spark, folder, name)
     # A file stream refuses the path of a single file but accepts a pattern, which matches a folder too.
     pattern = f"{folder}/{{{name}.{extension}}}"
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(pattern, **_load_arguments(name, extension))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if extension == "parquet":
+        return reader.parquet(pattern)
+    return reader.options(**csv_read_options(_SEPARATORS[extension], multiline=True)).csv(pattern)

@@ -4,6 +4,10 @@ A copy of a row may come weeks after the first, and a late row months after its
 watermark: ids and totals stay in state for good, and arrival order never changes a result.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +18,14 @@ from tillwise.plans.shop.bookings import purchases
 
 def _once(rows: DataFrame, row_id: str, *columns: str) -> DataFrame:
     """The given columns of each row id's first arrival; only the id is kept in state."""
-    return rows.select(row_id, *columns).dropDuplicates([row_id])
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[row_id].unique(), batch[row_id]))
+
+    # A stream's `dropDuplicates` combines nothing before its shuffle, so a flood of copies would reach one task.
+    narrow = rows.select(row_id, *columns)
+    return narrow.mapInArrow(without_near_copies, narrow.schema).dropDuplicates([row_id])
 
 
 def session_summary(clicks: DataFrame) -> DataFrame:

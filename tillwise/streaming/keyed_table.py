@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.grouping import first_per_key
-from tillwise.sources.files import finished_children
+from tillwise.sources.files import finished_children, mark_finished
 from tillwise.sources.workspace import small_table
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -59,8 +59,10 @@ class KeyedTable:
         if parts and batch_id <= parts[-1][0]:
             # A stream's state only advances if the batch is computed.
             changes.write.format("noop").mode("overwrite").save()
-        elif len(parts) < self.max_parts:
-            changes.write.mode("overwrite").parquet(self._path(batch_id, _CHANGES))
+            return
+        if len(parts) < self.max_parts:
+            rows, path = changes, self._path(batch_id, _CHANGES)
         else:
-            snapshot = self._merged([*self._load(parts), changes])
-            snapshot.write.mode("overwrite").parquet(self._path(batch_id, _SNAPSHOT))
+            rows, path = self._merged([*self._load(parts), changes]), self._path(batch_id, _SNAPSHOT)
+        rows.write.mode("overwrite").parquet(path)
+        mark_finished(self.spark, path)
