@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, defined_frame, read_frame, rows_of, run_sql, to_frame, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    defined_frame,
+    read_frame,
+    rows_of,
+    run_sql,
+    to_frame,
+    write_tables,
+)
+from tillwise.concurrency import map_concurrently
 from tillwise.ml.classifiers import BoostedTrees, GaussianBayes, Logistic
 from tillwise.ml.search import SearchSpace
-from tillwise.plans.churn import jobs, models, snapshots
+from tillwise.operators.joins import hot_key_splits
+from tillwise.plans.churn import features, jobs, models, snapshots
 from tillwise.plans.churn.features import KEYS
 from tillwise.plans.churn.models import ChurnData
 from tillwise.plans.churn.training import FEATURES
@@ -58,6 +70,11 @@ def test_later_bookings_and_events_never_change_a_feature(spark, odd_folder):
     assert_rows(known_then.drop("churn"), rows_of(run_sql(odd_folder, in_hindsight)))
 
 
+def test_splitting_hot_sessions_and_products_changes_no_feature(spark, odd_folder, many_partitions, monkeypatch):
+    monkeypatch.setattr(features, "hot_key_splits", partial(hot_key_splits, rows_per_split=20))
+    assert_matches_sql(jobs.churn_snapshots(spark, odd_folder), odd_folder, "churn_snapshots")
+
+
 def test_a_window_of_single_months_repeats_the_monthly_snapshots(spark, odd_folder):
     found = jobs.churn_window_snapshot(spark, odd_folder, start=date(2021, 12, 1), parts=2, months_per_part=1)
     behaviour = "* EXCLUDE (snapshot_month, customer_id, home_region, gender, device_type, age, account_length, churn)"
@@ -154,6 +171,19 @@ def test_the_backtest_follows_from_the_scores(data):
     assert_rows(models.backtest(scored), expected)
 
 
+def test_the_scoring_models_reports_agree_with_each_other(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(jobs, "SCORING_MODEL", SMALL_BOOSTING)
+    monkeypatch.setattr(models, "BOOSTING_PRESETS", {"small": SMALL_BOOSTING})
+    reports = (jobs.churn_boosted_trees, jobs.churn_model_roc, jobs.churn_model_report, jobs.churn_backtest)
+    scored, curve, report, backtest = map_concurrently(spark, lambda job: to_frame(job(spark, odd_folder)), reports)
+
+    assert curve.auc.tolist() == pytest.approx([brute_force.auc(scored.churn, scored.probability)] * len(curve))
+    assert sorted(curve.threshold) == sorted(set(scored.probability))
+    tested = (scored.churn == scored.predicted).groupby(scored.snapshot_month).mean()
+    expected = {**tested, **backtest.set_index("snapshot_month").accuracy}
+    assert dict(zip(report.snapshot_month, report.accuracy)) == pytest.approx(expected)
+
+
 def test_predictions_are_good_saved_and_agree_with_the_risk_report(spark, generated_folder, sets, tmp_path):
     found = dict(list(to_frame(jobs.churn_predict(spark, generated_folder, str(tmp_path))).groupby("split")))
     test, latest = found["test"], found["predict"]

@@ -98,6 +98,13 @@ def test_the_tree_search_refits_its_best_candidate_and_beats_the_line(spark, gen
     assert _rmse(found, "validation") <= 0.8 * linear_rmse
 
 
+def test_an_untuned_tree_overfits(spark, generated_folder, monkeypatch):
+    monkeypatch.setitem(pricing.UNTUNED_TREES, "forest", SearchSpace(RandomForest, {"trees": (10,)}))
+    errors = to_frame(jobs.fare_untuned_trees(spark, generated_folder)).set_index(["model", "split"]).rmse
+    assert errors["tree", "train"] < errors["forest", "train"]
+    assert errors["tree", "validation"] > errors["forest", "validation"]
+
+
 def test_the_network_learns_pass_by_pass_and_beats_the_line(spark, generated_folder, linear_rmse, tmp_path):
     found = to_frame(jobs.fare_neural_model(spark, generated_folder, str(tmp_path)))
     losses = read_frame(tmp_path, "neural_losses").set_index("pass_no").loss

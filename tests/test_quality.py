@@ -12,3 +12,13 @@ def test_the_profile_matches_pandas(spark, odd_folder):
             gaps = rows[column].isna().sum()
             expected.append((name, column, len(rows), gaps, distinct, distinct == 1, rows.duplicated().sum()))
     assert_rows(jobs.input_profile(spark, odd_folder), expected)
+
+
+def test_key_coverage_matches_set_arithmetic(spark, odd_folder):
+    expected = []
+    for source, key, target in jobs.LINKS:
+        uses, entries = read_frame(odd_folder, source)[key].dropna(), set(read_frame(odd_folder, target)[key])
+        used = set(uses)
+        counts = (len(used & entries), len(used - entries), (~uses.isin(entries)).sum(), len(entries - used))
+        expected.append((f"{source}.{key} -> {target}", *counts))
+    assert_rows(jobs.key_coverage(spark, odd_folder), expected)

@@ -1,13 +1,14 @@
 """The shop's loads, saved item rows, sketches and report pack."""
 
 import shutil
+from functools import partial
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, export_csv, read_frame, rows_of, run_sql, write_tables
+from tillwise.operators.joins import hot_key_splits
 from tillwise.plans.shop import jobs, journeys
 from tillwise.plans.shop.jobs import CLICKS, CUSTOMERS, TRANSACTIONS
-from tillwise.sources.tables import read_table
 
 HEADER = "id,gender,masterCategory,subCategory,articleType,baseColour,season,year,usage,productDisplayName"
 
@@ -45,10 +46,10 @@ def test_saved_item_rows_are_reused_only_if_finished_and_current(spark, odd_fold
     assert saved_files().isdisjoint(first)
 
 
-@pytest.mark.parametrize("report", [journeys.event_reach, journeys.checkout_rate])
-def test_splitting_a_hot_session_changes_no_result(spark, odd_folder, many_partitions, report):
-    tables = [read_table(spark, odd_folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS)]
-    assert_matches_sql(report(*tables, {"s0": 7, "s1": 2}), odd_folder, report.__name__)
+@pytest.mark.parametrize("job", [jobs.event_reach, jobs.checkout_rate, jobs.keyword_affinity])
+def test_splitting_hot_sessions_changes_no_result(spark, odd_folder, many_partitions, monkeypatch, job):
+    monkeypatch.setattr(jobs, "hot_key_splits", partial(hot_key_splits, rows_per_split=20))
+    assert_matches_sql(job(spark, odd_folder), odd_folder, job.__name__)
 
 
 def test_sketched_reach_is_exact_for_small_counts(spark, odd_folder):

@@ -71,7 +71,6 @@ class Logistic:
             standardization=False,
             weightCol="weight",
             maxIter=300,
-            tol=1e-8,
         )
         weighted = examples.withColumn("weight", rows / 2 / class_size if self.balanced else F.lit(1.0))
         return _from_margin(estimator.fit(weighted), log_odds_per_unit=1.0)
@@ -79,7 +78,10 @@ class Logistic:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees under log loss. Each tree sees a share of the rows, each split of the features."""
+    """Gradient-boosted trees under log loss. Each tree sees a share of the rows, each split of the features.
+
+    A tree stays a single leaf unless its first split lowers the deviance of all examples by about `min_gain`.
+    """
 
     trees: int = 100
     depth: int = 3
@@ -87,8 +89,9 @@ class BoostedTrees:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf: int = 20
+    min_gain: float = 0.0
 
-    def _estimator(self) -> GBTClassifier:
+    def _estimator(self, rows: int) -> GBTClassifier:
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -96,6 +99,8 @@ class BoostedTrees:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf,
+            # MLlib's gain is per row and on residuals scaled by 4, whose variance at even odds is 4.
+            minInfoGain=4 * self.min_gain / rows,
             seed=0,
         )
 
@@ -105,13 +110,14 @@ class BoostedTrees:
         if not (negatives and positives):
             return _constant(negatives, positives)
         # MLlib boosts half the log odds.
-        return _from_margin(self._estimator().fit(examples), log_odds_per_unit=2.0)
+        return _from_margin(self._estimator(negatives + positives).fit(examples), log_odds_per_unit=2.0)
 
     def importances(self, examples: DataFrame, features: int) -> list[float]:
         """Each feature's share of the gain of all splits in a fit; all 0 if there is nothing to learn."""
-        if not all(_class_sizes(examples)):
+        sizes = _class_sizes(examples)
+        if not all(sizes):
             return [0.0] * features
-        return self._estimator().fit(examples).featureImportances.toArray().tolist()
+        return self._estimator(sum(sizes)).fit(examples).featureImportances.toArray().tolist()
 
 
 @dataclass(frozen=True)

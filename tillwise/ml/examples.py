@@ -16,7 +16,7 @@ from tillwise.sources.workspace import materialize
 # A fitted model: adds its output columns to examples.
 Predictor = Callable[[DataFrame], DataFrame]
 
-_ROWS_FOR_ONE_TASK = 2_500
+_ROWS_FOR_ONE_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 
 MAX_SHARD_ROWS = 10_000
 
+# States are summed in blocks of this many numbers, so that no single task receives them all.
+_BLOCK_SIZE = 2_048
+
 # Adam's usual constants (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
@@ -111,7 +115,8 @@ def _train_shards(
         for start in range(0, batch.num_rows, MAX_SHARD_ROWS):
             shard = (_matrix(batch.column(0).slice(start, MAX_SHARD_ROWS)) - centre) / scale
             total += len(shard) * network.train(state, random.permutation(shard).astype(np.float32))
-    yield pa.record_batch({"position": np.arange(len(total)), "value": total})
+    starts = range(0, len(total), _BLOCK_SIZE)
+    yield pa.record_batch({"start": starts, "block": [total[start : start + _BLOCK_SIZE] for start in starts]})
 
 
 @dataclass(frozen=True)
@@ -159,8 +164,9 @@ class NeuralNetwork:
         losses = []
         for pass_no in range(1, self.passes + 1):
             task = partial(_train_shards, network, state, moments.mean, scale, (self.seed, pass_no))
-            sums = rows.mapInArrow(task, "position bigint, value double").groupBy("position").sum("value")
-            state = sums.toArrow().sort_by("position").column(1).to_numpy() / moments.rows
+            blocks = rows.mapInArrow(task, "start bigint, block array<double>")
+            sums = dict(blocks.groupBy("start").agg(Summarizer.sum(array_to_vector("block"))).collect())
+            state = np.concatenate([sums[start].toArray() for start in sorted(sums)]) / moments.rows
             losses.append(float(state[0] * scale[-1] ** 2))
             log.info("pass %d of %d: loss %.6g", pass_no, self.passes, losses[-1])
         return TrainedNetwork(network, state[2 : 2 + len(weights)], moments.mean, scale, losses)

@@ -95,3 +95,19 @@ def check_rules(rows: DataFrame, matches: Mapping[str, Column]) -> DataFrame:
     return checks.select(
         "check_name", F.col("value").alias("row_count"), percent("value", "_rows").alias("percent")
     )
+
+
+def key_overlap(referring: DataFrame, referred: DataFrame, key: str) -> DataFrame:
+    """One row on what an inner join would lose: the keys on both sides or one only, and the rows left dangling."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))
+
+    keys = counted(referring, "uses").join(counted(referred, "entries"), key, "full")
+    dangling, unused = F.col("entries").isNull(), F.col("uses").isNull()
+    return keys.agg(
+        F.count_if(~dangling & ~unused).alias("matched_keys"),
+        F.count_if(dangling).alias("dangling_keys"),
+        F.zeroifnull(F.sum(F.when(dangling, F.col("uses")))).alias("dangling_rows"),
+        F.count_if(unused).alias("unused_keys"),
+    )

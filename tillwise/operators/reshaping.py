@@ -32,9 +32,10 @@ def stack_tables(tables: Mapping[object, DataFrame], name: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def count_columns(key: ColumnOrName, values: Iterable, prefix: str) -> list[Column]:
+def count_columns(key: ColumnOrName, values: Iterable, prefix: str, weight: Column | int = 1) -> list[Column]:
     """Aggregates that pivot a count: a column `<prefix><value>` for each value, 0 where it never occurs."""
-    return [F.count_if(as_column(key) == value).alias(f"{prefix}{value}") for value in values]
+    key = as_column(key)
+    return [F.zeroifnull(F.sum(F.when(key == value, weight))).alias(f"{prefix}{value}") for value in values]
 
 
 def with_total_row(counts: DataFrame, key: str, label: str = "Total") -> DataFrame:

@@ -1,10 +1,10 @@
-"""Entry point of source profiling."""
+"""Entry points of source profiling."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.profiling import profile_columns
+from tillwise.operators.profiling import key_overlap, profile_columns
 from tillwise.operators.reshaping import stack_tables
 from tillwise.sources.tables import read_table
 
@@ -23,7 +23,26 @@ RAW_SOURCES = (
     "ad_responses",
 )
 
+# The joins that the analyses make between raw sources: a table, its key column, and the table it points to.
+LINKS = (
+    ("shop_transactions", "session_id", "click_stream"),
+    ("shop_transactions", "customer_id", "shop_customers"),
+    ("market_items", "order_id", "market_orders"),
+    ("market_items", "product_id", "market_products"),
+    ("market_payments", "order_id", "market_orders"),
+    ("market_reviews", "order_id", "market_orders"),
+)
+
 
 def input_profile(spark: SparkSession, folder: str, tables: Sequence[str] = RAW_SOURCES) -> DataFrame:
     """Profile every column of the raw sources: size, gaps, distinct values, constants and repeated rows."""
     return stack_tables({name: profile_columns(read_table(spark, folder, name)) for name in tables}, "table_name")
+
+
+def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what the joins between raw sources lose: keys that find no row, and rows that no key points to."""
+    overlaps = {
+        f"{source}.{key} -> {target}": key_overlap(*(read_table(spark, folder, name) for name in (source, target)), key)
+        for source, key, target in LINKS
+    }
+    return stack_tables(overlaps, "link")

@@ -1,4 +1,7 @@
-"""Reports on the store's categories and brands."""
+"""Reports on the store's categories and brands.
+
+The category reports start from `category_totals`, so several of them can share one join of the invoice lines.
+"""
 
 from collections.abc import Iterable
 
@@ -12,11 +15,35 @@ from tillwise.operators.ranking import keep_largest
 from tillwise.operators.reshaping import count_columns
 
 
-def top_category_by_country(located_customers: DataFrame, sold_lines: DataFrame) -> DataFrame:
+def category_totals(sold_lines: DataFrame, *grains: str) -> DataFrame:
+    """Lines, units and amounts of each category per `customer_id`, per `order_year`, or per each of both.
+
+    With both grains, a row has a null in the grain that it is not about.
+    """
+    lines = sold_lines.withColumn("order_year", F.year("invoiced_at"))
+    if len(grains) == 1:
+        # Unlike grouping sets, a plain grouping lets later filters through to the scans.
+        groups = lines.groupBy(*grains, "category")
+    else:
+        groups = lines.groupingSets([[grain, "category"] for grain in grains], *grains, "category")
+    return groups.agg(
+        F.count("*").alias("lines"),
+        F.count_if("has_quantity").alias("lines_with_quantity"),
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("unit_price") * F.col("quantity")).alias("amount"),
+    )
+
+
+def spend_by_customer_category(customers: DataFrame, totals: DataFrame) -> DataFrame:
+    """What each customer spent in each category, at list price."""
+    spent = F.col("amount").cast("double").alias("total_spent")
+    return totals.join(customers, "customer_id").select("customer_id", "category", "customer_name", spent)
+
+
+def top_category_by_country(located_customers: DataFrame, totals: DataFrame) -> DataFrame:
     """The categories with the most invoice lines in each country, and their share of its lines."""
-    per_customer = sold_lines.where("has_quantity").groupBy("customer_id", "category").count()
-    located = per_customer.join(located_customers, "customer_id")
-    counts = located.groupBy("country", "category").agg(F.sum("count").alias("line_count"))
+    located = totals.where(F.col("lines_with_quantity") > 0).join(located_customers, "customer_id")
+    counts = located.groupBy("country", "category").agg(F.sum("lines_with_quantity").alias("line_count"))
     countries = counts.groupBy("country").agg(F.max("line_count").alias("most"), F.sum("line_count").alias("lines"))
     share = rounded_percent("line_count", "lines", digits=2)
     return (
@@ -26,27 +53,22 @@ def top_category_by_country(located_customers: DataFrame, sold_lines: DataFrame)
     )
 
 
-def top_category_by_year(sold_lines: DataFrame) -> DataFrame:
+def top_category_by_year(totals: DataFrame) -> DataFrame:
     """The categories that sold the most units in each year."""
-    dated = sold_lines.where(F.col("invoiced_at").isNotNull())
-    units = dated.groupBy(F.year("invoiced_at").alias("order_year"), "category").agg(
-        F.sum("quantity").alias("total_quantity")
-    )
-    top = keep_largest(units, "total_quantity", by=["order_year"])
-    return top.withColumn("total_quantity", F.col("total_quantity").cast("double"))
+    top = keep_largest(totals.select("order_year", "category", "units").dropna(), "units", by=["order_year"])
+    return top.select("order_year", "category", F.col("units").cast("double").alias("total_quantity"))
 
 
-def _of_category(sold_lines: DataFrame, category: str) -> DataFrame:
-    return sold_lines.where(ascii_lower("category") == ascii_lower(F.lit(category)))
+def _of_category(totals: DataFrame, category: str) -> DataFrame:
+    return totals.where(ascii_lower("category") == ascii_lower(F.lit(category)))
 
 
-def category_growth(sold_lines: DataFrame, category: str) -> DataFrame:
+def category_growth(totals: DataFrame, category: str) -> DataFrame:
     """A category's units per year and their change from the last year with sales.
 
     `adjacent` tells whether that was the year just before, so filtering on it gives strict year-on-year growth.
     """
-    lines = _of_category(sold_lines, category)
-    years = lines.groupBy(F.year("invoiced_at").alias("order_year")).agg(F.sum("quantity").alias("units")).dropna()
+    years = _of_category(totals, category).groupBy("order_year").agg(F.sum("units").alias("units")).dropna()
     by_year = Window.orderBy("order_year")  # One row per year.
     previous = F.lag("units").over(by_year)
     return years.select(
@@ -58,9 +80,9 @@ def category_growth(sold_lines: DataFrame, category: str) -> DataFrame:
     )
 
 
-def category_year_pivot(sold_lines: DataFrame, category: str, years: Iterable[int]) -> DataFrame:
+def category_year_pivot(totals: DataFrame, category: str, years: Iterable[int]) -> DataFrame:
     """One row with a category's number of invoice lines in each year."""
-    return _of_category(sold_lines, category).agg(*count_columns(F.year("invoiced_at"), years, "y"))
+    return _of_category(totals, category).agg(*count_columns("order_year", years, "y", weight=F.col("lines")))
 
 
 def above_average_groups(products: DataFrame) -> DataFrame:

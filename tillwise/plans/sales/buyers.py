@@ -40,13 +40,6 @@ def inactive_customers(customers: DataFrame, invoices: DataFrame, year: int) ->
     return customers.select("customer_id").join(of_year.select("customer_id").distinct(), "customer_id", "left_anti")
 
 
-def spend_by_customer_category(customers: DataFrame, sold_lines: DataFrame) -> DataFrame:
-    """What each customer spent in each category, at list price."""
-    spent = F.sum(F.col("unit_price") * F.col("quantity")).cast("double")
-    totals = sold_lines.groupBy("customer_id", "category").agg(spent.alias("total_spent"))
-    return totals.join(customers, "customer_id").select("customer_id", "category", "customer_name", "total_spent")
-
-
 def top_spender_by_country(located_customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """The customers with the largest invoice total of their country; all ties stay."""
     totals = invoices.groupBy("customer_id").agg(F.sum("total").alias("total_spent"))

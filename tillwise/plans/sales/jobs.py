@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.plans.packs import publish_pack
 from tillwise.plans.sales import assortment, buyers, revenue, tables
 from tillwise.sources.output import Output
+from tillwise.sources.workspace import materialize
 
 YEARS = range(1995, 2002)
 FOCUS_CATEGORY = "promo"
 
 
+def _totals(spark: SparkSession, folder: str, *grains: str) -> DataFrame:
+    return assortment.category_totals(tables.sold_lines(spark, folder), *grains)
+
+
 def most_frequent_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Find the customers with the most invoices."""
     return buyers.most_frequent_buyers(tables.customers(spark, folder), tables.invoices(spark, folder))
@@ -35,7 +40,7 @@ def inactive_customers(spark: SparkSession, folder: str, year: int = YEARS[0]) -
 
 def spend_by_customer_category(spark: SparkSession, folder: str) -> DataFrame:
     """Total each customer's spend per category."""
-    return buyers.spend_by_customer_category(tables.customers(spark, folder), tables.sold_lines(spark, folder))
+    return assortment.spend_by_customer_category(tables.customers(spark, folder), _totals(spark, folder, "customer_id"))
 
 
 def top_spender_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,25 +50,25 @@ def top_spender_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_category_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Find each country's best-selling category and its share of the country's invoice lines."""
-    customers, lines = tables.located_customers(spark, folder), tables.sold_lines(spark, folder)
-    return assortment.top_category_by_country(customers, lines)
+    customers = tables.located_customers(spark, folder)
+    return assortment.top_category_by_country(customers, _totals(spark, folder, "customer_id"))
 
 
 def top_category_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Find each year's best-selling category by units."""
-    return assortment.top_category_by_year(tables.sold_lines(spark, folder))
+    return assortment.top_category_by_year(_totals(spark, folder, "order_year"))
 
 
 def category_growth(spark: SparkSession, folder: str, category: str = FOCUS_CATEGORY) -> DataFrame:
     """Follow one category's units from year to year."""
-    return assortment.category_growth(tables.sold_lines(spark, folder), category)
+    return assortment.category_growth(_totals(spark, folder, "order_year"), category)
 
 
 def category_year_pivot(
     spark: SparkSession, folder: str, category: str = FOCUS_CATEGORY, years: Iterable[int] = YEARS
 ) -> DataFrame:
     """Show one category's invoice lines with a column per year."""
-    return assortment.category_year_pivot(tables.sold_lines(spark, folder), category, years)
+    return assortment.category_year_pivot(_totals(spark, folder, "order_year"), category, years)
 
 
 def above_average_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,25 +92,26 @@ def agent_year_matrix(spark: SparkSession, folder: str, years: Iterable[int] = Y
     return revenue.agent_year_matrix(tables.agents(spark, folder), invoices, lines, years)
 
 
-REPORTS = (
-    most_frequent_buyers,
-    multi_year_buyers,
-    consecutive_month_buyers,
-    inactive_customers,
-    spend_by_customer_category,
-    top_spender_by_country,
-    top_category_by_country,
-    top_category_by_year,
-    category_growth,
-    category_year_pivot,
-    above_average_groups,
-    trailing_months_revenue,
-    quarterly_revenue,
-    agent_year_matrix,
-)
-
-
 def sales_report_pack(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
-    """Publish every sales report as its own table, replacing earlier ones, and list their row counts."""
-    reports = {report.__name__: report(spark, folder) for report in REPORTS}
+    """Publish all 14 sales reports, each as its own table, replacing earlier ones, and list their row counts."""
+    separate = (
+        most_frequent_buyers,
+        multi_year_buyers,
+        consecutive_month_buyers,
+        inactive_customers,
+        top_spender_by_country,
+        above_average_groups,
+        trailing_months_revenue,
+        quarterly_revenue,
+        agent_year_matrix,
+    )
+    totals = materialize(_totals(spark, folder, "customer_id", "order_year"))
+    reports = {
+        **{report.__name__: report(spark, folder) for report in separate},
+        "spend_by_customer_category": assortment.spend_by_customer_category(tables.customers(spark, folder), totals),
+        "top_category_by_country": assortment.top_category_by_country(tables.located_customers(spark, folder), totals),
+        "top_category_by_year": assortment.top_category_by_year(totals),
+        "category_growth": assortment.category_growth(totals, FOCUS_CATEGORY),
+        "category_year_pivot": assortment.category_year_pivot(totals, FOCUS_CATEGORY, YEARS),
+    }
     return publish_pack(Output.at(spark, output_folder), reports)

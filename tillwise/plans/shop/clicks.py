@@ -1,12 +1,14 @@
 """Reports on the click stream alone.
 
 The export repeats some events exactly, so reports count distinct event ids. That is their one large shuffle:
-it carries only the id and the columns to count by, and is balanced whatever those columns hold.
+it carries only the id and the columns to count by, and is balanced whatever those columns hold. Reports take
+`event_counts` or `search_counts` of their own grain or a finer one, so that several can share that shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import month_start
 from tillwise.functions.literals import typed_record
 from tillwise.functions.numbers import percent
 from tillwise.operators.grouping import with_group_total, with_percent
@@ -24,29 +26,35 @@ def metadata_fields(clicks: DataFrame) -> DataFrame:
     return parsed.select("event_id", "event_name", F.col("fields").isNull().alias("malformed"), "fields.*")
 
 
-def _event_counts(clicks: DataFrame, *grain: Column | str) -> DataFrame:
-    return clicks.groupBy(*grain).agg(F.count_distinct("event_id").alias("events"))
+def event_counts(clicks: DataFrame, *grain: str) -> DataFrame:
+    """The number of distinct `events` per `event_name` and further click columns, or `event_month`."""
+    dated = clicks.withColumn("event_month", month_start("event_time"))
+    return dated.groupBy("event_name", *grain).agg(F.count_distinct("event_id").alias("events"))
 
 
-def event_mix(clicks: DataFrame) -> DataFrame:
+def _rolled_up(counts: DataFrame, *grain: str) -> DataFrame:
+    return counts.groupBy(*grain, "event_name").agg(F.sum("events").alias("events"))
+
+
+def event_mix(counts: DataFrame) -> DataFrame:
     """Each event type's count and share."""
-    return with_percent(_event_counts(clicks, "event_name"), "events", name="event_percent")
+    return with_percent(_rolled_up(counts), "events", name="event_percent")
 
 
-def traffic_event_mix(clicks: DataFrame) -> DataFrame:
-    """Each traffic source's share of events, and the event types within it."""
-    counts = _event_counts(clicks.where(F.col("traffic_source").isNotNull()), "traffic_source", "event_name")
-    return with_group_total(counts, "events", "source_events", by=["traffic_source"]).select(
-        *counts.columns,
+def traffic_event_mix(counts: DataFrame) -> DataFrame:
+    """Each traffic source's share of events, and the event types within it, from counts by `traffic_source`."""
+    events = _rolled_up(counts.where(F.col("traffic_source").isNotNull()), "traffic_source")
+    return with_group_total(events, "events", "source_events", by=["traffic_source"]).select(
+        *events.columns,
         percent("events", "source_events").alias("percent_of_source"),
-        percent("source_events", counts.agg(F.sum("events")).scalar()).alias("source_percent"),
+        percent("source_events", events.agg(F.sum("events")).scalar()).alias("source_percent"),
     )
 
 
-def events_same_period(clicks: DataFrame, through_month: int) -> DataFrame:
-    """Events per year and type, up to the same month of each year."""
-    comparable = clicks.where(F.month("event_time") <= through_month)
-    return _event_counts(comparable, F.year("event_time").alias("event_year"), "event_name")
+def events_same_period(counts: DataFrame, through_month: int) -> DataFrame:
+    """Events per year and type, up to the same month of each year, from counts by `event_month`."""
+    comparable = counts.where(F.month("event_month") <= through_month)
+    return _rolled_up(comparable.withColumn("event_year", F.year("event_month")), "event_year")
 
 
 def search_counts(clicks: DataFrame) -> DataFrame:

@@ -67,17 +67,18 @@ def event_metadata_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Show each event type's share of all events."""
-    return clicks.event_mix(read_table(spark, folder, CLICKS))
+    return clicks.event_mix(clicks.event_counts(read_table(spark, folder, CLICKS)))
 
 
 def traffic_event_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Show where traffic comes from and what it does."""
-    return clicks.traffic_event_mix(read_table(spark, folder, CLICKS))
+    return clicks.traffic_event_mix(clicks.event_counts(read_table(spark, folder, CLICKS), "traffic_source"))
 
 
 def events_same_period(spark: SparkSession, folder: str, through_month: int = REPORT_DATE.month) -> DataFrame:
     """Compare event volumes across years on the same months."""
-    return clicks.events_same_period(read_table(spark, folder, CLICKS), through_month)
+    counts = clicks.event_counts(read_table(spark, folder, CLICKS), "event_month")
+    return clicks.events_same_period(counts, through_month)
 
 
 def top_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,8 @@ def search_trend(spark: SparkSession, folder: str) -> DataFrame:
 def event_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Report how many customers use each event type."""
     events, transactions, customers = (read_table(spark, folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS))
-    return journeys.event_reach(events, transactions, customers, hot_key_splits(transactions, "session_id"))
+    splits = hot_key_splits(transactions, "session_id")
+    return journeys.event_reach(event_mix(spark, folder), events, transactions, customers, splits)
 
 
 def approx_event_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,16 +188,17 @@ def cohort_retention(
 def shop_report_pack(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Publish all 18 shop reports and `source_counts`, replacing earlier ones, and list the reports' row counts.
 
-    The reports share the search counts, the typed catalog, and the item rows that `booking_items_explode` saves
-    in the same output folder.
+    The reports share the event and search counts, the typed catalog, and the item rows that
+    `booking_items_explode` saves in the same output folder.
     """
     output = Output.at(spark, output_folder)
     sources = {name: read_columnar(spark, folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS)}
     events, transactions, customers = sources.values()
     lines = catalog.read_lines(spark, folder)
 
-    searches, products, items, splits, _ = run_concurrently(
+    counts, searches, products, items, splits, _ = run_concurrently(
         spark,
+        lambda: materialize(clicks.event_counts(events, "traffic_source", "event_month")),
         lambda: materialize(clicks.search_counts(events)),
         lambda: materialize(catalog.products(lines)),
         lambda: booking_items_explode(spark, folder, output.folder),
@@ -207,11 +210,11 @@ def shop_report_pack(spark: SparkSession, folder: str, output_folder: str | None
     bought = items.select("booking_id", "session_id", "customer_id", "product_id")
     mentioned = journeys.with_mentions(bought, events, KEYWORD, splits)
     reports = {
-        "traffic_event_mix": clicks.traffic_event_mix(events),
-        "events_same_period": clicks.events_same_period(events, REPORT_DATE.month),
+        "traffic_event_mix": clicks.traffic_event_mix(counts),
+        "events_same_period": clicks.events_same_period(counts, REPORT_DATE.month),
         "top_searches": clicks.top_searches(searches),
         "search_trend": clicks.search_trend(searches),
-        "event_reach": journeys.event_reach(events, transactions, customers, splits),
+        "event_reach": journeys.event_reach(clicks.event_mix(counts), events, transactions, customers, splits),
         "checkout_rate": journeys.checkout_rate(events, transactions, customers, splits),
         "keyword_affinity": journeys.keyword_affinity(mentioned, people, products),
         "shopper_mix": shoppers.shopper_mix(people, REPORT_DATE.month),

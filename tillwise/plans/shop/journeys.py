@@ -15,7 +15,6 @@ from tillwise.operators.joins import salted_join
 from tillwise.operators.ranking import top_k
 from tillwise.operators.reshaping import long_form
 from tillwise.plans.shop.bookings import unique_bookings
-from tillwise.plans.shop.clicks import event_mix
 from tillwise.plans.shop.shoppers import ADULT_FROM
 
 # A sketch keeps 2**13 hashes: exact up to that many values, and about 1.1% standard error beyond.
@@ -26,8 +25,10 @@ def _session_customers(transactions: DataFrame) -> DataFrame:
     return transactions.select("session_id", "customer_id").dropna().distinct()
 
 
-def event_reach(clicks: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping) -> DataFrame:
-    """Per event type: its share of events, and the customers who booked in a session with it, with their share."""
+def event_reach(
+    mix: DataFrame, clicks: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
+) -> DataFrame:
+    """Extend the `event_mix` by the customers who booked in a session with each event type, and their share."""
     visits = clicks.select("session_id", "event_name").distinct()
     reached = (
         salted_join(_session_customers(transactions), visits, ["session_id"], session_splits)
@@ -36,8 +37,7 @@ def event_reach(clicks: DataFrame, transactions: DataFrame, customers: DataFrame
     )
     everyone = customers.agg(F.count("*")).scalar()
     return (
-        event_mix(clicks)
-        .join(reached, "event_name", "left")
+        mix.join(reached, "event_name", "left")
         .fillna(0, "customers")
         .withColumn("customer_percent", percent("customers", everyone))
     )
