@@ -3,7 +3,7 @@
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import data_folder, write_tables
+from tests.support import data_folder, session_settings, write_tables
 from tillwise.session import build_session
 from tillwise.sources.schemas import SCHEMAS
 
@@ -12,7 +12,8 @@ from tillwise.sources.schemas import SCHEMAS
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with summer time exposes any arithmetic that passes through the session's zone.
@@ -43,8 +44,5 @@ def empty_folder(spark, tmp_path_factory) -> str:
 def many_partitions(spark):
     """Keep small shuffles spread over several tasks and joins unbroadcast, as large ones would be."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield

@@ -61,7 +61,9 @@ def _store(make: _Maker) -> dict[str, list]:
             (key, None, make.pick("A", "a", "B", None), categories[key % 6], make.pick(1, 2, 3, None), number(1.005, 2))
             for key in range(30)
         ],
-        "orders": [(key, make.or_null(make.skewed(44)), "F", number(10, 0.125, -2.675), day(), None) for key in range(150)],
+        "orders": [
+            (key, make.or_null(make.skewed(44)), "F", number(10, 0.125, -2.675), day(), None) for key in range(150)
+        ],
         "lineitem": make.with_copies(
             [
                 (make.skewed(160), make.or_null(make.skewed(32)), make.or_null(make.skewed(6)), 1, number(1, 2, 0.335))
@@ -104,7 +106,8 @@ def _shop(make: _Maker) -> dict[str, list]:
         return f"e{number}", f"s{session}", name, time, make.pick("MOBILE", "WEB", "web", None), make.choice(metadata)
 
     def customer(key: int) -> tuple:
-        born = make.pick(None, date(1900, 1, 1), date(1986, 2, 28), date(1987, 6, 1), date(2007, 12, 31), date(2008, 1, 1))
+        near_age_limits = (date(1986, 2, 28), date(1987, 6, 1), date(2007, 12, 31), date(2008, 1, 1))
+        born = make.pick(None, date(1900, 1, 1), *near_age_limits)
         home = make.pick("Norvath", "norvath", "Kestrim ", "Little Ylvessa", "NULL", None)
         joined = make.pick(date(2019, 7, 31), date(2020, 8, 1), date(2022, 1, 31), date(2022, 9, 1))
         return key, make.pick("F", "M", "F", "M", "m", None), born, make.pick("iOS", "NULL", None), home, joined
@@ -133,7 +136,7 @@ def _marketplace(make: _Maker) -> dict[str, list]:
         return key, f"c{key}", f"person{make.skewed(60)}", *place, "any", make.time(datetime(2015, 11, 1), 1_100)
 
     def product(key: int) -> tuple:
-        category = (make.pick("health_beauty", "toys", "Toys", None) if key else "toys")
+        category = make.pick("health_beauty", "toys", "Toys", None) if key else "toys"
         return f"p{key}", "nome", category, 1, 1, None if key == 5 else 1, make.pick(0.1, 0.1, 700.0), 1, 1, 1
 
     def item(key: str, number: int) -> tuple:
@@ -183,7 +186,8 @@ def _fare(make: _Maker, key: int) -> tuple:
     seat_class, days_left = make.pick("Economy", "Economy", "Business"), make.randrange(1, 9)
     route = (make.pick("Ax", "By", "Cz"), make.pick("Dawn", "Night"), make.pick("zero", "one", "two_plus"), "Noon")
     price = make.pick(1, 1, 1, 1, 2, 30) * (900 if seat_class == "Business" else 100) + 400 // days_left
-    return key, airline, f"F{key % 3}", *route, make.pick("Ax", "By"), seat_class, make.pick(1.5, 9.25), days_left, price
+    destination, duration = make.pick("Ax", "By"), make.pick(1.5, 9.25)
+    return key, airline, f"F{key % 3}", *route, destination, seat_class, duration, days_left, price
 
 
 def _response(make: _Maker, key: int) -> tuple:

@@ -64,9 +64,10 @@ def test_labels_at_the_edges_of_a_month(spark, tmp_path):
 
 def test_later_bookings_and_events_never_change_a_feature(spark, odd_folder):
     tables = [read_table(spark, odd_folder, name) for name in ("shop_transactions", "click_stream", "shop_customers")]
-    history = snapshots.ShopHistory(*tables, catalog.products(catalog.read_lines(spark, odd_folder)))
+    history = snapshots.ShopHistory(*tables, catalog.read_products(spark, odd_folder))
     known_then = snapshots.monthly_snapshots(history.between(date(2000, 1, 1), date(2022, 3, 1)))
-    in_hindsight = f"SELECT * EXCLUDE (churn) FROM ({sql_definition('churn_snapshots')}) WHERE snapshot_month < '2022-03-01'"
+    in_hindsight = f"""
+        SELECT * EXCLUDE (churn) FROM ({sql_definition("churn_snapshots")}) WHERE snapshot_month < '2022-03-01'"""
     assert_rows(known_then.drop("churn"), rows_of(run_sql(odd_folder, in_hindsight)))
 
 
@@ -98,6 +99,17 @@ def test_a_window_of_quarters_sums_their_months(spark, odd_folder):
     assert_rows(found, [(*row, None) for row in orders.itertuples()])
 
 
+def test_the_sets_move_with_the_scored_month(spark, generated_folder):
+    rows = to_frame(jobs.churn_training_set(spark, generated_folder, month=date(2022, 1, 15)))
+    months = rows.groupby("split").snapshot_month.agg(["min", "max"]).map(lambda day: f"{day:%Y-%m}")
+    assert months.T.to_dict("list") == {
+        "backtest": ["2021-01", "2021-03"],
+        "test": ["2021-04", "2021-07"],
+        "train": ["2021-05", "2021-12"],
+        "predict": ["2022-01", "2022-01"],
+    }
+
+
 def test_folds_balance_each_label(spark, odd_folder):
     folds = to_frame(jobs.churn_stratified_folds(spark, odd_folder))
     train = defined_frame(odd_folder, "churn_training_set").query("split == 'train'")

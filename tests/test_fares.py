@@ -1,5 +1,6 @@
 """Samples, sketches, splits and price models."""
 
+import json
 import math
 from functools import partial
 
@@ -36,7 +37,8 @@ def test_samples_are_full_distinct_and_independent_of_row_order(spark, odd_folde
         prices = fares[fares[dimension] == value].set_index("fare_id").price
         assert sorted(drawn.sample_no) == list(range(1, min(100, len(prices)) + 1)) and drawn.fare_id.is_unique
         assert list(prices[drawn.fare_id]) == list(drawn.price)
-        assert (drawn[["group_fares", "min_price", "max_price"]] == [len(prices), prices.min(), prices.max()]).all(axis=None)
+        ranges = set(zip(drawn.group_fares, drawn.min_price, drawn.max_price))
+        assert ranges == {(len(prices), prices.min(), prices.max())}
         assert abs(drawn.price.mean() - prices.mean()) <= prices.std(ddof=0) / 2
     shuffled = read_table(spark, odd_folder, FARES).repartition(5)
     assert_rows(reports.price_sample(shuffled, 100, pricing.SEED), rows_of(sample))
@@ -93,8 +95,8 @@ def test_held_out_prices_never_change_a_prediction(spark, odd_folder):
 def test_the_tree_search_refits_its_best_candidate_and_beats_the_line(spark, generated_folder, linear_rmse, tmp_path):
     found = to_frame(jobs.fare_tree_search(spark, generated_folder, str(tmp_path)))
     trials = read_frame(tmp_path, "tree_trials").set_index("settings").mean_score
-    (chosen,) = {f'{{"max_depth": {depth}, "min_leaf": {leaf}}}' for depth, leaf in zip(found.max_depth, found.min_leaf)}
-    assert len(trials) == 8 and trials[chosen] == pytest.approx(trials.min())
+    (chosen,) = found[["max_depth", "min_leaf"]].drop_duplicates().to_dict("records")
+    assert len(trials) == 8 and trials[json.dumps(chosen)] == pytest.approx(trials.min())
     assert _rmse(found, "validation") <= 0.8 * linear_rmse
 
 

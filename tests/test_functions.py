@@ -37,7 +37,8 @@ def test_rounded_percent_is_exact(evaluate, half_even, mode):
 
 def test_row_argmax_gives_a_tie_to_the_first_column(evaluate):
     expression = numbers.row_argmax({"first": "a", "second": "b", "third": "c"})
-    assert evaluate(expression, "a int, b int, c int", [(1, 5, 5), (0, 0, 0), (1, 2, 3)]) == ["second", "first", "third"]
+    rows = [(1, 5, 5), (0, 0, 0), (1, 2, 3)]
+    assert evaluate(expression, "a int, b int, c int", rows) == ["second", "first", "third"]
 
 
 def test_sample_deviation_is_null_for_one_value_and_exactly_zero_for_equal_ones(spark):

@@ -52,7 +52,8 @@ def test_segments_are_a_good_and_ordered_clustering(clustered):
 
 
 def test_the_source_profile_finds_gaps_constants_and_records_under_several_ids(published, odd_folder):
-    profile, raw = read_frame(published, "source_profile").set_index("column_name"), read_frame(odd_folder, "households")
+    profile = read_frame(published, "source_profile").set_index("column_name")
+    raw = read_frame(odd_folder, "households")
     assert profile.null_count["income"] == raw.income.isna().sum()
     assert set(profile.index[profile.is_constant]) == {"complain", "z_cost_contact", "z_revenue"}
     assert set(profile.repeated_rows) == {raw.drop(columns="household_id").duplicated().sum()}

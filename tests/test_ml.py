@@ -70,7 +70,8 @@ def test_split_shares_must_sum_to_one():
 def test_roc_known_answers(spark, many_partitions):
     rows = [("plain", 0, 0.1), ("plain", 0, 0.4), ("plain", 1, 0.35), ("plain", 1, 0.8)]
     rows += [("tied", 0, 0.5), ("tied", 1, 0.5), ("one class", 1, 0.5)]
-    curve = metrics.roc_curve(small_table(spark, rows, "grp string, label int, score double"), "label", "score", ["grp"])
+    scored = small_table(spark, rows, "grp string, label int, score double")
+    curve = metrics.roc_curve(scored, "label", "score", by=["grp"])
     plain = [(0.8, 0.5, 0.0), (0.4, 0.5, 0.5), (0.35, 1.0, 0.5), (0.1, 1.0, 1.0)]
     others = [("tied", 0.5, 1.0, 1.0, 0.5), ("one class", 0.5, 1.0, None, None)]
     assert_rows(curve, [("plain", *point, 0.75) for point in plain] + others)
@@ -157,7 +158,8 @@ def test_flexible_regressors_learn_an_interaction_that_a_line_cannot(spark, lear
 def test_network_gradient_matches_finite_differences():
     network, random = neural._Network((3, 4, 4, 1), rate=0.01, batch_size=8), np.random.default_rng(0)
     weights, batch = random.normal(size=len(network.starting_weights(0))), random.normal(size=(8, 4))
-    nudged = [[network.gradient(weights + sign * step, batch)[1] for sign in (1, -1)] for step in np.eye(len(weights)) * 1e-6]
+    steps = np.eye(len(weights)) * 1e-6
+    nudged = [[network.gradient(weights + sign * step, batch)[1] for sign in (1, -1)] for step in steps]
     expected = [(up - down) / 2e-6 / len(batch) for up, down in nudged]
     assert network.gradient(weights, batch)[0] == pytest.approx(expected, abs=1e-5)
 
@@ -196,7 +198,8 @@ def test_kmeans_separates_points_that_share_a_grid_cell_and_skips_impossible_k(s
 
 def test_silhouette_bounds_hold_when_outliers_stretch_the_grid(spark, many_partitions):
     random = np.random.default_rng(0)
-    points = np.vstack([random.normal(0, 1, (200, 2)), [[-90, 90]], random.normal(3, 1, (200, 2)), [[90, -90], [40, 40]]])
+    first, second = (random.normal(centre, 1, (200, 2)) for centre in (0, 3))
+    points = np.vstack([first, [-90, 90], second, [90, -90], [40, 40]])
     clusters = np.repeat([0, 1, 2], [201, 201, 1])
     rows = [(3, int(cluster), *point) for cluster, point in zip(clusters, points)] + [(1, 0, 0.0, 0.0)] * 2
     assigned = small_table(spark, rows, "k int, cluster int, x double, y double")

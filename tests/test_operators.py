@@ -89,7 +89,8 @@ def test_first_per_key_takes_the_whole_row_with_its_nulls(spark):
 
 
 def test_ties_are_kept_by_keep_largest_and_share_a_rank(spark):
-    counts = small_table(spark, [(None, "a", 5), (None, "b", 5), (None, "c", 2), ("x", "d", 1)], "grp string, v string, n int")
+    values = [(None, "a", 5), (None, "b", 5), (None, "c", 2), ("x", "d", 1)]
+    counts = small_table(spark, values, "grp string, v string, n int")
     assert_rows(ranking.keep_largest(counts, "n", ["grp"]).select("v"), "abd")
     assert_rows(ranking.rank_by_count(counts, "n", "rank", ["grp"]).select("v", "rank"), zip("abcd", (1, 1, 3, 1)))
 
@@ -135,7 +136,8 @@ def _chi_square(spark, counts, **options):
 )
 def test_chi_square_known_answers(spark, counts, yates, statistic, degrees, p_value):
     test = _chi_square(spark, counts, yates=yates)
-    assert (test.statistic, test.degrees_of_freedom, test.p_value) == pytest.approx((statistic, degrees, p_value), rel=1e-5)
+    assert test.degrees_of_freedom == degrees
+    assert (test.statistic, test.p_value) == pytest.approx((statistic, p_value), rel=1e-5)
 
 
 @pytest.mark.parametrize("counts", [[[3, 4], [0, 0]], [[3, 0], [4, 0]]])

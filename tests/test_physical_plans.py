@@ -1,10 +1,13 @@
 """What keeps the jobs fast on large inputs, read from their physical plans."""
 
 import re
+from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import executed_scans, physical_plan
+from tests.support import data_folder, executed_scans, physical_plan, session_settings
 from tillwise.plans.churn import snapshots, training
 from tillwise.plans.fares import jobs as fares
 from tillwise.plans.marketplace import jobs as marketplace
@@ -40,7 +43,7 @@ def test_long_texts_are_not_read_unless_needed(spark, generated_folder, job, unr
 
 def test_the_training_months_limit_a_single_scan_of_the_clicks(spark, generated_folder):
     tables = [read_table(spark, generated_folder, name) for name in (shop.TRANSACTIONS, shop.CLICKS, shop.CUSTOMERS)]
-    plan = physical_plan(training.split_snapshots(snapshots.ShopHistory(*tables)))
+    plan = physical_plan(training.split_snapshots(snapshots.ShopHistory(*tables), date(2022, 7, 1)))
     (pushed,) = re.findall(r"click_stream.parquet.*\n(PushedFilters: .*)", plan)
     assert "GreaterThanOrEqual(event_time,2021-07-01" in pushed and "LessThan(event_time,2022-08-01" in pushed
 
@@ -70,3 +73,35 @@ def test_totals_reuse_the_shuffle_of_their_counts(spark, generated_folder, job,
     result = job(spark, generated_folder)
     result.collect()
     assert executed_scans(result, table) == 1
+
+
+@pytest.mark.parametrize(
+    "job, table, key, task_size",
+    [
+        (sales.top_category_by_country, "lineitem", "l_partkey", "400k"),
+        (sales.spend_by_customer_category, "lineitem", "l_orderkey", "400k"),
+        (marketplace.category_year_delta, "market_items", "product_id", "50k"),
+    ],
+)
+def test_adaptive_execution_splits_a_hot_join_key(spark, tmp_path, job, table, key, task_size):
+    # At smaller scales the fixed size of shuffle blocks hides the skew.
+    source = Path(data_folder("sf0.1"))
+    for file in source.iterdir():
+        if file.stem != table:
+            (tmp_path / file.name).symlink_to(file)
+    rows = read_table(spark, str(source), table)
+    hot = F.when(F.monotonically_increasing_id() % 3 == 0, rows.first()[key]).otherwise(F.col(key))
+    rows.withColumn(key, hot).repartition(4).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    # Spark's default behaviour, with its size limits scaled down to the test's data.
+    limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_size,
+    }
+    with session_settings(spark, limits):
+        result = job(spark, str(tmp_path))
+        result.toArrow()
+    assert "skew=true" in physical_plan(result)

@@ -13,7 +13,8 @@ def store(spark, tmp_path) -> str:
     """Two namesakes who each buy in one December and the next January, and once after a gap year."""
     days = [datetime(2007, 12, 31), datetime(2008, 1, 1), datetime(2010, 8, 2)]
     orders = [
-        {"o_orderkey": key, "o_custkey": key % 2, "o_orderdate": days[key // 2], "o_totalprice": 1.0} for key in range(6)
+        {"o_orderkey": key, "o_custkey": key % 2, "o_orderdate": days[key // 2], "o_totalprice": 1.0}
+        for key in range(6)
     ]
     tables = {
         "customer": [{"c_custkey": key, "c_name": "Sam"} for key in (0, 1)],
@@ -39,7 +40,8 @@ def test_growth_bridges_a_gap_year_and_marks_it(spark, store):
 
 
 def test_the_shifted_window_is_a_month_shorter_unless_it_ends_on_a_first(spark, store):
-    expected = [("truncated", "2008-01", 2.0, 2.0), ("truncated", "2010-08", 2.0, 4.0), ("shifted", "2010-08", 2.0, 2.0)]
+    expected = [("truncated", "2008-01", 2.0, 2.0), ("truncated", "2010-08", 2.0, 4.0)]
+    expected.append(("shifted", "2010-08", 2.0, 2.0))
     assert_rows(jobs.trailing_months_revenue(spark, store, months=31), expected)
 
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, session_settings
 from tillwise.concurrency import map_concurrently
 from tillwise.sources import workspace
 from tillwise.sources.delimited import read_csv, write_csv
@@ -20,9 +20,8 @@ from tillwise.sources.workspace import small_table
 @pytest.fixture
 def small_blocks(spark):
     """Cut files into many blocks, as large ones are."""
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        yield
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])

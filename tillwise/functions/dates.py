@@ -14,6 +14,12 @@ DAYS_PER_YEAR = 365.2425
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
+def add_months(day: date, months: int) -> date:
+    """The first day of the calendar month that lies some months after that of a known day, or before it."""
+    years, month_of_year = divmod(day.month - 1 + months, 12)
+    return date(day.year + years, month_of_year + 1, 1)
+
+
 def midnight(day: date) -> Column:
     """The start of a day as a timestamp literal, which a Parquet scan can filter on."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

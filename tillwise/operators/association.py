@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import row_sum
 from tillwise.operators.joins import attach
 from tillwise.operators.reshaping import NamedColumns, long_form
+from tillwise.sources.workspace import small_table
 
 YATES_CORRECTION = 0.5
 SMALLEST_P_VALUE = 1e-300
@@ -105,5 +106,6 @@ def information_value(rows: DataFrame, features: Sequence[str], target: str, dig
     """Each feature's `information_value`. Every distinct value is a bin, null too; fractions are rounded first."""
     kinds = dict(rows.dtypes)
     bins = {name: F.round(name, digits) if kinds[name] in ("float", "double") else name for name in features}
-    evidence = weight_of_evidence(rows, bins, target)
+    no_evidence = small_table(rows.sparkSession, [(name, 0.0) for name in features], "feature string, iv double")
+    evidence = weight_of_evidence(rows, bins, target).select("feature", "iv").unionByName(no_evidence)
     return evidence.groupBy("feature").agg(F.round(F.sum("iv"), digits).alias("information_value"))

@@ -85,7 +85,7 @@ def describe_categorical(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("cells").alias("top_count"),
     )
     listed = _column_names(rows, columns).join(summary, "column_name", "left")
-    return listed.fillna(0, ["value_count", "distinct_count"])
+    return listed.fillna(0, ["value_count", "distinct_count", "top_count"])
 
 
 def check_rules(rows: DataFrame, matches: Mapping[str, Column]) -> DataFrame:

@@ -55,14 +55,14 @@ def exact_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str,
     values = distribution(long_form(rows, columns, "column", "bigint"), "value", by=["column"])
     positions = [F.expr(f"{k} * (rows_total - 1) div {bins}") for k in range(1, bins)]
     edges = dict(values.groupBy("column").agg(F.array(*map(value_at, positions))).collect())
-    return {column: edges.get(column, []) for column in columns}
+    return {column: edges.get(column, [0] * len(positions)) for column in columns}
 
 
 def sketched_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[int]]:
     """Nearly the `exact_edges`, from fixed-size sketches: one pass, and no value is shuffled."""
     shares = [k / bins for k in range(1, bins)]
     edges = rows.agg(*[F.percentile_approx(column, shares, SKETCH_ACCURACY) for column in columns]).first()
-    return {column: found or [] for column, found in zip(columns, edges)}
+    return {column: found or [0] * len(shares) for column, found in zip(columns, edges)}
 
 
 def quantile_bin(value: ColumnOrName, edges: Sequence[float]) -> Column:

@@ -1,4 +1,7 @@
-"""Entry points of the churn features, models and predictions."""
+"""Entry points of the churn features, models and predictions.
+
+`month` is the month whose buyers are to be scored. The year before it supplies the train, test and backtest rows.
+"""
 
 from datetime import date
 
@@ -13,15 +16,13 @@ from tillwise.plans.churn.models import SCORING_MODEL, ChurnData
 from tillwise.plans.churn.snapshots import LABEL, ShopHistory
 from tillwise.plans.rfm.jobs import rfm_scores
 from tillwise.plans.rfm.scoring import with_segment
-from tillwise.plans.shop import catalog
+from tillwise.plans.shop.catalog import read_products
 from tillwise.plans.shop.jobs import CLICKS, CUSTOMERS, TRANSACTIONS
 from tillwise.sources.output import Output
 from tillwise.sources.tables import read_columnar, read_table
 from tillwise.sources.workspace import materialize
 
-
-def _products(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.products(catalog.read_lines(spark, folder))
+LATEST_MONTH = date(2022, 7, 1)
 
 
 def _history(spark: SparkSession, folder: str, with_catalog: bool) -> ShopHistory:
@@ -29,7 +30,7 @@ def _history(spark: SparkSession, folder: str, with_catalog: bool) -> ShopHistor
         read_columnar(spark, folder, TRANSACTIONS),
         read_table(spark, folder, CLICKS),
         read_table(spark, folder, CUSTOMERS),
-        _products(spark, folder) if with_catalog else None,
+        read_products(spark, folder) if with_catalog else None,
     )
 
 
@@ -37,12 +38,16 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.monthly_labels(read_table(spark, folder, TRANSACTIONS))
 
 
-def _training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return training.training_set(_history(spark, folder, with_catalog=False))
+def _train_snapshots(spark: SparkSession, folder: str, month: date) -> DataFrame:
+    return materialize(training.split_snapshots(_history(spark, folder, with_catalog=True), month, ["train"]))
+
 
+def _training_set(spark: SparkSession, folder: str, month: date) -> DataFrame:
+    return training.training_set(_history(spark, folder, with_catalog=False), month)
 
-def _data(spark: SparkSession, folder: str, folded: bool = False) -> ChurnData:
-    return ChurnData.prepare(_training_set(spark, folder), folded)
+
+def _data(spark: SparkSession, folder: str, month: date, folded: bool = False) -> ChurnData:
+    return ChurnData.prepare(_training_set(spark, folder, month), folded)
 
 
 def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +62,7 @@ def churn_session_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_order_features(spark: SparkSession, folder: str) -> DataFrame:
     """Describe what each customer bought in each month."""
-    return features.order_features(read_columnar(spark, folder, TRANSACTIONS), _products(spark, folder))
+    return features.order_features(read_columnar(spark, folder, TRANSACTIONS), read_products(spark, folder))
 
 
 def churn_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,32 +77,34 @@ def churn_window_snapshot(
     return snapshots.window_snapshot(_history(spark, folder, with_catalog=True), start, parts, months_per_part)
 
 
-def churn_training_set(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def churn_training_set(
+    spark: SparkSession, folder: str, output_folder: str | None = None, month: date = LATEST_MONTH
+) -> DataFrame:
     """Publish the model-ready train, test, backtest and prediction sets, and their `churn_label_balance`."""
-    rows = _training_set(spark, folder).drop(*training.AUDIENCE_COLUMNS)
+    rows = _training_set(spark, folder, month).drop(*training.AUDIENCE_COLUMNS)
     tables = {"churn_training_set": rows, "churn_label_balance": training.label_balance(rows)}
     return Output.at(spark, output_folder).write_all(tables)["churn_training_set"]
 
 
-def churn_label_balance(spark: SparkSession, folder: str) -> DataFrame:
+def churn_label_balance(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Show how common churn is in the train and the test set."""
-    return training.label_balance(training.split_snapshots(_history(spark, folder, with_catalog=False)))
+    history = _history(spark, folder, with_catalog=False)
+    return training.label_balance(training.split_snapshots(history, month, ["train", "test"]))
 
 
-def churn_woe_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which values of the discrete features speak for and against churn."""
-    return training.evidence_table(materialize(training.split_snapshots(_history(spark, folder, with_catalog=True))))
+def churn_woe_table(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+    """Show which values of the discrete features speak for and against churn in the train rows."""
+    return training.evidence_table(_train_snapshots(spark, folder, month))
 
 
-def churn_information_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all 36 features by information value, to choose which to keep."""
-    history = _history(spark, folder, with_catalog=True)
-    return training.information_values(materialize(training.split_snapshots(history)))
+def churn_information_value(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+    """Score all 36 features by their information value in the train rows, to choose which to keep."""
+    return training.information_values(_train_snapshots(spark, folder, month))
 
 
-def churn_stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+def churn_stratified_folds(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Deal the train rows into five folds with the same share of churners."""
-    return training.with_folds(_training_set(spark, folder)).select(*KEYS, LABEL, "fold")
+    return training.with_folds(training.train_labels(read_table(spark, folder, TRANSACTIONS), month)).drop("split")
 
 
 def churn_rule_report(spark: SparkSession, folder: str, last_early_day: int = 15) -> DataFrame:
@@ -111,33 +118,43 @@ def churn_rule_roc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_logistic_model(
-    spark: SparkSession, folder: str, penalty: str = "l2", inverse_strength: float = 1.0, balanced: bool = False
+    spark: SparkSession,
+    folder: str,
+    month: date = LATEST_MONTH,
+    penalty: str = Logistic.penalty,
+    inverse_strength: float = Logistic.inverse_strength,
+    balanced: bool = Logistic.balanced,
 ) -> DataFrame:
     """Score the train and test rows by logistic regression; `penalty` is l1, l2, elasticnet or none."""
-    scored = _data(spark, folder).scored(Logistic(penalty, inverse_strength, balanced), "train", "test")
+    learner = Logistic(penalty, inverse_strength, balanced)
+    scored = _data(spark, folder, month).scored(learner, "train", "test")
     return scored.select(*KEYS, "split", LABEL, "probability", "predicted")
 
 
-def churn_naive_bayes(spark: SparkSession, folder: str, smoothing: float = GaussianBayes.smoothing) -> DataFrame:
+def churn_naive_bayes(
+    spark: SparkSession, folder: str, month: date = LATEST_MONTH, smoothing: float = GaussianBayes.smoothing
+) -> DataFrame:
     """Score the test rows by Gaussian naive Bayes."""
-    return _data(spark, folder).scored(GaussianBayes(smoothing), "test").select(*KEYS, LABEL, "log_odds", "predicted")
+    scored = _data(spark, folder, month).scored(GaussianBayes(smoothing), "test")
+    return scored.select(*KEYS, LABEL, "log_odds", "predicted")
 
 
-def churn_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+def churn_boosted_trees(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Score the test rows by gradient boosting under three standard settings."""
-    scored = _data(spark, folder).scored_by_each(models.BOOSTING_PRESETS, "model", "test")
+    scored = _data(spark, folder, month).scored_by_each(models.BOOSTING_PRESETS, "model", "test")
     return scored.select("model", *KEYS, LABEL, "probability", "predicted")
 
 
-def churn_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def churn_model_leaderboard(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Compare the five baseline models."""
-    return models.leaderboard(_data(spark, folder, folded=True))
+    return models.leaderboard(_data(spark, folder, month, folded=True))
 
 
 def churn_random_search(
     spark: SparkSession,
     folder: str,
     output_folder: str | None = None,
+    month: date = LATEST_MONTH,
     logistic_draws: int = 3,
     naive_bayes_draws: int = 3,
     boosting_draws: int = 2,
@@ -150,47 +167,49 @@ def churn_random_search(
     draws = {"boosting": boosting_draws, "logistic": logistic_draws, "naive_bayes": naive_bayes_draws}
     if min(draws.values()) < 2:
         raise ValueError("a search needs at least two candidates of each family")
-    found = models.random_search(_data(spark, folder, folded=True), draws, seed)
+    found = models.random_search(_data(spark, folder, month, folded=True), draws, seed)
     tables = {f"churn_search_{name}": table for name, table in found.items()}
     return Output.at(spark, output_folder).write_all(tables)["churn_search_winners"]
 
 
-def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def churn_feature_importance(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Rank the 13 model features by their importance in a large boosted model."""
-    return models.feature_importance(_data(spark, folder))
+    return models.feature_importance(_data(spark, folder, month))
 
 
-def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
+def churn_model_report(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Give the scoring model's confusion counts and per-class scores for each test and backtest month."""
-    scored = _data(spark, folder).scored(SCORING_MODEL, "test", "backtest")
+    scored = _data(spark, folder, month).scored(SCORING_MODEL, "test", "backtest")
     return classification_report(scored, LABEL, "predicted", by=["split", PERIOD])
 
 
-def churn_model_roc(spark: SparkSession, folder: str) -> DataFrame:
+def churn_model_roc(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Trace the scoring model's ROC curve on the test rows, for choosing a probability threshold."""
-    return roc_curve(_data(spark, folder).scored(SCORING_MODEL, "test"), LABEL, "probability")
+    return roc_curve(_data(spark, folder, month).scored(SCORING_MODEL, "test"), LABEL, "probability")
 
 
-def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def churn_backtest(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Check the scoring model on earlier months that it has never seen."""
-    return models.backtest(materialize(_data(spark, folder).scored(SCORING_MODEL, "backtest")))
+    return models.backtest(materialize(_data(spark, folder, month).scored(SCORING_MODEL, "backtest")))
 
 
-def churn_predict(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
-    """Score the latest month's buyers, and the test rows for judging the model.
+def churn_predict(
+    spark: SparkSession, folder: str, output_folder: str | None = None, month: date = LATEST_MONTH
+) -> DataFrame:
+    """Score the month's buyers, and the test rows for judging the model.
 
     Publishes the former as the CSV table `churn_predictions`, and their `churn_probability_histograms`.
     """
     output = Output.at(spark, output_folder)
-    predictions = risk.prediction_list(_data(spark, folder).scored(SCORING_MODEL, "predict", "test"))
+    predictions = risk.prediction_list(_data(spark, folder, month).scored(SCORING_MODEL, "predict", "test"))
     saved = output.write_csv("churn_predictions", training.in_split(predictions, "predict"))
     output.write("churn_probability_histograms", risk.probability_histograms(saved))
     return saved.unionByName(training.in_split(predictions, "test"))
 
 
-def churn_risk_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """Show in which RFM segments the latest month's buyers, and their past spend, are at risk."""
+def churn_risk_by_segment(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+    """Show in which RFM segments the month's buyers, and their past spend, are at risk."""
     scored, scores = run_concurrently(
-        spark, lambda: _data(spark, folder).scored(SCORING_MODEL, "predict"), lambda: rfm_scores(spark, folder)
+        spark, lambda: _data(spark, folder, month).scored(SCORING_MODEL, "predict"), lambda: rfm_scores(spark, folder)
     )
     return risk.risk_by_segment(risk.prediction_list(scored), with_segment(scores))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import during, mean_months, mean_years, month_index, month_start
+from tillwise.functions.dates import add_months, during, mean_months, mean_years, month_index, month_start
 from tillwise.operators.joins import join_features
 from tillwise.plans.churn.features import KEYS, PERIOD, PeriodOf, order_features, session_features
 from tillwise.plans.shop.bookings import purchases
@@ -33,12 +33,6 @@ class ShopHistory:
         )
 
 
-def add_months(month: date, months: int) -> date:
-    """The first day of a later calendar month."""
-    years, month_of_year = divmod(month.month - 1 + months, 12)
-    return date(month.year + years, month_of_year + 1, 1)
-
-
 def _label(returned: Column, last_day: Column, transactions: DataFrame) -> Column:
     """0 or 1; null while the data ends before `last_day`, as the customer may yet return."""
     latest = transactions.agg(F.max("created_at").cast("date")).scalar()

@@ -9,6 +9,7 @@ WITH shares AS (
         )::VARCHAR
         FROM split_snapshots
         WHERE split = 'train'
+        UNION ALL BY NAME SELECT NULL AS churn  -- A row of nulls keeps the features listed without train rows.
     ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (churn))))
     GROUP BY feature, value
 )

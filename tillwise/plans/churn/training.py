@@ -1,28 +1,28 @@
 """From monthly snapshots to the sets that churn models learn from and are judged on."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import add_months
 from tillwise.functions.labels import group_label
 from tillwise.ml.features import category_levels, ordinal
 from tillwise.ml.splits import with_stratified_fold
 from tillwise.operators import association
 from tillwise.operators.grouping import with_percent
 from tillwise.plans.churn.features import KEYS, PERIOD
-from tillwise.plans.churn.snapshots import LABEL, ShopHistory, monthly_snapshots
+from tillwise.plans.churn.snapshots import LABEL, ShopHistory, monthly_labels, monthly_snapshots
 from tillwise.sources.workspace import materialize
 
-SplitMonths = Mapping[str, Sequence[str]]
-
-# The feature months of each set.
-SPLIT_MONTHS = {
-    "train": ("2021-11", "2021-12", "2022-02", "2022-03", "2022-04", "2022-05", "2022-06"),
-    "test": ("2021-10", "2022-01"),
-    "backtest": ("2021-07", "2021-08", "2021-09"),
-    "predict": ("2022-07",),
+# The feature months of each set, counted back from the month whose buyers are to be scored.
+MONTHS_BACK = {
+    "predict": (0,),
+    "train": (1, 2, 3, 4, 5, 7, 8),
+    "test": (6, 9),
+    "backtest": (10, 11, 12),
 }
 
 # The snapshot columns that the models use.
@@ -53,27 +53,32 @@ def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col("split").isin(*splits))
 
 
-def split_snapshots(history: ShopHistory, split_months: SplitMonths = SPLIT_MONTHS) -> DataFrame:
-    """The snapshots of the listed months, each with its `split`.
+def _of_splits(build: Callable[[tuple[date, date]], DataFrame], month: date, splits: Iterable[str]) -> DataFrame:
+    """The rows of the named sets, each with its `split`; `build` makes those from a first to a last month.
 
-    Rows need a label unless they are to be predicted, and test rows need a traffic source.
+    Rows need a label unless they are to be predicted.
     """
-    months = {split: [date.fromisoformat(f"{month}-01") for month in listed] for split, listed in split_months.items()}
-    every_month = [month for listed in months.values() for month in listed]
-    snapshots = monthly_snapshots(history, (min(every_month), max(every_month)))
-    split = F.col("split")
-    return (
-        snapshots.withColumn("split", group_label(PERIOD, months))
-        .where(split.isNotNull())
-        .where(F.col(LABEL).isNotNull() | (split == "predict"))
-        .where(F.col("fav_traffic_source").isNotNull() | (split != "test"))
-    )
-
-
-def training_set(history: ShopHistory, split_months: SplitMonths = SPLIT_MONTHS) -> DataFrame:
+    months = {split: [add_months(month, -back) for back in MONTHS_BACK[split]] for split in splits}
+    rows = build((min(map(min, months.values())), max(map(max, months.values()))))
+    named = rows.withColumn("split", group_label(PERIOD, months)).where(F.col("split").isNotNull())
+    return named.where(F.col(LABEL).isNotNull() | (F.col("split") == "predict"))
+
+
+def split_snapshots(history: ShopHistory, month: date, splits: Iterable[str] = tuple(MONTHS_BACK)) -> DataFrame:
+    """The snapshots of the named sets. Test rows need a traffic source."""
+    snapshots = _of_splits(partial(monthly_snapshots, history), month, splits)
+    return snapshots.where(F.col("fav_traffic_source").isNotNull() | (F.col("split") != "test"))
+
+
+def train_labels(transactions: DataFrame, month: date) -> DataFrame:
+    """The keys and labels of the train rows, which the bookings alone decide."""
+    return _of_splits(partial(monthly_labels, transactions), month, ["train"]).select(*KEYS, "split", LABEL)
+
+
+def training_set(history: ShopHistory, month: date) -> DataFrame:
     """All sets with the model features as numbers. Nulls, and sources unseen in training, become 0."""
     columns = [*KEYS, "split", *FEATURES, LABEL, *AUDIENCE_COLUMNS]
-    rows = materialize(split_snapshots(history, split_months).select(*columns))
+    rows = materialize(split_snapshots(history, month).select(*columns))
     source = "fav_traffic_source"
     levels = category_levels(in_split(rows, "train"), [source])[source]
     encoded = rows.withColumn(source, F.greatest(ordinal(source, levels), F.lit(0)))
@@ -96,12 +101,12 @@ def _candidate_features(snapshots: DataFrame) -> dict[str, str]:
 
 
 def evidence_table(snapshots: DataFrame) -> DataFrame:
-    """Weight of evidence, on the train rows, of each value of the text and integer features; null reads 'NULL'."""
+    """The weight of evidence of each value of the text and integer features; null reads 'NULL'."""
     discrete = [name for name, kind in _candidate_features(snapshots).items() if kind != "double"]
     texts = {name: F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in discrete}
-    return association.weight_of_evidence(in_split(snapshots, "train"), texts, LABEL)
+    return association.weight_of_evidence(snapshots, texts, LABEL)
 
 
 def information_values(snapshots: DataFrame) -> DataFrame:
-    """The information value of every feature on the train rows."""
-    return association.information_value(in_split(snapshots, "train"), list(_candidate_features(snapshots)), LABEL)
+    """The information value of every feature."""
+    return association.information_value(snapshots, list(_candidate_features(snapshots)), LABEL)

@@ -65,6 +65,11 @@ def products(lines: DataFrame) -> DataFrame:
     return typed.withColumn("product_year", F.when(year.rlike(r"\A[0-9]{4}\z"), year).cast("int"))
 
 
+def read_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed `products` of an input folder."""
+    return products(read_lines(spark, folder))
+
+
 def catalog_mix(catalog: DataFrame) -> DataFrame:
     """Products per value of each attribute."""
     return value_counts(catalog, ATTRIBUTES, "products")

@@ -24,10 +24,6 @@ COHORTS_SINCE = date(2020, 1, 1)
 KEYWORD = "Thrift"
 
 
-def _products(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.products(catalog.read_lines(spark, folder))
-
-
 def _shoppers(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     customers, transactions = read_table(spark, folder, CUSTOMERS), read_table(spark, folder, TRANSACTIONS)
     return shoppers.shopper_attributes(customers, transactions, as_of)
@@ -115,7 +111,8 @@ def keyword_affinity(spark: SparkSession, folder: str, keyword: str = KEYWORD) -
     events, transactions = read_table(spark, folder, CLICKS), read_table(spark, folder, TRANSACTIONS)
     bookings = transactions.select("booking_id", "session_id", "customer_id", "product_metadata")
     mentioned = journeys.with_mentions(bookings, events, keyword, hot_key_splits(transactions, "session_id"))
-    return journeys.keyword_affinity(booking_items(mentioned), _shoppers(spark, folder), _products(spark, folder))
+    products = catalog.read_products(spark, folder)
+    return journeys.keyword_affinity(booking_items(mentioned), _shoppers(spark, folder), products)
 
 
 def shopper_attributes(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -135,7 +132,7 @@ def shopper_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Break the catalog down by each product attribute."""
-    return catalog.catalog_mix(_products(spark, folder))
+    return catalog.catalog_mix(catalog.read_products(spark, folder))
 
 
 def orders_by_period(spark: SparkSession, folder: str, through_month: int = REPORT_DATE.month) -> DataFrame:
@@ -166,7 +163,7 @@ def promo_performance(spark: SparkSession, folder: str) -> DataFrame:
 def product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Name the five most and the five least ordered products."""
     bookings = read_table(spark, folder, TRANSACTIONS).select("booking_id", "payment_status", "product_metadata")
-    return orders.product_popularity(booking_items(bookings), _products(spark, folder))
+    return orders.product_popularity(booking_items(bookings), catalog.read_products(spark, folder))
 
 
 def shipment_lead_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +182,9 @@ def cohort_retention(
     return retention
 
 
-def shop_report_pack(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def shop_report_pack(
+    spark: SparkSession, folder: str, output_folder: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Publish all 18 shop reports and `source_counts`, replacing earlier ones, and list the reports' row counts.
 
     The reports share the event and search counts, the typed catalog, and the item rows that
@@ -206,21 +205,21 @@ def shop_report_pack(spark: SparkSession, folder: str, output_folder: str | None
         lambda: output.write("source_counts", null_counts({**sources, "shop_catalog_lines": lines})),
     )
 
-    people = shoppers.shopper_attributes(customers, transactions, REPORT_DATE)
+    people = shoppers.shopper_attributes(customers, transactions, as_of)
     bought = items.select("booking_id", "session_id", "customer_id", "product_id")
     mentioned = journeys.with_mentions(bought, events, KEYWORD, splits)
     reports = {
         "traffic_event_mix": clicks.traffic_event_mix(counts),
-        "events_same_period": clicks.events_same_period(counts, REPORT_DATE.month),
+        "events_same_period": clicks.events_same_period(counts, as_of.month),
         "top_searches": clicks.top_searches(searches),
         "search_trend": clicks.search_trend(searches),
         "event_reach": journeys.event_reach(clicks.event_mix(counts), events, transactions, customers, splits),
         "checkout_rate": journeys.checkout_rate(events, transactions, customers, splits),
         "keyword_affinity": journeys.keyword_affinity(mentioned, people, products),
-        "shopper_mix": shoppers.shopper_mix(people, REPORT_DATE.month),
+        "shopper_mix": shoppers.shopper_mix(people, as_of.month),
         "shopper_age_histogram": shoppers.age_histogram(people),
         "catalog_mix": catalog.catalog_mix(products),
-        "orders_by_period": orders.orders_by_period(transactions, REPORT_DATE.month),
+        "orders_by_period": orders.orders_by_period(transactions, as_of.month),
         "monthly_active_customers": orders.monthly_active_customers(transactions, ACTIVE_SINCE),
         "promo_seasonality": orders.promo_seasonality(transactions),
         "payment_mix": orders.payment_mix(transactions),
