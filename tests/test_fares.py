@@ -81,6 +81,11 @@ def test_the_linear_model_is_least_squares_on_features_chosen_from_train_fares(s
     assert errors == pytest.approx({split: _rmse(found, split) for split in ("train", "validation")})
 
 
+def test_a_price_model_needs_train_fares(spark, empty_folder):
+    with pytest.raises(ValueError, match="no train fares"):
+        jobs.fare_linear_model(spark, empty_folder)
+
+
 def test_held_out_prices_never_change_a_prediction(spark, odd_folder):
     fares = pricing.with_split(read_table(spark, odd_folder, FARES))
     tampered = fares.withColumn("price", F.when(F.col("split") == "train", F.col("price")).otherwise(F.col("fare_id")))

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, to_frame
+from tests.support import assert_rows, physical_plan, rows_of, to_frame
 from tillwise.operators import association, distributions, grouping, joins, profiling, quantiles, ranking, running
 from tillwise.sources.workspace import small_table
 
@@ -107,6 +107,12 @@ def test_salted_join_gives_the_plain_result_and_spreads_the_hot_key(spark, rows,
     assert tasks.value_counts(normalize=True).max() < 1 / 3
 
 
+@pytest.mark.parametrize("max_rows, is_broadcast", [(33, True), (32, False)])
+def test_figures_are_broadcast_only_up_to_a_counted_size(rows, max_rows, is_broadcast):
+    joined = joins.attach(rows, joins.broadcast_if_small(rows.groupBy("grp").count(), max_rows), ["grp"])
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast and joined.count() == 900
+
+
 def test_salted_join_refuses_to_keep_unmatched_lookup_rows(rows):
     with pytest.raises(ValueError, match="full join"):
         joins.salted_join(rows, rows, ["grp"], {"hot": 2}, "full")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import sample_deviation
-from tillwise.operators.joins import attach
+from tillwise.operators.joins import attach, broadcast_if_small
 from tillwise.operators.quantiles import distribution, quartiles
 
 WHISKER_REACH = 1.5
@@ -17,11 +17,6 @@ Z_95 = 1.96
 _KERNEL_REACH = 39
 
 
-def _counted_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    values = rows.select(*by, F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    return values.groupBy(*by, "x").agg(F.count("*").alias("rows"))
-
-
 def histogram(
     rows: DataFrame,
     value: str,
@@ -35,19 +30,18 @@ def histogram(
     The bins span `bounds`, or else each group's own range, widened by 0.5 to each side if it is a single
     value. Only the last bin includes its upper edge.
     """
+    values = rows.select(*by, F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
     if bounds:
-        inside = rows.where(F.col(value).between(*bounds)).select(*by, F.col(value).alias("x"))
         low, high = (F.lit(float(bound)) for bound in bounds)
-        values = inside.withColumns({"rows": F.lit(1), "low": low, "high": high})
+        values = values.where(F.col("x").between(low, high)).withColumns({"low": low, "high": high})
     else:
-        counted = _counted_values(rows, value, by)
         margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)
-        spans = [(F.min("x") - margin).alias("low"), (F.max("x") + margin).alias("high")]
-        values = attach(counted, counted.groupBy(*by).agg(*spans), by)
+        spans = values.groupBy(*by).agg((F.min("x") - margin).alias("low"), (F.max("x") + margin).alias("high"))
+        values = attach(values, broadcast_if_small(spans), by)
 
     low, width = F.col("low"), F.col("high") - F.col("low")
     binned = values.withColumn("bin_no", F.least(F.floor((F.col("x") - low) * bins / width), F.lit(bins - 1)))
-    sums = [F.sum(F.when(F.col("bin_no") == bin_no, F.col("rows")).otherwise(0)) for bin_no in range(bins)]
+    sums = [F.count_if(F.col("bin_no") == bin_no) for bin_no in range(bins)]
     per_group = binned.groupBy(*by, "low", "high").agg(F.array(*sums).alias("counts"))
     return per_group.select(*by, "low", "high", F.posexplode("counts").alias("bin_no", count_name)).select(
         *by,
@@ -69,7 +63,7 @@ def box_stats(rows: DataFrame, value: str, count_name: str, by: Sequence[str]) -
     x = F.col("x").cast("double")
     within = x.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        attach(values, boxes, by)
+        attach(values, broadcast_if_small(boxes), by)
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(within, x)).alias("lower_whisker"),
@@ -101,7 +95,8 @@ def density_curves(rows: DataFrame, value: str, by: Sequence[str], points: int =
         (F.max(value).cast("double") - F.min(value)).alias("width"),
         bandwidth.alias("bandwidth"),
     )
-    shapes = shapes.where(F.col("width") > 0)
+    shapes = broadcast_if_small(shapes.where(F.col("width") > 0))
+    values = rows.groupBy(*by, F.col(value).alias("x")).agg(F.count("*").alias("rows")).dropna(subset="x")
 
     low, width, bandwidth, last = F.col("low"), F.col("width"), F.col("bandwidth"), points - 1
     centre, reach = (F.col("x") - low) / width * last, bandwidth * _KERNEL_REACH / width * last
@@ -110,14 +105,12 @@ def density_curves(rows: DataFrame, value: str, by: Sequence[str], points: int =
     )
     point = low + width * F.col("point_no") / last
     distance = (point - F.col("x")) / bandwidth
-    masses = (
-        attach(_counted_values(rows, value, by), shapes, by)
-        .withColumn("point_no", F.explode(reached.cast("array<int>")))
-        .groupBy(*by, "point_no")
-        .agg(F.sum(F.col("rows") * F.exp(distance * distance * -0.5)).alias("mass"))
-    )
-    grid = shapes.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    density = F.zeroifnull("mass") / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
-    return attach(grid, masses, [*by, "point_no"], "left").select(
-        *by, "point_no", point.alias("x"), density.alias("density")
-    )
+    kernel = F.exp(distance * distance * -0.5) / (bandwidth * math.sqrt(2 * math.pi))
+
+    def spread(sources: DataFrame, point_numbers: Column, density: Column) -> DataFrame:
+        visits = sources.withColumn("point_no", F.explode(point_numbers.cast("array<int>")))
+        return visits.select(*by, "point_no", point.alias("x"), density.alias("density"))
+
+    contributions = spread(attach(values, shapes, by), reached, kernel * F.col("rows") / F.col("n"))
+    every_point = spread(shapes, F.sequence(F.lit(0), F.lit(last)), F.lit(0.0))
+    return contributions.union(every_point).groupBy(*by, "point_no", "x").agg(F.sum("density").alias("density"))

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName, as_column
+from tillwise.sources.workspace import materialize
+
+MAX_BROADCAST_ROWS = 100_000
 
 # A key is split once it has about this many rows. Splitting only the largest keys is enough, because
 # each of the others then holds under a thousandth of the rows; they are joined in the ordinary way.
-ROWS_PER_SPLIT = 100_000
+ROWS_PER_SPLIT = 10_000
 MAX_SPLIT_KEYS = 1_000
+MAX_PARTS = 10_000
 _SAMPLED_ROWS_PER_SPLIT = 50
 
 
@@ -31,6 +35,15 @@ def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = (), how: str
     return rows.join(figures.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
+def broadcast_if_small(figures: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a table of per-group figures now, and mark it for broadcast if it turns out to be small.
+
+    Adaptive execution learns the size only after it has shuffled the other side, which this saves.
+    """
+    computed = materialize(figures)
+    return F.broadcast(computed) if computed.count() <= max_rows else computed
+
+
 def join_features(spine: DataFrame, blocks: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """Left-join several tables of one row per entity to the list of entities."""
     return reduce(lambda joined, block: joined.join(block, list(on), "left"), blocks, spine)
@@ -44,7 +57,7 @@ def hot_key_splits(rows: DataFrame, key: ColumnOrName, rows_per_split: int = ROW
     share = min(1.0, _SAMPLED_ROWS_PER_SPLIT / rows_per_split)
     counts = rows.sample(share, seed=0).select(as_column(key).alias("key")).dropna().groupBy("key").count()
     hot = counts.where(F.col("count") > share * rows_per_split).orderBy(F.desc("count")).limit(MAX_SPLIT_KEYS)
-    return {key: math.ceil(count / share / rows_per_split) for key, count in hot.collect()}
+    return {value: min(math.ceil(count / share / rows_per_split), MAX_PARTS) for value, count in hot.collect()}
 
 
 def salted_join(

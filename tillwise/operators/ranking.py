@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName
 from tillwise.functions.numbers import hash_fraction
-from tillwise.operators.joins import attach
+from tillwise.operators.joins import attach, broadcast_if_small
 
 
 def top_k(
@@ -43,4 +43,4 @@ def rank_by_count(counts: DataFrame, column: str, name: str, by: Sequence[str])
     larger = Window.partitionBy(*by).orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, -1)
     rank = (F.zeroifnull(F.sum("_ties").over(larger)) + 1).cast("int")
     ranks = counts.groupBy(*by, column).agg(F.count("*").alias("_ties")).select(*by, column, rank.alias(name))
-    return attach(counts, ranks, [*by, column])
+    return attach(counts, broadcast_if_small(ranks), [*by, column])

@@ -63,6 +63,8 @@ class PriceData:
     def prepare(cls, fares: DataFrame) -> "PriceData":
         """Split the fares, then encode and select features by what the train fares show."""
         fares, is_train = with_split(fares), F.col("split") == "train"
+        if fares.where(is_train).isEmpty():
+            raise ValueError("there are no train fares to learn prices from")
         features = encoded_features(fares.where(is_train))
         scores = score_features(fares.where(is_train), features, "price", SELECTED_SHARE)
         selected = {score.feature: features[score.feature] for score in scores if score.selected}

@@ -32,7 +32,7 @@ SMALLEST_DENSITY = 1e-12
 
 # K-means starts for a clustering that may be chosen, and for the tail of an elbow curve beyond `LIKELY_MAX_K`.
 STARTS = 8
-TAIL_STARTS = 2
+TAIL_STARTS = 3
 LIKELY_MAX_K = 4
 
 

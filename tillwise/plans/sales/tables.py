@@ -20,11 +20,11 @@ def customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def located_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The `customers` whose `country` is known."""
+    """The `customers` whose `country` is known. The world has few countries, so their list is broadcast."""
     countries = read_table(spark, folder, "nation").select(
         F.col("n_nationkey").alias("country_id"), F.col("n_name").alias("country")
     )
-    return customers(spark, folder).join(countries, "country_id")
+    return customers(spark, folder).join(F.broadcast(countries), "country_id")
 
 
 def agents(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,7 @@ def event_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_event_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the sessions and customers of each event type per year and overall, at a fraction of the cost."""
+    """Estimate the sessions and customers of each event type per year and overall, from mergeable sketches."""
     events, transactions = read_table(spark, folder, CLICKS), read_table(spark, folder, TRANSACTIONS)
     return journeys.sketched_event_reach(events, transactions, hot_key_splits(transactions, "session_id"))
 
