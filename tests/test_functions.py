@@ -73,4 +73,4 @@ def test_recode_keeps_what_group_label_gives_a_default(evaluate):
 
 
 def test_ascii_lower_leaves_other_letters_alone(evaluate):
-    assert evaluate(labels.ascii_lower("x"), "x string", ["ROCK É"]) == ["rocK É"]
+    assert evaluate(labels.ascii_lower("x"), "x string", ["ROC\u212a É"]) == ["roc\u212a É"]

@@ -27,7 +27,7 @@ AWKWARD_RECORDS = [
     "{'search_keywords': 'quantity', 'item_price': -3}",
     "{'search_keywords': \"', 'quantity': 7, '\"}",
     "{'search_keywords': 'None', 'promo_code': None, 'payment_status': ''}",
-    r"{'search_keywords': '\x41é\U0001f462﻿\101\0\777\a\b\f\n\r\t\v\\n\'\"\q'}",
+    r"{'search_keywords': '\x41\u00e9\U0001f462\ufeff\101\0\777\a\b\f\n\r\t\v\\n\'\"\q'}",
     r"{'qu\x61ntity': 3}",
     "{'search_keywords': 'a\\\nb\tc'}",
     "{'search_keywords': 'line\nbreak'}",

@@ -76,6 +76,13 @@ def test_histogram_closes_its_last_bin_and_widens_a_single_value(spark):
     assert_rows(distributions.histogram(values, "x", 3, "n", by=["grp"]), expected)
 
 
+def test_automatic_bins_match_numpy(spark):
+    values = np.random.default_rng(0).normal(size=2_000)
+    counts, edges = np.histogram(values, "auto")
+    found = distributions.histogram(small_table(spark, zip(values), "x double"), "x", None, "n")
+    assert_rows(found, zip(range(len(counts)), edges, edges[1:], counts))
+
+
 def test_group_modes_skip_nulls_and_give_ties_to_the_lowest(spark):
     values = [(1, 12, "b"), (1, 1, "a"), (1, 12, None), (1, None, None), (2, None, None)]
     table = small_table(spark, values, "key int, month int, name string")

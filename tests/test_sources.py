@@ -26,7 +26,7 @@ def small_blocks(spark):
 
 @pytest.mark.parametrize("separator", [",", "\t"])
 def test_any_text_survives_delimited_files(spark, tmp_path, separator):
-    pieces = ["", "a", ",", '"', "\\", "\t", "\n", "\r", " ", "#", "\0", "﻿", "\U0001f600"]
+    pieces = ["", "a", ",", '"', "\\", "\t", "\n", "\r", " ", "#", "\0", "\ufeff", "\U0001f600"]
     texts = [None, "NULL", "null", "\\N", "first", "x" * 100_000, *map("".join, product(pieces, repeat=3))]
     rows = [(text, datetime(2022, 3, 13, 2, 30, 0, 1), text) for text in texts] + [(None, None, None)]
     table = small_table(spark, rows, "first string, time timestamp_ntz, last string").repartition(3)

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, export_csv
 from tillwise.sources.workspace import small_table
 from tillwise.streaming import jobs
 from tillwise.streaming.keyed_table import KeyedTable
@@ -75,6 +75,17 @@ def test_keyed_table_inserts_updates_compacts_and_ignores_unfinished_and_repeate
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"000000002-snapshot", "000000003-changes"}
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_folder, tmp_path):
+    jobs.stream_experiment_monitor(spark, odd_folder, str(tmp_path))
+    assert list(tmp_path.glob("*/progress/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_of_csv_files(spark, odd_folder, tmp_path):
+    exports = export_csv(spark, odd_folder, tmp_path, ["ad_responses"])
+    assert_matches_sql(jobs.stream_experiment_monitor(spark, exports), odd_folder, "stream_experiment_monitor")
+
+
 def test_a_table_without_its_progress_is_not_updated(spark, odd_folder, tmp_path):
     (tmp_path / "customer_totals" / "table").mkdir(parents=True)
     with pytest.raises(ValueError, match="cannot be updated"):

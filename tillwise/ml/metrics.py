@@ -1,4 +1,4 @@
-"""Measuring predictions. Metrics take plain columns, so they judge rules and models alike, many groups at once."""
+"""Measuring predictions. Metrics take plain columns, so they measure rules and models alike, many groups at once."""
 
 from collections.abc import Sequence
 

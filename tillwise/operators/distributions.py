@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import sample_deviation
 from tillwise.operators.joins import attach, broadcast_if_small
-from tillwise.operators.quantiles import distribution, quartiles
+from tillwise.operators.quantiles import distribution, quantile, quartiles
 
 WHISKER_REACH = 1.5
 Z_95 = 1.96
@@ -17,10 +17,20 @@ Z_95 = 1.96
 _KERNEL_REACH = 39
 
 
+def _automatic_bins(width: Column) -> Column:
+    """Aggregate over a `distribution`: the more of Sturges's and Freedman-Diaconis's number of bins.
+
+    The latter is held to twice the square root of the count, as one far outlier could make it any size.
+    """
+    n = F.sum("rows")
+    by_spread = F.zeroifnull(F.try_divide(width * F.cbrt(n), (quantile(0.75) - quantile(0.25)) * 2))
+    return F.ceil(F.greatest(F.log2(n) + 1, F.least(by_spread, F.sqrt(n) * 2)))
+
+
 def histogram(
     rows: DataFrame,
     value: str,
-    bins: int,
+    bins: int | None,
     count_name: str,
     by: Sequence[str] = (),
     bounds: tuple[float, float] | None = None,
@@ -28,28 +38,27 @@ def histogram(
     """Equal-width bins per group, empty ones included: `bin_no`, `lower_edge`, `upper_edge` and the count.
 
     The bins span `bounds`, or else each group's own range, widened by 0.5 to each side if it is a single
-    value. Only the last bin includes its upper edge.
+    value. Only the last bin includes its upper edge. Without `bins`, each group's size and spread decide.
     """
-    values = rows.select(*by, F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    x = F.col("x")
+    values = rows.select(*by, F.col(value).cast("double").alias("x")).where(x.isNotNull())
     if bounds:
-        low, high = (F.lit(float(bound)) for bound in bounds)
-        values = values.where(F.col("x").between(low, high)).withColumns({"low": low, "high": high})
+        values = values.where(x.between(*bounds))
+        start, end = (F.lit(float(bound)) for bound in bounds)
     else:
-        margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)
-        spans = values.groupBy(*by).agg((F.min("x") - margin).alias("low"), (F.max("x") + margin).alias("high"))
-        values = attach(values, broadcast_if_small(spans), by)
-
-    low, width = F.col("low"), F.col("high") - F.col("low")
-    binned = values.withColumn("bin_no", F.least(F.floor((F.col("x") - low) * bins / width), F.lit(bins - 1)))
-    sums = [F.count_if(F.col("bin_no") == bin_no) for bin_no in range(bins)]
-    per_group = binned.groupBy(*by, "low", "high").agg(F.array(*sums).alias("counts"))
-    return per_group.select(*by, "low", "high", F.posexplode("counts").alias("bin_no", count_name)).select(
-        *by,
-        "bin_no",
-        (low + width * F.col("bin_no") / bins).alias("lower_edge"),
-        (low + width * (F.col("bin_no") + 1) / bins).alias("upper_edge"),
-        count_name,
-    )
+        margin = F.when(F.min(x) == F.max(x), 0.5).otherwise(0.0)
+        start, end = F.min(x) - margin, F.max(x) + margin
+    source, number = (values, F.lit(bins)) if bins else (distribution(values, x, by), _automatic_bins(end - start))
+    layout = [start.alias("low"), (end - start).alias("width"), number.cast("int").alias("bins")]
+    layouts = broadcast_if_small(source.groupBy(*by).agg(*layout))
+
+    low, width, count, bin_no = map(F.col, ("low", "width", "bins", "bin_no"))
+    own_bin = F.least(F.floor((x - low) * count / width).cast("int"), count - 1)
+    filled = attach(values, layouts, by).withColumn("bin_no", own_bin)
+    every_bin = layouts.withColumn("bin_no", F.explode(F.sequence(F.lit(0), count - 1)))
+    edges = {"lower_edge": low + width * bin_no / count, "upper_edge": low + width * (bin_no + 1) / count}
+    binned = filled.unionByName(every_bin, allowMissingColumns=True).withColumns(edges)
+    return binned.groupBy(*by, "bin_no", *edges).agg(F.count(x).alias(count_name))
 
 
 def box_stats(rows: DataFrame, value: str, count_name: str, by: Sequence[str]) -> DataFrame:
@@ -100,9 +109,7 @@ def density_curves(rows: DataFrame, value: str, by: Sequence[str], points: int =
 
     low, width, bandwidth, last = F.col("low"), F.col("width"), F.col("bandwidth"), points - 1
     centre, reach = (F.col("x") - low) / width * last, bandwidth * _KERNEL_REACH / width * last
-    reached = F.sequence(
-        F.greatest(F.floor(centre - reach), F.lit(0)), F.least(F.ceil(centre + reach), F.lit(last))
-    )
+    reached = F.sequence(F.greatest(F.floor(centre - reach), F.lit(0)), F.least(F.ceil(centre + reach), F.lit(last)))
     point = low + width * F.col("point_no") / last
     distance = (point - F.col("x")) / bandwidth
     kernel = F.exp(distance * distance * -0.5) / (bandwidth * math.sqrt(2 * math.pi))

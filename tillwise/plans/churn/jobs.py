@@ -108,7 +108,7 @@ def churn_stratified_folds(spark: SparkSession, folder: str, month: date = LATES
 
 
 def churn_rule_report(spark: SparkSession, folder: str, last_early_day: int = 15) -> DataFrame:
-    """Judge the recency rule by its confusion matrix, precision and recall."""
+    """Measure the recency rule by its confusion matrix, precision and recall."""
     return baseline.rule_report(_labels(spark, folder), last_early_day)
 
 

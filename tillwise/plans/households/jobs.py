@@ -64,9 +64,9 @@ def household_density_curves(spark: SparkSession, folder: str) -> DataFrame:
     return segments.feature_densities(_features(spark, folder))
 
 
-def household_histograms(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
+def household_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Count households in equal-width bins of income, recency, spend, purchases and age."""
-    return segments.feature_histograms(_features(spark, folder), bins)
+    return segments.feature_histograms(_features(spark, folder))
 
 
 def household_elbow_sweep(spark: SparkSession, folder: str, max_k: int = 10) -> DataFrame:

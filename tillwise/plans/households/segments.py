@@ -105,7 +105,7 @@ def feature_densities(features: DataFrame) -> DataFrame:
     return curves.withColumn("density", F.when(F.col("density") < SMALLEST_DENSITY, 0.0).otherwise(F.col("density")))
 
 
-def feature_histograms(features: DataFrame, bins: int) -> DataFrame:
+def feature_histograms(features: DataFrame, bins: int | None = None) -> DataFrame:
     """The histograms that go with `feature_densities`."""
     cells = long_form(features, SPREAD_FEATURES, "feature", "double")
     return histogram(cells, "value", bins, "households", by=["feature"])

@@ -1,5 +1,6 @@
 """Running a streaming aggregate into a keyed table."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -41,7 +44,7 @@ def refresh(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame
     table, progress = KeyedTable(spark, f"{folder}/table", aggregate.schema, keys), f"{folder}/progress"
     if exists(spark, table.folder) and not exists(spark, progress):
         raise ValueError(f"{table.folder} cannot be updated without {progress}; start again in a new folder")
-    with _state_on_disk(spark):
+    with _start_lock, _state_on_disk(spark):
         query = (
             aggregate.writeStream.outputMode("update")
             .foreachBatch(table.upsert)
