@@ -2,7 +2,7 @@
 
 A good clustering takes several starts of dozens of passes each. MLlib makes those on the weighted cells of a
 fine grid. Only the best start for each k is then carried to convergence on all points, every k in the same
-pass, so the points themselves are read just a few times.
+pass, so restarts cost nothing that grows with the points.
 """
 
 import json
@@ -27,9 +27,6 @@ Centres = list[list[float]]
 GRID_CELLS = 128 * 128
 MAX_PASSES = 100
 
-# Refining stops once moving the centres would remove less than this share of the sum of squares.
-TOLERANCE = 1e-4
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -93,7 +90,9 @@ def _halved(cluster: Row) -> Centres:
     return [(cluster.mean - offset).tolist(), (cluster.mean + offset).tolist()]
 
 
-def _refine(points: DataFrame, columns: Sequence[str], centres: Mapping[int, Centres]) -> dict[int, Clustering]:
+def _refine(
+    points: DataFrame, columns: Sequence[str], centres: Mapping[int, Centres], tolerance: float
+) -> dict[int, Clustering]:
     """Lloyd's passes over all points. While a k lacks clusters, its loosest one is cut in two."""
     moving, reached = dict(centres), {}
     for _ in range(MAX_PASSES):
@@ -107,7 +106,7 @@ def _refine(points: DataFrame, columns: Sequence[str], centres: Mapping[int, Cen
             if len(clusters) == k:
                 after, before = (sum(row[sums] for row in clusters) for sums in ("around_mean", "around_centre"))
                 reached[k] = Clustering([current[row.cluster] for row in clusters], after)
-                if before - after <= TOLERANCE * before or not divisible:
+                if before - after <= tolerance * before or not divisible:
                     del moving[k]
             elif divisible:
                 loosest = max(divisible, key=lambda row: row.around_mean)
@@ -117,15 +116,18 @@ def _refine(points: DataFrame, columns: Sequence[str], centres: Mapping[int, Cen
     return reached
 
 
-def kmeans(points: DataFrame, columns: Sequence[str], starts: Mapping[int, int], seed: int) -> dict[int, Clustering]:
+def kmeans(
+    points: DataFrame, columns: Sequence[str], starts: Mapping[int, int], seed: int, tolerance: float = 1e-4
+) -> dict[int, Clustering]:
     """The best clustering into k non-empty clusters, for each k with its number of starts.
 
-    A k above the number of distinct points is left out. The sum of squares never rises with k.
+    Passes stop once moving the centres would remove less than the share `tolerance` of the sum of squares.
+    That sum never rises with k. A k above the number of distinct points is left out.
     """
     if points.isEmpty():
         return {}
-    found = dict(sorted(_refine(points, columns, _best_starts(points, columns, starts, seed)).items()))
+    found = dict(sorted(_refine(points, columns, _best_starts(points, columns, starts, seed), tolerance).items()))
     for smaller, k in pairwise(list(found)):
         if found[k].sum_of_squares > found[smaller].sum_of_squares:
-            found |= _refine(points, columns, {k: found[smaller].centres})
+            found |= _refine(points, columns, {k: found[smaller].centres}, tolerance)
     return found

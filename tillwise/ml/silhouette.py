@@ -9,7 +9,6 @@ until the bounds are close enough.
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,45 +29,64 @@ CELLS_PER_CLUSTER = (10**2, 20**2, 50**2, 200**2)
 _DISTANCES_AT_ONCE = 15_000
 
 
-class _Cells(NamedTuple):
-    points: np.ndarray
-    centres: np.ndarray
-    spreads: np.ndarray
-
-    def distance_sums(self, coordinates: np.ndarray) -> np.ndarray:
-        """Two rows: the least and the most that each point's distances to all members can sum to."""
-        # |x - c|² = x·(-2c) + |x|² + |c|² is one matrix product; measuring from a centre keeps it precise.
-        x, c = coordinates - self.centres[0], self.centres - self.centres[0]
-        left = np.column_stack([x, np.square(x).sum(axis=1), np.ones(len(x))])
-        bounds = np.empty((2, len(x)))
-        step = max(1, _DISTANCES_AT_ONCE // len(c))
-        for sums, spreads in zip(bounds, (0, self.spreads)):
-            right = np.vstack([-2 * c.T, np.ones(len(c)), np.square(c).sum(axis=1) + spreads])
+class _Cluster:
+    """A cluster as weighted cells. Coordinates are kept relative to its mean, for precision."""
+
+    def __init__(self, points: np.ndarray, centres: np.ndarray, spreads: np.ndarray):
+        self.size = points.sum()
+        self.shares = points / self.size
+        self.mean = self.shares @ centres
+        offsets = centres - self.mean
+        lengths = np.square(offsets).sum(axis=1)
+        self.spread = self.shares @ (lengths + spreads)
+        # With these, |x - c|² = x·(-2c) + |x|² + |c|² is one matrix product, without and with the spreads.
+        self.factors = [np.vstack([-2 * offsets.T, np.ones(len(points)), lengths + extra]) for extra in (0, spreads)]
+
+    def rough_distances(self, coordinates: np.ndarray) -> np.ndarray:
+        """Like `mean_distances`, but looser and cheaper, from the whole cluster as one cell."""
+        squares = np.square(coordinates - self.mean).sum(axis=1)
+        return np.sqrt([squares, squares + self.spread])
+
+    def mean_distances(self, coordinates: np.ndarray) -> np.ndarray:
+        """Two rows: the least and the most that each point's mean distance to the members can be."""
+        x = coordinates - self.mean
+        terms = np.column_stack([x, np.square(x).sum(axis=1), np.ones(len(x))])
+        bounds, step = np.empty((2, len(x))), max(1, _DISTANCES_AT_ONCE // len(self.shares))
+        for means, factors in zip(bounds, self.factors):
             for start in range(0, len(x), step):
-                squares = left[start : start + step] @ right
-                sums[start : start + step] = np.sqrt(np.abs(squares, out=squares), out=squares) @ self.points
+                squares = terms[start : start + step] @ factors
+                means[start : start + step] = np.sqrt(np.abs(squares, out=squares), out=squares) @ self.shares
         return bounds
 
 
-def _silhouette_bounds(coordinates: np.ndarray, own: _Cells, others: list[_Cells]) -> np.ndarray:
+def _nearest_other(coordinates: np.ndarray, others: list[_Cluster]) -> np.ndarray:
+    """Bounds on each point's smallest mean distance to another cluster, looking closely only at contenders."""
+    bounds = np.array([other.rough_distances(coordinates) for other in others])
+    contends = bounds[:, 0] <= bounds[:, 1].min(axis=0)
+    for at in np.flatnonzero(contends.any(axis=1)):
+        bounds[at][:, contends[at]] = others[at].mean_distances(coordinates[contends[at]])
+    return bounds.min(axis=0)
+
+
+def _silhouette_bounds(coordinates: np.ndarray, own: _Cluster, others: list[_Cluster]) -> np.ndarray:
     """The least and the most that the silhouettes of some members of one cluster can sum to."""
     if not others:
         return np.full(2, np.nan)
-    if own.points.sum() == 1:
+    if own.size == 1:
         return np.zeros(2)
-    inside = own.distance_sums(coordinates)[::-1] / (own.points.sum() - 1)
-    outside = np.min([cells.distance_sums(coordinates) / cells.points.sum() for cells in others], axis=0)
+    inside = own.mean_distances(coordinates)[::-1] * own.size / (own.size - 1)
+    outside = _nearest_other(coordinates, others)
     larger = np.maximum(inside, outside)
     return np.divide(outside - inside, larger, out=np.zeros_like(larger), where=larger > 0).sum(axis=1)
 
 
 def _bound_batches(summary: Broadcast, columns: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cells = {key: _Cells(*arrays) for key, arrays in summary.value.items()}
+    clusters = {key: _Cluster(*arrays) for key, arrays in summary.value.items()}
     for batch in batches:
         sums = []
         for (k, cluster), members in batch.groupby(["k", "cluster"]):
-            others = [other for key, other in cells.items() if key[0] == k and key[1] != cluster]
-            least, most = _silhouette_bounds(members[columns].to_numpy(), cells[k, cluster], others)
+            others = [other for key, other in clusters.items() if key[0] == k and key[1] != cluster]
+            least, most = _silhouette_bounds(members[columns].to_numpy(), clusters[k, cluster], others)
             sums.append((k, cluster, len(members), least, most))
         yield pd.DataFrame(sums, columns=["k", "cluster", "points", "least", "most"])
 

@@ -35,6 +35,9 @@ STARTS = 8
 TAIL_STARTS = 3
 LIKELY_MAX_K = 4
 
+# Passes that would lower a point of the elbow curve by less than this share are not worth their scan.
+ELBOW_TOLERANCE = 0.005
+
 
 def with_cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Add each household's `cluster`, numbered from 0 by ascending mean `pc1`.
@@ -49,7 +52,7 @@ def with_cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
 def elbow_sweep(points: DataFrame, max_k: int, seed: int) -> DataFrame:
     """For each k, the within-cluster sum of squares and the mean silhouette of the best clustering found."""
     starts = {k: STARTS if k <= LIKELY_MAX_K else TAIL_STARTS for k in range(1, max_k + 1)}
-    found = kmeans(points, COMPONENTS, starts, seed)
+    found = kmeans(points, COMPONENTS, starts, seed, ELBOW_TOLERANCE)
     assigned = assign(points, COMPONENTS, {k: clustering.centres for k, clustering in found.items()})
     silhouettes = overall_silhouettes(cluster_silhouettes(assigned, COMPONENTS)).drop("points")
     sums = [(k, clustering.sum_of_squares) for k, clustering in found.items()]
