@@ -102,6 +102,11 @@ def test_logistic_regression_finds_the_exact_minimum(spark, two_classes, learner
     assert _output(learner.fit(examples), examples, "probability") == pytest.approx(expected, abs=1e-3)
 
 
+def test_an_unknown_penalty_is_refused_before_any_work():
+    with pytest.raises(ValueError, match="penalty must be one of"):
+        Logistic("ridge")
+
+
 def test_a_strong_l1_penalty_removes_the_small_scale_features(spark, two_classes):
     x, y = two_classes
     examples = _examples(spark, x, y).coalesce(2)

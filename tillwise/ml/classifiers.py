@@ -58,6 +58,10 @@ class Logistic:
     inverse_strength: float = 1.0
     balanced: bool = False
 
+    def __post_init__(self) -> None:
+        if self.penalty not in _L1_SHARES:
+            raise ValueError(f"penalty must be one of {', '.join(_L1_SHARES)}, not {self.penalty!r}")
+
     def fit(self, examples: DataFrame) -> Predictor:
         """Learn from all given examples."""
         negatives, positives = _class_sizes(examples)
