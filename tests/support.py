@@ -72,10 +72,8 @@ def to_frame(rows: DataFrame) -> pd.DataFrame:
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            file = Path(folder) / f"{name}.parquet"
-            if file.exists():
-                connection.read_parquet(str(file / "*.parquet" if file.is_dir() else file)).create_view(name)
+        for file in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(file / "*.parquet" if file.is_dir() else file)).create_view(file.stem)
         return connection.sql(statement).to_arrow_table()
 
 
