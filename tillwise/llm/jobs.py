@@ -41,7 +41,6 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
-        F.zeroifnull(F.array_max("matches.length")).cast("long").alias("longest_match"),
     )
 
 
