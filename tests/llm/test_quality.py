@@ -70,6 +70,7 @@ def test_unlabelled_junk_is_found_and_odd_rows_are_scored(spark):
     labels = _labels(spark, [*marks[:300], marks[0], (None, 1), (301, None), (302, 7), (9_999, 0)])
     scores = to_frame(score_quality(documents(spark, rows + odd), labels))
     assert len(scores) == len(rows + odd) and scores.score.between(0, 1).all()
+    assert list(scores.score[scores.doc_id.isin([10_000, 10_001])]) == [0, 0]
     unseen = scores[scores.doc_id.between(300, 399)]
     assert ((unseen.score >= 0.7) == (unseen.doc_id % 4 > 0)).all()
 

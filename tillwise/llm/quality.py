@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import binary_parts, count_within, list_array, owners_of, run_starts, sigmoid
-from tillwise.llm.batches import from_text
+from tillwise.llm.batches import from_text, whole_text
 from tillwise.llm.words import ALPHANUMERIC, Words, byte_class, in_class, phrase_hashes
 from tillwise.sources.workspace import materialize
 
@@ -41,6 +41,9 @@ STATISTICS = (
 _IN_LINE = byte_class(rb"[^\n]")
 _SHORT_WORD_BYTES = 3
 
+# In a text of this length, chance moves a statistic about as much as the kind of document does.
+_NOISY_BYTES = 600
+
 
 def document_statistics() -> Column:
     """The `STATISTICS` of the column `text` as an array; a null text is empty.
@@ -157,8 +160,22 @@ def score_quality(
     """doc_id and `score`, the probability of label 1, for `docs` (doc_id, text), whose texts are read once.
 
     `labels` comes from `binary_labels` and may cover any part of the documents. Every input row is scored and,
-    if labelled, learned from: also a repeated row, or a null or empty text. Other columns are ignored.
+    if labelled, learned from: also a repeated one. A null or empty text scores 0. Other columns are ignored.
     """
-    described = materialize(docs.select("doc_id", document_statistics().alias("features")))
+    size = F.octet_length(whole_text()).alias("size")
+    described = _stabilised(materialize(docs.select("doc_id", size, document_statistics().alias("features"))))
     model = QuadraticDiscriminant.fit(described.join(labels, "doc_id"), len(STATISTICS), pooling, sphering)
-    return described.select("doc_id", model.probability("features").alias("score"))
+    score = F.when(F.col("size") > 0, model.probability("features")).otherwise(0.0)
+    return described.select("doc_id", score.alias("score"))
+
+
+def _stabilised(described: DataFrame) -> DataFrame:
+    """Pull the statistics of short texts towards the corpus mean, so that they vary no more than those of long ones.
+
+    Otherwise a text would count as junk, the class with the wider spread, merely for being short.
+    """
+    means = F.array(*[F.zeroifnull(F.avg(F.col("features")[at])) for at in range(len(STATISTICS))])
+    centre = F.lit(described.agg(means).first()[0])
+    trust = F.sqrt(F.col("size") / (F.col("size") + _NOISY_BYTES))
+    pulled = F.zip_with("features", centre, lambda own, mean: mean + (own - mean) * trust)
+    return described.withColumn("features", pulled)
