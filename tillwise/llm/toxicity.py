@@ -34,7 +34,7 @@ _PADDING_WORDS = 50
 
 _STEPS, _BATCH_ROWS = 1500, 256
 _WEIGHT_RATE, _FACTOR_RATE = 4.0, 0.5
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.01, 0.01
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.03, 0.1
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
