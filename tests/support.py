@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -43,6 +44,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that ends up holding the ids of the Spark jobs started meanwhile."""
+    context, group, started = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started += context.statusTracker().getJobIdsForGroup(group)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write rows as an input folder. Columns that a row leaves out are null."""
     for name, rows in tables.items():

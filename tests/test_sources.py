@@ -6,14 +6,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows, rows_of, session_settings
+from tests.support import assert_rows, jobs_started, rows_of, session_settings
 from tillwise.concurrency import map_concurrently
 from tillwise.sources import workspace
 from tillwise.sources.delimited import read_csv, write_csv
 from tillwise.sources.lines import read_numbered_lines
 from tillwise.sources.output import Output
 from tillwise.sources.schemas import SCHEMAS
-from tillwise.sources.tables import read_columnar, read_table
+from tillwise.sources.tables import MULTILINE_SETTING, read_columnar, read_table, table_version
 from tillwise.sources.workspace import small_table
 
 
@@ -61,12 +61,30 @@ def test_a_wrong_header_or_value_fails_instead_of_becoming_null(spark, tmp_path,
         read_table(spark, str(tmp_path), "nation").collect()
 
 
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, small_blocks):
-    lines = "n_nationkey,n_name,n_regionkey\n" + '1,"a, ""b""",2\n' * 100
-    for ending, is_split in [('3,"c",4\n', True), ('3,"c\nd",4\n', False)]:
-        (tmp_path / "nation.csv").write_text(lines + ending)
+def test_a_large_file_is_split_despite_a_stray_quote_and_without_a_pass_before(spark, tmp_path, small_blocks):
+    lines = ["n_nationkey,n_name,n_regionkey", '3,5" nail,4', *['1,"a, ""b""",2'] * 100]
+    (tmp_path / "nation.csv").write_text("\n".join(lines))
+    with jobs_started(spark) as started:
         table = read_table(spark, str(tmp_path), "nation")
-        assert len(table.collect()) == 101 and (table.rdd.getNumPartitions() > 1) == is_split
+    assert not started and table.rdd.getNumPartitions() > 1
+    assert_rows(table, [(3, '5" nail', 4), *[(1, 'a, "b"', 2)] * 100])
+
+
+def test_line_breaks_in_values_fail_unless_they_are_declared(spark, tmp_path):
+    (tmp_path / "nation.csv").write_text('n_nationkey,n_name,n_regionkey\n3,"c\nd",4\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_table(spark, str(tmp_path), "nation").collect()
+    with session_settings(spark, {MULTILINE_SETTING: "market_reviews, nation"}):
+        assert_rows(read_table(spark, str(tmp_path), "nation"), [(3, "c\nd", 4)])
+
+
+def test_a_tables_version_follows_its_files_without_reading_them(spark, tmp_path):
+    (folder := tmp_path / "nation.parquet").mkdir()
+    versions = [table_version(spark, str(tmp_path), "nation")]
+    for name, content in [("a", "no Parquet at all"), ("b", "nor this"), ("a", "rewritten")]:
+        (folder / name).write_text(content)
+        versions.append(table_version(spark, str(tmp_path), "nation"))
+    assert len(set(versions)) == 4 and table_version(spark, str(tmp_path), "nation") == versions[-1]
 
 
 def test_types_are_inferred_only_on_request(spark, tmp_path):

@@ -4,7 +4,6 @@ The dialect is RFC 4180 with a header: a quote is doubled, null is an empty fiel
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -35,25 +34,17 @@ def csv_read_options(separator: str, multiline: bool) -> dict[str, object]:
     }
 
 
-def _has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes."""
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     separator: str = ",",
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a delimited file or folder. Without `schema`, types are inferred in an extra pass.
 
-    A large file is split among tasks only if no record spans lines. Unless `multiline` says so, a quick pass
-    over the text finds out.
+    A large file is split among tasks, unless `multiline` declares that a quoted value may hold line breaks.
     """
-    if multiline is None:
-        multiline = _has_multiline_records(spark, path)
     reader = spark.read.options(**csv_read_options(separator, multiline))
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 

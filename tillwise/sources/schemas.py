@@ -63,3 +63,6 @@ SCHEMAS = {
         auction_id string, experiment string, seen_date date, seen_hour int, device_make string,
         platform_os int, browser string, said_yes int, said_no int""",
 }
+
+# The tables with free text, whose exports may have line breaks inside a value. Each such file is read by one task.
+MULTILINE_TABLES = ("market_reviews",)

@@ -2,6 +2,9 @@
 
 An input folder holds each table as `<name>.parquet`, `<name>.csv` or `<name>.tsv`; each may be one file
 or a folder of files. All three are read with the declared schema, so nothing is inferred.
+
+Whether a record of a text export may span lines is declared too. The session setting `MULTILINE_SETTING`, a list of
+table names with commas, replaces that declaration for every job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.delimited import csv_read_options, read_csv
 from tillwise.sources.files import exists
-from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.schemas import MULTILINE_TABLES, SCHEMAS
 from tillwise.sources.workspace import new_folder
 
+MULTILINE_SETTING = "spark.tillwise.multilineTables"
+
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 _EXTENSIONS = ("parquet", *_SEPARATORS)
 
@@ -23,13 +28,17 @@ def _extension(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds no table {name} as any of: {', '.join(_EXTENSIONS)}")
 
 
+def _is_multiline(spark: SparkSession, name: str) -> bool:
+    return name in spark.conf.get(MULTILINE_SETTING, ",".join(MULTILINE_TABLES)).replace(" ", "").split(",")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named table of an input folder."""
+    """The named table of an input folder. Opening it reads no rows."""
     extension = _extension(spark, folder, name)
     path = f"{folder}/{name}.{extension}"
     if extension == "parquet":
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return read_csv(spark, path, SCHEMAS[name], _SEPARATORS[extension])
+    return read_csv(spark, path, SCHEMAS[name], _SEPARATORS[extension], _is_multiline(spark, name))
 
 
 def read_columnar(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,10 +52,10 @@ def read_columnar(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_version(spark: SparkSession, folder: str, name: str) -> str:
-    """A short text that changes when a file of the table is added, removed or rewritten."""
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = read_table(spark, folder, name).select(file.alias("file")).distinct()
-    return files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()[0]
+    """A short text that changes when a file of the table is added, removed or rewritten. No file is opened."""
+    path = f"{folder}/{name}.{_extension(spark, folder, name)}"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
@@ -57,4 +66,4 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     if extension == "parquet":
         return reader.parquet(pattern)
-    return reader.options(**csv_read_options(_SEPARATORS[extension], multiline=True)).csv(pattern)
+    return reader.options(**csv_read_options(_SEPARATORS[extension], _is_multiline(spark, name))).csv(pattern)
