@@ -19,6 +19,13 @@ def test_a_publishing_job_receives_the_folder_and_its_options(spark, odd_folder,
     assert read_frame(tmp_path, "cohort_matrix").cohort_month.min() == date(2021, 7, 1)
 
 
+@pytest.mark.parametrize("job", ["customer_360", "stream_rfm_upsert"])
+def test_publishing_and_streaming_jobs_need_an_output_folder(job, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([job, "anywhere"])
+    assert "required: --output-folder" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -45,7 +45,7 @@ def _parsing_of(default: object) -> dict[str, object]:
         return {"type": date.fromisoformat}
     if isinstance(default, tuple | range):
         return {"type": type(default[0]), "nargs": "+"}
-    return {"type": type(default)}
+    return {"type": str if default is None else type(default)}
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -55,7 +55,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("folder", help="the folder of input tables")
-        command.add_argument("--output-folder", help="where to publish the result")
+        # Scratch space is no place for published tables, and a stream could never resume from it.
+        publishes = _OUTPUT in inspect.signature(job).parameters
+        command.add_argument("--output-folder", required=publishes, help="where to publish the result")
         for option in inspect.signature(job).parameters.values():
             if option.default is not option.empty and option.name != _OUTPUT:
                 flag = "--" + option.name.replace("_", "-")
