@@ -1,12 +1,15 @@
 """Streaming tables across batches, restarts, failures and repeated deliveries."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, export_csv
+from tests.support import assert_matches_sql, assert_rows, export_csv, physical_plan
+from tillwise.sources.tables import read_stream
 from tillwise.sources.workspace import small_table
-from tillwise.streaming import jobs
+from tillwise.streaming import aggregates, jobs
 from tillwise.streaming.keyed_table import KeyedTable
 
 
@@ -73,6 +76,21 @@ def test_keyed_table_inserts_updates_compacts_and_ignores_unfinished_and_repeate
     (tmp_path / "000000004-changes" / "part-0.parquet").write_text("cut off")
     assert_rows(table.read(), [(1, None), (2, "d"), (3, "c")])
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"000000002-snapshot", "000000003-changes"}
+    assert table.superseded_folders() == [f"{tmp_path}/00000000{batch_id}-changes" for batch_id in (0, 1)]
+
+
+@pytest.mark.parametrize(
+    "aggregate, source",
+    [
+        (aggregates.session_summary, "click_stream"),
+        (aggregates.daily_event_counts, "click_stream"),
+        (aggregates.customer_totals, "shop_transactions"),
+        (aggregates.daily_arm_results, "ad_responses"),
+    ],
+)
+def test_no_row_of_a_stream_passes_through_python(spark, odd_folder, aggregate, source):
+    plan = physical_plan(aggregate(read_stream(spark, odd_folder, source, files_per_batch=1)))
+    assert "StreamingDeduplicate" in plan and not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_folder, tmp_path):

@@ -29,10 +29,13 @@ class KeyedTable:
     keys: Sequence[str]
     max_parts: int = 16
 
+    def _all_parts(self) -> list[tuple[int, str]]:
+        names = (name.split("-") for name in finished_children(self.spark, self.folder))
+        return sorted((int(batch_id), kind) for batch_id, kind in names)
+
     def _parts(self) -> list[tuple[int, str]]:
         """Batch number and kind of the latest snapshot and of the changes since, oldest first."""
-        names = (name.split("-") for name in finished_children(self.spark, self.folder))
-        parts = sorted((int(batch_id), kind) for batch_id, kind in names)
+        parts = self._all_parts()
         latest_snapshot = max((batch_id for batch_id, kind in parts if kind == _SNAPSHOT), default=0)
         return [part for part in parts if part[0] >= latest_snapshot]
 
@@ -53,6 +56,14 @@ class KeyedTable:
         parts = self._parts()
         return self._merged(self._load(parts)) if parts else small_table(self.spark, [], self.schema.toDDL())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders before the latest snapshot, which the table's owner may delete, in any order.
+
+        The table leaves them in place, because a reader that started before that snapshot may still need them.
+        """
+        current = self._parts()
+        return [self._path(*part) for part in self._all_parts() if current and part < current[0]]
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert new keys and replace the rows of known ones. A batch that is already stored changes nothing."""
         parts = self._parts()

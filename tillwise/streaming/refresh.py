@@ -1,5 +1,6 @@
 """Running a streaming aggregate into a keyed table."""
 
+import logging
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.sources.files import exists
 from tillwise.streaming.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 # State holds every id ever seen, so it belongs on disk rather than on the heap, and is backed up by its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,4 +59,6 @@ def refresh(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame
         query.awaitTermination()
     finally:
         query.stop()
+    if superseded := table.superseded_folders():
+        log.info("the %d folders through %s are superseded and may be deleted", len(superseded), superseded[-1])
     return table.read()
