@@ -13,6 +13,11 @@ from tillwise.sources.workspace import small_table
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*invalid (octal )?escape sequence")
 
+INTEGER_FORMS = [
+    *"1_000 0_0 0x10 -0X_f_F +0o17 0b1_01 0x00000000000000000001 1__0 1_ _1 0_1 0x 0o8 0b2".split(),
+    *[form(number) for form in (hex, oct, bin) for number in (2**63 - 1, -(2**63), 2**63, 2**64 - 1, 2**64, 2**66)],
+]
+
 AWKWARD_RECORDS = [
     "{}",
     "",
@@ -34,6 +39,10 @@ AWKWARD_RECORDS = [
     r"{'search_keywords': '\x4'}",
     r"{'search_keywords': '\U00110000'}",
     "{'quantity': 007}",
+    r"{u'search_keywords': U'Dress\xe9', u'quantity': 1, 'promo_code': u''}",
+    "{uu'quantity': 1}",
+    "{'promo_code': b'x'}",
+    *[f"{{'quantity': {number}}}" for number in INTEGER_FORMS],
     "{'quantity': 1.5}",
     "{'quantity': True}",
     "{'quantity': [1]}",
@@ -113,6 +122,9 @@ def test_item_lists(spark):
         *[repr([item, {**item, "quantity": value}]) for value in (2**63 - 1, -(2**63), 2**63, "1", 1.0, True)],
         '[ {"item_price" : -1, \'quantity\':+2,"product_id":\n3 , } , ]',
         "[{'product_id': 1, 'product_id': 2, 'quantity': 3}]",
+        "[{'quantity': 9, u'product_id': 1, \"quantity\": 2, U'item_price': 3}, " + whole[1:],
+        f"[{{'quantity': {2**70}, 'product_id': 1, 'item_price': 3, 'quantity': None}}]",
+        *[whole.replace("7", number) for number in INTEGER_FORMS],
         whole.replace("7", "07"),
         whole.replace("}, {", "} {"),
         *[whole[:length] for length in range(len(whole) + 1)],

@@ -1,14 +1,14 @@
 """Reading records that were exported as Python literals, like `{'quantity': 1, 'promo_code': None}`.
 
 A JSON reader alone would miss `None` and Python's escapes, and would salvage parts of cut-off text. Here a
-pattern first checks the whole text, and then the values are cut out of it. Values are quoted strings, decimal
-integers and `None`. Nearly all texts are laid out just as Python prints them, so that cheap case is tried first.
+pattern first checks the whole text, and then the values are cut out of it. Values are strings in single or double
+quotes, with or without `u` before them, integers in any of Python's forms, and `None`. Nearly all texts are laid out
+just as Python prints them, so that cheap case is tried first.
 Every repetition is possessive, so time is linear and no stack grows, however long the text.
 """
 
 import re
 from collections.abc import Callable, Sequence
-from itertools import permutations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,10 +31,14 @@ _SHORT_ESCAPES = {
 }
 
 _ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}+|[^xuUN])"
-_STRING = rf"""(?:'(?:[^'\\\n\r]++|{_ESCAPE})*+'|"(?:[^"\\\n\r]++|{_ESCAPE})*+")"""
-_INTEGER = r"[-+]?+(?:[1-9]\d*+|0++)"
+_STRING = rf"""[uU]?+(?:'(?:[^'\\\n\r]++|{_ESCAPE})*+'|"(?:[^"\\\n\r]++|{_ESCAPE})*+")"""
+_DIGITS = r"0[xX](?:_?+\p{XDigit})++|0[oO](?:_?+[0-7])++|0[bB](?:_?+[01])++|[1-9](?:_?+\d)*+|0(?:_?+0)*+"
+_INTEGER = rf"[-+]?+(?:{_DIGITS})"
 _VALUE = rf"(?:{_STRING}|{_INTEGER}|None)"
 
+# For each base, its prefix and then the digits of a number that fits 64 bits.
+_IN_BASE = {16: r"0[xX]0*(\w{1,16})", 8: r"0[oO]0*(1?\d{1,21})", 2: r"0[bB]0*(\d{1,64})"}
+
 # Values that need no decoding and no range check.
 _PLAIN_STRING = r"'[^'\\\p{Cntrl}]*+'"
 _PLAIN_INTEGER = r"(?:[1-9]\d{0,17}+|0)"
@@ -78,8 +82,18 @@ def _unescape(piece: Column) -> Column:
 
 def _string_value(literal: Column) -> Column:
     """The text that a quoted literal stands for; null for any other literal."""
-    pieces = F.regexp_extract_all(F.substring(literal, 2, F.length(literal) - 2), F.lit(rf"{_ESCAPE}|[^\\]++"), 0)
-    return F.when(literal.rlike("\\A['\"]"), F.array_join(F.transform(pieces, _unescape), ""))
+    quoted = F.regexp_extract(literal, r"(?s)\A[uU]?+.(.*).\z", 1)
+    pieces = F.regexp_extract_all(quoted, F.lit(rf"{_ESCAPE}|[^\\]++"), 0)
+    return F.when(literal.rlike("\\A[uU]?['\"]"), F.array_join(F.transform(pieces, _unescape), ""))
+
+
+def _integer_value(literal: Column) -> Column:
+    """The number that an integer literal stands for; null beyond 64 bits and for any other literal."""
+    plain = F.replace(literal, F.lit("_"))
+    sign, values = F.regexp_extract(plain, r"\A-?", 0), [plain]
+    for base, digits in _IN_BASE.items():
+        values.append(F.concat(sign, F.conv(F.regexp_extract(plain, rf"\A[-+]?{digits}\z", 1), base, 10)))
+    return F.coalesce(*[value.try_cast("bigint") for value in values])
 
 
 def typed_record(text: ColumnOrName, text_keys: Sequence[str], integer_keys: Sequence[str]) -> Column:
@@ -95,7 +109,7 @@ def typed_record(text: ColumnOrName, text_keys: Sequence[str], integer_keys: Seq
     as_json = F.from_json(text, ", ".join(f"`{key}` {kind}" for key, kind in kinds.items()))
 
     def decoded(literal: Column) -> Column:
-        return F.struct(_string_value(literal).alias("string"), literal.try_cast("bigint").alias("bigint"))
+        return F.struct(_string_value(literal).alias("string"), _integer_value(literal).alias("bigint"))
 
     def field(keys_and_values: Column, key: str) -> Column:
         values = F.filter(keys_and_values, lambda _, at: (at % 2 == 1) & (F.get(keys_and_values, at - 1).string == key))
@@ -111,17 +125,22 @@ def is_integer_records(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """Whether the text is a list of records with exactly these keys, each a 64-bit integer or None."""
     text, names = as_column(text), [re.escape(key) for key in keys]
     printed = ", ".join(f"'{name}': (?:{_PLAIN_INTEGER}|None)" for name in names)
-    entries = [_entry(f"""(?:'{name}'|"{name}")""", f"(?:{_INTEGER}|None)") for name in names]
-    any_order = "|".join(r"\s*+,\s*+".join(order) for order in permutations(entries))
-    well_formed = text.rlike(_in_any_layout("[", rf"\{{\s*+(?:{any_order})\s*+,?+\s*+\}}", "]"))
+    quoted = [f"""[uU]?+(?:'{name}'|"{name}")""" for name in names]
+    has_every_key = "".join(rf"(?=[^}}]*?{key})" for key in quoted)
+    entry = _entry(f"(?:{'|'.join(quoted)})", f"(?:{_INTEGER}|None)")
+    record = rf"\{{{has_every_key}\s*+(?:{entry}\s*+(?:,\s*+|(?=\}})))*+\}}"
+    values = F.concat(*[_last_values(text, key) for key in keys])
+    in_range = F.forall(values, lambda value: (value == "None") | _integer_value(value).isNotNull())
+    is_printed = text.rlike(_as_printed("[", rf"\{{{printed}\}}", "]"))
+    return is_printed | (text.rlike(_in_any_layout("[", record, "]")) & in_range)
+
 
-    # A number beyond 64 bits is cast to null, which sorts first.
-    numbers = F.sort_array(F.regexp_extract_all(text, F.lit(r"-?\d++"), 0).try_cast("array<bigint>"))
-    in_range = (F.array_size(numbers) == 0) | F.get(numbers, 0).isNotNull()
-    return text.rlike(_as_printed("[", rf"\{{{printed}\}}", "]")) | (well_formed & in_range)
+def _last_values(text: ColumnOrName, key: str) -> Column:
+    """Record by record, the literal that a key has last."""
+    name = f"['\"]{re.escape(key)}['\"]"
+    return F.regexp_extract_all(text, F.lit(_entry(name, r"([-+\w]++)") + f"(?![^}}]*?{name})"), 1)
 
 
 def integer_field(text: ColumnOrName, key: str) -> Column:
-    """The values of one key, record by record, in a text that `is_integer_records`."""
-    entry = _entry(f"{re.escape(key)}['\"]", r"([-+\w]++)")
-    return F.regexp_extract_all(text, F.lit(entry), 1).try_cast("array<bigint>")
+    """The values of one key, record by record, in a text that `is_integer_records`. The last of equal keys wins."""
+    return F.transform(_last_values(text, key), _integer_value)
