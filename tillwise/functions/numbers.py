@@ -17,8 +17,11 @@ def finite(value: ColumnOrName) -> Column:
 
 
 def hundredths(value: ColumnOrName) -> Column:
-    """A finite number as a decimal with two places, halves away from zero, so that its sums are exact."""
-    return finite(value).cast("decimal(18,2)")
+    """A finite number as a decimal with two places, halves away from zero, so that its sums are exact.
+
+    That leaves room for 26 digits before the point. A larger number is null, like an infinite one.
+    """
+    return finite(value).try_cast("decimal(28,2)")
 
 
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -35,6 +38,7 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName, digits: int, half_e
     """`percent` of two counts or money amounts, rounded with halves away from zero or to even.
 
     Integer division decides the last digit; a floating-point quotient could fall on the wrong side of a half.
+    Only a percentage too large for a double to hold its decimals is left unrounded.
     """
     part, whole = (as_column(value).cast("decimal(30,2)") for value in (part, whole))
     divisor = F.when(whole != 0, F.abs(whole) * 2)
@@ -42,7 +46,9 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName, digits: int, half_e
     steps = F.call_function("div", dividend, divisor)
     if half_even:
         steps = steps - F.when(dividend % divisor == 0, steps % 2).otherwise(0)
-    return F.when((part < 0) == (whole < 0), steps).otherwise(-steps) / float(10**digits)
+    rounded = F.when((part < 0) == (whole < 0), steps).otherwise(-steps) / float(10**digits)
+    unrounded = percent(part, whole)
+    return F.when(F.abs(unrounded) * 10**digits > 2.0**53, unrounded).otherwise(rounded)
 
 
 def percent_text(value: ColumnOrName, digits: int = 2) -> Column:

@@ -30,7 +30,7 @@ def category_totals(sold_lines: DataFrame, *grains: str) -> DataFrame:
         F.count("*").alias("lines"),
         F.count_if("has_quantity").alias("lines_with_quantity"),
         F.sum("quantity").alias("units"),
-        F.sum(F.col("unit_price") * F.col("quantity")).alias("amount"),
+        F.sum(F.try_multiply("unit_price", "quantity")).alias("amount"),
     )
 
 
