@@ -23,12 +23,22 @@ ACTIVE_SINCE = date(2021, 1, 1)
 COHORTS_SINCE = date(2020, 1, 1)
 KEYWORD = "Thrift"
 
+_PACK_ITEM_COLUMNS = ("booking_id", "session_id", "customer_id", "payment_status", "product_id", "quantity")
+
 
 def _shoppers(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     customers, transactions = read_table(spark, folder, CUSTOMERS), read_table(spark, folder, TRANSACTIONS)
     return shoppers.shopper_attributes(customers, transactions, as_of)
 
 
+def _saved_items(output: Output, transactions: DataFrame, version: str) -> DataFrame:
+    items = booking_items(transactions)
+    if not output.is_stamped(SAVED_ITEMS, version):
+        output.write_csv(SAVED_ITEMS, items)
+        output.stamp(SAVED_ITEMS, version)
+    return output.read_csv(SAVED_ITEMS, items.schema)
+
+
 def catalog_load(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Publish the ragged product export as a typed `catalog`, and its bad lines as `catalog_invalid_lines`."""
     lines = catalog.read_lines(spark, folder)
@@ -47,13 +57,8 @@ def booking_items_explode(spark: SparkSession, folder: str, output_folder: str |
     A later run on the same transactions starts from the saved files. Files that a stopped run left behind,
     or that were made from other transactions, are written anew.
     """
-    output = Output.at(spark, output_folder)
     version = table_version(spark, folder, TRANSACTIONS)
-    items = booking_items(read_table(spark, folder, TRANSACTIONS))
-    if not output.is_stamped(SAVED_ITEMS, version):
-        output.write_csv(SAVED_ITEMS, items)
-        output.stamp(SAVED_ITEMS, version)
-    return output.read_csv(SAVED_ITEMS, items.schema)
+    return _saved_items(Output.at(spark, output_folder), read_table(spark, folder, TRANSACTIONS), version)
 
 
 def event_metadata_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +111,11 @@ def checkout_rate(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.checkout_rate(events, transactions, customers, hot_key_splits(transactions, "session_id"))
 
 
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow every session from visit through cart and booking to payment, by month and traffic source."""
+    return journeys.session_funnel(read_columnar(spark, folder, CLICKS), read_table(spark, folder, TRANSACTIONS))
+
+
 def keyword_affinity(spark: SparkSession, folder: str, keyword: str = KEYWORD) -> DataFrame:
     """Find what is bought in the sessions that mention a keyword. Only their item lists are parsed."""
     events, transactions = read_table(spark, folder, CLICKS), read_table(spark, folder, TRANSACTIONS)
@@ -191,6 +201,7 @@ def shop_report_pack(
     `booking_items_explode` saves in the same output folder.
     """
     output = Output.at(spark, output_folder)
+    version = table_version(spark, folder, TRANSACTIONS)
     sources = {name: read_columnar(spark, folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS)}
     events, transactions, customers = sources.values()
     lines = catalog.read_lines(spark, folder)
@@ -200,7 +211,7 @@ def shop_report_pack(
         lambda: materialize(clicks.event_counts(events, "traffic_source", "event_month")),
         lambda: materialize(clicks.search_counts(events)),
         lambda: materialize(catalog.products(lines)),
-        lambda: booking_items_explode(spark, folder, output.folder),
+        lambda: materialize(_saved_items(output, transactions, version).select(*_PACK_ITEM_COLUMNS)),
         lambda: hot_key_splits(transactions, "session_id"),
         lambda: output.write("source_counts", null_counts({**sources, "shop_catalog_lines": lines})),
     )

@@ -9,13 +9,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import exact_seconds, month_start
 from tillwise.functions.labels import first_match
 from tillwise.functions.numbers import percent
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import attach, hot_key_splits, join_features, salted_join
+from tillwise.operators.quantiles import distribution, quantile
 from tillwise.operators.ranking import top_k
 from tillwise.operators.reshaping import long_form
-from tillwise.plans.shop.bookings import unique_bookings
+from tillwise.plans.shop.bookings import is_successful, unique_bookings
 from tillwise.plans.shop.shoppers import ADULT_FROM
+from tillwise.sources.workspace import materialize
 
 # A sketch keeps 2**13 hashes: exact up to that many values, and about 1.1% standard error beyond.
 SKETCH_SIZE_BITS = 13
@@ -85,6 +88,47 @@ def checkout_rate(
     )
 
 
+def _session_steps(clicks: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per session: its month and source, its `first_cart`, the `checkout_seconds` from there, and if it was paid."""
+    name, time = F.col("event_name"), F.col("event_time")
+    entry = F.min(F.struct("event_time", "event_id", "traffic_source"))
+    sessions = clicks.groupBy("session_id").agg(
+        month_start(entry["event_time"]).alias("start_month"),
+        F.coalesce(entry["traffic_source"], F.lit("unknown")).alias("entry_source"),
+        F.min(F.when(name == "ADD_TO_CART", time)).alias("first_cart"),
+    )
+    sessions = materialize(sessions)
+    bookings = clicks.where(name == "BOOKING").select("session_id", "event_id", "event_time")
+    carts = sessions.select("session_id", "first_cart")
+    checkouts = (
+        salted_join(bookings, carts, ["session_id"], hot_key_splits(bookings, "session_id"))
+        .where(time >= F.col("first_cart"))
+        .groupBy("session_id")
+        .agg(F.min(exact_seconds("first_cart", time)).alias("checkout_seconds"))
+    )
+    paid = transactions.where(is_successful()).groupBy("session_id").agg(F.lit(True).alias("paid"))
+    return materialize(join_features(sessions, [checkouts, paid], ["session_id"]).drop("session_id"))
+
+
+def session_funnel(clicks: DataFrame, transactions: DataFrame) -> DataFrame:
+    """By the month and traffic source of a session's first event: how many sessions reach each step.
+
+    A session is booked if a booking event is no earlier than its first add-to-cart event, and paid if it is booked
+    and has a successful transaction. The median time from that cart event to the booking is exact.
+    """
+    keys, steps = ["start_month", "entry_source"], _session_steps(clicks, transactions)
+    carts, booked = F.count("first_cart"), F.count("checkout_seconds")
+    counts = steps.groupBy(*keys).agg(
+        F.count("*").alias("sessions"),
+        carts.alias("cart_sessions"),
+        booked.alias("booked_sessions"),
+        F.count_if(F.col("paid") & F.col("checkout_seconds").isNotNull()).alias("paid_sessions"),
+        F.try_divide(carts - booked, carts).alias("abandonment_rate"),
+    )
+    seconds = distribution(steps, "checkout_seconds", keys)
+    return attach(counts, seconds.groupBy(*keys).agg(quantile(0.5).alias("median_checkout_seconds")), keys, "left")
+
+
 def with_mentions(rows: DataFrame, clicks: DataFrame, keyword: str, session_splits: Mapping) -> DataFrame:
     """The rows whose session has events that mention a keyword, with the number of those `mentions`."""
     mentioning = clicks.where(F.col("event_metadata").contains(keyword))
