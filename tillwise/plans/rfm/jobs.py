@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.quantiles import exact_edges, sketched_edges
-from tillwise.plans.rfm import scoring
+from tillwise.plans.rfm import history, scoring
 from tillwise.plans.rfm.scoring import MEASURES, QUINTILES
 from tillwise.sources.output import Output
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_columnar, read_table
 from tillwise.sources.workspace import materialize
 
 
@@ -32,6 +32,13 @@ def rfm_segments(spark: SparkSession, folder: str, output_folder: str | None = N
     return Output.at(spark, output_folder).write("rfm_segments", segments)
 
 
+def rfm_segment_migration(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Publish every customer's segment as of each month's end, as `rfm_segment_history`, and the moves between."""
+    output, transactions = Output.at(spark, output_folder), read_columnar(spark, folder, "shop_transactions")
+    segments = output.write("rfm_segment_history", history.segment_history(transactions))
+    return output.write("rfm_segment_migration", history.segment_moves(segments))
+
+
 def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each segment by its size and the spread of its three measures."""
     return scoring.segment_summary(scoring.with_segment(rfm_scores(spark, folder)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import whole_days
@@ -48,7 +48,7 @@ def rfm_measures(transactions: DataFrame, count_items: bool = False) -> DataFram
     )
 
 
-def with_scores(measures: DataFrame, edges: Mapping[str, Sequence[int]]) -> DataFrame:
+def with_scores(measures: DataFrame, edges: Mapping[str, Sequence[int | Column]]) -> DataFrame:
     """Score each measure from 1 to 5 by its quintile edges, 5 being best, and add the three-digit `rfm_code`."""
     recency, frequency, monetary = (quantile_bin(measure, edges[measure]) for measure in MEASURES)
     scores = {"r_score": QUINTILES + 1 - recency, "f_score": frequency, "m_score": monetary}
