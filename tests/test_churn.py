@@ -1,6 +1,7 @@
 """Point-in-time correctness of churn tables, and the churn models."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -33,6 +34,7 @@ from tillwise.sources.tables import read_table
 from tillwise.sql_definitions import sql_definition
 
 SMALL_BOOSTING = BoostedTrees(trees=4, depth=2)
+SMALL_SPACE = SearchSpace(BoostedTrees, {"trees": (1, 3), "depth": (1, 2)})
 
 
 @pytest.fixture(scope="module")
@@ -153,25 +155,88 @@ def test_the_leaderboard_against_a_brute_force_logistic_model(data, sets):
     assert list(board.drop(columns="auc_rank").loc["logistic"]) == pytest.approx(expected, abs=2e-3)
 
 
-def test_the_random_search_picks_each_familys_best_trial(data, sets):
-    spaces = {**models.SEARCH_SPACES, "boosting": SearchSpace(BoostedTrees, {"trees": (1, 3), "depth": (1, 2)})}
-    found = models.random_search(data, {"boosting": 2, "naive_bayes": 2}, seed=0, spaces=spaces)
+def test_a_search_with_all_logistic_and_bayes_draws_picks_each_familys_best_trial(data, sets):
+    draws = {"boosting": 2, "logistic": 10, "naive_bayes": 25}
+    found = models.random_search(data, draws, seed=0, spaces={**models.SEARCH_SPACES, "boosting": SMALL_SPACE})
     winners, trials, reports = (to_frame(found[name]) for name in ("winners", "trials", "reports"))
-    assert len(winners) == 2 and set(trials.fold_scores.map(len)) == {5}
+    assert len(winners) == 3 and set(trials.fold_scores.map(len)) == set(trials.fit_scores.map(len)) == {5}
     for winner in winners.itertuples():
         tried = trials[trials.family == winner.family].set_index("settings").fold_scores.map(np.mean)
-        assert winner.draws == len(tried) == 2 and json.loads(winner.best_settings)
+        assert winner.draws == len(tried) == draws[winner.family] and json.loads(winner.best_settings)
         assert winner.cv_auc == pytest.approx(tried[winner.best_settings]) == tried.max()
         assert winner.test_auc > 0.55
     assert set(reports.query("label == 'macro'").support) == {len(sets["test"])}
 
 
-def test_feature_importances_are_ranked_shares(data):
-    found = to_frame(models.feature_importance(data, SMALL_BOOSTING)).sort_values("importance_rank")
+def test_the_default_search_tries_a_shallow_and_a_deep_booster():
+    shallow, deep = models.SEARCH_SPACES["boosting"].draw(jobs.BOOSTING_DRAWS, jobs.SEARCH_SEED)[:2]
+    assert shallow.depth <= 4 < deep.depth
+
+
+def test_the_inspected_model_keeps_splitting_and_its_importances_are_ranked_shares(spark, data):
+    model = data.fit(replace(models.INSPECTED_MODEL, trees=40))
+    assert sum(tree.numNodes > 1 for tree in model.predictor.trees.trees) == 40
+    found = to_frame(models.feature_importance(spark, model)).sort_values("importance_rank")
     assert sorted(found.feature) == sorted(FEATURES) and found.importance.is_monotonic_decreasing
     assert found.importance.sum() == pytest.approx(1)
 
 
+def test_features_are_chosen_by_information_value_and_encoded_by_the_train_rows(spark, generated_folder, tmp_path):
+    found = to_frame(jobs.churn_feature_selection(spark, generated_folder, str(tmp_path), count=34))
+    values = defined_frame(generated_folder, "churn_information_value")
+    chosen = list(values.sort_values(["information_value", "feature"], ascending=[False, True]).feature[:34])
+    choice = read_frame(tmp_path, "churn_feature_choice").sort_values("value_rank")
+    assert set(found.features) == {",".join(chosen)} and list(choice.feature[choice.chosen]) == chosen
+
+    rows = found.merge(defined_frame(generated_folder, "split_snapshots"), on=[*KEYS, "split", "churn"])
+    train, x = rows.split == "train", rows[chosen].copy()
+    for name in x.select_dtypes(object):
+        x[name] = pd.Categorical(x[name], sorted(x[name][train].dropna().unique())).codes.clip(0)
+    expected = brute_force.logistic_probabilities(x.fillna(0)[train], rows.churn[train], x.fillna(0))
+    assert len(rows) == len(found) and (rows.probability - expected).abs().groupby(rows.split).mean().max() < 0.01
+
+
+@pytest.mark.parametrize("names", [["recency", "churn"], ["shoe_size"], []])
+def test_only_snapshot_features_are_accepted(spark, odd_folder, names):
+    with pytest.raises(ValueError, match="snapshot feature"):
+        jobs.churn_naive_bayes(spark, odd_folder, features=names)
+
+
+def test_the_best_search_winner_scores_and_can_be_handed_on(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setitem(models.SEARCH_SPACES, "boosting", SMALL_SPACE)
+    tuned = jobs.churn_tuned_predict(spark, odd_folder, str(tmp_path), logistic_draws=2, naive_bayes_draws=2)
+    found, winners = to_frame(tuned), read_frame(tmp_path, "churn_search_winners")
+    best = winners.sort_values(["test_auc", "family"], ascending=[False, True]).iloc[0]
+    test = found.query("split == 'test'")
+    assert set(zip(found.family, found.best_settings)) == {(best.family, best.best_settings)}
+    assert brute_force.auc(test.churn, test.probability) == pytest.approx(best.test_auc, abs=0.01)
+    assert len(read_frame(tmp_path, "churn_backtest_report")) == 3 * 4
+    saved = pd.concat(map(pd.read_csv, (tmp_path / "churn_tuned_predictions").glob("*.csv")))
+    assert sorted(saved.customer_id) == sorted(found.query("split == 'predict'").customer_id)
+
+    monkeypatch.delattr(models, "random_search")
+    assert_rows(jobs.churn_tuned_predict(spark, odd_folder, search_folder=str(tmp_path)), rows_of(tuned))
+    handed = jobs.churn_predict(spark, odd_folder, family=best.family, best_settings=best.best_settings)
+    expected = tuned.where("split != 'backtest'").select(*KEYS, "probability")
+    assert_rows(handed.select(*KEYS, "churn_proba_1"), rows_of(expected))
+
+
+def test_a_saved_model_gives_the_same_scores_and_reports_without_a_new_fit(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SCORING_MODEL", SMALL_BOOSTING)
+    reports = [jobs.churn_saved_model_scoring, jobs.churn_backtest, jobs.churn_model_report, jobs.churn_model_roc]
+    reports.append(jobs.churn_risk_by_segment)
+    predictions = to_frame(jobs.churn_predict(spark, odd_folder, str(tmp_path)))
+    fitted_anew = map_concurrently(spark, lambda job: job(spark, odd_folder).toArrow(), reports)
+
+    monkeypatch.delattr(BoostedTrees, "fit")
+    reused = map_concurrently(spark, lambda job: job(spark, odd_folder, model_folder=str(tmp_path)).toArrow(), reports)
+    for found, expected in zip(reused, fitted_anew):
+        assert_rows(found, rows_of(expected))
+    scores = reused[0].to_pandas()
+    assert len(scores) == len(defined_frame(odd_folder, "churn_snapshots"))
+    assert predictions.merge(scores).probability.values == pytest.approx(predictions.churn_proba_1.values, abs=1e-12)
+
+
 def test_the_backtest_follows_from_the_scores(data):
     scored, expected = data.scored(SMALL_BOOSTING, "backtest"), []
     for month, rows in to_frame(scored).groupby("snapshot_month"):

@@ -3,6 +3,7 @@
 import json
 import math
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -105,28 +106,51 @@ def test_the_tree_search_refits_its_best_candidate_and_beats_the_line(spark, gen
     assert _rmse(found, "validation") <= 0.8 * linear_rmse
 
 
-def test_an_untuned_tree_overfits(spark, generated_folder, monkeypatch):
-    monkeypatch.setitem(pricing.UNTUNED_TREES, "forest", SearchSpace(RandomForest, {"trees": (10,)}))
-    errors = to_frame(jobs.fare_untuned_trees(spark, generated_folder)).set_index(["model", "split"]).rmse
-    assert errors["tree", "train"] < errors["forest", "train"]
-    assert errors["tree", "validation"] > errors["forest", "validation"]
+def test_the_forest_search_tries_twelve_candidates_and_reports_each_fold(spark, generated_folder, tmp_path):
+    found = to_frame(jobs.fare_forest_search(spark, generated_folder, str(tmp_path), forest_depth=3))
+    trials = read_frame(tmp_path, "forest_trials")
+    tried = pd.DataFrame(map(json.loads, trials.settings)).assign(rmse=trials.mean_score)
+    tried = tried.set_index(["max_depth", "trees", "min_leaf", "split_features"]).rmse[3]
+    (chosen,) = set(zip(found.trees, found.min_leaf, found.split_features))
+    assert sorted(tried.index) == list(product((100, 125), (1, 5, 9), (1, 10)))
+    assert tried[chosen] == pytest.approx(tried.min())
+    assert found.predicted_price.between(*found.query("split == 'train'").price.agg(["min", "max"])).all()
+
+    scores = to_frame(jobs.fare_search_scores(spark, generated_folder, forest_depth=3))
+    assert len(scores) == 40 and set(scores.fit_rows + scores.held_out_rows) == {(found.split == "train").sum()}
+    assert list(scores.query("chosen and model == 'forest'").candidate) == ["/".join(map(str, chosen))] * 2
+    means = scores.groupby("candidate")[["fit_rmse", "held_out_rmse"]].mean()
+    assert means.held_out_rmse["125/5/10"] == pytest.approx(tried[125, 5, 10])
+    assert means.fit_rmse["15/1"] < means.fit_rmse["15/13"] < means.held_out_rmse["15/1"]
+
+
+def test_trees_and_forests_overfit_more_as_they_deepen(spark, generated_folder):
+    found = to_frame(jobs.fare_untuned_trees(spark, generated_folder, forest_trees=10))
+    errors = found.pivot(index=["model", "depth"], columns="split", values="rmse")
+    for model in ("tree", "forest"):
+        gaps = (errors.validation - errors.train)[model]
+        assert list(gaps.index) == [4, 8, 14] and gaps[4] < gaps[8] < gaps[14]
+    assert errors.train["tree", 14] < errors.train["forest", 14]
+    assert errors.validation["tree", 14] > errors.validation["forest", 14]
 
 
 def test_the_network_learns_pass_by_pass_and_beats_the_line(spark, generated_folder, linear_rmse, tmp_path):
     found = to_frame(jobs.fare_neural_model(spark, generated_folder, str(tmp_path)))
-    losses = read_frame(tmp_path, "neural_losses").set_index("pass_no").loss
-    assert len(losses) == 16 and losses[16] < losses[1] / 2
+    losses = read_frame(tmp_path, "neural_losses").set_index("pass_no").sort_index()
+    assert list(losses.index) == list(range(1, 17)) and losses.train_mse[16] < losses.train_mse[1]
+    assert list(losses.loc[16]) == pytest.approx([_rmse(found, split) ** 2 for split in ("train", "validation")])
     assert np.isfinite(found.predicted_price).all() and _rmse(found, "validation") <= 0.8 * linear_rmse
+    assert_rows(jobs.fare_learning_curve(spark, generated_folder), losses.itertuples())
 
 
 def test_only_the_best_model_on_validation_is_tested(spark, generated_folder, linear_rmse, tmp_path, monkeypatch):
     small = {
+        **pricing.search_spaces(),
         "tree": SearchSpace(RegressionTree, {"max_depth": (1,)}),
-        "forest": SearchSpace(partial(RandomForest, trees=10), {"split_features": (1, 10)}),
+        "forest": SearchSpace(partial(RandomForest, 8, trees=10), {"split_features": (1, 10)}),
         "neural": SearchSpace(NeuralNetwork, {"passes": (1,)}),
     }
-    for name, space in small.items():
-        monkeypatch.setitem(pricing.MODELS, name, space)
+    monkeypatch.setattr(pricing, "search_spaces", lambda forest_depth: small)
     exports, output = export_csv(spark, generated_folder, tmp_path / "input", [FARES]), tmp_path / "output"
 
     table = to_frame(jobs.fare_price_model(spark, exports, str(output))).set_index("model")

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, defined_frame, export_csv, read_frame, to_frame
+from tests.support import assert_rows, defined_frame, export_csv, read_frame, rows_of, to_frame, write_tables
 from tillwise.plans.households import jobs, segments
 
 PLANE = ["pc1", "pc2"]
@@ -73,7 +74,7 @@ def test_the_elbow_falls_and_stays_near_the_best_clusterings(spark, odd_folder,
     assert list(sweep.index) == [1, 2, 3, 4, 5, 6] and sweep.wcss.is_monotonic_decreasing
     assert sweep.wcss[1] == pytest.approx(np.sum(points**2)) and np.isnan(sweep.silhouette[1])
     for k in range(2, 7):
-        assert sweep.wcss[k] <= (1.1 if k <= 4 else 2) * brute_force.best_sum_of_squares(points, k)
+        assert sweep.wcss[k] <= 1.1 * brute_force.best_sum_of_squares(points, k)
     exact = brute_force.silhouettes(points, clustered.cluster.values).mean()
     assert sweep.silhouette[4] == pytest.approx(exact, abs=0.01)
 
@@ -104,6 +105,31 @@ def test_the_profile_describes_the_same_clusters(spark, odd_folder, clustered, t
     assert curve.density.values == pytest.approx(kernels.sum(axis=1) / len(clustered) / bandwidth / np.sqrt(2 * np.pi))
 
 
+def test_new_households_are_placed_in_saved_segments_that_they_never_move(spark, odd_folder, tmp_path):
+    assigned = jobs.household_segment_assign(spark, odd_folder, str(tmp_path / "saved"))
+    found = to_frame(assigned).set_index("household_id").sort_index()
+    years = 2023 - defined_frame(odd_folder, "household_features").set_index("household_id").enrollment_age
+    assert found.is_new.to_dict() == (years >= 2014).to_dict() and 0 < found.is_new.mean() < 1
+
+    def folder_of(is_new: bool) -> str:
+        rows = pq.read_table(f"{odd_folder}/households.parquet").to_pylist()
+        (folder := tmp_path / str(is_new)).mkdir()
+        chosen = [row for row in rows if found.is_new.get(row["household_id"]) == is_new]
+        return write_tables(folder, {"households": chosen})
+
+    earlier = to_frame(jobs.household_segments(spark, folder_of(False))).set_index("household_id").sort_index()
+    assert found.loc[earlier.index, earlier.columns].values == pytest.approx(earlier.values, abs=1e-9)
+    means = brute_force.cluster_means(earlier[PLANE].values, earlier.cluster.values)
+    assert found.distance.values == pytest.approx(brute_force.distances(found[PLANE].values, means).min(1), abs=0.01)
+
+    later = jobs.household_segment_assign(spark, folder_of(True), model_folder=str(tmp_path / "saved"))
+    assert_rows(later, rows_of(assigned.where("is_new")))
+
+
+def test_assigning_no_households(spark, empty_folder):
+    assert jobs.household_segment_assign(spark, empty_folder).isEmpty()
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     points = spark.range(6).selectExpr("double(id % 2) AS pc1", "0D AS pc2")
     assert_rows(segments.with_cluster(points, k=4, seed=0), [(0.0, 0.0, 0), (1.0, 0.0, 1)] * 3)

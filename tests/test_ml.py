@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, rows_of, to_frame
+from tests.support import assert_rows, rows_of, session_settings, to_frame
 from tillwise.ml import clustering, features, metrics, neural, search, silhouette, splits
 from tillwise.ml.classifiers import BoostedTrees, GaussianBayes, Logistic
-from tillwise.ml.examples import as_examples, laid_out
+from tillwise.ml.examples import TASKS_SETTING, as_examples, laid_out
 from tillwise.ml.regressors import LeastSquares, RandomForest, RegressionTree
+from tillwise.ml.store import load_model, save_model
+from tillwise.sources.output import Output
 from tillwise.sources.workspace import small_table
 
 PLANE = ("x", "y")
@@ -114,6 +116,39 @@ def test_a_strong_l1_penalty_removes_the_small_scale_features(spark, two_classes
     assert np.corrcoef(log_odds, x[:, 1])[0, 1] == pytest.approx(1, abs=1e-12)
 
 
+def test_the_elastic_net_meets_the_conditions_of_its_minimum(spark, two_classes):
+    x, y = two_classes[0][:, :3] * [10, 0.001, 0.1], two_classes[1]
+    model = Logistic("elasticnet", 0.05).fit(_examples(spark, x, y).coalesce(2))
+    weights = np.array(model.coefficients)
+    errors = 1 / (1 + np.exp(-model.intercept - x @ weights)) - y
+    slopes = 0.05 * errors @ x + weights / 2
+    # Half of the penalty is on absolute values: it balances the slope of a used feature and bounds that of another.
+    assert list(weights != 0) == [True, True, False] and abs(slopes[2]) <= 0.5
+    assert [*slopes[:2], errors.mean()] == pytest.approx([*-np.sign(weights[:2]) / 2, 0], abs=0.01)
+
+
+@pytest.mark.parametrize(
+    "learner, rows", [(Logistic(), 600), (GaussianBayes(), 600), (BoostedTrees(3), 600), (Logistic(), 1)]
+)
+def test_a_saved_classifier_predicts_the_same(spark, two_classes, tmp_path, learner, rows):
+    examples = _examples(spark, *(part[:rows] for part in two_classes)).coalesce(1)
+    fitted, output = learner.fit(examples), Output(spark, str(tmp_path))
+    for version in (1, 2):
+        save_model(output, "model", {"version": version}, fitted)
+    description, loaded = load_model(output, "model")
+    assert description == {"version": 2}
+    assert list(_output(loaded, examples, "probability")) == list(_output(fitted, examples, "probability"))
+
+
+def test_a_model_whose_saving_was_stopped_is_not_loaded(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    save_model(output, "model", {})
+    # The first step of saving it again, and no other.
+    output.write("model", spark.range(1))
+    with pytest.raises(FileNotFoundError, match="no finished model"):
+        load_model(output, "model")
+
+
 def test_boosting_learns_the_signal_whatever_the_layout(spark, two_classes):
     x, y = two_classes
     train, held_out, learner = _examples(spark, x[:400], y[:400]), _examples(spark, x[400:], y[400:]), BoostedTrees(8)
@@ -121,7 +156,7 @@ def test_boosting_learns_the_signal_whatever_the_layout(spark, two_classes):
     probabilities, repeated = (_output(predictor, held_out, "probability") for predictor in fits)
     assert brute_force.auc(y[400:], probabilities) > 0.8
     assert list(probabilities) == list(repeated)
-    strong, weak, noise, constant = learner.importances(train.coalesce(1), 4)
+    strong, weak, noise, constant = fits[0].trees.featureImportances.toArray()
     assert strong > weak > noise > constant == 0
 
 
@@ -150,7 +185,7 @@ def test_least_squares_copes_with_collinear_and_constant_features(spark):
 
 
 @pytest.mark.parametrize(
-    "learner", [RegressionTree(8, 3), RandomForest(trees=8), neural.NeuralNetwork(hidden=(32, 32), passes=6)]
+    "learner", [RegressionTree(8, 3), RandomForest(8, trees=8), neural.NeuralNetwork(hidden=(32, 32), passes=6)]
 )
 def test_flexible_regressors_learn_an_interaction_that_a_line_cannot(spark, learner):
     x = np.random.default_rng(0).uniform(-1, 1, size=(3_500, 3)) * [1, 500, 0]
@@ -160,6 +195,20 @@ def test_flexible_regressors_learn_an_interaction_that_a_line_cannot(spark, lear
     assert np.sqrt(np.mean(errors**2)) < 0.4 * y.std()
 
 
+def test_the_network_steps_through_whole_partitions_whatever_the_arrow_batch_size(spark):
+    x = np.random.default_rng(0).uniform(-1, 1, size=(48_000, 2))
+    y = np.abs(x[:, 0]) * x[:, 1]
+    learner, fits = neural.NeuralNetwork(hidden=(16, 16), passes=3), []
+    with session_settings(spark, {TASKS_SETTING: "2"}):
+        train, few = laid_out(_examples(spark, x, y), ["id"]), _examples(spark, x[:200], y[:200])
+    for batch_rows in ("257", "10000"):
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            fits.append(learner.fit(train))
+    first, second = (_output(fit, few, "prediction") for fit in fits)
+    assert train.rdd.getNumPartitions() == 2 and fits[0].steps == pytest.approx(3 * 24_000 / 32, rel=0.01)
+    assert list(first) == list(second) and np.std(first - y[:200]) < 0.2 * y.std()
+
+
 def test_network_gradient_matches_finite_differences():
     network, random = neural._Network((3, 4, 4, 1), rate=0.01, batch_size=8), np.random.default_rng(0)
     weights, batch = random.normal(size=len(network.starting_weights(0))), random.normal(size=(8, 4))
@@ -185,6 +234,7 @@ def test_cross_validation_scores_each_fold_by_a_fit_on_the_others(spark):
     best = search.best_trial(trials, higher_is_better=False)
     assert (best.settings, best.fold_scores, best.mean) == ('{"offset": 0.0}', [3.0, 1.5, 4.5, None], 3.0)
     assert best.deviation == pytest.approx(math.sqrt(1.5))
+    assert best.fit_scores == pytest.approx([2.0, 2.5, 0.5, math.sqrt(14 / 3)])
 
 
 def test_random_draws_differ_repeat_and_stop_at_the_grid():
@@ -193,6 +243,18 @@ def test_random_draws_differ_repeat_and_stop_at_the_grid():
     assert sorted(candidate.offset for candidate in space.draw(99, seed=1)) == list(range(6))
 
 
+def test_stratified_draws_take_low_and_high_values_in_turn():
+    space = search.SearchSpace(_MeanPlus, {"offset": range(7)}, stratified="offset")
+    assert all([one.offset >= 3 for one in space.draw(2, seed)] == [False, True] for seed in range(50))
+    assert len(space.draw(99, seed=0)) == 7
+
+
+def test_kmeans_warns_when_it_runs_out_of_passes(spark, monkeypatch, caplog):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    clustering.kmeans(spark.range(9).selectExpr("double(id) AS x", "1D AS y"), PLANE, {1: 1}, seed=0)
+    assert "has not converged" in caplog.text
+
+
 def test_kmeans_separates_points_that_share_a_grid_cell_and_skips_impossible_k(spark):
     points = small_table(spark, [(0.0, 0.0)] * 50 + [(1e-6, 0.0), (5.0, 5.0), (9.0, 1.0)], "x double, y double")
     found = clustering.kmeans(points, PLANE, {1: 1, 4: 1, 5: 1}, seed=0)

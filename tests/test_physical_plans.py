@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_folder, executed_scans, physical_plan, session_settings
-from tillwise.plans.churn import snapshots, training
+from tillwise.plans.churn import features, snapshots, training
+from tillwise.plans.churn import jobs as churn
 from tillwise.plans.fares import jobs as fares
 from tillwise.plans.marketplace import jobs as marketplace
 from tillwise.plans.sales import jobs as sales
 from tillwise.plans.shop import jobs as shop
 from tillwise.sources.tables import read_table
+from tillwise.sources.workspace import materialize
 
 
 @pytest.mark.parametrize(
@@ -48,6 +50,16 @@ def test_the_training_months_limit_a_single_scan_of_the_clicks(spark, generated_
     assert "GreaterThanOrEqual(event_time,2021-07-01" in pushed and "LessThan(event_time,2022-08-01" in pushed
 
 
+def test_the_snapshots_scan_the_bookings_twice_and_parse_their_items_once(spark, generated_folder, monkeypatch):
+    steps = []
+    monkeypatch.setattr(features, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    result = churn.churn_snapshots(spark, generated_folder)
+    result.collect()
+    (bookings,) = steps
+    assert [executed_scans(step, shop.TRANSACTIONS) for step in (bookings, result)] == [1, 1]
+    assert "product_metadata" not in physical_plan(result)
+
+
 @pytest.mark.parametrize("job", [fares.fare_price_sample, shop.product_popularity])
 def test_top_rows_are_cut_before_the_shuffle(spark, generated_folder, job):
     assert re.search(r"row_number\(\), \d+, Partial", physical_plan(job(spark, generated_folder)))

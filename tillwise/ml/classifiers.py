@@ -6,12 +6,12 @@ the probability has saturated at 0 or 1.
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +30,61 @@ def _with_verdict(examples: DataFrame, log_odds: Column) -> DataFrame:
     )
 
 
-def _from_margin(model: Model, log_odds_per_unit: float) -> Predictor:
-    model.setRawPredictionCol("margins").setProbabilityCol("").setPredictionCol("")
-    log_odds = vector_to_array(F.col("margins"))[1] * log_odds_per_unit
-    return lambda examples: _with_verdict(model.transform(examples), log_odds).drop("margins")
+def _summed(term: Callable[[Column, Column], Column]) -> Column:
+    """The sum of `term(value, position)` over an example's features."""
+    terms = F.transform(vector_to_array(F.col("features")), term)
+    return F.aggregate(terms, F.lit(0.0), lambda total, one: total + one)
+
+
+@dataclass(frozen=True)
+class ConstantOdds:
+    """The predictor that is left when there is nothing to learn from."""
+
+    log_odds: float | None
+
+    def __call__(self, examples: DataFrame) -> DataFrame:
+        return _with_verdict(examples, F.lit(self.log_odds).cast("double"))
+
+
+@dataclass(frozen=True)
+class LinearOdds:
+    """A fitted logistic regression."""
+
+    intercept: float
+    coefficients: list[float]
+
+    def __call__(self, examples: DataFrame) -> DataFrame:
+        coefficients = F.lit(self.coefficients)
+        return _with_verdict(examples, self.intercept + _summed(lambda value, at: value * coefficients[at]))
+
+
+@dataclass(frozen=True)
+class TreeOdds:
+    """Fitted boosted trees."""
+
+    trees: GBTClassificationModel
+
+    def __call__(self, examples: DataFrame) -> DataFrame:
+        model = self.trees.setRawPredictionCol("margins").setProbabilityCol("").setPredictionCol("")
+        # MLlib boosts half the log odds.
+        return _with_verdict(model.transform(examples), vector_to_array(F.col("margins"))[1] * 2.0).drop("margins")
+
+
+@dataclass(frozen=True)
+class GaussianOdds:
+    """Fitted naive Bayes: for class 0 and class 1, its rows and the mean and variance of each feature."""
+
+    rows: list[int]
+    means: list[list[float]]
+    variances: list[list[float]]
+
+    def _log_joint(self, label: int) -> Column:
+        means, variances = F.lit(self.means[label]), F.lit(self.variances[label])
+        constant = math.log(self.rows[label]) - float(np.log(self.variances[label]).sum()) / 2
+        return constant - _summed(lambda value, at: F.pow(value - means[at], 2) / variances[at]) / 2
+
+    def __call__(self, examples: DataFrame) -> DataFrame:
+        return _with_verdict(examples, self._log_joint(1) - self._log_joint(0))
 
 
 def _class_sizes(examples: DataFrame) -> tuple[int, int]:
@@ -42,8 +93,7 @@ def _class_sizes(examples: DataFrame) -> tuple[int, int]:
 
 def _constant(negatives: int, positives: int) -> Predictor:
     log.warning("cannot learn from %d negative and %d positive examples; predicting a constant", negatives, positives)
-    log_odds = math.inf if positives else -math.inf if negatives else 0.0
-    return lambda examples: _with_verdict(examples, F.lit(log_odds))
+    return ConstantOdds(math.inf if positives else -math.inf if negatives else 0.0)
 
 
 @dataclass(frozen=True)
@@ -77,15 +127,13 @@ class Logistic:
             maxIter=300,
         )
         weighted = examples.withColumn("weight", rows / 2 / class_size if self.balanced else F.lit(1.0))
-        return _from_margin(estimator.fit(weighted), log_odds_per_unit=1.0)
+        model = estimator.fit(weighted)
+        return LinearOdds(model.intercept, model.coefficients.toArray().tolist())
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees under log loss. Each tree sees a share of the rows, each split of the features.
-
-    A tree stays a single leaf unless its first split lowers the deviance of all examples by about `min_gain`.
-    """
+    """Gradient-boosted trees under log loss. Each tree sees a share of the rows, each split of the features."""
 
     trees: int = 100
     depth: int = 3
@@ -93,35 +141,22 @@ class BoostedTrees:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf: int = 20
-    min_gain: float = 0.0
 
-    def _estimator(self, rows: int) -> GBTClassifier:
-        return GBTClassifier(
+    def fit(self, examples: DataFrame) -> Predictor:
+        """Learn from all given examples."""
+        negatives, positives = _class_sizes(examples)
+        if not (negatives and positives):
+            return _constant(negatives, positives)
+        estimator = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf,
-            # MLlib's gain is per row and on residuals scaled by 4, whose variance at even odds is 4.
-            minInfoGain=4 * self.min_gain / rows,
             seed=0,
         )
-
-    def fit(self, examples: DataFrame) -> Predictor:
-        """Learn from all given examples."""
-        negatives, positives = _class_sizes(examples)
-        if not (negatives and positives):
-            return _constant(negatives, positives)
-        # MLlib boosts half the log odds.
-        return _from_margin(self._estimator(negatives + positives).fit(examples), log_odds_per_unit=2.0)
-
-    def importances(self, examples: DataFrame, features: int) -> list[float]:
-        """Each feature's share of the gain of all splits in a fit; all 0 if there is nothing to learn."""
-        sizes = _class_sizes(examples)
-        if not all(sizes):
-            return [0.0] * features
-        return self._estimator(sum(sizes)).fit(examples).featureImportances.toArray().tolist()
+        return TreeOdds(estimator.fit(examples))
 
 
 @dataclass(frozen=True)
@@ -137,22 +172,16 @@ class GaussianBayes:
         """Learn from one aggregate over the examples."""
         summaries = examples.groupBy("label").agg(Moments.aggregate(F.col("features"))).collect()
         classes = {int(label): Moments.from_row(summary) for label, summary in summaries}
-        log_odds = self._log_odds(classes[0], classes[1]) if len(classes) == 2 else F.lit(None)
-        return lambda rows: _with_verdict(rows, log_odds.cast("double"))
+        return self._odds(classes[0], classes[1]) if len(classes) == 2 else ConstantOdds(None)
 
-    def _log_odds(self, negative: Moments, positive: Moments) -> Column:
+    def _odds(self, negative: Moments, positive: Moments) -> Predictor:
         share = positive.rows / (negative.rows + positive.rows)
         between = share * (1 - share) * (positive.mean - negative.mean) ** 2
         widening = self.smoothing * np.max(between + share * positive.variance + (1 - share) * negative.variance)
         if widening == 0:
-            return F.lit(None)
-
-        def log_joint(moments: Moments) -> Column:
-            variance = moments.variance + widening
-            means, variances = F.lit(moments.mean.tolist()), F.lit(variance.tolist())
-            values = vector_to_array(F.col("features"))
-            squares = F.transform(values, lambda value, at: F.pow(value - means[at], 2) / variances[at])
-            constant = math.log(moments.rows) - float(np.log(variance).sum()) / 2
-            return constant - F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / 2
-
-        return log_joint(positive) - log_joint(negative)
+            return ConstantOdds(None)
+        return GaussianOdds(
+            [negative.rows, positive.rows],
+            [negative.mean.tolist(), positive.mean.tolist()],
+            [(negative.variance + widening).tolist(), (positive.variance + widening).tolist()],
+        )

@@ -6,6 +6,7 @@ pass, so restarts cost nothing that grows with the points.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,6 +23,8 @@ from tillwise.ml.examples import laid_out
 from tillwise.ml.grid import grid_cells
 from tillwise.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 Centres = list[list[float]]
 
 GRID_CELLS = 128 * 128
@@ -113,6 +116,8 @@ def _refine(
                 moving[k] = [row.mean for row in clusters if row is not loosest] + _halved(loosest)
             else:
                 del moving[k]
+    if moving:
+        log.warning("k-means has not converged after %d passes for k = %s", MAX_PASSES, sorted(moving))
     return reached
 
 

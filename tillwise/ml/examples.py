@@ -16,7 +16,9 @@ from tillwise.sources.workspace import materialize
 # A fitted model: adds its output columns to examples.
 Predictor = Callable[[DataFrame], DataFrame]
 
-_ROWS_FOR_ONE_TASK = 10_000
+TASKS_SETTING = "spark.tillwise.trainingTasks"
+
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -32,14 +34,22 @@ def as_examples(rows: DataFrame, features: Features, label: str) -> DataFrame:
     return rows.withColumns({"features": array_to_vector(as_array(features)), "label": F.col(label).cast("double")})
 
 
-def laid_out(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Checkpoint examples in a shuffled order that depends on their keys alone, so that fits are repeatable.
+def _default_tasks(examples: DataFrame) -> int:
+    """A fit makes hundreds of short passes, so it gets one task per core, unless they would be tiny or huge."""
+    spark = examples.sparkSession
+    if configured := spark.conf.get(TASKS_SETTING, None):
+        return int(configured)
+    rows = examples.count()
+    per_core = min(spark.sparkContext.defaultParallelism, rows / _MIN_ROWS_PER_TASK)
+    return math.ceil(max(1, per_core, rows / _MAX_ROWS_PER_TASK))
+
 
-    A fit makes hundreds of short passes whose overhead grows with the number of tasks. That number therefore
-    grows with the square root of the rows at first, and in proportion to them once tasks are full.
+def laid_out(examples: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Checkpoint examples in a shuffled order that depends on their keys and `tasks` alone, so fits are repeatable.
+
+    Without `tasks` or the session setting `TASKS_SETTING`, their number follows the rows and the cluster's cores.
     """
-    rows = examples.count()
-    tasks = math.ceil(max(1, math.sqrt(rows / _ROWS_FOR_ONE_TASK), rows / _MAX_ROWS_PER_TASK))
+    tasks = tasks or _default_tasks(examples)
     return materialize(examples.repartition(tasks, *keys).sortWithinPartitions(F.xxhash64(*keys), *keys))
 
 

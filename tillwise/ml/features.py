@@ -29,6 +29,8 @@ _ROUNDING_ERROR = 1e-12
 
 def category_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Each text column's distinct non-null values, in code-point order."""
+    if not columns:
+        return {}
     found = long_form(rows, columns, "column", "string").dropna().distinct().limit(MAX_LEVELS + 1).collect()
     if len(found) > MAX_LEVELS:
         raise ValueError(f"{', '.join(columns)} have over {MAX_LEVELS} distinct values, too many to encode")
@@ -53,20 +55,33 @@ def as_array(features: Features) -> Column:
     return F.array(*features.values()).cast("array<double>")
 
 
-def min_max_scaled(rows: DataFrame, features: Features) -> dict[str, Column]:
-    """Scale each feature to span 0 to 1 over `rows`; a constant one becomes 0."""
-    cells = long_form(rows, features, "feature", "double")
-    ranges = dict(cells.groupBy("feature").agg(F.array(F.min("value"), F.max("value"))).collect())
+def feature_ranges(rows: DataFrame, features: Features) -> dict[str, list[float | None]]:
+    """The smallest and the largest value of each feature."""
+    ranges = [F.array(F.min(feature), F.max(feature)).cast("array<double>") for feature in features.values()]
+    return dict(zip(features, rows.agg(F.array(*ranges).alias("ranges")).first()[0]))
 
-    def scaled(name: str) -> Column:
-        low, high = ranges.get(name, (None, None))
-        return F.lit(0.0) if low == high else (features[name] - low) / (high - low)
 
-    return {name: scaled(name) for name in features}
+def min_max_scaled(features: Features, ranges: Mapping[str, Sequence[float | None]]) -> dict[str, Column]:
+    """Scale each feature so that its range becomes 0 to 1; a constant one becomes 0."""
+    return {
+        name: F.lit(0.0) if low == high else (features[name] - low) / (high - low)
+        for name, (low, high) in ranges.items()
+    }
 
 
-def principal_components(rows: DataFrame, features: Features, k: int, anchor: str) -> list[Column]:
-    """The centred coordinates along the first `k` principal axes of `rows`.
+class Axis(NamedTuple):
+    """A direction in feature space, and the coordinate along it that counts as 0."""
+
+    weights: list[float]
+    origin: float
+
+    def coordinate(self, features: Features) -> Column:
+        """Where a row lies along the axis."""
+        return row_sum([feature * weight for feature, weight in zip(features.values(), self.weights)]) - self.origin
+
+
+def principal_axes(rows: DataFrame, features: Features, k: int, anchor: str) -> list[Axis]:
+    """The first `k` principal axes of `rows`, through their mean.
 
     An axis has no direction of its own. Each is turned so that `anchor` weighs in positively or, if that
     has no weight, the first feature by name that has.
@@ -75,17 +90,16 @@ def principal_components(rows: DataFrame, features: Features, k: int, anchor: st
     means = F.array(*[F.avg(F.col("values")[position]) for position in range(len(features))])
     count, centre = vectors.agg(F.count("*"), means).first()
     if count < 2:
-        return [F.lit(0.0)] * k
+        return [Axis([0.0] * len(features), 0.0)] * k
 
     model = PCA(k=k, inputCol="vector").fit(vectors.select(array_to_vector("values").alias("vector")))
-    coordinates = []
+    axes = []
     for axis in model.pc.toArray().T:
         weights = dict(zip(features, axis))
         leading = next(weights[name] for name in [anchor, *sorted(weights)] if abs(weights[name]) > _ROUNDING_ERROR)
         axis = axis * np.sign(leading)
-        terms = [feature * float(weight) for feature, weight in zip(features.values(), axis)]
-        coordinates.append(row_sum(terms) - float(axis @ centre))
-    return coordinates
+        axes.append(Axis(axis.tolist(), float(axis @ centre)))
+    return axes
 
 
 class FeatureScore(NamedTuple):
@@ -105,12 +119,17 @@ def score_features(rows: DataFrame, features: Features, label: str, keep_share:
 
     The score is None for a constant feature or label, or under three rows; such features rank last.
     """
-    x, y = F.col("value"), F.col(label).cast("double")
-    defined = (F.count("*") > 2) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    explained = F.try_divide(F.pow(F.covar_pop(x, y), 2), F.var_pop(x) * F.var_pop(y))
-    statistic = F.when(1 - explained > _ROUNDING_ERROR, explained / (1 - explained) * (F.count("*") - 2))
-    cells = long_form(rows, features, "feature", "double", keep=[label])
-    scores = dict(cells.groupBy("feature").agg(F.when(defined, statistic.otherwise(math.inf))).collect())
+    y = F.col(label).cast("double")
+
+    def f_score(x: Column) -> Column:
+        defined = (F.count("*") > 2) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        explained = F.try_divide(F.pow(F.covar_pop(x, y), 2), F.var_pop(x) * F.var_pop(y))
+        statistic = F.when(1 - explained > _ROUNDING_ERROR, explained / (1 - explained) * (F.count("*") - 2))
+        return F.when(defined, statistic.otherwise(math.inf))
+
+    columns = {f"x{position}": feature.cast("double") for position, feature in enumerate(features.values())}
+    wide = rows.select(label, *[feature.alias(name) for name, feature in columns.items()])
+    scores = dict(zip(features, wide.agg(*[f_score(F.col(name)).alias(name) for name in columns]).first()))
 
     def standing(name: str) -> tuple:
         # Ten digits let scores that differ only by rounding error tie, so that their names decide.

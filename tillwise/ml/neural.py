@@ -1,9 +1,8 @@
 """A feed-forward network for regression, which MLlib lacks, trained by local steps and averaging.
 
-In each pass, every shard of a few thousand examples runs Adam from the same state. Spark then averages the
-resulting weights and Adam moments by shard size (McMahan et al., 2017). Shards stay small however large the
-data is, because networks that train apart for long no longer average well. A pass is a pure function of its
-starting state, so a lost task is simply run again.
+In each pass, every task runs Adam through its whole partition, starting from the same state. Spark then averages
+the resulting weights and Adam moments by partition size (McMahan et al., 2017). A pass is a pure function of its
+starting state and the layout of the examples, so a lost task is simply run again.
 """
 
 import logging
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.ml.examples import Moments
@@ -29,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
-MAX_SHARD_ROWS = 10_000
+# A task holds, and shuffles anew in each pass, this many batches at a time.
+_SHUFFLED_BATCHES = 256
 
 # States are summed in blocks of this many numbers, so that no single task receives them all.
 _BLOCK_SIZE = 2_048
@@ -85,23 +85,36 @@ class _Network:
             upstream = (upstream @ layer[:-1].T) * (inputs > 0)
         return gradient, float(np.square(errors).sum())
 
-    def train(self, state: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        """Run Adam through a shard. A state is the mean loss, the steps so far, the weights and both moments."""
-        steps, error = float(state[1]), 0.0
-        weights, means, squares = state[2:].astype(np.float32).reshape(3, -1)
-        for start in range(0, len(shard), self.batch_size):
-            gradient, batch_error = self.gradient(weights, shard[start : start + self.batch_size])
-            steps, error = steps + 1, error + batch_error
+    def train(self, state: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Run Adam through the rows. A state is the number of steps so far, the weights and both moments."""
+        steps = float(state[0])
+        weights, means, squares = state[1:].astype(np.float32).reshape(3, -1)
+        for start in range(0, len(rows), self.batch_size):
+            gradient, _ = self.gradient(weights, rows[start : start + self.batch_size])
+            steps += 1
             means += (1 - _MEAN_DECAY) * (gradient - means)
             squares += (1 - _SQUARE_DECAY) * (gradient * gradient - squares)
             step_size = self.rate * math.sqrt(1 - _SQUARE_DECAY**steps) / (1 - _MEAN_DECAY**steps)
             weights -= step_size * means / (np.sqrt(squares) + _EPSILON)
         # The moments of inactive units decay towards subnormal numbers, on which arithmetic is very slow.
         means[np.abs(means) < 1e-20] = 0
-        return np.concatenate([[error / len(shard), steps], weights, means, squares])
+        return np.concatenate([[steps], weights, means, squares])
 
 
-def _train_shards(
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """A partition's rows, `size` at a time, wherever its Arrow batches happen to end."""
+    waiting = []
+    for batch in batches:
+        waiting.append(_matrix(batch.column(0)))
+        while sum(map(len, waiting)) >= size:
+            rows = np.concatenate(waiting)
+            waiting = [rows[size:]]
+            yield rows[:size]
+    if sum(map(len, waiting)):
+        yield np.concatenate(waiting)
+
+
+def _train_partition(
     network: _Network,
     state: np.ndarray,
     centre: np.ndarray,
@@ -109,37 +122,46 @@ def _train_shards(
     seed: tuple[int, int],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One task's part of a pass: the states that its shards reach, summed with their sizes as weights."""
-    random, total = np.random.default_rng(seed), np.zeros_like(state)
-    for batch in batches:
-        for start in range(0, batch.num_rows, MAX_SHARD_ROWS):
-            shard = (_matrix(batch.column(0).slice(start, MAX_SHARD_ROWS)) - centre) / scale
-            total += len(shard) * network.train(state, random.permutation(shard).astype(np.float32))
+    """One task's part of a pass: the state that it reaches, times its number of rows."""
+    random, count = np.random.default_rng(seed), 0
+    for rows in _chunks(batches, _SHUFFLED_BATCHES * network.batch_size):
+        state = network.train(state, random.permutation((rows - centre) / scale).astype(np.float32))
+        count += len(rows)
+    total = count * state
     starts = range(0, len(total), _BLOCK_SIZE)
     yield pa.record_batch({"start": starts, "block": [total[start : start + _BLOCK_SIZE] for start in starts]})
 
 
 @dataclass(frozen=True)
 class TrainedNetwork:
-    """A predictor that adds `prediction`. `losses` holds each pass's mean squared error in label units."""
+    """A predictor that adds `prediction`. `history` holds the weights after each pass, the last after `steps`."""
 
     network: _Network
-    weights: np.ndarray
+    history: list[np.ndarray]
+    steps: float
     centre: np.ndarray
     scale: np.ndarray
-    losses: list[float]
 
-    def __call__(self, examples: DataFrame) -> DataFrame:
-        network, weights, centre, scale = self.network, self.weights, self.centre, self.scale
+    def _predictions(self, history: list[np.ndarray]) -> Column:
+        network, centre, scale = self.network, self.centre, self.scale
 
-        @F.arrow_udf("float")
+        @F.arrow_udf("array<float>")
         def predict(features: pa.Array) -> pa.Array:
             inputs = (_matrix(features) - centre[:-1]) / scale[:-1]
-            output = network.activations(network.layers(weights), inputs)[-1]
+            outputs = np.hstack([network.activations(network.layers(weights), inputs)[-1] for weights in history])
             # The last bits of a matrix product depend on a row's place in it; single precision drops them.
-            return pa.array((output.ravel() * scale[-1] + centre[-1]).astype(np.float32))
+            labels = (outputs.ravel() * scale[-1] + centre[-1]).astype(np.float32)
+            return pa.ListArray.from_arrays(np.arange(0, len(labels) + 1, len(history), np.int32), labels)
+
+        return predict(vector_to_array(F.col("features"))).cast("array<double>")
+
+    def __call__(self, examples: DataFrame) -> DataFrame:
+        return examples.withColumn("prediction", self._predictions(self.history[-1:])[0])
 
-        return examples.withColumn("prediction", predict(vector_to_array(F.col("features"))).cast("double"))
+    def after_each_pass(self, examples: DataFrame) -> DataFrame:
+        """Each example once per `pass_no`, from 1, with the `prediction` of the network as that pass left it."""
+        passes = F.posexplode_outer(self._predictions(self.history)).alias("pass_no", "prediction")
+        return examples.select("*", passes).withColumn("pass_no", F.col("pass_no") + 1)
 
 
 @dataclass(frozen=True)
@@ -160,13 +182,13 @@ class NeuralNetwork:
 
         network = _Network((len(scale) - 1, *self.hidden, 1), self.rate, self.batch_size)
         weights = network.starting_weights(self.seed)
-        state = np.concatenate([[0.0, 0.0], weights, np.zeros(2 * len(weights))])
-        losses = []
+        state = np.concatenate([[0.0], weights, np.zeros(2 * len(weights))])
+        history = []
         for pass_no in range(1, self.passes + 1):
-            task = partial(_train_shards, network, state, moments.mean, scale, (self.seed, pass_no))
+            task = partial(_train_partition, network, state, moments.mean, scale, (self.seed, pass_no))
             blocks = rows.mapInArrow(task, "start bigint, block array<double>")
             sums = dict(blocks.groupBy("start").agg(Summarizer.sum(array_to_vector("block"))).collect())
             state = np.concatenate([sums[start].toArray() for start in sorted(sums)]) / moments.rows
-            losses.append(float(state[0] * scale[-1] ** 2))
-            log.info("pass %d of %d: loss %.6g", pass_no, self.passes, losses[-1])
-        return TrainedNetwork(network, state[2 : 2 + len(weights)], moments.mean, scale, losses)
+            history.append(state[1 : 1 + len(weights)].copy())
+            log.info("finished pass %d of %d", pass_no, self.passes)
+        return TrainedNetwork(network, history, float(state[0]), moments.mean, scale)

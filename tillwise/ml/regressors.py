@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame
 
 from tillwise.ml.examples import Predictor
 
-# The deepest tree that MLlib can grow.
-MAX_TREE_DEPTH = 30
-
 
 @dataclass(frozen=True)
 class LeastSquares:
@@ -22,9 +19,9 @@ class LeastSquares:
 
 @dataclass(frozen=True)
 class RegressionTree:
-    """One tree, with at least `min_leaf` examples in each leaf."""
+    """One tree, with at least `min_leaf` examples in each leaf. Its depth bounds its size, whatever the data's."""
 
-    max_depth: int = MAX_TREE_DEPTH
+    max_depth: int
     min_leaf: int = 1
 
     def fit(self, examples: DataFrame) -> Predictor:
@@ -42,10 +39,10 @@ class RandomForest:
     Every task that trains or predicts holds the whole forest, whose size doubles with each level of depth.
     """
 
+    max_depth: int
     trees: int = 100
     min_leaf: int = 1
     split_features: int | None = None
-    max_depth: int = 8
 
     def fit(self, examples: DataFrame) -> Predictor:
         """Learn from all given examples."""

@@ -1,6 +1,7 @@
 """Cross-validation of candidate settings, from a grid or drawn at random.
 
-Unlike MLlib's `CrossValidator`, this runs all folds side by side and keeps every fold's score.
+Unlike MLlib's `CrossValidator`, this runs all folds side by side and keeps every fold's scores, on the held-out
+rows and on those that the candidate was fitted on.
 """
 
 import json
@@ -11,41 +12,52 @@ from dataclasses import asdict, dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.concurrency import map_concurrently
 from tillwise.ml import metrics
 from tillwise.ml.examples import Learner
 from tillwise.sources.workspace import small_table
 
-# Scores the output of a predictor; None if the rows allow no score.
-Metric = Callable[[DataFrame], float | None]
+# Scores the output of a predictor by the groups of the given columns. A score is null if the rows allow none.
+Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def accuracy(predictions: DataFrame) -> float:
+def accuracy(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The share of examples classified correctly."""
-    return metrics.binary_metrics(predictions, "label", "predicted").first()["accuracy"]
+    return metrics.binary_metrics(predictions, "label", "predicted", by).select(*by, "accuracy")
 
 
-def auc(predictions: DataFrame) -> float | None:
+def auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The area under a classifier's ROC curve."""
-    return metrics.roc_auc(predictions, "label", "log_odds").first()["auc"]
+    return metrics.roc_auc(predictions, "label", "log_odds", by)
 
 
-def rmse(predictions: DataFrame) -> float | None:
+def rmse(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """A regressor's root mean squared error."""
-    return predictions.agg(metrics.regression_metrics("label", "prediction")["rmse"]).first()[0]
+    return predictions.groupBy(*by).agg(metrics.regression_metrics("label", "prediction")["rmse"])
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """A kind of learner with the values to try for each of its settings."""
+    """A kind of learner with the values to try for each of its settings.
+
+    Random draws take the `stratified` setting from the lower and the upper half of its values in turn, so that
+    even a short search sees both.
+    """
 
     learner: Callable[..., Learner]
     options: Mapping[str, Sequence]
+    stratified: str | None = None
 
     def _candidate(self, values: Sequence) -> Learner:
         return self.learner(**dict(zip(self.options, values)))
 
+    def _choices(self, setting: str, draw_no: int) -> Sequence:
+        values = self.options[setting]
+        middle = len(values) // 2
+        return (values[: middle or 1], values[middle:])[draw_no % 2] if setting == self.stratified else values
+
     def grid(self) -> list[Learner]:
         """Every combination."""
         return [self._candidate(values) for values in product(*self.options.values())]
@@ -55,18 +67,23 @@ class SearchSpace:
         generator, combinations, drawn = random.Random(seed), 1, {}
         for values in self.options.values():
             combinations *= len(set(values))
+        draw_no = 0
         while len(drawn) < min(count, combinations):
-            values = tuple(generator.choice(choices) for choices in self.options.values())
-            drawn[values] = self._candidate(values)
+            values = tuple(generator.choice(self._choices(setting, draw_no)) for setting in self.options)
+            drawn[values], draw_no = self._candidate(values), draw_no + 1
         return list(drawn.values())
 
 
 @dataclass(frozen=True)
 class Trial:
-    """A candidate with its score on each held-out fold. Folds without a score count in no statistic."""
+    """A candidate with its score on each held-out fold, and on the rows that it was fitted on for that fold.
+
+    Folds without a score count in no statistic.
+    """
 
     learner: Learner
     fold_scores: list[float | None]
+    fit_scores: list[float | None]
 
     def _statistic(self, of: Callable[[list[float]], float]) -> float | None:
         known = [score for score in self.fold_scores if score is not None]
@@ -91,13 +108,17 @@ class Trial:
 def cross_validate(candidates: Sequence[Learner], examples: DataFrame, folds: int, metric: Metric) -> list[Trial]:
     """Score each candidate on each `fold` of the examples after fitting it on all the others."""
 
-    def held_out_score(task: tuple[Learner, int]) -> float | None:
+    def both_scores(task: tuple[Learner, int]) -> tuple[float | None, float | None]:
         learner, fold = task
-        predictor = learner.fit(examples.where(examples["fold"] != fold))
-        return metric(predictor(examples.where(examples["fold"] == fold)))
+        predictor = learner.fit(examples.where(F.col("fold") != fold))
+        predictions = predictor(examples.withColumn("held_out", F.col("fold") == fold))
+        scores = dict(metric(predictions, ["held_out"]).collect())
+        return scores.get(True), scores.get(False)
 
-    scores = map_concurrently(examples.sparkSession, held_out_score, product(candidates, range(folds)))
-    return [Trial(learner, scores[at * folds : (at + 1) * folds]) for at, learner in enumerate(candidates)]
+    pairs = map_concurrently(examples.sparkSession, both_scores, product(candidates, range(folds)))
+    return [
+        Trial(learner, *map(list, zip(*pairs[at * folds : (at + 1) * folds]))) for at, learner in enumerate(candidates)
+    ]
 
 
 def best_trial(trials: Sequence[Trial], higher_is_better: bool) -> Trial:
@@ -108,6 +129,7 @@ def best_trial(trials: Sequence[Trial], higher_is_better: bool) -> Trial:
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
-    """Every candidate's `settings`, `fold_scores` and `mean_score`."""
-    rows = [(trial.settings, trial.fold_scores, trial.mean) for trial in trials]
-    return small_table(spark, rows, "settings string, fold_scores array<double>, mean_score double")
+    """Every candidate's `settings`, its `fit_scores` and held-out `fold_scores`, and the latter's `mean_score`."""
+    rows = [(trial.settings, trial.fit_scores, trial.fold_scores, trial.mean) for trial in trials]
+    columns = "settings string, fit_scores array<double>, fold_scores array<double>, mean_score double"
+    return small_table(spark, rows, columns)

@@ -44,18 +44,21 @@ def quartiles() -> list[Column]:
     return [quantile(p).alias(name) for name, p in QUARTILES.items()]
 
 
-def fill_with_median(rows: DataFrame, column: str) -> DataFrame:
-    """Replace a column's nulls by its exact median."""
-    median = distribution(rows, column).agg(quantile(0.5)).first()[0]
-    return rows.withColumn(column, F.coalesce(column, F.lit(median).cast("double")))
+def median(rows: DataFrame, column: str) -> float | None:
+    """A column's exact median."""
+    return distribution(rows, column).agg(quantile(0.5)).first()[0]
+
+
+def equal_share_edges(bins: int) -> Column:
+    """Aggregate over a `distribution`: the array of the values at positions k(n - 1) // bins, for k from 1."""
+    return F.array(*[value_at(F.expr(f"{k} * (rows_total - 1) div {bins}")) for k in range(1, bins)])
 
 
 def exact_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[int]]:
-    """The inner edges that cut integer columns into equal shares: the values at positions k(n - 1) // bins."""
+    """The inner edges that cut each of some integer columns into equal shares."""
     values = distribution(long_form(rows, columns, "column", "bigint"), "value", by=["column"])
-    positions = [F.expr(f"{k} * (rows_total - 1) div {bins}") for k in range(1, bins)]
-    edges = dict(values.groupBy("column").agg(F.array(*map(value_at, positions))).collect())
-    return {column: edges.get(column, [0] * len(positions)) for column in columns}
+    edges = dict(values.groupBy("column").agg(equal_share_edges(bins)).collect())
+    return {column: edges.get(column, [0] * (bins - 1)) for column in columns}
 
 
 def sketched_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[int]]:
@@ -65,6 +68,6 @@ def sketched_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[s
     return {column: found or [0] * len(shares) for column, found in zip(columns, edges)}
 
 
-def quantile_bin(value: ColumnOrName, edges: Sequence[float]) -> Column:
+def quantile_bin(value: ColumnOrName, edges: Sequence[float | Column]) -> Column:
     """1 plus the number of edges below the value: equal values share a bin, repeated edges leave bins empty."""
     return row_sum([F.lit(1), *[(as_column(value) > edge).cast("int") for edge in edges]])

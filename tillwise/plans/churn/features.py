@@ -1,8 +1,9 @@
 """What each customer did in each period.
 
-Rows are tagged with their period, so all periods come from one pass. Events, sessions, bookings and items
-are each aggregated at their own grain before they are joined, and only ever within one period, so nothing
-that happens later can reach a period's features.
+The raw bookings are read, parsed and rid of copies once, into a narrow table that all features start from. Rows are
+tagged with their period, so all periods come from one pass. Events, sessions, bookings and items are each aggregated
+at their own grain before they are joined, and only ever within one period, so nothing that happens later can reach
+a period's features.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,8 @@ from tillwise.functions.dates import exact_seconds, month_start, whole_days
 from tillwise.functions.numbers import sample_deviation
 from tillwise.operators.grouping import group_modes
 from tillwise.operators.joins import hot_key_splits, salted_join
-from tillwise.plans.shop.bookings import item_list, purchases, unique_bookings
+from tillwise.plans.shop.bookings import is_successful, item_list, purchases, unique_bookings
+from tillwise.sources.workspace import materialize
 
 PERIOD = "snapshot_month"
 KEYS = [PERIOD, "customer_id"]
@@ -36,6 +38,30 @@ EVENT_NAMES = (
 EVENT_COUNTS = {f"tot_{name.lower()}": name for name in EVENT_NAMES}
 
 
+def booking_table(transactions: DataFrame, with_products: bool) -> DataFrame:
+    """One row per booking of a known customer. A paid one has its summed `quantity` and, if wanted, `product_ids`."""
+    fields = ("quantity", "product_id") if with_products else ("quantity",)
+    bookings = unique_bookings(
+        transactions.where(F.col("customer_id").isNotNull()),
+        "customer_id",
+        "session_id",
+        "created_at",
+        "payment_status",
+        "payment_method",
+        "promo_amount",
+        "shipment_fee",
+        F.col("total_amount").alias("amount"),
+        F.col("promo_code").isNotNull().alias("promoted"),
+        whole_days("created_at", "shipment_date_limit").alias("shipment_days"),
+        F.when(is_successful(), item_list(*fields)).alias("items"),
+    )
+    quantities, nothing = F.array_compact("items.quantity"), F.lit(None).cast("bigint")
+    derived = {"quantity": F.aggregate(quantities, nothing, lambda total, one: F.zeroifnull(total) + one)}
+    if with_products:
+        derived["product_ids"] = F.col("items.product_id")
+    return materialize(bookings.withColumns(derived).drop("booking_id", "items"))
+
+
 def _sessions(clicks: DataFrame, period_of: PeriodOf) -> DataFrame:
     events = clicks.select("event_id", "session_id", "event_name", "event_time", "traffic_source").distinct()
     return events.groupBy("session_id", period_of("event_time").alias(PERIOD)).agg(
@@ -45,17 +71,17 @@ def _sessions(clicks: DataFrame, period_of: PeriodOf) -> DataFrame:
     )
 
 
-def session_features(transactions: DataFrame, clicks: DataFrame, period_of: PeriodOf = month_start) -> DataFrame:
-    """Browsing in the sessions where a customer booked, paid or not.
+def session_features(bookings: DataFrame, clicks: DataFrame, period_of: PeriodOf = month_start) -> DataFrame:
+    """Browsing in the sessions where a customer booked, paid or not. `bookings` has no repeated rows.
 
     Time spent and the vote for a traffic source count once per session; events count once per booking.
     """
     booked = (
-        transactions.where(F.col("customer_id").isNotNull())
+        bookings.where(F.col("customer_id").isNotNull())
         .groupBy("session_id", period_of("created_at").alias(PERIOD), "customer_id")
-        .agg(F.count_distinct("booking_id").alias("bookings"))
+        .agg(F.count("*").alias("bookings"))
     )
-    splits = hot_key_splits(transactions, "session_id")
+    splits = hot_key_splits(bookings, "session_id")
     visits = salted_join(booked, _sessions(clicks, period_of), ["session_id", PERIOD], splits, "left")
     per_source = visits.groupBy(*KEYS, "source").agg(
         F.count("*").alias("sessions"),
@@ -71,31 +97,15 @@ def session_features(transactions: DataFrame, clicks: DataFrame, period_of: Peri
     )
 
 
-def _spending(transactions: DataFrame, period_of: PeriodOf) -> DataFrame:
-    quantities = F.array_compact(item_list("quantity")["quantity"])
-    measures = {
-        "amount": F.col("total_amount"),
-        "quantity": F.aggregate(quantities, F.lit(None).cast("bigint"), lambda sum_, one: F.zeroifnull(sum_) + one),
-        "promo_amount": F.col("promo_amount"),
-        "shipment_fee": F.col("shipment_fee"),
-    }
-    paid = purchases(transactions).withColumn(PERIOD, period_of("created_at"))
-    bookings = unique_bookings(
-        paid,
-        *KEYS,
-        "created_at",
-        F.col("promo_code").isNotNull().alias("promoted"),
-        whole_days("created_at", "shipment_date_limit").alias("shipment_days"),
-        *[measure.alias(name) for name, measure in measures.items()],
-    )
-    statistics = []
-    for name in measures:
+def _spending(bookings: DataFrame) -> DataFrame:
+    paid, statistics = purchases(bookings), []
+    for name in ("amount", "quantity", "promo_amount", "shipment_fee"):
         statistics += [
             F.zeroifnull(F.sum(name)).alias(f"tot_{name}"),
             F.avg(name).alias(f"avg_{name}"),
             sample_deviation(name).alias(f"std_{name}"),
         ]
-    spending = bookings.groupBy(*KEYS).agg(
+    spending = paid.groupBy(*KEYS).agg(
         F.count("*").alias("tot_order"),
         *statistics,
         F.avg("shipment_days").alias("avg_shipment_time"),
@@ -109,28 +119,24 @@ def _spending(transactions: DataFrame, period_of: PeriodOf) -> DataFrame:
     return spending.join(latest, PERIOD).withColumn("recency", recency).drop("last_booking", "latest_booking")
 
 
-def _usual_payment(transactions: DataFrame, period_of: PeriodOf) -> DataFrame:
-    attempts = unique_bookings(transactions, period_of("created_at").alias(PERIOD), "customer_id", "payment_method")
-    return group_modes(attempts, KEYS, {"fav_payment_method": "payment_method"})
-
-
-def _variety(transactions: DataFrame, catalog: DataFrame, period_of: PeriodOf) -> DataFrame:
-    paid, product_id = purchases(transactions), F.explode(item_list("product_id")["product_id"])
-    bought = paid.select(period_of("created_at").alias(PERIOD), "customer_id", product_id.alias("product_id"))
+def _variety(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
+    paid, product_id = purchases(bookings), F.explode("product_ids")
+    bought = paid.select(*KEYS, product_id.alias("product_id")).distinct()
     look = F.struct("base_colour", "product_year", "product_name")
     named = catalog.where(F.col("product_name").isNotNull()).select("product_id", look.alias("look"))
     looks = salted_join(bought, named, ["product_id"], hot_key_splits(paid, product_id))
     return looks.groupBy(*KEYS).agg(F.count_distinct("look").alias("num_order_distinct_product"))
 
 
-def order_features(transactions: DataFrame, catalog: DataFrame | None, period_of: PeriodOf = month_start) -> DataFrame:
-    """A customer's paid bookings: amounts, quantities, promos, fees, lead time and recency.
+def order_features(bookings: DataFrame, catalog: DataFrame | None, period_of: PeriodOf = month_start) -> DataFrame:
+    """A customer's paid rows of the `booking_table`: amounts, quantities, promos, fees, lead time and recency.
 
     The usual payment method counts failed bookings too. Product variety, which treats products of the same
     colour, year and name as one, is left out without a `catalog`.
     """
-    features = _spending(transactions, period_of).join(_usual_payment(transactions, period_of), KEYS, "left")
+    bookings = bookings.withColumn(PERIOD, period_of("created_at"))
+    usual_payment = group_modes(bookings, KEYS, {"fav_payment_method": "payment_method"})
+    features = _spending(bookings).join(usual_payment, KEYS, "left")
     if catalog is None:
         return features
-    variety = _variety(transactions, catalog, period_of)
-    return features.join(variety, KEYS, "left").fillna(0, "num_order_distinct_product")
+    return features.join(_variety(bookings, catalog), KEYS, "left").fillna(0, "num_order_distinct_product")

@@ -1,21 +1,27 @@
 """Entry points of the churn features, models and predictions.
 
 `month` is the month whose buyers are to be scored. The year before it supplies the train, test and backtest rows.
+`features` may be any of the 36 snapshot features. `model_folder` is the output folder of an earlier job that saved a
+model, which is then used instead of fitting one.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.concurrency import run_concurrently
 from tillwise.ml.classifiers import GaussianBayes, Logistic
 from tillwise.ml.metrics import classification_report, roc_curve
-from tillwise.plans.churn import baseline, features, models, risk, snapshots, training
-from tillwise.plans.churn.features import KEYS, PERIOD
-from tillwise.plans.churn.models import SCORING_MODEL, ChurnData
+from tillwise.plans.churn import baseline, drift, models, risk, snapshots, training
+from tillwise.plans.churn.features import KEYS, PERIOD, booking_table, order_features, session_features
+from tillwise.plans.churn.models import SCORING_MODEL, ChurnData, ChurnModel
 from tillwise.plans.churn.snapshots import LABEL, ShopHistory
+from tillwise.plans.churn.training import FEATURES, VARIETY, in_split
 from tillwise.plans.rfm.jobs import rfm_scores
 from tillwise.plans.rfm.scoring import with_segment
+from tillwise.plans.shop.bookings import unique_bookings
 from tillwise.plans.shop.catalog import read_products
 from tillwise.plans.shop.jobs import CLICKS, CUSTOMERS, TRANSACTIONS
 from tillwise.sources.output import Output
@@ -24,6 +30,12 @@ from tillwise.sources.workspace import materialize
 
 LATEST_MONTH = date(2022, 7, 1)
 
+# A full search takes 65 boosting draws. Each costs five fits of a pass per tree level, which takes minutes.
+LOGISTIC_DRAWS, NAIVE_BAYES_DRAWS, BOOSTING_DRAWS = 10, 25, 2
+SEARCH_SEED = 42
+
+_WINNERS = "churn_search_winners"
+
 
 def _history(spark: SparkSession, folder: str, with_catalog: bool) -> ShopHistory:
     return ShopHistory(
@@ -46,8 +58,27 @@ def _training_set(spark: SparkSession, folder: str, month: date) -> DataFrame:
     return training.training_set(_history(spark, folder, with_catalog=False), month)
 
 
-def _data(spark: SparkSession, folder: str, month: date, folded: bool = False) -> ChurnData:
-    return ChurnData.prepare(_training_set(spark, folder, month), folded)
+def _data(spark: SparkSession, folder: str, month: date, features: Sequence[str], folded: bool = False) -> ChurnData:
+    rows = training.split_snapshots(_history(spark, folder, with_catalog=VARIETY in features), month)
+    return ChurnData.prepare(training.model_rows(rows, features), folded, features)
+
+
+def _scored(
+    spark: SparkSession, folder: str, month: date, features: Sequence[str], model_folder: str | None, *splits: str
+) -> DataFrame:
+    """The rows of the named sets under a saved model, which needs no train rows, or else under a new one."""
+    if model_folder is None:
+        return _data(spark, folder, month, features).scored(SCORING_MODEL, *splits)
+    model = ChurnModel.load(Output(spark, model_folder))
+    history = _history(spark, folder, with_catalog=VARIETY in model.encoding.features)
+    return model.score(training.split_snapshots(history, month, splits))
+
+
+def _publish_search(data: ChurnData, output: Output, seed: int, **draws: int) -> DataFrame:
+    if min(draws.values()) < 2:
+        raise ValueError("a search needs at least two candidates of each family")
+    found = models.random_search(data, draws, seed)
+    return output.write_all({f"churn_search_{name}": table for name, table in found.items()})[_WINNERS]
 
 
 def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,12 +88,14 @@ def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_session_features(spark: SparkSession, folder: str) -> DataFrame:
     """Describe how each customer browsed in each month."""
-    return features.session_features(read_table(spark, folder, TRANSACTIONS), read_table(spark, folder, CLICKS))
+    bookings = unique_bookings(read_table(spark, folder, TRANSACTIONS), "customer_id", "session_id", "created_at")
+    return session_features(materialize(bookings), read_table(spark, folder, CLICKS))
 
 
 def churn_order_features(spark: SparkSession, folder: str) -> DataFrame:
     """Describe what each customer bought in each month."""
-    return features.order_features(read_columnar(spark, folder, TRANSACTIONS), read_products(spark, folder))
+    bookings = booking_table(read_table(spark, folder, TRANSACTIONS), with_products=True)
+    return order_features(bookings, read_products(spark, folder))
 
 
 def churn_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +114,7 @@ def churn_training_set(
     spark: SparkSession, folder: str, output_folder: str | None = None, month: date = LATEST_MONTH
 ) -> DataFrame:
     """Publish the model-ready train, test, backtest and prediction sets, and their `churn_label_balance`."""
-    rows = _training_set(spark, folder, month).drop(*training.AUDIENCE_COLUMNS)
+    rows = _training_set(spark, folder, month)
     tables = {"churn_training_set": rows, "churn_label_balance": training.label_balance(rows)}
     return Output.at(spark, output_folder).write_all(tables)["churn_training_set"]
 
@@ -102,6 +135,32 @@ def churn_information_value(spark: SparkSession, folder: str, month: date = LATE
     return training.information_values(_train_snapshots(spark, folder, month))
 
 
+def churn_feature_selection(
+    spark: SparkSession,
+    folder: str,
+    output_folder: str | None = None,
+    month: date = LATEST_MONTH,
+    count: int = len(FEATURES),
+) -> DataFrame:
+    """Choose the `count` features of highest information value, and score all sets by a logistic model on them.
+
+    Publishes the scores and, as `churn_feature_choice`, every feature's value and rank.
+    """
+    output = Output.at(spark, output_folder)
+    rows = materialize(training.split_snapshots(_history(spark, folder, with_catalog=True), month))
+    choice = output.write("churn_feature_choice", training.feature_choice(in_split(rows, "train"), count))
+    chosen = [row.feature for row in choice.where("chosen").orderBy("value_rank").collect()]
+    data = ChurnData.prepare(training.model_rows(rows, chosen), features=chosen)
+    scored = data.fit(Logistic()).score(data.rows).withColumn("features", F.lit(",".join(chosen)))
+    columns = [*KEYS, "split", LABEL, "features", "probability", "predicted"]
+    return output.write("churn_feature_selection", scored.select(columns))
+
+
+def churn_feature_drift(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+    """Measure how far each month's features have moved from the train rows, before its labels exist."""
+    return drift.feature_drift(_training_set(spark, folder, month), FEATURES)
+
+
 def churn_stratified_folds(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
     """Deal the train rows into five folds with the same share of churners."""
     return training.with_folds(training.train_labels(read_table(spark, folder, TRANSACTIONS), month)).drop("split")
@@ -124,30 +183,39 @@ def churn_logistic_model(
     penalty: str = Logistic.penalty,
     inverse_strength: float = Logistic.inverse_strength,
     balanced: bool = Logistic.balanced,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Score the train and test rows by logistic regression; `penalty` is l1, l2, elasticnet or none."""
     learner = Logistic(penalty, inverse_strength, balanced)
-    scored = _data(spark, folder, month).scored(learner, "train", "test")
+    scored = _data(spark, folder, month, features).scored(learner, "train", "test")
     return scored.select(*KEYS, "split", LABEL, "probability", "predicted")
 
 
 def churn_naive_bayes(
-    spark: SparkSession, folder: str, month: date = LATEST_MONTH, smoothing: float = GaussianBayes.smoothing
+    spark: SparkSession,
+    folder: str,
+    month: date = LATEST_MONTH,
+    smoothing: float = GaussianBayes.smoothing,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Score the test rows by Gaussian naive Bayes."""
-    scored = _data(spark, folder, month).scored(GaussianBayes(smoothing), "test")
+    scored = _data(spark, folder, month, features).scored(GaussianBayes(smoothing), "test")
     return scored.select(*KEYS, LABEL, "log_odds", "predicted")
 
 
-def churn_boosted_trees(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+def churn_boosted_trees(
+    spark: SparkSession, folder: str, month: date = LATEST_MONTH, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Score the test rows by gradient boosting under three standard settings."""
-    scored = _data(spark, folder, month).scored_by_each(models.BOOSTING_PRESETS, "model", "test")
+    scored = _data(spark, folder, month, features).scored_by_each(models.BOOSTING_PRESETS, "model", "test")
     return scored.select("model", *KEYS, LABEL, "probability", "predicted")
 
 
-def churn_model_leaderboard(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+def churn_model_leaderboard(
+    spark: SparkSession, folder: str, month: date = LATEST_MONTH, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Compare the five baseline models."""
-    return models.leaderboard(_data(spark, folder, month, folded=True))
+    return models.leaderboard(_data(spark, folder, month, features, folded=True))
 
 
 def churn_random_search(
@@ -155,61 +223,160 @@ def churn_random_search(
     folder: str,
     output_folder: str | None = None,
     month: date = LATEST_MONTH,
-    logistic_draws: int = 3,
-    naive_bayes_draws: int = 3,
-    boosting_draws: int = 2,
-    seed: int = 42,
+    logistic_draws: int = LOGISTIC_DRAWS,
+    naive_bayes_draws: int = NAIVE_BAYES_DRAWS,
+    boosting_draws: int = BOOSTING_DRAWS,
+    seed: int = SEARCH_SEED,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Tune each model family at random; publish the winners, every trial, and the winners' test reports.
 
-    The default draws give a first look. A full search takes 10, 25 and 65.
+    Boosting candidates are shallow and deep in turn.
     """
-    draws = {"boosting": boosting_draws, "logistic": logistic_draws, "naive_bayes": naive_bayes_draws}
-    if min(draws.values()) < 2:
-        raise ValueError("a search needs at least two candidates of each family")
-    found = models.random_search(_data(spark, folder, month, folded=True), draws, seed)
-    tables = {f"churn_search_{name}": table for name, table in found.items()}
-    return Output.at(spark, output_folder).write_all(tables)["churn_search_winners"]
+    data, output = _data(spark, folder, month, features, folded=True), Output.at(spark, output_folder)
+    return _publish_search(
+        data, output, seed, boosting=boosting_draws, logistic=logistic_draws, naive_bayes=naive_bayes_draws
+    )
+
+
+def churn_tuned_predict(
+    spark: SparkSession,
+    folder: str,
+    output_folder: str | None = None,
+    search_folder: str | None = None,
+    month: date = LATEST_MONTH,
+    logistic_draws: int = LOGISTIC_DRAWS,
+    naive_bayes_draws: int = NAIVE_BAYES_DRAWS,
+    boosting_draws: int = BOOSTING_DRAWS,
+    seed: int = SEARCH_SEED,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
+    """Score the test, backtest and latest buyers with the best winner of `churn_random_search`.
 
+    The search is run first, unless its winners were published in `search_folder`. Publishes the `churn_model`, its
+    `churn_backtest_report` per month and class, and the latest buyers as the CSV table `churn_tuned_predictions`.
+    """
+    data, output = _data(spark, folder, month, features, folded=not search_folder), Output.at(spark, output_folder)
+    if search_folder:
+        winners = spark.read.parquet(Output(spark, search_folder).path(_WINNERS))
+    else:
+        winners = _publish_search(
+            data, output, seed, boosting=boosting_draws, logistic=logistic_draws, naive_bayes=naive_bayes_draws
+        )
+    family, settings = models.best_winner(winners)
+    model = data.fit(models.learner_of(family, settings))
+    choice = [F.lit(family).alias("family"), F.lit(settings).alias("best_settings")]
+    scored = model.score(in_split(data.rows, "test", "backtest", "predict"))
+    scored = materialize(scored.select(*KEYS, "split", LABEL, *choice, "probability", "predicted"))
+    run_concurrently(
+        spark,
+        lambda: model.save(output),
+        lambda: output.write("churn_backtest_report", models.monthly_report(in_split(scored, "backtest"))),
+        lambda: output.write_csv("churn_tuned_predictions", in_split(scored, "predict")),
+    )
+    return scored
 
-def churn_feature_importance(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
-    """Rank the 13 model features by their importance in a large boosted model."""
-    return models.feature_importance(_data(spark, folder, month))
 
+def churn_feature_importance(
+    spark: SparkSession, folder: str, month: date = LATEST_MONTH, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Rank the model features by their importance in a large boosted model."""
+    return models.feature_importance(spark, _data(spark, folder, month, features).fit(models.INSPECTED_MODEL))
 
-def churn_model_report(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+
+def churn_model_report(
+    spark: SparkSession,
+    folder: str,
+    month: date = LATEST_MONTH,
+    features: Sequence[str] = FEATURES,
+    model_folder: str | None = None,
+) -> DataFrame:
     """Give the scoring model's confusion counts and per-class scores for each test and backtest month."""
-    scored = _data(spark, folder, month).scored(SCORING_MODEL, "test", "backtest")
+    scored = _scored(spark, folder, month, features, model_folder, "test", "backtest")
     return classification_report(scored, LABEL, "predicted", by=["split", PERIOD])
 
 
-def churn_model_roc(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+def churn_model_roc(
+    spark: SparkSession,
+    folder: str,
+    month: date = LATEST_MONTH,
+    features: Sequence[str] = FEATURES,
+    model_folder: str | None = None,
+) -> DataFrame:
     """Trace the scoring model's ROC curve on the test rows, for choosing a probability threshold."""
-    return roc_curve(_data(spark, folder, month).scored(SCORING_MODEL, "test"), LABEL, "probability")
+    return roc_curve(_scored(spark, folder, month, features, model_folder, "test"), LABEL, "probability")
 
 
-def churn_backtest(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+def churn_backtest(
+    spark: SparkSession,
+    folder: str,
+    month: date = LATEST_MONTH,
+    features: Sequence[str] = FEATURES,
+    model_folder: str | None = None,
+) -> DataFrame:
     """Check the scoring model on earlier months that it has never seen."""
-    return models.backtest(materialize(_data(spark, folder, month).scored(SCORING_MODEL, "backtest")))
+    return models.backtest(materialize(_scored(spark, folder, month, features, model_folder, "backtest")))
 
 
 def churn_predict(
-    spark: SparkSession, folder: str, output_folder: str | None = None, month: date = LATEST_MONTH
+    spark: SparkSession,
+    folder: str,
+    output_folder: str | None = None,
+    month: date = LATEST_MONTH,
+    features: Sequence[str] = FEATURES,
+    family: str = "boosting",
+    best_settings: str | None = None,
 ) -> DataFrame:
     """Score the month's buyers, and the test rows for judging the model.
 
-    Publishes the former as the CSV table `churn_predictions`, and their `churn_probability_histograms`.
+    Publishes the former as the CSV table `churn_predictions`, their `churn_probability_histograms`, and the
+    `churn_model`. A `family` and `best_settings` from `churn_random_search` replace the standard model.
+    """
+    learner = SCORING_MODEL if best_settings is None else models.learner_of(family, best_settings)
+    data, output = _data(spark, folder, month, features), Output.at(spark, output_folder)
+    model = data.fit(learner)
+    predictions = risk.prediction_list(model.score(data.rows))
+
+    def publish_predictions() -> DataFrame:
+        saved = output.write_csv("churn_predictions", in_split(predictions, "predict"))
+        output.write("churn_probability_histograms", risk.probability_histograms(saved))
+        return saved
+
+    latest, _ = run_concurrently(spark, publish_predictions, lambda: model.save(output))
+    return latest.unionByName(in_split(predictions, "test"))
+
+
+def churn_saved_model_scoring(
+    spark: SparkSession,
+    folder: str,
+    output_folder: str | None = None,
+    month: date = LATEST_MONTH,
+    features: Sequence[str] = FEATURES,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """Score every buyer of every month from a saved model, and publish the `churn_scores`.
+
+    Without `model_folder`, the model of `churn_predict` is first fitted and saved in the output folder.
     """
     output = Output.at(spark, output_folder)
-    predictions = risk.prediction_list(_data(spark, folder, month).scored(SCORING_MODEL, "predict", "test"))
-    saved = output.write_csv("churn_predictions", training.in_split(predictions, "predict"))
-    output.write("churn_probability_histograms", risk.probability_histograms(saved))
-    return saved.unionByName(training.in_split(predictions, "test"))
+    if model_folder is None:
+        _data(spark, folder, month, features).fit(SCORING_MODEL).save(output)
+    model = ChurnModel.load(Output(spark, model_folder or output.folder))
+    rows = snapshots.monthly_snapshots(_history(spark, folder, with_catalog=VARIETY in model.encoding.features))
+    return output.write("churn_scores", model.score(rows).select(*KEYS, LABEL, "probability", "predicted"))
 
 
-def churn_risk_by_segment(spark: SparkSession, folder: str, month: date = LATEST_MONTH) -> DataFrame:
+def churn_risk_by_segment(
+    spark: SparkSession,
+    folder: str,
+    month: date = LATEST_MONTH,
+    features: Sequence[str] = FEATURES,
+    model_folder: str | None = None,
+) -> DataFrame:
     """Show in which RFM segments the month's buyers, and their past spend, are at risk."""
     scored, scores = run_concurrently(
-        spark, lambda: _data(spark, folder, month).scored(SCORING_MODEL, "predict"), lambda: rfm_scores(spark, folder)
+        spark,
+        lambda: _scored(spark, folder, month, features, model_folder, "predict"),
+        lambda: rfm_scores(spark, folder),
     )
     return risk.risk_by_segment(risk.prediction_list(scored), with_segment(scores))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import add_months, during, mean_months, mean_years, month_index, month_start
 from tillwise.operators.joins import join_features
-from tillwise.plans.churn.features import KEYS, PERIOD, PeriodOf, order_features, session_features
+from tillwise.plans.churn.features import KEYS, PERIOD, PeriodOf, booking_table, order_features, session_features
 from tillwise.plans.shop.bookings import purchases
 from tillwise.plans.shop.shoppers import home_region
 
@@ -32,6 +32,10 @@ class ShopHistory:
             clicks=self.clicks.where(during("event_time", start, end)),
         )
 
+    def bookings(self) -> DataFrame:
+        """The `booking_table`, which is computed now."""
+        return booking_table(self.transactions, with_products=self.catalog is not None)
+
 
 def _label(returned: Column, last_day: Column, transactions: DataFrame) -> Column:
     """0 or 1; null while the data ends before `last_day`, as the customer may yet return."""
@@ -44,7 +48,11 @@ def monthly_labels(transactions: DataFrame, months: tuple[date, date] | None = N
 
     `months` limits the result to the months from the first to the last given.
     """
-    bought, wanted = purchases(transactions), F.lit(True)
+    return _labels(transactions, transactions, months)
+
+
+def _labels(bookings: DataFrame, transactions: DataFrame, months: tuple[date, date] | None) -> DataFrame:
+    bought, wanted = purchases(bookings), F.lit(True)
     if months:
         bought = bought.where(during("created_at", months[0], add_months(months[1], 2)))
         wanted = F.col(PERIOD) <= months[1]
@@ -59,10 +67,10 @@ def monthly_labels(transactions: DataFrame, months: tuple[date, date] | None = N
     )
 
 
-def _behaviour(history: ShopHistory, period_of: PeriodOf) -> DataFrame:
+def _behaviour(bookings: DataFrame, history: ShopHistory, period_of: PeriodOf) -> DataFrame:
     """The session and order features of every period in which a customer paid for a booking."""
-    browsing = session_features(history.transactions, history.clicks, period_of)
-    return browsing.join(order_features(history.transactions, history.catalog, period_of), KEYS)
+    browsing = session_features(bookings, history.clicks, period_of)
+    return browsing.join(order_features(bookings, history.catalog, period_of), KEYS)
 
 
 def _with_customer(rows: DataFrame, keys: list[str], customers: DataFrame, day: Column) -> DataFrame:
@@ -80,10 +88,13 @@ def _with_customer(rows: DataFrame, keys: list[str], customers: DataFrame, day:
 
 def monthly_snapshots(history: ShopHistory, months: tuple[date, date] | None = None) -> DataFrame:
     """Features and label for every buyer and month, or only for the months from the first to the last given."""
-    labels = monthly_labels(history.transactions, months).drop("last_booking")
+    # The labels look one month further than the features.
+    bookings = (history.between(months[0], add_months(months[1], 2)) if months else history).bookings()
+    labels = _labels(bookings, history.transactions, months).drop("last_booking")
     if months:
-        history = history.between(months[0], add_months(months[1], 1))
-    labelled = _behaviour(history, month_start).join(labels, KEYS)
+        end = add_months(months[1], 1)
+        history, bookings = history.between(months[0], end), bookings.where(during("created_at", months[0], end))
+    labelled = _behaviour(bookings, history, month_start).join(labels, KEYS)
     return _with_customer(labelled, KEYS, history.customers, F.last_day(PERIOD))
 
 
@@ -100,7 +111,8 @@ def window_snapshot(history: ShopHistory, start: date, parts: int, months_per_pa
         months_in = month_index(F.lit(starts[0]), time) - 1
         return F.add_months(F.lit(starts[0]), months_in - months_in % months_per_part)
 
-    behaviour = _behaviour(history.between(starts[0], end), period_of)
+    window = history.between(starts[0], end)
+    behaviour = _behaviour(window.bookings(), window, period_of)
     names = behaviour.drop(*KEYS).columns
     periods = {f"p{part}": first_day for part, first_day in enumerate(starts, start=1)}
     side_by_side = behaviour.groupBy("customer_id").agg(

@@ -1,10 +1,11 @@
 """From monthly snapshots to the sets that churn models learn from and are judged on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import add_months
@@ -13,6 +14,7 @@ from tillwise.ml.features import category_levels, ordinal
 from tillwise.ml.splits import with_stratified_fold
 from tillwise.operators import association
 from tillwise.operators.grouping import with_percent
+from tillwise.operators.ranking import top_k
 from tillwise.plans.churn.features import KEYS, PERIOD
 from tillwise.plans.churn.snapshots import LABEL, ShopHistory, monthly_labels, monthly_snapshots
 from tillwise.sources.workspace import materialize
@@ -25,7 +27,7 @@ MONTHS_BACK = {
     "backtest": (10, 11, 12),
 }
 
-# The snapshot columns that the models use.
+# The snapshot columns that the models use, unless they are given others.
 FEATURES = (
     "account_length",
     "tot_time_spent",
@@ -42,7 +44,10 @@ FEATURES = (
     "fav_traffic_source",
 )
 
-# Carried along to break predictions down by; no model sees them.
+# The one feature that needs the product catalog.
+VARIETY = "num_order_distinct_product"
+
+# Carried along to break predictions down by.
 AUDIENCE_COLUMNS = ("gender", "home_region")
 
 FOLDS = 5
@@ -75,14 +80,37 @@ def train_labels(transactions: DataFrame, month: date) -> DataFrame:
     return _of_splits(partial(monthly_labels, transactions), month, ["train"]).select(*KEYS, "split", LABEL)
 
 
+def model_rows(snapshots: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The `split_snapshots` with only the columns that a model on these features needs, computed now."""
+    unknown = sorted(set(features) - set(_candidate_features(snapshots)))
+    if unknown or not features:
+        raise ValueError(f"a model needs at least one snapshot feature and nothing else, not {unknown}")
+    return materialize(snapshots.select(*dict.fromkeys([*KEYS, "split", *features, LABEL, *AUDIENCE_COLUMNS])))
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """The features of a model in order, and the values that each text feature had in the train rows."""
+
+    features: list[str]
+    levels: dict[str, list[str]]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, features: Sequence[str]) -> "Encoding":
+        """Learn from those of the rows that are train rows."""
+        texts = [name for name in features if dict(rows.dtypes)[name] == "string"]
+        return cls(list(features), category_levels(in_split(rows, "train"), texts))
+
+    def columns(self) -> dict[str, Column]:
+        """Each feature as a number. A text becomes its position among the levels; nulls and unseen texts become 0."""
+        codes = {name: F.greatest(ordinal(name, levels), F.lit(0)) for name, levels in self.levels.items()}
+        return {name: F.zeroifnull(codes.get(name, name)).cast("double") for name in self.features}
+
+
 def training_set(history: ShopHistory, month: date) -> DataFrame:
-    """All sets with the model features as numbers. Nulls, and sources unseen in training, become 0."""
-    columns = [*KEYS, "split", *FEATURES, LABEL, *AUDIENCE_COLUMNS]
-    rows = materialize(split_snapshots(history, month).select(*columns))
-    source = "fav_traffic_source"
-    levels = category_levels(in_split(rows, "train"), [source])[source]
-    encoded = rows.withColumn(source, F.greatest(ordinal(source, levels), F.lit(0)))
-    return encoded.withColumns({name: F.zeroifnull(name).cast("double") for name in FEATURES})
+    """All sets with the `FEATURES` as numbers."""
+    rows = model_rows(split_snapshots(history, month), FEATURES)
+    return rows.withColumns(Encoding.learn(rows, FEATURES).columns()).drop(*AUDIENCE_COLUMNS)
 
 
 def label_balance(rows: DataFrame) -> DataFrame:
@@ -110,3 +138,10 @@ def evidence_table(snapshots: DataFrame) -> DataFrame:
 def information_values(snapshots: DataFrame) -> DataFrame:
     """The information value of every feature."""
     return association.information_value(snapshots, list(_candidate_features(snapshots)), LABEL)
+
+
+def feature_choice(train: DataFrame, count: int) -> DataFrame:
+    """Every feature's `information_value` and `value_rank`, and whether it is `chosen` as one of the best `count`."""
+    order = [F.desc("information_value"), "feature"]
+    ranked = top_k(information_values(train), len(_candidate_features(train)), order, "value_rank")
+    return ranked.withColumn("chosen", F.col("value_rank") <= count)

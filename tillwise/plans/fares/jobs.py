@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import map_concurrently, run_concurrently
+from tillwise.concurrency import run_concurrently
 from tillwise.ml.features import FEATURE_SCORE_SCHEMA, score_features
 from tillwise.ml.neural import TrainedNetwork
 from tillwise.ml.search import trial_table
 from tillwise.operators.profiling import null_counts, repeated_rows
-from tillwise.operators.reshaping import stack_tables
 from tillwise.plans.fares import pricing, reports
-from tillwise.plans.fares.pricing import PriceData, PriceModel
+from tillwise.plans.fares.pricing import FOREST_DEPTH, PriceData, PriceModel
 from tillwise.sources.output import Output
 from tillwise.sources.tables import read_columnar, read_table
 from tillwise.sources.workspace import small_table
@@ -78,9 +77,15 @@ def fare_split(
     return pricing.with_split(read_table(spark, folder, FARES), seed, shares).select("fare_id", "split")
 
 
-def _publish_model(spark: SparkSession, folder: str, output_folder: str | None, name: str) -> DataFrame:
-    output, space = Output.at(spark, output_folder), pricing.MODELS[name]
-    data = PriceData.prepare(read_columnar(spark, folder, FARES))
+def _data(spark: SparkSession, folder: str) -> PriceData:
+    return PriceData.prepare(read_columnar(spark, folder, FARES))
+
+
+def _publish_model(
+    spark: SparkSession, folder: str, output_folder: str | None, name: str, forest_depth: int = FOREST_DEPTH
+) -> DataFrame:
+    output, space = Output.at(spark, output_folder), pricing.search_spaces(forest_depth)[name]
+    data = _data(spark, folder)
     model = PriceModel.tune(space, data)
     settings = {setting: F.lit(getattr(model.learner, setting)) for setting in space.options}
     predictions = output.write(f"{name}_predictions", model.predictions(data).withColumns(settings))
@@ -89,8 +94,7 @@ def _publish_model(spark: SparkSession, folder: str, output_folder: str | None,
     if model.trials:
         details[f"{name}_trials"] = trial_table(spark, model.trials)
     if isinstance(model.predictor, TrainedNetwork):
-        losses = enumerate(model.predictor.losses, start=1)
-        details[f"{name}_losses"] = small_table(spark, losses, "pass_no int, loss double")
+        details[f"{name}_losses"] = pricing.learning_curve(model.predictor, data)
     output.write_all(details)
     return predictions
 
@@ -100,12 +104,11 @@ def fare_linear_model(spark: SparkSession, folder: str, output_folder: str | Non
     return _publish_model(spark, folder, output_folder, "linear")
 
 
-def fare_untuned_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how much a tree and a forest overfit before tuning, by their train and validation errors."""
-    data = PriceData.prepare(read_columnar(spark, folder, FARES))
-    fitted = map_concurrently(spark, lambda space: PriceModel.tune(space, data), pricing.UNTUNED_TREES.values())
-    errors = [pricing.split_metrics(model.predictions(data), "train", "validation") for model in fitted]
-    return stack_tables(dict(zip(pricing.UNTUNED_TREES, errors)), "model")
+def fare_untuned_trees(
+    spark: SparkSession, folder: str, depths: tuple[int, ...] = (4, 8, 14), forest_trees: int = 100
+) -> DataFrame:
+    """Show how a tree and a forest overfit as they deepen, by their train and validation errors at the same depths."""
+    return pricing.errors_by_depth(_data(spark, folder), depths, forest_trees)
 
 
 def fare_tree_search(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
@@ -113,9 +116,17 @@ def fare_tree_search(spark: SparkSession, folder: str, output_folder: str | None
     return _publish_model(spark, folder, output_folder, "tree")
 
 
-def fare_forest_search(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def fare_forest_search(
+    spark: SparkSession, folder: str, output_folder: str | None = None, forest_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Tune a random forest; publish its predictions and errors, and every candidate's cross-validation error."""
-    return _publish_model(spark, folder, output_folder, "forest")
+    return _publish_model(spark, folder, output_folder, "forest", forest_depth)
+
+
+def fare_search_scores(spark: SparkSession, folder: str, forest_depth: int = FOREST_DEPTH) -> DataFrame:
+    """Show how far each candidate of the tree and the forest search overfits, fold by fold."""
+    spaces = pricing.search_spaces(forest_depth)
+    return pricing.search_scores(_data(spark, folder), {model: spaces[model] for model in ("tree", "forest")})
 
 
 def fare_neural_model(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
@@ -123,7 +134,15 @@ def fare_neural_model(spark: SparkSession, folder: str, output_folder: str | Non
     return _publish_model(spark, folder, output_folder, "neural")
 
 
-def fare_price_model(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def fare_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the network's train and validation loss pass by pass, to see whether it still learns."""
+    data = _data(spark, folder)
+    return pricing.learning_curve(PriceModel.tune(pricing.search_spaces()["neural"], data).predictor, data)
+
+
+def fare_price_model(
+    spark: SparkSession, folder: str, output_folder: str | None = None, forest_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Compare the four price models on the validation fares and test the winner.
 
     Also publishes `source_counts` with the repeated offers, `feature_scores` and `set_sizes`.
@@ -137,5 +156,8 @@ def fare_price_model(spark: SparkSession, folder: str, output_folder: str | None
         "feature_scores": small_table(spark, data.scores, FEATURE_SCORE_SCHEMA),
         "set_sizes": data.fares.groupBy("split").agg(F.count("*").alias("fares")),
     }
-    comparison, _ = run_concurrently(spark, lambda: pricing.compare_models(data), lambda: output.write_all(details))
+    spaces = pricing.search_spaces(forest_depth)
+    comparison, _ = run_concurrently(
+        spark, lambda: pricing.compare_models(data, spaces), lambda: output.write_all(details)
+    )
     return output.write("fare_price_model", comparison)

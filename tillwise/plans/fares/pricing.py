@@ -1,7 +1,9 @@
 """Learning ticket prices. Encoding, feature selection and tuning see the train fares only."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tillwise.ml import search
 from tillwise.ml.examples import Learner, Predictor, as_examples, laid_out
 from tillwise.ml.features import FeatureScore, category_levels, one_hot, ordinal, score_features
 from tillwise.ml.metrics import regression_metrics
-from tillwise.ml.neural import NeuralNetwork
+from tillwise.ml.neural import NeuralNetwork, TrainedNetwork
 from tillwise.ml.regressors import LeastSquares, RandomForest, RegressionTree
 from tillwise.ml.search import SearchSpace, Trial
 from tillwise.ml.splits import random_fold, random_split
@@ -26,14 +28,22 @@ ORDINAL_COLUMNS = ("departure_time", "stops", "arrival_time", "seat_class")
 ONE_HOT_COLUMNS = ("airline", "source_city", "destination_city")
 SELECTED_SHARE = 0.75
 
-# The settings that each kind of model is tuned over.
-MODELS = {
-    "linear": SearchSpace(LeastSquares, {}),
-    "tree": SearchSpace(RegressionTree, {"max_depth": (14, 15), "min_leaf": (1, 5, 9, 13)}),
-    "forest": SearchSpace(RandomForest, {"trees": (100, 125), "min_leaf": (1, 5, 9), "split_features": (1, 10)}),
-    "neural": SearchSpace(NeuralNetwork, {}),
-}
-UNTUNED_TREES = {"tree": SearchSpace(RegressionTree, {}), "forest": SearchSpace(RandomForest, {})}
+# The settings that the tree and the forest are tuned over.
+TREE_GRID = {"max_depth": (14, 15), "min_leaf": (1, 5, 9, 13)}
+FOREST_GRID = {"trees": (100, 125), "min_leaf": (1, 5, 9), "split_features": (1, 10)}
+
+# The search leaves a forest's depth alone, as every level doubles its size. `errors_by_depth` helps to choose one.
+FOREST_DEPTH = 8
+
+
+def search_spaces(forest_depth: int = FOREST_DEPTH) -> dict[str, SearchSpace]:
+    """The candidates of each kind of price model."""
+    return {
+        "linear": SearchSpace(LeastSquares, {}),
+        "tree": SearchSpace(RegressionTree, TREE_GRID),
+        "forest": SearchSpace(partial(RandomForest, forest_depth), FOREST_GRID),
+        "neural": SearchSpace(NeuralNetwork, {}),
+    }
 
 
 def with_split(fares: DataFrame, seed: int = SEED, shares: Mapping[str, float] = SHARES) -> DataFrame:
@@ -102,7 +112,50 @@ def split_metrics(predictions: DataFrame, *splits: str) -> DataFrame:
     return measured.groupBy("split").agg(*[metric.alias(name) for name, metric in metrics.items()])
 
 
-def compare_models(data: PriceData, models: Mapping[str, SearchSpace] = MODELS) -> DataFrame:
+def errors_by_depth(data: PriceData, depths: Sequence[int], forest_trees: int) -> DataFrame:
+    """Train and validation errors of a tree and of a forest, both with one-fare leaves, at each `depth`."""
+    names = list(regression_metrics("price", "predicted_price"))
+    learners = {"forest": partial(RandomForest, trees=forest_trees), "tree": RegressionTree}
+
+    def measure(task: tuple[str, int]) -> list[tuple]:
+        learner = learners[task[0]](task[1])
+        predictions = PriceModel(learner, learner.fit(data.train), []).predictions(data)
+        return [(*task, *row) for row in split_metrics(predictions, "train", "validation").collect()]
+
+    measured = map_concurrently(data.fares.sparkSession, measure, product(learners, depths))
+    columns = ", ".join(["model string, depth int, split string", *[f"{name} double" for name in names]])
+    return small_table(data.fares.sparkSession, chain.from_iterable(measured), columns)
+
+
+def search_scores(data: PriceData, models: Mapping[str, SearchSpace]) -> DataFrame:
+    """Each candidate's error in each fold, on the fares it was fitted on and on those held out."""
+    spark, sizes = data.train.sparkSession, dict(data.train.groupBy("fold").count().collect())
+
+    def scores(model: str) -> list[tuple]:
+        trials = search.cross_validate(models[model].grid(), data.train, FOLDS, search.rmse)
+        best, rows = search.best_trial(trials, higher_is_better=False), []
+        for trial, fold in product(trials, range(FOLDS)):
+            candidate = "/".join(str(getattr(trial.learner, setting)) for setting in models[model].options)
+            counts = (sum(sizes.values()) - sizes.get(fold, 0), sizes.get(fold, 0))
+            errors = (trial.fit_scores[fold], trial.fold_scores[fold])
+            rows.append((model, candidate, fold, *counts, *errors, trial is best))
+        return rows
+
+    columns = """
+        model string, candidate string, fold int, fit_rows bigint, held_out_rows bigint, fit_rmse double,
+        held_out_rmse double, chosen boolean"""
+    return small_table(spark, chain.from_iterable(map_concurrently(spark, scores, models)), columns)
+
+
+def learning_curve(network: TrainedNetwork, data: PriceData) -> DataFrame:
+    """The mean squared error on all train and all validation fares after each pass, from one scan."""
+    splits = ("train", "validation")
+    squared_error = F.pow(F.col("prediction") - F.col("price"), 2)
+    errors = [F.avg(F.when(F.col("split") == split, squared_error)).alias(f"{split}_mse") for split in splits]
+    return network.after_each_pass(data.fares.where(F.col("split").isin(*splits))).groupBy("pass_no").agg(*errors)
+
+
+def compare_models(data: PriceData, models: Mapping[str, SearchSpace]) -> DataFrame:
     """Train and validation errors of each tuned model. Only the best on validation meets the test fares."""
     spark, names = data.fares.sparkSession, list(regression_metrics("price", "predicted_price"))
 

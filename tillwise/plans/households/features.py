@@ -1,13 +1,15 @@
 """Cleaning the campaign table and turning each household into numbers."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_day_first
 from tillwise.functions.labels import recode
 from tillwise.functions.numbers import row_argmax, row_sum
-from tillwise.ml.features import category_levels, min_max_scaled, one_hot, ordinal, principal_components
-from tillwise.operators.quantiles import fill_with_median
+from tillwise.ml.features import Axis, category_levels, feature_ranges, min_max_scaled, one_hot, ordinal, principal_axes
+from tillwise.operators.quantiles import median
 
 ID = "household_id"
 COMPONENTS = ("pc1", "pc2")
@@ -28,19 +30,45 @@ PRODUCT_GROUPS = ("wines", "fruits", "meat_products", "fish_products", "sweet_pr
 CHANNELS = ("web", "catalog", "store")
 CAMPAIGNS = range(1, 6)
 
+NUMERIC_FEATURES = (
+    "income",
+    "recency",
+    "num_deals_purchases",
+    "num_web_visits_month",
+    "complain",
+    "response",
+    "kids",
+    "tot_member",
+    "mnt_all_prods",
+    "num_accepted_cmp",
+    "num_all_purchases",
+    "age",
+    "enrollment_age",
+)
+
+
+def enrolment_date() -> Column:
+    """When a household enrolled; null unless the text is a real dd-MM-yyyy date."""
+    return parse_day_first("dt_customer")
+
 
 def unreadable_dates(households: DataFrame) -> DataFrame:
     """The households that get no features because their enrolment date is not a real dd-MM-yyyy date."""
-    return households.where(parse_day_first("dt_customer").isNull()).select(ID, "dt_customer")
+    return households.where(enrolment_date().isNull()).select(ID, "dt_customer")
 
 
 def household_features(households: DataFrame, as_of_year: int) -> DataFrame:
     """The 16 features of each household with a readable enrolment date. A missing income becomes the median."""
+    return filled_features(households, as_of_year, median(households, "income"))
+
+
+def filled_features(households: DataFrame, as_of_year: int, missing_income: float | None) -> DataFrame:
+    """The `household_features` with a given value for missing incomes, so that no row depends on another."""
     spend = {group: F.col(f"mnt_{group}").cast("bigint") for group in PRODUCT_GROUPS}
     status, kids = recode("marital_status", MARITAL_LEVELS), F.col("kidhome") + F.col("teenhome")
-    enrolled = parse_day_first("dt_customer")
+    enrolled = enrolment_date()
     return (
-        fill_with_median(households, "income")
+        households.withColumn("income", F.coalesce("income", F.lit(missing_income).cast("double")))
         .where(enrolled.isNotNull())
         .select(
             ID,
@@ -64,18 +92,46 @@ def household_features(households: DataFrame, as_of_year: int) -> DataFrame:
     )
 
 
-def scaled_features(features: DataFrame) -> dict[str, Column]:
-    """Expressions that encode `household_features` as numbers from 0 to 1."""
-    levels = category_levels(features, ["education", "marital_status", "most_spent_on"])
-    encoded = {
+@dataclass(frozen=True)
+class Scaling:
+    """How `household_features` become numbers: the levels of the text columns and the range of each number."""
+
+    levels: dict[str, list[str]]
+    ranges: dict[str, list[float | None]]
+
+    @classmethod
+    def learn(cls, features: DataFrame) -> "Scaling":
+        """The scaling under which these households span 0 to 1."""
+        levels = category_levels(features, ["education", "marital_status", "most_spent_on"])
+        return cls(levels, feature_ranges(features, _encoded(levels)))
+
+    def columns(self) -> dict[str, Column]:
+        """The scaled features. An unseen level has position -1, or is 0 in every 0/1 feature."""
+        return min_max_scaled(_encoded(self.levels), self.ranges)
+
+
+def _encoded(levels: dict[str, list[str]]) -> dict[str, Column]:
+    return {
         **one_hot("most_spent_on", levels["most_spent_on"]),
         **{column: ordinal(column, levels[column]) for column in ("education", "marital_status")},
-        **{column: F.col(column) for column in features.drop(ID, *levels).columns},
+        **{column: F.col(column) for column in NUMERIC_FEATURES},
     }
-    return min_max_scaled(features, encoded)
 
 
-def with_components(features: DataFrame) -> DataFrame:
-    """Add the first two principal components of the scaled features, both rising with household size."""
-    coordinates = principal_components(features, scaled_features(features), len(COMPONENTS), anchor="tot_member")
-    return features.withColumns(dict(zip(COMPONENTS, coordinates)))
+@dataclass(frozen=True)
+class Plane:
+    """The first two principal components of the scaled features, both rising with household size."""
+
+    scaling: Scaling
+    axes: list[Axis]
+
+    @classmethod
+    def learn(cls, features: DataFrame) -> "Plane":
+        """The plane in which these households spread most."""
+        scaling = Scaling.learn(features)
+        return cls(scaling, principal_axes(features, scaling.columns(), len(COMPONENTS), anchor="tot_member"))
+
+    def project(self, features: DataFrame) -> DataFrame:
+        """Add the two components."""
+        scaled = self.scaling.columns()
+        return features.withColumns({name: axis.coordinate(scaled) for name, axis in zip(COMPONENTS, self.axes)})

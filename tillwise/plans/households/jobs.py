@@ -1,12 +1,14 @@
 """Entry points of the household segmentation."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.concurrency import run_concurrently
 from tillwise.operators.profiling import describe_numeric, profile_columns
 from tillwise.operators.reshaping import long_form
 from tillwise.plans.households import features, segments
-from tillwise.plans.households.features import COMPONENTS, ID
+from tillwise.plans.households.features import COMPONENTS, ID, Plane, Scaling
+from tillwise.plans.households.segmentation import Segmentation
 from tillwise.sources.output import Output
 from tillwise.sources.tables import read_table
 from tillwise.sources.workspace import materialize
@@ -15,6 +17,7 @@ HOUSEHOLDS = "households"
 
 # Ages are counted up to this year, so that results don't change with the clock.
 AS_OF_YEAR = 2023
+NEW_SINCE_YEAR = 2014
 CLUSTERS = 4
 SEED = 42
 
@@ -24,11 +27,12 @@ def _features(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) ->
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
-    return features.with_components(materialize(_features(spark, folder)))
+    rows = materialize(_features(spark, folder))
+    return Plane.learn(rows).project(rows)
 
 
 def _clustered(spark: SparkSession, folder: str, clusters: int) -> DataFrame:
-    return segments.with_cluster(materialize(_points(spark, folder)), clusters, SEED)
+    return segments.with_cluster(_points(spark, folder), clusters, SEED)
 
 
 def household_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def household_features(
 def household_scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     """Give every household's encoded features on a scale from 0 to 1, one row for each."""
     rows = materialize(_features(spark, folder))
-    return long_form(rows, features.scaled_features(rows), "feature", "double", keep=[ID])
+    return long_form(rows, Scaling.learn(rows).columns(), "feature", "double", keep=[ID])
 
 
 def household_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +91,29 @@ def household_segments(
     return published.select(ID, *COMPONENTS, "cluster")
 
 
+def household_segment_assign(
+    spark: SparkSession,
+    folder: str,
+    output_folder: str | None = None,
+    model_folder: str | None = None,
+    new_since_year: int = NEW_SINCE_YEAR,
+    clusters: int = CLUSTERS,
+) -> DataFrame:
+    """Place all households, newly enrolled ones too, in saved segments, and publish the `household_assignments`.
+
+    The segments are those saved in `model_folder`. Without it, they are first learned from the households that
+    enrolled before `new_since_year`, and saved in the output folder.
+    """
+    output, households = Output.at(spark, output_folder), read_table(spark, folder, HOUSEHOLDS)
+    if model_folder is None:
+        earlier = households.where(F.year(features.enrolment_date()) < new_since_year)
+        Segmentation.fit(earlier, AS_OF_YEAR, clusters, SEED).save(output)
+    model = Segmentation.load(Output(spark, model_folder or output.folder))
+    is_new = (model.as_of_year - F.col("enrollment_age") >= new_since_year).alias("is_new")
+    placed = model.place(households).select(ID, is_new, *COMPONENTS, "cluster", "distance")
+    return output.write("household_assignments", placed)
+
+
 def household_silhouette(spark: SparkSession, folder: str, clusters: int = CLUSTERS) -> DataFrame:
     """Measure how well each segment, and the whole segmentation, is separated."""
     return segments.segment_silhouettes(_clustered(spark, folder, clusters))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import percent
-from tillwise.ml.clustering import assign, kmeans
+from tillwise.ml.clustering import Centres, assign, kmeans
 from tillwise.ml.silhouette import cluster_silhouettes, overall_silhouettes
 from tillwise.operators.distributions import box_stats, density_curves, histogram, mean_interval
 from tillwise.operators.grouping import value_counts
 from tillwise.operators.joins import attach
 from tillwise.operators.reshaping import long_form
 from tillwise.plans.households.features import COMPONENTS
-from tillwise.sources.workspace import small_table
+from tillwise.sources.workspace import materialize, small_table
 
 EVERYONE = "all"
 
@@ -30,29 +30,25 @@ MIX_FEATURES = (
 
 SMALLEST_DENSITY = 1e-12
 
-# K-means starts for a clustering that may be chosen, and for the tail of an elbow curve beyond `LIKELY_MAX_K`.
+# K-means starts for each number of clusters.
 STARTS = 8
-TAIL_STARTS = 3
-LIKELY_MAX_K = 4
 
-# Passes that would lower a point of the elbow curve by less than this share are not worth their scan.
-ELBOW_TOLERANCE = 0.005
 
+def cluster_centres(points: DataFrame, k: int, seed: int) -> Centres:
+    """The centres of `k` clusters by ascending mean `pc1`, or the distinct points if there are fewer."""
+    plane = materialize(points.select(*COMPONENTS))
+    found = kmeans(plane, COMPONENTS, {k: STARTS}, seed)
+    return found[k].centres if found else sorted(map(list, plane.distinct().limit(k).collect()))
 
-def with_cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add each household's `cluster`, numbered from 0 by ascending mean `pc1`.
 
-    With fewer than `k` distinct points, each of them is a cluster.
-    """
-    found = kmeans(points, COMPONENTS, {k: STARTS}, seed)
-    centres = found[k].centres if found else sorted(points.select(*COMPONENTS).distinct().limit(k).collect())
-    return assign(points, COMPONENTS, {k: centres}).drop("k", "squared_distance")
+def with_cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add each household's `cluster`: the number, from 0, of the nearest of the `cluster_centres`."""
+    return assign(points, COMPONENTS, {k: cluster_centres(points, k, seed)}).drop("k", "squared_distance")
 
 
 def elbow_sweep(points: DataFrame, max_k: int, seed: int) -> DataFrame:
-    """For each k, the within-cluster sum of squares and the mean silhouette of the best clustering found."""
-    starts = {k: STARTS if k <= LIKELY_MAX_K else TAIL_STARTS for k in range(1, max_k + 1)}
-    found = kmeans(points, COMPONENTS, starts, seed, ELBOW_TOLERANCE)
+    """For each k, the within-cluster sum of squares and the mean silhouette of the clustering it would get."""
+    found = kmeans(points, COMPONENTS, dict.fromkeys(range(1, max_k + 1), STARTS), seed)
     assigned = assign(points, COMPONENTS, {k: clustering.centres for k, clustering in found.items()})
     silhouettes = overall_silhouettes(cluster_silhouettes(assigned, COMPONENTS)).drop("points")
     sums = [(k, clustering.sum_of_squares) for k, clustering in found.items()]
