@@ -32,18 +32,24 @@ def event_counts(clicks: DataFrame, *grain: str) -> DataFrame:
     return dated.groupBy("event_name", *grain).agg(F.count_distinct("event_id").alias("events"))
 
 
-def _rolled_up(counts: DataFrame, *grain: str) -> DataFrame:
+def with_keyword_flag(clicks: DataFrame, keyword: str) -> DataFrame:
+    """Add `has_keyword`: whether an event's metadata mentions the keyword."""
+    return clicks.withColumn("has_keyword", F.col("event_metadata").contains(keyword))
+
+
+def rolled_up(counts: DataFrame, *grain: str) -> DataFrame:
+    """`event_counts` of a coarser grain."""
     return counts.groupBy(*grain, "event_name").agg(F.sum("events").alias("events"))
 
 
 def event_mix(counts: DataFrame) -> DataFrame:
     """Each event type's count and share."""
-    return with_percent(_rolled_up(counts), "events", name="event_percent")
+    return with_percent(rolled_up(counts), "events", name="event_percent")
 
 
 def traffic_event_mix(counts: DataFrame) -> DataFrame:
     """Each traffic source's share of events, and the event types within it, from counts by `traffic_source`."""
-    events = _rolled_up(counts.where(F.col("traffic_source").isNotNull()), "traffic_source")
+    events = rolled_up(counts.where(F.col("traffic_source").isNotNull()), "traffic_source")
     return with_group_total(events, "events", "source_events", by=["traffic_source"]).select(
         *events.columns,
         percent("events", "source_events").alias("percent_of_source"),
@@ -54,7 +60,7 @@ def traffic_event_mix(counts: DataFrame) -> DataFrame:
 def events_same_period(counts: DataFrame, through_month: int) -> DataFrame:
     """Events per year and type, up to the same month of each year, from counts by `event_month`."""
     comparable = counts.where(F.month("event_month") <= through_month)
-    return _rolled_up(comparable.withColumn("event_year", F.year("event_month")), "event_year")
+    return rolled_up(comparable.withColumn("event_year", F.year("event_month")), "event_year")
 
 
 def search_counts(clicks: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ def approx_event_reach(spark: SparkSession, folder: str) -> DataFrame:
 def checkout_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Compare how readily customers of each gender and location go from cart to booking."""
     events, transactions, customers = (read_table(spark, folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS))
-    return journeys.checkout_rate(events, transactions, customers, hot_key_splits(transactions, "session_id"))
+    activity = clicks.event_counts(events, "session_id")
+    return journeys.checkout_rate(activity, transactions, customers, hot_key_splits(transactions, "session_id"))
 
 
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +121,8 @@ def keyword_affinity(spark: SparkSession, folder: str, keyword: str = KEYWORD) -
     """Find what is bought in the sessions that mention a keyword. Only their item lists are parsed."""
     events, transactions = read_table(spark, folder, CLICKS), read_table(spark, folder, TRANSACTIONS)
     bookings = transactions.select("booking_id", "session_id", "customer_id", "product_metadata")
-    mentioned = journeys.with_mentions(bookings, events, keyword, hot_key_splits(transactions, "session_id"))
+    activity = clicks.event_counts(clicks.with_keyword_flag(events, keyword), "session_id", "has_keyword")
+    mentioned = journeys.with_mentions(bookings, activity, hot_key_splits(transactions, "session_id"))
     products = catalog.read_products(spark, folder)
     return journeys.keyword_affinity(booking_items(mentioned), _shoppers(spark, folder), products)
 
@@ -197,7 +199,7 @@ def shop_report_pack(
 ) -> DataFrame:
     """Publish all 18 shop reports and `source_counts`, replacing earlier ones, and list the reports' row counts.
 
-    The reports share the event and search counts, the typed catalog, and the item rows that
+    The reports share the event counts per session, the search counts, the typed catalog, and the item rows that
     `booking_items_explode` saves in the same output folder.
     """
     output = Output.at(spark, output_folder)
@@ -205,10 +207,11 @@ def shop_report_pack(
     sources = {name: read_columnar(spark, folder, name) for name in (CLICKS, TRANSACTIONS, CUSTOMERS)}
     events, transactions, customers = sources.values()
     lines = catalog.read_lines(spark, folder)
+    grain = ("session_id", "traffic_source", "event_month", "has_keyword")
 
-    counts, searches, products, items, splits, _ = run_concurrently(
+    activity, searches, products, items, splits, _ = run_concurrently(
         spark,
-        lambda: materialize(clicks.event_counts(events, "traffic_source", "event_month")),
+        lambda: materialize(clicks.event_counts(clicks.with_keyword_flag(events, KEYWORD), *grain)),
         lambda: materialize(clicks.search_counts(events)),
         lambda: materialize(catalog.products(lines)),
         lambda: materialize(_saved_items(output, transactions, version).select(*_PACK_ITEM_COLUMNS)),
@@ -216,16 +219,17 @@ def shop_report_pack(
         lambda: output.write("source_counts", null_counts({**sources, "shop_catalog_lines": lines})),
     )
 
+    counts = materialize(clicks.rolled_up(activity, "traffic_source", "event_month"))
     people = shoppers.shopper_attributes(customers, transactions, as_of)
     bought = items.select("booking_id", "session_id", "customer_id", "product_id")
-    mentioned = journeys.with_mentions(bought, events, KEYWORD, splits)
+    mentioned = journeys.with_mentions(bought, activity, splits)
     reports = {
         "traffic_event_mix": clicks.traffic_event_mix(counts),
         "events_same_period": clicks.events_same_period(counts, as_of.month),
         "top_searches": clicks.top_searches(searches),
         "search_trend": clicks.search_trend(searches),
-        "event_reach": journeys.event_reach(clicks.event_mix(counts), events, transactions, customers, splits),
-        "checkout_rate": journeys.checkout_rate(events, transactions, customers, splits),
+        "event_reach": journeys.event_reach(clicks.event_mix(counts), activity, transactions, customers, splits),
+        "checkout_rate": journeys.checkout_rate(activity, transactions, customers, splits),
         "keyword_affinity": journeys.keyword_affinity(mentioned, people, products),
         "shopper_mix": shoppers.shopper_mix(people, as_of.month),
         "shopper_age_histogram": shoppers.age_histogram(people),

@@ -2,6 +2,7 @@
 
 Clicks are reduced to a few rows per session before they meet the bookings, so a session with very many of
 both never turns into their pairs. `session_splits` spreads such a session's bookings over several tasks.
+`activity` is `event_counts` by session or any finer grain, so that several reports can share one scan.
 """
 
 from collections.abc import Mapping
@@ -29,10 +30,10 @@ def _session_customers(transactions: DataFrame) -> DataFrame:
 
 
 def event_reach(
-    mix: DataFrame, clicks: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
+    mix: DataFrame, activity: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
 ) -> DataFrame:
     """Extend the `event_mix` by the customers who booked in a session with each event type, and their share."""
-    visits = clicks.select("session_id", "event_name").distinct()
+    visits = activity.select("session_id", "event_name").distinct()
     reached = (
         salted_join(_session_customers(transactions), visits, ["session_id"], session_splits)
         .groupBy("event_name")
@@ -65,7 +66,7 @@ def sketched_event_reach(clicks: DataFrame, transactions: DataFrame, session_spl
 
 
 def checkout_rate(
-    clicks: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
+    activity: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
 ) -> DataFrame:
     """Booking events over add-to-cart events, by gender and by home location.
 
@@ -73,8 +74,8 @@ def checkout_rate(
     """
     steps = {"add_to_cart_events": "ADD_TO_CART", "booking_events": "BOOKING"}
     name = F.col("event_name")
-    events = clicks.where(name.isin(*steps.values())).select("event_id", "session_id", "event_name").distinct()
-    sessions = events.groupBy("session_id").agg(*[F.count_if(name == steps[step]).alias(step) for step in steps])
+    counts = [F.sum(F.when(name == steps[step], F.col("events"))).alias(step) for step in steps]
+    sessions = activity.where(name.isin(*steps.values())).groupBy("session_id").agg(*counts)
     summed = [F.zeroifnull(F.sum(step)).alias(step) for step in steps]
     bookings = unique_bookings(transactions, "session_id", "customer_id")
     credits = salted_join(bookings, sessions, ["session_id"], session_splits).groupBy("customer_id").agg(*summed)
@@ -129,10 +130,9 @@ def session_funnel(clicks: DataFrame, transactions: DataFrame) -> DataFrame:
     return attach(counts, seconds.groupBy(*keys).agg(quantile(0.5).alias("median_checkout_seconds")), keys, "left")
 
 
-def with_mentions(rows: DataFrame, clicks: DataFrame, keyword: str, session_splits: Mapping) -> DataFrame:
-    """The rows whose session has events that mention a keyword, with the number of those `mentions`."""
-    mentioning = clicks.where(F.col("event_metadata").contains(keyword))
-    sessions = mentioning.groupBy("session_id").agg(F.count_distinct("event_id").alias("mentions"))
+def with_mentions(rows: DataFrame, activity: DataFrame, session_splits: Mapping) -> DataFrame:
+    """The rows whose session has events that `has_keyword` marks, with the number of those `mentions`."""
+    sessions = activity.where("has_keyword").groupBy("session_id").agg(F.sum("events").alias("mentions"))
     return salted_join(rows, sessions, ["session_id"], session_splits)
 
 
