@@ -27,16 +27,16 @@ def _rows(columns: str, *rows: tuple, **constants) -> list[dict]:
 
 def _bookings(columns: str, *rows: tuple) -> list[dict]:
     """Paid bookings unless stated, with the first one repeated."""
-    made = _rows(columns, *rows, session_id="s", payment_status="Success", promo_amount=0, shipment_fee=0, total_amount=1)
+    amounts = {"promo_amount": 0, "shipment_fee": 0, "total_amount": 1}
+    made = _rows(columns, *rows, session_id="s", payment_status="Success", **amounts)
     numbered = [{**row, "booking_id": str(number)} for number, row in enumerate(made)]
     return [*numbered, numbered[0]]
 
 
 def _clicks(*rows: tuple) -> list[dict]:
     """Events in the order of their ids, with the first one repeated."""
-    numbered = _rows("event_id session_id event_name event_time traffic_source", *[
-        (f"{number:02d}", *row) for number, row in enumerate(rows)
-    ])
+    made = _rows("session_id event_name event_time traffic_source", *rows)
+    numbered = [{**row, "event_id": f"{number:02d}"} for number, row in enumerate(made)]
     return [*reversed(numbered), numbered[0]]
 
 
@@ -67,8 +67,8 @@ def test_quarterly_revenue_across_gaps_zeros_and_halves(spark, tmp_path):
 
 
 def test_a_huge_price_stops_no_report(spark, tmp_path):
-    found = _quarters(spark, tmp_path, *[(datetime(2020, at, 1), price) for at, price in [(1, 1.0), (4, 1e17), (7, 1e300)]])
-    assert_rows(found, [(2020, "Q1", 1.0, 1.0, None), (2020, "Q2", 1e17, 1e17, 1e19)])
+    orders = [(datetime(2020, month, 1), price) for month, price in [(1, 1.0), (4, 1e17), (7, 1e300)]]
+    assert_rows(_quarters(spark, tmp_path, *orders), [(2020, "Q1", 1.0, 1.0, None), (2020, "Q2", 1e17, 1e17, 1e19)])
 
 
 def _market(tmp_path, columns: str, *rows: tuple) -> str:
@@ -143,7 +143,7 @@ def test_shoppers_at_ages_15_and_35_and_at_one_month_of_tenure(spark, tmp_path):
         (5, None, None, date(2021, 7, 30)),
     )
     tables = {"shop_customers": customers, "shop_transactions": _bookings("created_at", (datetime(2021, 1, 1),))}
-    found = shop.shopper_attributes(spark, write_tables(tmp_path, tables)).drop("gender", "device_type", "home_location")
+    found = shop.shopper_attributes(spark, write_tables(tmp_path, tables))
     expected = [
         (1, "North", 14, "< 15", 0, 2022),
         (2, "Isles", 15, "15 - 35", 1, 2022),
@@ -151,14 +151,15 @@ def test_shoppers_at_ages_15_and_35_and_at_one_month_of_tenure(spark, tmp_path):
         (4, "Highlands", 36, "> 35", -1, 2022),
         (5, "Other", None, None, 12, 2021),
     ]
-    assert_rows(found, expected)
+    assert_rows(found.drop("gender", "device_type", "home_location"), expected)
 
 
 def test_session_features_count_events_per_booking_and_time_per_session(spark, tmp_path):
     late = datetime(2022, 1, 31, 23, 59, 50)
     bookings = _bookings(
         "customer_id session_id created_at payment_status",
-        *[(1, "a", late), (1, "a", late, "Failed"), (1, "b", late), (1, "silent", late), (2, "c", late), (None, "a", late)],
+        *[(1, "a", late), (1, "a", late, "Failed"), (1, "b", late), (1, "silent", late)],
+        *[(2, "c", late), (None, "a", late)],
     )
     clicks = _clicks(
         ("a", "CLICK", late, "WEB"),
@@ -190,7 +191,8 @@ def test_order_features(spark, tmp_path):
         (2, last, None, "Success", 50, "[{'product_id': 1"),
         (None, datetime(2022, 1, 29)),
     )
-    lines = [(key, f"{key},Men,Wear,Tops,Tees,{colour},Fall,2018,Daily,Tee") for key, colour in [(1, ""), (2, ""), (3, "Red")]]
+    colours = {1: "", 2: "", 3: "Red"}
+    lines = [(key, f"{key},Men,Wear,Tops,Tees,{colour},Fall,2018,Daily,Tee") for key, colour in colours.items()]
     tables = {"shop_transactions": bookings, "shop_catalog_lines": _rows("line_no raw_line", *lines)}
     root = math.sqrt(2)
     regular = (2, 400, 200.0, 100 * root, 8, 4.0, 2 * root, 10, 5.0, 5 * root, 8, 4.0, 4 * root, 0.5, 1, 1, 9, "Cash", 2)
@@ -215,7 +217,8 @@ def test_the_recency_rule_at_the_15th(spark, tmp_path):
 
 def test_naive_bayes_log_odds(spark):
     # Stayers have mean 1 and variance 1, leavers mean 6 and variance 4, and leavers are half as many.
-    values = [("train", 0, 0), ("train", 2, 0)] * 2 + [("train", 4, 1), ("train", 8, 1), ("test", 3, 1), ("test", 4, 0)]
+    values = [("train", 0, 0), ("train", 2, 0)] * 2 + [("train", 4, 1), ("train", 8, 1)]
+    values += [("test", 3, 1), ("test", 4, 0)]
     columns = "snapshot_month date, customer_id bigint, split string, recency int, churn int"
     rows = small_table(spark, [(JANUARY, key, *row) for key, row in enumerate(values)], columns)
     scored = ChurnData.prepare(rows, features=["recency"]).scored(GaussianBayes(), "test").orderBy("recency").collect()
@@ -228,7 +231,8 @@ def test_the_rfm_summary_where_equal_values_leave_quintiles_empty(spark, tmp_pat
     latest = datetime(2022, 1, 31)
     rows = [(1, latest, 50), (1, datetime(2022, 1, 1), 20), (2, latest, 30), (3, latest - timedelta(days=9.5), 10)]
     folder = write_tables(tmp_path, {"shop_transactions": _bookings("customer_id created_at total_amount", *rows)})
-    found = rfm.rfm_summary(spark, folder).select("segment", "percent", "recency_max", "frequency_mean", "monetary_median")
+    columns = ["segment", "percent", "recency_max", "frequency_mean", "monetary_median"]
+    found = rfm.rfm_summary(spark, folder).select(columns)
     expected = [("Champions", 0, 2.0, 70.0), ("Promising", 0, 1.0, 30.0), ("Lost Customers", 9, 1.0, 10.0)]
     assert_rows(found, [(segment, 33.333, *figures) for segment, *figures in expected])
 

@@ -14,14 +14,14 @@ CONCURRENT_JOBS = 8
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Run a Spark action for each item and return the results in order.
 
     The threads only wait for the cluster. They inherit the caller's job group and scheduler pool,
     so cancelling the caller's jobs cancels theirs.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from tillwise.concurrency import map_concurrently
 from tillwise.ml import metrics
 from tillwise.ml.examples import Learner
+from tillwise.operators.reshaping import stack_tables
 from tillwise.sources.workspace import small_table
 
+# The fitted models of a candidate are kept until one query has scored all its folds.
+_CANDIDATES_AT_ONCE = 4
+
 # Scores the output of a predictor by the groups of the given columns. A score is null if the rows allow none.
 Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -107,18 +111,19 @@ class Trial:
 
 def cross_validate(candidates: Sequence[Learner], examples: DataFrame, folds: int, metric: Metric) -> list[Trial]:
     """Score each candidate on each `fold` of the examples after fitting it on all the others."""
+    spark = examples.sparkSession
 
-    def both_scores(task: tuple[Learner, int]) -> tuple[float | None, float | None]:
-        learner, fold = task
+    def predictions(learner: Learner, fold: int) -> DataFrame:
         predictor = learner.fit(examples.where(F.col("fold") != fold))
-        predictions = predictor(examples.withColumn("held_out", F.col("fold") == fold))
-        scores = dict(metric(predictions, ["held_out"]).collect())
-        return scores.get(True), scores.get(False)
-
-    pairs = map_concurrently(examples.sparkSession, both_scores, product(candidates, range(folds)))
-    return [
-        Trial(learner, *map(list, zip(*pairs[at * folds : (at + 1) * folds]))) for at, learner in enumerate(candidates)
-    ]
+        return predictor(examples.withColumn("held_out", F.col("fold") == fold))
+
+    def trial(learner: Learner) -> Trial:
+        by_fold = map_concurrently(spark, lambda fold: predictions(learner, fold), range(folds))
+        measured = metric(stack_tables(dict(enumerate(by_fold)), "left_out"), ["left_out", "held_out"])
+        scores = {(fold, held_out): score for fold, held_out, score in measured.collect()}
+        return Trial(learner, *[[scores.get((fold, held_out)) for fold in range(folds)] for held_out in (True, False)])
+
+    return map_concurrently(spark, trial, candidates, at_once=_CANDIDATES_AT_ONCE)
 
 
 def best_trial(trials: Sequence[Trial], higher_is_better: bool) -> Trial:
