@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import decontaminate
-from tillwise.llm.jobs import language_model, packing_plan, read_corpus_table
+from tillwise.llm.jobs import checksummed_pieces, language_model, read_corpus_table
 from tillwise.llm.language import keep_identified
 from tillwise.llm.line_dedup import LineIndex, drop_shared_lines
 from tillwise.llm.near_duplicates import drop_near_duplicates
+from tillwise.llm.packing import pack_pieces
 from tillwise.sources.workspace import new_folder
 
 
@@ -38,8 +39,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 tokens. Returns one row per piece; an empty text has one token."""
-    return packing_plan(docs)
+    """Place every document in sequences of 2,048 tokens: one row per piece, with its ids. An empty text has one."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

@@ -44,14 +44,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
-    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The `token_pieces` of the documents, each with the CRC-32 of its ids."""
+    return token_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """The `packing_plan` of all documents."""
-    return packing_plan(read_corpus_table(spark, folder, "documents"))
+    """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
+    return pack_pieces(checksummed_pieces(read_corpus_table(spark, folder, "documents")).drop("token_ids"))
 
 
 def language_model(spark: SparkSession, folder: str) -> LanguageModel:

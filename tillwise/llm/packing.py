@@ -1,7 +1,8 @@
 """Packing documents into fixed-length training sequences without cutting any that fits one.
 
-Pieces are dealt into shards of bounded size, and each shard is packed by bin completion. Sequences that still
-have room are then dealt anew, whole, so that the leftovers of different shards meet and are packed again.
+The lengths of the pieces are dealt into shards of bounded size, and each shard is packed by bin completion.
+Sequences that still have room are then dealt anew, whole, so that the leftovers of different shards meet and are
+packed again. The tokens themselves wait in a checkpoint and move only once, to meet their places.
 """
 
 import math
@@ -12,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from tillwise.llm.arrays import offsets_of, owners_of
 from tillwise.llm.bin_completion import Bin, complete_bins
@@ -23,6 +23,8 @@ SHARD_PIECES = 4096
 STEPS_PER_SHARD = 300_000
 PASSES = 3
 
+_PLACES = "serial bigint, length bigint, sequence_id bigint, offset bigint, filled bigint"
+
 
 def pack_pieces(
     pieces: DataFrame,
@@ -37,23 +39,22 @@ def pack_pieces(
     A length that is null or not within 1 to `capacity` is an error. `steps_per_shard` and `passes` limit only
     the search for fewer sequences: no shard is packed worse than by best-fit decreasing.
     """
-    loose = materialize(pieces.drop("sequence_id", "offset"))
+    numbered = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    numbered = materialize(numbered.withColumn("serial", F.monotonically_increasing_id()))
+    length, unplaced = F.col("piece.length").cast("long").alias("length"), F.lit(None).cast("long").alias("sequence_id")
+    loose = numbered.select("serial", length, unplaced)
     count, fitting = loose.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces are not 1 to {capacity} tokens long")
 
-    schema = StructType().add("piece", loose.schema)
-    for name in ("sequence_id", "offset", "filled"):
-        schema.add(name, LongType())
-    loose = loose.select(F.struct("*").alias("piece"), F.lit(None).cast("long").alias("sequence_id"))
     finished = []
     for number in range(passes):
         shards = max(1, math.ceil(count / shard_pieces))
-        shard = F.pmod(F.xxhash64("sequence_id" if number else "piece"), shards).alias("shard")
-        dealt = loose.select("piece", "sequence_id", shard).repartition(shards, "shard")
+        shard = F.pmod(F.xxhash64("sequence_id" if number else "serial"), shards).cast("int").alias("shard")
+        dealt = loose.select("serial", "length", "sequence_id", shard).repartitionById(shards, "shard")
         placed = materialize(
             dealt.groupBy("shard").applyInArrow(
-                lambda rows: _pack_shard(rows, capacity, steps_per_shard, number, passes, shards), schema
+                lambda rows: _pack_shard(rows, capacity, steps_per_shard, number, passes, shards), _PLACES
             )
         )
         if shards == 1 or number == passes - 1:
@@ -62,7 +63,7 @@ def pack_pieces(
         finished.append(placed.where(F.col("filled") == capacity))
         loose = placed.where(F.col("filled") < capacity)
         count = loose.count()
-    return reduce(DataFrame.union, finished).select("piece.*", "sequence_id", "offset")
+    return numbered.join(reduce(DataFrame.union, finished), "serial").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -82,15 +83,17 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _pack_shard(rows: pa.Table, capacity: int, steps: int, pass_number: int, passes: int, shards: int) -> pa.Table:
     """Place the rows of one shard. Passes and shards number their sequences in turn, so no id occurs twice."""
-    lengths = rows["piece"].combine_chunks().field("length").to_numpy()
+    rows = rows.sort_by([("length", "ascending"), ("serial", "ascending")])
+    lengths = rows["length"].to_numpy()
     bins = complete_bins(lengths.tolist(), capacity, steps, _current_bins(rows, lengths))
     sizes = np.array([len(contents) for contents in bins])
     slots, bin_of_slot, bounds = np.concatenate(bins), owners_of(sizes), offsets_of(sizes)
     positions = offsets_of(slots)
     # Rows of equal length can stand in for each other, so the n-th shortest row takes the n-th shortest slot.
-    row_of_slot = np.argsort(lengths, kind="stable")[np.argsort(np.argsort(slots, kind="stable"))]
+    row_of_slot = np.argsort(np.argsort(slots, kind="stable"))
     return pa.table({
-        "piece": rows["piece"].take(row_of_slot),
+        "serial": rows["serial"].take(row_of_slot),
+        "length": slots,
         "sequence_id": (bin_of_slot * shards + rows["shard"][0].as_py()) * passes + pass_number,
         "offset": positions[:-1] - positions[bounds[bin_of_slot]],
         "filled": np.diff(positions[bounds])[bin_of_slot],
