@@ -42,7 +42,7 @@ CASES = [
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("// Licence: GPLv2+", ["GPL-2.0-or-later"], "copyleft"),
     ("menu | home\nLICENSED UNDER THE APACHE LICENSE, VERSION 2.0\nmore", ["Apache-2.0"], "permissive"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("This file is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("SPDX-License-Identifier: (MIT OR Apache-2.0 OR Zlib)", ["Apache-2.0", "MIT", "Zlib"], "permissive"),
     ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 License.", ["CC-BY-SA-4.0"], "copyleft"),
     ("Released under the MIT License.\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted"),

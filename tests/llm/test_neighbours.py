@@ -30,7 +30,8 @@ def _brute_force(ids: np.ndarray, matrix: np.ndarray, k: int) -> list[tuple]:
 def _recall(found: list[tuple], exact: list[tuple]) -> float:
     """The share of the exact neighbours that were found with the very same score."""
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
-    return len({(query, *rest) for query, _, *rest in found} & {(query, *rest) for query, _, *rest in exact}) / len(exact)
+    found_pairs, exact_pairs = ({(query, *rest) for query, _, *rest in rows} for rows in (found, exact))
+    return len(found_pairs & exact_pairs) / len(exact)
 
 
 def test_the_fast_transform_equals_the_hadamard_matrix():

@@ -7,6 +7,7 @@ searched exhaustively, and every query then probes as many buckets as that sampl
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,9 @@ BUCKET_ROWS = 256
 # A cell is planned to hold this many vector components, and is cut into tiles beyond twice that.
 CELL_NUMBERS = 1 << 19
 
+_PROBES_AT_ONCE = 1 << 20
+_TILES_PER_SENDER = 256
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -127,6 +131,9 @@ class _Search:
     def exhaustive(self, queries: DataFrame) -> DataFrame:
         """(query_id, nearest) as if all vectors lay in one bucket."""
         only = F.pmod("id", 1)
+        # Every query is copied to every tile, which even for a few queries may be too much for one task.
+        senders = 1 + self.n_stored // self.reranker.tile_rows // _TILES_PER_SENDER
+        queries = queries.repartition(senders, "id") if senders > 1 else queries
         return self.reranker.nearest(
             queries.withColumns({"cell": only, "buckets": F.array(only)}),
             self.stored.withColumns({"cell": only, "bucket": only}),
@@ -177,7 +184,12 @@ class _Index:
             per_cell = list_array(buckets.ravel()[order], owners_of(counts), len(firsts))
             return list_array(struct_array(cell=cells[order][firsts], buckets=per_cell), query[firsts], len(queries))
 
-        return F.arrow_udf(plan, "array<struct<cell: bigint, buckets: array<bigint>>>")("embedding")
+        def plan_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            step = max(1, _PROBES_AT_ONCE // (self.hashes.tables * probes))
+            for batch in batches:
+                yield from (plan(batch[start : start + step]) for start in range(0, len(batch), step))
+
+        return F.arrow_udf(plan_in_slices, "array<struct<cell: bigint, buckets: array<bigint>>>")("embedding")
 
 
 def _calibrate(search: _Search, index: _Index, recall: float) -> int:

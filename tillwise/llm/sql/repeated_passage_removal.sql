@@ -9,10 +9,13 @@ WITH texts AS (
     SELECT doc_id, first_word
     FROM windows
     QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, first_word) > 1
+), removed AS (
+    SELECT doc_id, unnest(range(first_word, first_word + 20)) AS word_no
+    FROM repeats
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY word_no) AS kept_text
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS word_no FROM texts)
-    ANTI JOIN (SELECT doc_id, unnest(range(first_word, first_word + 20)) AS word_no FROM repeats) USING (doc_id, word_no)
+    ANTI JOIN removed USING (doc_id, word_no)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
