@@ -7,6 +7,7 @@
 
 Places travel as packed records, one row per sender and receiver. A sender settles its own repeats first and passes
 on one record per key, so a passage in a third of all documents loads no receiver more than any other passage.
+What a task sends depends on the content of its shard and not on its order, so a lost task can be repeated.
 """
 
 import math
@@ -71,11 +72,11 @@ def deduplicate_substrings(
     texts = rows.withColumn("shard", F.pmod(F.col("rank").bitwiseXOR(F.col("checksum")), search.shards))
 
     def answered(sent: DataFrame, rule: Rule):
-        """Each shard of the texts beside the places in it that the rule picks. Both uses share one text shuffle."""
+        """Each shard of the texts beside the places in it that the rule picks. All uses share one text shuffle."""
         replies = sent.groupBy("shard").applyInArrow(lambda packed: search.reply(packed, rule), _PACKED)
         return texts.groupBy("shard").cogroup(replies.groupBy("shard"))
 
-    candidates = answered(rows.mapInArrow(search.send_anchors, _PACKED), _is_shared)
+    candidates = answered(texts.groupBy("shard").applyInArrow(lambda shard: search.send_anchors(shard), _PACKED), _is_shared)
     windows = candidates.applyInArrow(lambda shard, places: search.send_windows(shard, places), _PACKED)
     return answered(windows, _is_later).applyInArrow(lambda shard, places: search.remove(shard, places), _RESULT)
 
@@ -138,20 +139,19 @@ class _Slice:
         return records
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[_Slice]:
-    return (_Slice(batch[rows]) for rows in text_slices(batch["text"]))
+def _slices(shard: pa.Table) -> Iterator[_Slice]:
+    return (_Slice(batch[rows]) for batch in shard.to_batches() for rows in text_slices(batch["text"]))
 
 
 def _located(shard: pa.Table, packed: pa.Table) -> Iterator[tuple[_Slice, np.ndarray, np.ndarray]]:
     """Each slice of a shard, with the first word and the number of windows of each stretch that was sent to it."""
     places = _stretches(_unpack(packed))
     documents = _document_keys(places["rank"], places["checksum"])
-    for batch in shard.to_batches():
-        for part in _slices(batch):
-            wanted = _document_keys(part.ranks, part.checksums)
-            first, end = np.searchsorted(documents, wanted), np.searchsorted(documents, wanted, "right")
-            own = places.take(ranges(first, end - first))
-            yield part, np.repeat(part.words.offsets[:-1], end - first) + own["start"], own["count"]
+    for part in _slices(shard):
+        wanted = _document_keys(part.ranks, part.checksums)
+        first, end = np.searchsorted(documents, wanted), np.searchsorted(documents, wanted, "right")
+        own = places.take(ranges(first, end - first))
+        yield part, np.repeat(part.words.offsets[:-1], end - first) + own["start"], own["count"]
 
 
 @dataclass(frozen=True)
@@ -162,14 +162,12 @@ class _Search:
     shards: int
     result_schema: pa.Schema
 
-    def send_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], 2 * SHARD_BYTES):
-                records = np.concatenate([
-                    part.records(*anchors(part.words.hashes(), part.words.window_starts(self.width), self.width))
-                    for part in _slices(batch[rows])
-                ])
-                yield from self._send(records, records["key"], _is_shared).to_batches()
+    def send_anchors(self, shard: pa.Table) -> pa.Table:
+        records = np.concatenate([
+            part.records(*anchors(part.words.hashes(), part.words.window_starts(self.width), self.width))
+            for part in _slices(shard)
+        ])
+        return self._send(records, records["key"], _is_shared)
 
     def send_windows(self, shard: pa.Table, candidates: pa.Table) -> pa.Table:
         """A second, independent hash picks the receiver, so a key need only be unique within one shard."""
