@@ -78,9 +78,10 @@ def test_matches_agree_with_brute_force_whatever_the_blocks(spark, benchmark, bl
     assert sorted(rows, key=repr) == sorted(((doc_id, *_findings(text)) for doc_id, text in DOCUMENTS), key=repr)
 
 
-def test_only_quoting_documents_are_removed(spark, benchmark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
+def test_only_quoting_documents_are_removed(spark, benchmark, block_bytes):
     docs = documents(spark, DOCUMENTS)
-    kept = decontaminate(docs, benchmark)
+    kept = decontaminate(docs, benchmark, block_bytes=block_bytes)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [row for row in DOCUMENTS if not _findings(row[1])[1]])
 
@@ -90,6 +91,7 @@ def test_empty_tables(spark, benchmark):
     assert decontaminate(documents(spark, DOCUMENTS), benchmark.limit(0)).count() == len(DOCUMENTS)
 
 
-def test_the_corpus_is_not_shuffled(spark, generated_folder, benchmark):
+@pytest.mark.parametrize("operator", [find_contamination, decontaminate])
+def test_the_corpus_is_not_shuffled(spark, generated_folder, benchmark, operator):
     docs = spark.read.parquet(f"{generated_folder}/documents.parquet")
-    assert "Exchange" not in physical_plan(find_contamination(docs, benchmark))
+    assert "Exchange" not in physical_plan(operator(docs, benchmark))

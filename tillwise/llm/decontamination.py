@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import covered, list_array, owners_of, portions, ranges, run_starts, struct_array
@@ -47,13 +47,14 @@ def find_contamination(
     A null or wordless text neither matches nor is matched. Repeated items count once, and an item with a null
     id matches like any other. Other columns are ignored.
     """
-    first, *later = _scans(docs, benchmark, min_words, block_bytes)
+    first, *later = _searches(benchmark, min_words, block_bytes)
     if not later:
-        return first.drop("digest")
+        return _scan(docs, first).drop("digest")
     lists = ("hit_words", "matches")
-    further = _quoting(later).groupBy("digest").agg(*[F.collect_set(name).alias(f"more_{name}") for name in lists])
+    further = _quoting(docs, later).groupBy("digest")
+    further = further.agg(*[F.collect_set(name).alias(f"more_{name}") for name in lists])
     merged = [F.array_union(name, F.coalesce(F.flatten(f"more_{name}"), name)) for name in lists]
-    return first.join(further, "digest", "left").select(
+    return _scan(docs, first).join(further, "digest", "left").select(
         "doc_id", "n_words", *[F.array_sort(column).alias(name) for name, column in zip(lists, merged)]
     )
 
@@ -62,30 +63,38 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    quoting = _quoting(_scans(docs, benchmark, min_words, block_bytes))
-    affected = broadcast_if_small(quoting.select("digest").distinct())
-    return docs.join(affected, F.md5(whole_text()) == affected["digest"], "left_anti")
+    first, *later = _searches(benchmark, min_words, block_bytes)
+    kept = docs.where(F.size(first["matches"]) == 0)
+    if not later:
+        return kept
+    affected = broadcast_if_small(_quoting(docs, later).select("digest").distinct())
+    return kept.join(affected, F.md5(whole_text()) == affected["digest"], "left_anti")
+
+
+def _scan(docs: DataFrame, search: Column) -> DataFrame:
+    """The findings of one search, with a digest of the text that identifies them across searches."""
+    found = docs.select("doc_id", F.md5(whole_text()).alias("digest"), search.alias("found"))
+    return found.select("doc_id", "digest", "found.*")
 
 
-def _quoting(scans: list[DataFrame]) -> DataFrame:
-    """The rows of the scans that have a match. As a plain filter, this would make Spark search them twice."""
-    rows = reduce(DataFrame.union, scans)
+def _quoting(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """The rows of each scan that have a match. As a plain filter, this would make Spark search them twice."""
+    rows = reduce(DataFrame.union, [_scan(docs, search) for search in searches])
     return rows.select(F.inline(F.when(F.size("matches") > 0, F.array(F.struct(*rows.columns)))))
 
 
-def _scans(docs: DataFrame, benchmark: DataFrame, min_words: int, block_bytes: int) -> list[DataFrame]:
-    """The findings for each block of the benchmark, with a digest of the text that identifies them across blocks."""
+def _searches(benchmark: DataFrame, min_words: int, block_bytes: int) -> list[Column]:
+    """For each block of the benchmark, a column with what the column `text` quotes of it."""
     if min_words < 1:
         raise ValueError("a match needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text")).distinct()
     size = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()[0]
-    blocks, scans = max(1, math.ceil(size / block_bytes)), []
+    blocks, searches = max(1, math.ceil(size / block_bytes)), []
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).toArrow()
         search = _TestSuffixes(block.sort_by([("item_id", "ascending"), ("text", "ascending")]), min_words).search
-        found = from_text(search, _FINDINGS, max_bytes=SHARD_BYTES).alias("found")
-        scans.append(docs.select("doc_id", F.md5(whole_text()).alias("digest"), found))
-    return [scan.select("doc_id", "digest", "found.*") for scan in scans]
+        searches.append(from_text(search, _FINDINGS, max_bytes=SHARD_BYTES))
+    return searches
 
 
 class _Tokens:
