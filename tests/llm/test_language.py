@@ -98,6 +98,7 @@ def test_the_filter_rejects_only_what_has_no_known_language(spark, model):
 def test_without_labels_every_text_is_undetermined(spark, model):
     ignorant = LanguageModel.fit(_labelled(spark, []))
     assert_rows(identify_languages(documents(spark, [(1, "bake")]), ignorant), [(1, "und", 0.0, [])])
+    assert_rows(keep_identified(documents(spark, [(1, "bake"), (2, "42")]), ignorant).select("doc_id"), [(1,)])
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 

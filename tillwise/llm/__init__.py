@@ -1,4 +1,7 @@
-"""Preparing a text corpus for language-model training: labelling, deduplication, decontamination and packing."""
+"""Preparing a text corpus for language-model training: labelling, deduplication, decontamination and packing.
+
+Documents are rows with an integer `doc_id` and a `text`.
+"""
 
 import sys
 

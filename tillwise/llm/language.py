@@ -224,5 +224,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
     """The rows, with all their columns, whose language scores at least `min_score`.
 
     That rejects texts without letters, texts in scripts that were not learned and texts with no main language.
+    A model that has learned no language can judge only the first of these.
     """
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     return docs.where(model.verdict()["score"] >= min_score)
