@@ -6,8 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, defined_frame, export_csv, read_frame, rows_of, to_frame, write_tables
+from tests.support import (
+    assert_rows,
+    defined_frame,
+    export_csv,
+    read_frame,
+    rows_of,
+    session_settings,
+    to_frame,
+    write_tables,
+)
 from tillwise.plans.households import jobs, segments
+from tillwise.sources.tables import MULTILINE_SETTING
 
 PLANE = ["pc1", "pc2"]
 
@@ -17,7 +27,9 @@ def published(spark, odd_folder, tmp_path_factory):
     """The output folder of a segmentation from a tab-separated export."""
     exports = export_csv(spark, odd_folder, tmp_path_factory.mktemp("input"), ["households"], extension="tsv")
     output = tmp_path_factory.mktemp("output")
-    jobs.household_segments(spark, exports, str(output))
+    # One of the odd enrolment dates ends in a line break.
+    with session_settings(spark, {MULTILINE_SETTING: "households"}):
+        jobs.household_segments(spark, exports, str(output))
     return output
 
 

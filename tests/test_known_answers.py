@@ -195,7 +195,8 @@ def test_order_features(spark, tmp_path):
     lines = [(key, f"{key},Men,Wear,Tops,Tees,{colour},Fall,2018,Daily,Tee") for key, colour in colours.items()]
     tables = {"shop_transactions": bookings, "shop_catalog_lines": _rows("line_no raw_line", *lines)}
     root = math.sqrt(2)
-    regular = (2, 400, 200.0, 100 * root, 8, 4.0, 2 * root, 10, 5.0, 5 * root, 8, 4.0, 4 * root, 0.5, 1, 1, 9, "Cash", 2)
+    spreads = (400, 200.0, 100 * root, 8, 4.0, 2 * root, 10, 5.0, 5 * root, 8, 4.0, 4 * root)
+    regular = (2, *spreads, 0.5, 1, 1, 9, "Cash", 2)
     single = (1, 50, 50.0, None, 0, None, None, 0, 0.0, None, 0, 0.0, None, None, 0, 1, 0, None, 0)
     found = churn.churn_order_features(spark, write_tables(tmp_path, tables))
     assert_rows(found, [(JANUARY, 1, *regular), (JANUARY, 2, *single)])
