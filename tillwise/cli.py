@@ -66,9 +66,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job, publish its result if an output folder is given, and print the first rows."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of the jobs, publish its result if an output folder is given, and print the first rows."""
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
