@@ -9,7 +9,8 @@ import pytest
 import corpus_pipeline
 import tillwise
 from tests.llm.corpus import odd_documents, prose, with_clashes
-from tests.support import assert_matches_sql, to_frame
+from tests.support import assert_matches_sql, read_frame, to_frame
+from tillwise import cli
 from tillwise.llm import jobs
 from tillwise.sources.workspace import small_table
 
@@ -60,6 +61,12 @@ def test_the_pipeline_runs_on_empty_and_odd_tables(spark, tmp_path, rows):
     assert pieces.isEmpty() == (not rows)
 
 
+def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path):
+    folder = _write(spark, tmp_path, [(1, "menu\nfirst"), (2, "menu\nsecond\nMenu")], [])
+    cli.main(["shared_line_removal", folder, "--output-folder", f"{folder}/out", "--min-documents", "2"], jobs.JOBS)
+    assert sorted(read_frame(tmp_path / "out", "shared_line_removal").n_dropped) == [1, 2]
+
+
 def test_nothing_else_in_the_library_imports_this_package():
     package = Path(tillwise.__file__).parent
     others = [file for file in package.rglob("*.py") if package / "llm" not in file.parents]

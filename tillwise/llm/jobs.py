@@ -7,15 +7,15 @@ The folder holds Parquet tables: `documents` (doc_id, text, lang), `labels` (doc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.decontamination import find_contamination
+from tillwise.llm.decontamination import MIN_WORDS, find_contamination
 from tillwise.llm.language import LanguageModel, identify_languages
 from tillwise.llm.licenses import scan_licenses
-from tillwise.llm.line_dedup import LineIndex, deduplicate_lines
-from tillwise.llm.near_duplicates import near_duplicate_classes
-from tillwise.llm.neighbours import nearest_neighbours
+from tillwise.llm.line_dedup import MIN_DOCUMENTS, LineIndex, deduplicate_lines
+from tillwise.llm.near_duplicates import Similarity, near_duplicate_classes
+from tillwise.llm.neighbours import NEIGHBOURS, RECALL, nearest_neighbours
 from tillwise.llm.packing import pack_pieces
 from tillwise.llm.quality import score_quality
-from tillwise.llm.substring_dedup import deduplicate_substrings
+from tillwise.llm.substring_dedup import WINDOW_WORDS, deduplicate_substrings
 from tillwise.llm.tokens import token_pieces
 from tillwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from tillwise.llm.training import binary_labels, is_held_out
@@ -30,11 +30,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many of its words lie in ten-word benchmark passages, and from which items."""
+def benchmark_contamination(spark: SparkSession, folder: str, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document, how many of its words lie in benchmark passages, and from which items."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
     items = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
-    return find_contamination(docs, benchmark).select(
+    return find_contamination(docs, benchmark, min_words).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),
@@ -75,42 +75,42 @@ def _with_decision(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, folder: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """How likely each document is to be of good quality. The labels of held-out documents are not learned from."""
     docs = read_corpus_table(spark, folder, "documents")
-    return _with_decision(score_quality(docs, _training_labels(spark, folder, "quality")), QUALITY_THRESHOLD)
+    return _with_decision(score_quality(docs, _training_labels(spark, folder, "quality")), threshold)
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
     """How likely each document is to be toxic. The labels of held-out documents are not learned from."""
     docs = read_corpus_table(spark, folder, "documents")
     model = fit_toxicity_model(docs, _training_labels(spark, folder, "toxic"))
-    return _with_decision(score_toxicity(docs, model), TOXICITY_THRESHOLD)
+    return _with_decision(score_toxicity(docs, model), threshold)
 
 
-def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_classes(spark: SparkSession, folder: str, threshold: float = Similarity.threshold) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one of them to keep."""
-    classes = near_duplicate_classes(read_corpus_table(spark, folder, "documents"))
+    classes = near_duplicate_classes(read_corpus_table(spark, folder, "documents"), Similarity(threshold))
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("keep"))
 
 
-def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many lines go because ten or more documents have them, and a digest of what stays."""
+def shared_line_removal(spark: SparkSession, folder: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Per document, how many lines go because too many documents have them, and a digest of what stays."""
     docs = read_corpus_table(spark, folder, "documents")
-    cleaned = deduplicate_lines(docs, LineIndex.of(docs))
+    cleaned = deduplicate_lines(docs, LineIndex.of(docs, min_documents))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many words go because they repeat twenty earlier ones, and a digest of what stays."""
-    cleaned = deduplicate_substrings(read_corpus_table(spark, folder, "documents"))
+def repeated_passage_removal(spark: SparkSession, folder: str, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Per document, how many words go because they repeat an earlier passage, and a digest of what stays."""
+    cleaned = deduplicate_substrings(read_corpus_table(spark, folder, "documents"), window_words)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 nearest of all embeddings, by inner product, for each embedding whose id is divisible by 20."""
+def embedding_neighbours(spark: SparkSession, folder: str, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
+    """The `k` nearest of all embeddings, by inner product, for each embedding whose id is divisible by 20."""
     vectors = read_corpus_table(spark, folder, "embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k, recall)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +118,20 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     scanned = scan_licenses(read_corpus_table(spark, folder, "documents"))
     lists = [F.array_join(name, ",").alias(name) for name in ("licenses", "sentence_ids")]
     return scanned.select("doc_id", F.size("licenses").alias("n_licenses"), *lists, "category")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        quality_scores,
+        toxicity_scores,
+        document_licenses,
+        shared_line_removal,
+        duplicate_classes,
+        repeated_passage_removal,
+        benchmark_contamination,
+        embedding_neighbours,
+        sequence_packing,
+    )
+}

@@ -23,7 +23,7 @@ from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources.workspace import materialize
 
 MIN_DOCUMENTS = 10
-SHARD_LINES = 1 << 20
+SHARD_LINES = 1 << 18
 MAX_BROADCAST_LINES = 1 << 22
 PROBES_PER_TASK = 1 << 20
 

@@ -154,28 +154,49 @@ class QuadraticDiscriminant:
         return F.arrow_udf(score, "double")(features)
 
 
-def score_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = POOLING, sphering: float = SPHERING
-) -> DataFrame:
-    """doc_id and `score`, the probability of label 1, for `docs` (doc_id, text), whose texts are read once.
-
-    `labels` comes from `binary_labels` and may cover any part of the documents. Every input row is scored and,
-    if labelled, learned from: also a repeated one. A null or empty text scores 0. Other columns are ignored.
-    """
-    size = F.octet_length(whole_text()).alias("size")
-    described = _stabilised(materialize(docs.select("doc_id", size, document_statistics().alias("features"))))
-    model = QuadraticDiscriminant.fit(described.join(labels, "doc_id"), len(STATISTICS), pooling, sphering)
-    score = F.when(F.col("size") > 0, model.probability("features")).otherwise(0.0)
-    return described.select("doc_id", score.alias("score"))
+def describe(docs: DataFrame) -> DataFrame:
+    """doc_id, `size` in bytes and the `document_statistics` as `features`, for every row of `docs` (doc_id, text)."""
+    return docs.select("doc_id", F.octet_length(whole_text()).alias("size"), document_statistics().alias("features"))
 
 
-def _stabilised(described: DataFrame) -> DataFrame:
-    """Pull the statistics of short texts towards the corpus mean, so that they vary no more than those of long ones.
+def _stabilised(described: DataFrame, centre: list[float]) -> DataFrame:
+    """Pull the statistics of short texts towards the centre, so that they vary no more than those of long ones.
 
     Otherwise a text would count as junk, the class with the wider spread, merely for being short.
     """
-    means = F.array(*[F.zeroifnull(F.avg(F.col("features")[at])) for at in range(len(STATISTICS))])
-    centre = F.lit(described.agg(means).first()[0])
     trust = F.sqrt(F.col("size") / (F.col("size") + _NOISY_BYTES))
-    pulled = F.zip_with("features", centre, lambda own, mean: mean + (own - mean) * trust)
+    pulled = F.zip_with("features", F.lit(centre), lambda own, mean: mean + (own - mean) * trust)
     return described.withColumn("features", pulled)
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The mean statistics of a corpus, and the discriminant of its labelled documents."""
+
+    centre: list[float]
+    discriminant: QuadraticDiscriminant
+
+    @classmethod
+    def fit(
+        cls, described: DataFrame, labels: DataFrame, pooling: float = POOLING, sphering: float = SPHERING
+    ) -> "QualityModel":
+        """Learn from rows of `describe`, and from `binary_labels` for any part of them."""
+        means = F.array(*[F.zeroifnull(F.avg(F.col("features")[at])) for at in range(len(STATISTICS))])
+        centre = described.agg(means).first()[0]
+        examples = _stabilised(described.join(labels, "doc_id"), centre)
+        return cls(centre, QuadraticDiscriminant.fit(examples, len(STATISTICS), pooling, sphering))
+
+    def score(self, described: DataFrame) -> DataFrame:
+        """doc_id and `score`, the probability of label 1, for rows of `describe`. An empty text scores 0."""
+        score = F.when(F.col("size") > 0, self.discriminant.probability("features")).otherwise(0.0)
+        return _stabilised(described, self.centre).select("doc_id", score.alias("score"))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit a `QualityModel` on `docs` (doc_id, text) and score them all, reading their texts once.
+
+    Every input row is scored and, if labelled, learned from: also a repeated one. A row without id is only scored.
+    A null or empty text scores 0. Other columns are ignored.
+    """
+    described = materialize(describe(docs))
+    return QualityModel.fit(described, labels).score(described)
