@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import GOLDEN, list_array, offsets_of, owners_of, ranges, runs, struct_array
+from tillwise.llm.arrays import GOLDEN, list_array, offsets_of, owners_of, portions, ranges, runs, struct_array
 from tillwise.llm.batches import from_text, text_slices, whole_text
 from tillwise.llm.scripts import NO_LETTER, SCRIPTS, script_table
 from tillwise.llm.training import lot
@@ -33,7 +33,8 @@ _SCRIPT_SHARE = 0.01
 # No single word counts for more than this against a candidate, so it cannot pay for a switch alone.
 _WORD_EVIDENCE = 6.0
 _RULED_OUT = -1000.0
-_SCORES_PER_SLICE = 8 << 20
+# Letters times languages: in a slice of texts, and in the part of it whose n-grams are looked up together.
+_SCORES_PER_SLICE, _SCORES_AT_ONCE = 8 << 20, 1 << 17
 
 _VERDICT = "struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>>"
 
@@ -52,21 +53,22 @@ class _Letters:
         self.starts, self.lengths = firsts[is_word], lengths[is_word]
         self.counts = np.diff(np.searchsorted(self.starts, self.text_starts))
 
-    def ngram_buckets(self) -> Iterator[np.ndarray]:
-        """For each order, the bucket of the n-gram at each letter, or bucket 0 where there is none.
 
-        A longer n-gram starts one character earlier, and may have a word boundary at either end but not inside.
-        """
-        size = len(self.points)
-        padded = np.concatenate([np.zeros(1, np.uint32), self.points, np.zeros(_ORDERS, np.uint32)])
-        inside = self.points != 0
-        yield (self.points * GOLDEN >> (64 - _BUCKET_BITS)).view(np.int64)
-        hashes = (padded[:size] + GOLDEN) * GOLDEN
-        for last in range(1, _ORDERS):
-            hashes += padded[last : last + size]
-            hashes *= GOLDEN
-            yield (hashes >> (64 - _BUCKET_BITS)).view(np.int64) * inside
-            inside &= padded[last : last + size] != 0
+def _ngram_buckets(points: np.ndarray) -> Iterator[np.ndarray]:
+    """For each order, the bucket of the n-gram at each letter, or bucket 0 where there is none.
+
+    A longer n-gram starts one character earlier, and may have a word boundary at either end but not inside.
+    """
+    size = len(points)
+    padded = np.concatenate([np.zeros(1, np.uint32), points, np.zeros(_ORDERS, np.uint32)])
+    inside = points != 0
+    yield (points * GOLDEN >> (64 - _BUCKET_BITS)).view(np.int64)
+    hashes = (padded[:size] + GOLDEN) * GOLDEN
+    for last in range(1, _ORDERS):
+        hashes += padded[last : last + size]
+        hashes *= GOLDEN
+        yield (hashes >> (64 - _BUCKET_BITS)).view(np.int64) * inside
+        inside &= padded[last : last + size] != 0
 
 
 def best_paths(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -155,10 +157,13 @@ class LanguageModel:
 
     def _word_scores(self, letters: _Letters) -> np.ndarray:
         scores = np.zeros((len(letters.starts), len(self.languages)), np.float32)
-        if len(scores):
-            per_letter = sum(self.log_probabilities.take(buckets, axis=0) for buckets in letters.ngram_buckets())
+        bounds = np.append(letters.starts, len(letters.points))
+        for words in portions(np.diff(bounds), _SCORES_AT_ONCE // len(self.languages)):
+            before, end = bounds[words.start] - 1, bounds[words.stop]
+            orders = _ngram_buckets(letters.points[before : end + _ORDERS])
+            per_letter = sum(self.log_probabilities.take(buckets[: end - before], axis=0) for buckets in orders)
             # Each letter is in n-grams of every order, so their sum overstates the evidence by that factor.
-            scores = np.add.reduceat(per_letter, letters.starts) / _ORDERS
+            scores[words] = np.add.reduceat(per_letter, bounds[words] - before) / _ORDERS
         candidates = self.written_in | ~self.written_in.any(axis=1, keepdims=True)
         possible = candidates[letters.scripts[letters.starts]]
         scores -= np.where(possible, scores, -np.inf).max(axis=1, keepdims=True)
@@ -205,7 +210,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for rows in text_slices(texts):
                 letters = _Letters(texts[rows], scripts)
                 per_script += np.bincount(letters.scripts, minlength=len(per_script))
-                for buckets in letters.ngram_buckets():
+                for buckets in _ngram_buckets(letters.points):
                     per_bucket += np.bincount(buckets, minlength=len(per_bucket))
             per_script[NO_LETTER] = per_bucket[0] = 0
             counts = np.concatenate([per_script, per_bucket])
