@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
-from tests.support import to_frame
+from tests.support import assert_rows, to_frame
 from tillwise.llm import bin_completion
 from tillwise.llm.bin_completion import best_fit, complete_bins, lower_bound
 from tillwise.llm.packing import assemble_sequences, pack_pieces
@@ -107,6 +107,10 @@ def test_repeated_pieces_and_their_columns_are_all_kept(spark):
     assert set(placed.shard) == {"shard"} and set(placed.piece) == {"piece"}
 
 
+def test_texts_that_are_all_empty_have_one_token_each(spark):
+    assert_rows(token_pieces(documents(spark, [(1, None), (1, "")])), [(1, 0, 0, 1, bytes(4))] * 2)
+
+
 def test_an_empty_table_packs_into_nothing(spark):
     assert assemble_sequences(pack_pieces(token_pieces(documents(spark, [])))).isEmpty()
 

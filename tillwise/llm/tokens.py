@@ -79,14 +79,19 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     return pa.record_batch({**columns, "token_ids": binary_array(ids, offsets_of(lengths))})
 
 
-def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Places where byte-level tokenizers always split: before the space that leads a word, and after a word."""
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of the texts, and each text's offset among them.
+
+    They end where byte-level tokenizers always split: before the space that leads a word, and after a word.
+    """
+    data, text_offsets = binary_parts(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = (data[:-1] == ord(" ")) & in_class(data[1:], _BEGINS_NO_SPACE)
     cut[text_offsets - 1] = False
     cut[1:-1] |= in_class(data[:-1], _LETTER_OR_DIGIT) & in_class(data[1:], _OTHER_ASCII)
     cut[text_offsets] = True
-    return np.flatnonzero(cut)
+    cuts = np.flatnonzero(cut)
+    return binary_array(data, cuts).cast(pa.binary()), np.searchsorted(cuts, text_offsets)
 
 
 class _ChunkEncoder:
@@ -104,16 +109,16 @@ class _ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one slice of the texts after another: its rows, their ids, and each text's offset among the ids."""
-        data, text_offsets = binary_parts(texts)
-        cuts = _chunk_offsets(data, text_offsets)
-        first_chunks = np.searchsorted(cuts, text_offsets)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        ids, id_offsets = self._encode_distinct(chunks.dictionary)
-        for rows in text_slices(texts):
-            bounds = first_chunks[rows.start : rows.stop + 1]
-            used = chunks.indices[bounds[0] : bounds[-1]].to_numpy()
+        slices = text_slices(texts)
+        chunks, chunk_offsets = zip(*[_chunks(texts[rows]) for rows in slices])
+        chunks = pa.chunked_array(chunks).dictionary_encode()
+        # Arrow would otherwise keep the memory of its hash table while the tokenizer works.
+        pa.default_memory_pool().release_unused()
+        ids, id_offsets = self._encode_distinct(chunks[:1].combine_chunks().dictionary)
+        for rows, offsets in zip(slices, chunk_offsets):
+            used, chunks = chunks[: offsets[-1]].combine_chunks().indices.to_numpy(), chunks[offsets[-1] :]
             counts = id_offsets[used + 1] - id_offsets[used]
-            yield rows, ids[ranges(id_offsets[used], counts)], offsets_of(counts)[bounds - bounds[0]]
+            yield rows, ids[ranges(id_offsets[used], counts)], offsets_of(counts)[offsets]
 
     def _encode_distinct(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _, byte_offsets = binary_parts(chunks)
