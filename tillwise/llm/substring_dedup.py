@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import (
@@ -43,9 +43,11 @@ SHARD_BYTES = 8 << 20
 _RECORD = np.dtype(
     [("key", "<u8"), ("start", "<i4"), ("count", "<i4"), ("settled", "?"), ("rank", "<i8"), ("checksum", "<u4")]
 )
-_PACKED = "shard bigint, records binary"
+_PACKED = "shard int, records binary"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string"
 _BYTES_PER_ROW = 64
+# A task takes one shard, or several in turn if there are more than this many.
+_MAX_TASKS = 100_000
 
 Rule = Callable[[np.ndarray], np.ndarray]
 
@@ -69,14 +71,17 @@ def deduplicate_substrings(
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
     search = _Search(window_words, math.ceil(size / shard_bytes), arrow_schema(_RESULT))
     rows = rows.withColumns({"rank": F.coalesce("doc_id", F.lit(2**63 - 1)), "checksum": F.crc32("text")})
-    texts = rows.withColumn("shard", F.pmod(F.col("rank").bitwiseXOR(F.col("checksum")), search.shards))
+    texts = rows.withColumn("shard", F.pmod(F.col("rank").bitwiseXOR(F.col("checksum")), search.shards).cast("int"))
+
+    def by_shard(table: DataFrame) -> GroupedData:
+        return table.repartitionById(min(search.shards, _MAX_TASKS), "shard").groupBy("shard")
 
     def answered(sent: DataFrame, rule: Rule):
         """Each shard of the texts beside the places in it that the rule picks. All uses share one text shuffle."""
-        replies = sent.groupBy("shard").applyInArrow(lambda packed: search.reply(packed, rule), _PACKED)
-        return texts.groupBy("shard").cogroup(replies.groupBy("shard"))
+        replies = by_shard(sent).applyInArrow(lambda packed: search.reply(packed, rule), _PACKED)
+        return by_shard(texts).cogroup(by_shard(replies))
 
-    candidates = answered(texts.groupBy("shard").applyInArrow(lambda shard: search.send_anchors(shard), _PACKED), _is_shared)
+    candidates = answered(by_shard(texts).applyInArrow(lambda shard: search.send_anchors(shard), _PACKED), _is_shared)
     windows = candidates.applyInArrow(lambda shard, places: search.send_windows(shard, places), _PACKED)
     return answered(windows, _is_later).applyInArrow(lambda shard, places: search.remove(shard, places), _RESULT)
 
@@ -118,7 +123,7 @@ def _pack(records: np.ndarray, shards: np.ndarray) -> pa.Table:
     order = np.argsort(shards, kind="stable")
     firsts, counts = runs(shards[order])
     packed = binary_array(records.take(order), offsets_of(counts)).cast(pa.binary())
-    return pa.table({"shard": shards[order[firsts]], "records": packed})
+    return pa.table({"shard": shards[order[firsts]].astype(np.int32), "records": packed})
 
 
 def _unpack(packed: pa.Table) -> np.ndarray:
