@@ -48,6 +48,8 @@ _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct
 _BYTES_PER_ROW = 64
 # A task takes one shard, or several in turn if there are more than this many.
 _MAX_TASKS = 100_000
+# One step of the MINSTD generator spreads ids over the shards, and is the same in Spark and in NumPy.
+_MODULUS, _MULTIPLIER = 2**31 - 1, 48_271
 
 Rule = Callable[[np.ndarray], np.ndarray]
 
@@ -68,10 +70,14 @@ def deduplicate_substrings(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
-    search = _Search(window_words, math.ceil(size / shard_bytes), arrow_schema(_RESULT))
-    rows = rows.withColumns({"rank": F.coalesce("doc_id", F.lit(2**63 - 1)), "checksum": F.crc32("text")})
-    texts = rows.withColumn("shard", F.pmod(F.col("rank").bitwiseXOR(F.col("checksum")), search.shards).cast("int"))
+    row_bytes = F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW
+    size, ids_are_unique = docs.agg(F.sum(row_bytes), F.count_distinct("doc_id") == F.count("*")).first()
+    search = _Search(window_words, math.ceil((size or 1) / shard_bytes), arrow_schema(_RESULT))
+    # The checksum only tells apart texts under one id. Where there are none, a constant compresses to nothing.
+    checksum = F.lit(0).cast("long") if ids_are_unique else F.crc32("text")
+    rows = rows.withColumns({"rank": F.coalesce("doc_id", F.lit(2**63 - 1)), "checksum": checksum})
+    scrambled = F.pmod(F.col("rank").bitwiseXOR(F.col("checksum")), _MODULUS) * _MULTIPLIER % _MODULUS
+    texts = rows.withColumn("shard", (scrambled % search.shards).cast("int"))
 
     def by_shard(table: DataFrame) -> GroupedData:
         return table.repartitionById(min(search.shards, _MAX_TASKS), "shard").groupBy("shard")
@@ -196,7 +202,8 @@ class _Search:
         return _pack(np.append(records[asking], passing), shards)
 
     def _home(self, records: np.ndarray) -> np.ndarray:
-        return (records["rank"] ^ records["checksum"]) % self.shards
+        """The shard that holds each record's document."""
+        return (records["rank"] ^ records["checksum"]) % _MODULUS * _MULTIPLIER % _MODULUS % self.shards
 
     def reply(self, packed: pa.Table, rule: Rule) -> pa.Table:
         records = _unpack(packed)
