@@ -83,7 +83,7 @@ def near_duplicate_classes(
     same = [F.first(name).alias(name) for name in ("load", "bands")]
     nodes = materialize(sketches.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("node"), *same))
 
-    classes = _Verifier(similarity, block_shingles).classes(nodes, rows)
+    classes = _verified_classes(nodes, rows, similarity, block_shingles)
     named = nodes.join(classes, "node", "left").select(*_FINGERPRINT, F.coalesce("component", "node").alias("class_id"))
     members = sketches.join(named, list(_FINGERPRINT))
     return members.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows"))
@@ -105,40 +105,53 @@ def drop_near_duplicates(
     return kept.to(docs.schema)
 
 
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """(band, node, first node of the bucket) for the bands that several nodes have."""
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    # Adaptive execution splits a hot bucket only if the other side of the join is not a fresh aggregate.
+    return materialize(banded.join(materialize(buckets.where("size > 1").drop("size")), "band"))
+
+
+def _verified_classes(nodes: DataFrame, rows: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """(node, component) for the `nodes` (node, load, bands) that have a link."""
+    members = _bucket_members(nodes)
+    families = connected_components(members.select("node", F.col("first").alias("other")))
+    candidates = materialize(nodes.join(families, "node").select("node", "load", F.col("component").alias("group")))
+    texts = rows.select(F.col("doc_id").alias("node"), whole_text().alias("text"))
+    texts = materialize(texts.join(broadcast_if_small(families.select("node")), "node", "left_semi").distinct())
+
+    # Few candidates get smaller blocks, so that they still keep the cluster busy.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_load = candidates.agg(F.zeroifnull(F.sum("load"))).first()[0] // tasks
+    block_load = min(max(even_load, block_shingles // 5), block_shingles)
+    return _Verifier(similarity, texts, block_load).classes(candidates, members)
+
+
 @dataclass(frozen=True)
 class _Verifier:
-    """Turns shared bands into verified classes."""
+    """Compares the `texts` (node, text) of candidates in blocks."""
 
     similarity: Similarity
+    texts: DataFrame
     block_load: int
 
-    def classes(self, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-        """(node, component) for the `nodes` (node, load, bands) that have a link."""
-        members = self._bucket_members(nodes)
-        families = connected_components(members.select("node", F.col("first").alias("other")))
-        pending = materialize(nodes.join(families, "node").select("node", "load", F.col("component").alias("group")))
-        texts = rows.select(F.col("doc_id").alias("node"), whole_text().alias("text"))
-        texts = materialize(texts.join(broadcast_if_small(families.select("node")), "node", "left_semi").distinct())
-
+    def classes(self, pending: DataFrame, members: DataFrame) -> DataFrame:
+        """(node, component) for candidates (node, load, group), whose group is their family."""
         placed = self._in_blocks(pending)
-        links = found = self._links(placed, texts)
+        links = found = self._links(placed)
         divided = pending = placed.where("divided").select(pending.columns)
         if divided.isEmpty():
             return connected_components(links)
         # Only a class of two or more has a leader, so each pass at least halves the nodes.
-        while not pending.isEmpty():
+        before = math.inf
+        while 0 < (count := pending.count()) < before:
             placed = self._in_blocks(materialize(pending.join(found.select("other").distinct().toDF("node"), "node")))
-            found = self._links(placed, texts)
-            links, pending = links.union(found), placed.where("divided").select(pending.columns)
+            found = self._links(placed)
+            links, before = links.union(found), count
+            pending = placed.where("divided").select(pending.columns)
         open_pairs = self._open_block_pairs(divided, connected_components(links), members)
-        return connected_components(links.union(self._links(open_pairs, texts)))
-
-    def _bucket_members(self, nodes: DataFrame) -> DataFrame:
-        """(band, node, first node of the bucket) for the bands that several nodes have."""
-        banded = nodes.select("node", F.explode("bands").alias("band"))
-        buckets = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-        # Adaptive execution splits a hot bucket only if the other side of the join is not a fresh aggregate.
-        return materialize(banded.join(materialize(buckets.where("size > 1").drop("size")), "band"))
+        return connected_components(links.union(self._links(open_pairs)))
 
     def _in_blocks(self, nodes: DataFrame) -> DataFrame:
         """Add `block`, and whether the node's `group` is `divided` over several. Small groups share blocks."""
@@ -151,8 +164,8 @@ class _Verifier:
         placed = nodes.join(loads, "group").withColumns({"block": block, "divided": parts > 1})
         return materialize(placed.drop("total"))
 
-    def _links(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
-        blocks = texts.join(broadcast_if_small(placed.select("node", "block")), "node").groupBy("block")
+    def _links(self, placed: DataFrame) -> DataFrame:
+        blocks = self.texts.join(broadcast_if_small(placed.select("node", "block")), "node").groupBy("block")
         link = self.similarity.link
         return materialize(blocks.applyInArrow(lambda block: link(block), "node bigint, other bigint"))
 
