@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -13,11 +13,21 @@ from pyspark.sql.types import DataType, StructType
 from tillwise.llm.arrays import portions
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Some work is per text rather than per byte, so even an empty text takes this much room in a slice.
 _BYTES_PER_TEXT = 1 << 10
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to 4 MB, unless the session has a limit of its own. No result depends on it.
+
+    A batch is buffered several times outside the executor's heap, and texts fill all 64 MB of Spark's default.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
+
 def whole_text(name: str = "text") -> Column:
     """The text as operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

@@ -7,6 +7,7 @@ The folder holds Parquet tables: `documents` (doc_id, text, lang), `labels` (doc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.batches import use_small_batches
 from tillwise.llm.decontamination import MIN_WORDS, find_contamination
 from tillwise.llm.language import LanguageModel, identify_languages
 from tillwise.llm.licenses import scan_licenses
@@ -26,7 +27,8 @@ QUERY_EVERY = 20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named Parquet table, with whatever columns it has."""
+    """The named Parquet table, with whatever columns it has, in a session set up for long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

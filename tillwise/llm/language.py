@@ -5,6 +5,7 @@ it, and its character n-grams score those. The Viterbi algorithm then finds the
 best total score, where each switch costs a penalty, so that a loan word starts no span but a sentence does.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -201,23 +202,23 @@ class LanguageModel:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and language, how many letters each script has, followed by how full each n-gram bucket is."""
-    scripts = script_table()
+    """Per task and language, how many letters each script has, followed by how full each n-gram bucket is."""
+    scripts, counts = script_table(), defaultdict(lambda: np.zeros(len(SCRIPTS) + (1 << _BUCKET_BITS), np.int64))
     for batch in batches:
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            per_script, per_bucket = np.zeros(len(SCRIPTS), np.int64), np.zeros(1 << _BUCKET_BITS, np.int64)
+            per_script, per_bucket = np.split(counts[language], [len(SCRIPTS)])
             for rows in text_slices(texts):
                 letters = _Letters(texts[rows], scripts)
                 per_script += np.bincount(letters.scripts, minlength=len(per_script))
                 for buckets in _ngram_buckets(letters.points):
                     per_bucket += np.bincount(buckets, minlength=len(per_bucket))
             per_script[NO_LETTER] = per_bucket[0] = 0
-            counts = np.concatenate([per_script, per_bucket])
-            features = np.flatnonzero(counts).astype(np.int32)
-            yield pa.record_batch(
-                {"language": pa.repeat(language, len(features)), "feature": features, "occurrences": counts[features]}
-            )
+    for language, own in counts.items():
+        features = np.flatnonzero(own).astype(np.int32)
+        yield pa.record_batch(
+            {"language": pa.repeat(language, len(features)), "feature": features, "occurrences": own[features]}
+        )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:

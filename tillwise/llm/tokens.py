@@ -49,17 +49,29 @@ def token_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for group in _grouped_slices(batches):
             encoder = encoder or _ChunkEncoder(definition)
-            for shared in text_slices(batch["text"], _SHARING_BYTES):
-                for rows, ids, offsets in encoder.encode(batch["text"][shared]):
-                    ended = np.insert(ids, offsets[1:], end_id)
-                    yield _cut(batch["doc_id"][shared][rows], ended, np.diff(offsets) + 1, capacity).cast(schema)
+            for rows, (ids, offsets) in zip(group, encoder.encode([rows["text"] for rows in group])):
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _cut(rows["doc_id"], ended, np.diff(offsets) + 1, capacity).cast(schema)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     return texts.mapInArrow(encode, _PIECES)
 
 
+def _grouped_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Slices with about `_SHARING_BYTES` together. Each list is emptied before the next is gathered."""
+    group, size = [], 0
+    for rows in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        group.append(rows)
+        if (size := size + rows.nbytes) >= _SHARING_BYTES:
+            yield group
+            group.clear()
+            size = 0
+    if group:
+        yield group
+
+
 def _byte_level_definition(file: str | Path) -> str:
     definition = Path(file).read_text(encoding="utf-8")
     parts = json.loads(definition)
@@ -107,18 +119,17 @@ class _ChunkEncoder:
         spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.token_bytes = np.array([len(spelling) for spelling in spellings], np.int32)
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For one slice of the texts after another: its rows, their ids, and each text's offset among the ids."""
-        slices = text_slices(texts)
-        chunks, chunk_offsets = zip(*[_chunks(texts[rows]) for rows in slices])
+    def encode(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one slice of texts after another: their ids, and each text's offset among the ids."""
+        chunks, chunk_offsets = zip(*map(_chunks, slices))
         chunks = pa.chunked_array(chunks).dictionary_encode()
         # Arrow would otherwise keep the memory of its hash table while the tokenizer works.
         pa.default_memory_pool().release_unused()
         ids, id_offsets = self._encode_distinct(chunks[:1].combine_chunks().dictionary)
-        for rows, offsets in zip(slices, chunk_offsets):
+        for offsets in chunk_offsets:
             used, chunks = chunks[: offsets[-1]].combine_chunks().indices.to_numpy(), chunks[offsets[-1] :]
             counts = id_offsets[used + 1] - id_offsets[used]
-            yield rows, ids[ranges(id_offsets[used], counts)], offsets_of(counts)[offsets]
+            yield ids[ranges(id_offsets[used], counts)], offsets_of(counts)[offsets]
 
     def _encode_distinct(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _, byte_offsets = binary_parts(chunks)
