@@ -127,11 +127,18 @@ def kmeans(
     """The best clustering into k non-empty clusters, for each k with its number of starts.
 
     Passes stop once moving the centres would remove less than the share `tolerance` of the sum of squares.
-    That sum never rises with k. A k above the number of distinct points is left out.
+    Each k also tries the next smaller one's clustering with its loosest cluster cut in two, so that sum never rises
+    with k. A k above the number of distinct points is left out.
     """
     if points.isEmpty():
         return {}
     found = dict(sorted(_refine(points, columns, _best_starts(points, columns, starts, seed), tolerance).items()))
+    changed = set(found)
+    while changed:
+        grown = {k: found[smaller].centres for smaller, k in pairwise(found) if smaller in changed}
+        tried = _refine(points, columns, grown, tolerance)
+        changed = {k for k in tried if tried[k].sum_of_squares < (1 - tolerance) * found[k].sum_of_squares}
+        found |= {k: tried[k] for k in changed}
     for smaller, k in pairwise(list(found)):
         if found[k].sum_of_squares > found[smaller].sum_of_squares:
             found |= _refine(points, columns, {k: found[smaller].centres}, tolerance)
