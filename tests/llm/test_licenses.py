@@ -27,6 +27,28 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU Lesser General Public License as published by
 # the Free Software Foundation, either version 2.1 of the License, or
 # (at your option) any later version."""
+GNU_HEADING = """GNU LESSER GENERAL PUBLIC LICENSE
+Version {}
+
+Copyright (C) 2007 Free Software Foundation, Inc.
+Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed.
+"""
+GNU_SAMPLE = "Copyright (C) <year>  <name of author>\n\n"
+APACHE_LICENSE = """"License" shall mean the terms and conditions for use, reproduction,
+and distribution as defined by Sections 1 through 9 of this document.
+"""
+APACHE_LICENSOR = '"Licensor" shall mean the copyright owner or entity authorized by\nthe copyright owner. '
+PSF = """Copyright (c) 2001 Example Holder; All Rights Reserved.
+1. This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Individual.
+
+2. Subject to the terms and conditions of this License Agreement, PSF hereby
+grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce it.
+"""
+ECLIPSE = """Eclipse Public License - v 2.0
+
+THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE ("AGREEMENT").
+"""
 
 CASES = [
     (BSD, ["BSD-2-Clause"], "permissive"),
@@ -39,6 +61,14 @@ CASES = [
     (MIT_GRANT + "One. Two. Three. " + MIT_NOTICE, [], "none"),
     (MIT_NOTICE + MIT_GRANT, [], "none"),
     (GPL, ["LGPL-2.1-or-later"], "weak_copyleft"),
+    (GNU_HEADING.format("3, 29 June 2007"), ["LGPL-3.0-only"], "weak_copyleft"),
+    (GNU_HEADING.format("2.1, February 1999") + GNU_SAMPLE + GPL, ["LGPL-2.1-only"], "weak_copyleft"),
+    ("A talk on the GNU General Public License, version 3, June 2007. Copyright 2008 Example.", [], "none"),
+    (APACHE_LICENSE + APACHE_LICENSOR, ["Apache-2.0"], "permissive"),
+    (APACHE_LICENSOR + APACHE_LICENSE, [], "none"),
+    (PSF, ["PSF-2.0"], "permissive"),
+    (ECLIPSE, ["EPL-2.0"], "weak_copyleft"),
+    ("It is subject to the Mozilla Public License Version 1.1. All Rights Reserved.", ["MPL-1.1"], "weak_copyleft"),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("// Licence: GPLv2+", ["GPL-2.0-or-later"], "copyleft"),
     ("menu | home\nLICENSED UNDER THE APACHE LICENSE, VERSION 2.0\nmore", ["Apache-2.0"], "permissive"),

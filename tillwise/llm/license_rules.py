@@ -18,7 +18,7 @@ _GNU = {
     "AGPL": ("affero general public license|agpl", "copyleft", ("3.0",)),
     "LGPL": ("(?:lesser|library) general public license|lgpl", "weak_copyleft", ("3.0", "2.1", "2.0")),
     "GFDL": ("free documentation license|gfdl", "copyleft", ("1.3", "1.2")),
-    "GPL": ("general public license|gpl", "copyleft", ("3.0", "2.0")),
+    "GPL": ("general public license|gpl", "copyleft", ("3.0", "2.0", "1.0")),
 }
 
 # The conditions of Creative Commons licences as they are written out, and the category of each combination.
@@ -46,6 +46,24 @@ def _gnu_licenses() -> dict[str, tuple[str, str]]:
     }
 
 
+def _gnu_titles() -> dict[str, str]:
+    """The heading of each GNU licence text, which ends in its date."""
+    return {
+        f"{family}-{version}": rf"gnu (?:{name}){_version(version)}(?: \d\d?)? [a-z]+ \d{{4}}"
+        for family, (name, _, versions) in _GNU.items()
+        for version in versions
+    }
+
+
+def _gnu_text_rules() -> list[tuple[str, tuple[str, ...]]]:
+    """A licence text grants its own version only: the "any later version" of its blank sample notice is no grant."""
+    return [
+        (f"{name}-only", sentences)
+        for name in _gnu_titles()
+        for sentences in ((f"Title:{name}", "Copyright", "GnuVerbatim"), ("GnuSample", f"Notice:{name}-or-later"))
+    ]
+
+
 def _commons_licenses() -> dict[str, tuple[str, str]]:
     def name(code: str) -> str:
         conditions = " ".join(f"(?:{part.lower()}|{_CONDITIONS[part]})" for part in code.split("-"))
@@ -63,6 +81,8 @@ NAMED_LICENSES = {
     **_gnu_licenses(),
     **_commons_licenses(),
     "Apache-2.0": ("apache(?: software)?(?: license)?" + _version("2.0"), "permissive"),
+    "Artistic-1.0": ("artistic(?: license)?" + _version("1.0"), "weak_copyleft"),
+    "Artistic-2.0": ("artistic(?: license)?" + _version("2.0"), "weak_copyleft"),
     "BSD-2-Clause": ("bsd 2 clause|2 clause bsd|simplified bsd", "permissive"),
     "BSD-3-Clause": ("bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd", "permissive"),
     "BSD-4-Clause": ("bsd 4 clause|4 clause bsd|original bsd", "permissive"),
@@ -72,7 +92,9 @@ NAMED_LICENSES = {
     "EPL-2.0": ("(?:eclipse public license|epl)" + _version("2.0"), "weak_copyleft"),
     "ISC": ("isc", "permissive"),
     "MIT": ("mit", "permissive"),
+    "MPL-1.1": ("(?:mozilla public license|mpl)" + _version("1.1"), "weak_copyleft"),
     "MPL-2.0": ("(?:mozilla public license|mpl)" + _version("2.0"), "weak_copyleft"),
+    "PSF-2.0": ("(?:python software foundation|psf)(?: license)?" + _version("2.0"), "permissive"),
     "Unlicense": ("unlicense", "public_domain"),
     "Zlib": ("zlib", "permissive"),
 }
@@ -105,6 +127,19 @@ SENTENCES = {
     "BoostGrant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
     "UnlicenseRelease": "this is free and unencumbered software released into the public domain",
     "UnlicenseGrant": "anyone is free to copy modify publish use compile sell or distribute this software",
+    "ApacheLicense": "license shall mean the terms and conditions for use reproduction and distribution as defined by"
+    " sections 1 through 9",
+    "ApacheLicensor": "licensor shall mean the copyright owner or entity authorized by the copyright owner",
+    "PsfParties": "this license agreement is between the python software foundation",
+    "PsfGrant": "psf hereby grants licensee a nonexclusive royalty free world wide license",
+    "ArtisticIntent": "the copyright holder maintains some semblance of artistic control",
+    "ArtisticPackage": "package refers to the collection of files distributed by the copyright holder",
+    "Title:EPL-1.0": "^eclipse public license" + _version("1.0"),
+    "Title:EPL-2.0": "^eclipse public license" + _version("2.0"),
+    "EclipseTerms": "the accompanying program is provided under the terms of this eclipse public license",
+    **{f"Title:{name}": title for name, title in _gnu_titles().items()},
+    "GnuVerbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "GnuSample": "copyright c (?:year|yyyy|19yy) (?:name of author|your name)",
     "Dedication": "(?:released|placed|dedicated) (?:in|into|to) the public domain",
     "AsIs": "is provided (?:by [a-z0-9 ]{1,80}? )?as is (?:without|and any express|and the author)",
     "NoLiability": "in no event (?:shall|will) [a-z0-9 ]{1,120}? be (?:held )?liable",
@@ -121,6 +156,12 @@ TEXT_RULES = (
     ("Zlib", ("ZlibGrant", "ZlibOrigin", "ZlibAltered")),
     ("BSL-1.0", ("BoostGrant", "AsIs")),
     ("Unlicense", ("UnlicenseRelease", "UnlicenseGrant")),
+    ("Apache-2.0", ("ApacheLicense", "ApacheLicensor")),
+    ("PSF-2.0", ("PsfParties", "PsfGrant")),
+    ("Artistic-1.0", ("ArtisticIntent", "ArtisticPackage")),
+    ("EPL-1.0", ("Title:EPL-1.0", "EclipseTerms")),
+    ("EPL-2.0", ("Title:EPL-2.0", "EclipseTerms")),
+    *_gnu_text_rules(),
     ("LicenseRef-Public-Domain", ("Dedication",)),
 )
 
