@@ -1,16 +1,18 @@
 """Cross-polytope hashing, and neighbours against a full matrix of inner products."""
 
 import math
+import re
 from functools import reduce
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashes
-from tests.support import assert_rows, read_frame, rows_of
+from tests.support import assert_rows, physical_plan, read_frame, rows_of
 from tillwise.llm import jobs
 from tillwise.llm.cross_polytope import CrossPolytopeTables, hadamard
 from tillwise.llm.neighbours import exact_neighbours, measure_recall, nearest_neighbours
+from tillwise.llm.reranking import Reranker
 from tillwise.sources.workspace import small_table
 
 
@@ -68,6 +70,24 @@ def test_recall_with_uneven_lengths_a_flood_of_copies_and_crowded_cells(spark):
     assert _recall(rows_of(found), exact) >= 0.9 and measure_recall(found, exhaustive) >= 0.8
 
 
+def test_a_few_queries_are_answered_exactly_without_shuffling_the_vectors(spark):
+    ids, matrix = np.arange(400), np.random.default_rng(0).integers(-3, 4, (400, 8)).astype(float)
+    vectors = small_table(spark, enumerate(matrix.tolist()), "id bigint, embedding array<double>")
+    found = Reranker(k=5, dimensions=8, tile_rows=3).scan(vectors.where("id % 20 = 0").toArrow(), vectors, len(ids))
+    shuffled = re.findall(r"Exchange\nInput.*", physical_plan(found))
+    assert shuffled and "embedding" not in "".join(shuffled)
+    ranked = found.selectExpr("query_id", "posexplode(nearest)")
+    ranked = ranked.selectExpr("query_id", "pos + 1", "col.vec_id", "0 - col.negated_score")
+    assert_rows(ranked, _brute_force(ids, matrix, 5))
+
+
+def test_repeated_ids_do_not_crowd_out_the_copies_of_a_vector(spark):
+    rows = [(0, [1.0, 1.0]), *[(1, [3.0, 3.0])] * 9, (1, [2.0, 9.0]), *[(key, [3.0, 3.0]) for key in range(2, 21)]]
+    vectors = _table(spark, rows)
+    expected = [(query, key, key, score) for query, score in ((0, 6.0), (20, 18.0)) for key in (1, 2, 3)]
+    assert_rows(nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, 3), expected)
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0]), (1, [2.0, 5.0]), (2, [-1.0, 0.0, 4.0]), (-20, [0.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]

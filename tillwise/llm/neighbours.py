@@ -7,7 +7,7 @@ searched exhaustively, and every query then probes as many buckets as that sampl
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,7 +101,26 @@ def _usable(rows: DataFrame) -> DataFrame:
     non_zero = F.exists("embedding", lambda component: component != 0)
     rows = rows.select(F.col("vec_id").cast("long").alias("id"), embedding)
     usable = rows.where(F.col("id").isNotNull() & finite & non_zero)
-    return usable.groupBy("id").agg(F.max("embedding").alias("embedding"))
+    return _thinned(usable, F.col("id"), 1, lambda repeated: repeated.groupBy("id").agg(F.max("embedding")))
+
+
+def _first_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """Of equal vectors, the `copies` with the smallest ids. Each task drops its own surplus before the shuffle."""
+    number = F.row_number().over(Window.partitionBy("embedding").orderBy("id"))
+
+    def first(flood: DataFrame) -> DataFrame:
+        return flood.withColumn("copy", number).where(F.col("copy") <= copies).drop("copy")
+
+    return _thinned(vectors, F.xxhash64("embedding"), copies, first)
+
+
+def _thinned(rows: DataFrame, key: Column, allowed: int, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `thin` to the rows whose `key` occurs more than `allowed` times. Finding those shuffles keys alone."""
+    crowded = broadcast_if_small(rows.groupBy(key.alias("key")).count().where(F.col("count") > allowed))
+    if crowded.isEmpty():
+        return rows
+    others, affected = (rows.join(crowded, key == F.col("key"), how) for how in ("left_anti", "left_semi"))
+    return others.union(thin(affected))
 
 
 @dataclass(frozen=True)
@@ -119,8 +138,7 @@ class _Search:
         if k < 1:
             raise ValueError("a search needs at least one neighbour")
         # Copies of a vector tie, so only their k smallest ids, besides the query's own, can ever be returned.
-        copy_number = F.row_number().over(Window.partitionBy("embedding").orderBy("id"))
-        stored = materialize(_usable(vectors).withColumn("copy", copy_number).where(f"copy <= {k + 1}").drop("copy"))
+        stored = materialize(_first_copies(_usable(vectors), k + 1))
         asking = materialize(_usable(queries))
         squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
         count, width, norm = stored.agg(F.count("*"), F.max(F.size("embedding")), F.sqrt(F.max(squared_norm))).first()
@@ -194,12 +212,12 @@ class _Index:
 
 def _calibrate(search: _Search, index: _Index, recall: float) -> int:
     """The fewest probes per table with which `CALIBRATION_QUERIES` queries meet `recall` of their true neighbours."""
-    sample = materialize(search.asking.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES))
-    truth = search.exhaustive(sample).select("query_id", F.explode("nearest.vec_id").alias("id"))
+    asked = search.asking.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).toArrow().sort_by("id")
+    exact = search.reranker.scan(asked, search.stored, search.n_stored)
+    truth = exact.select("query_id", F.explode("nearest.vec_id").alias("id"))
     neighbours = search.stored.join(broadcast_if_small(truth), "id").toArrow()
     if not len(neighbours):
         return 1
-    asked = sample.toArrow().sort_by("id")
     query = np.searchsorted(asked["id"].to_numpy(), neighbours["query_id"].to_numpy())
     homes, wanted = index.own_buckets(neighbours["embedding"].combine_chunks()), math.ceil(recall * len(query))
 

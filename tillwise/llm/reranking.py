@@ -5,6 +5,7 @@ buckets it probes. A crowded cell is cut into tiles of bounded size on both side
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ from tillwise.llm.batches import arrow_schema
 from tillwise.operators.joins import broadcast_if_small
 
 _QUERIES_AT_ONCE = 256
+_LISTS_AT_ONCE = 64
 _NUMBERS_AT_ONCE = 1 << 20
 # Ascending order of these records is nearest first, with ties going to the smaller id.
 _RANKING = "array<struct<negated_score: double, vec_id: bigint>>"
@@ -56,11 +58,27 @@ class Reranker:
         tiles = in_tiles(queries, "query_part", "vector_part").cogroup(in_tiles(vectors, "vector_part", "query_part"))
         search = _TileSearch(self.k, self.dimensions, arrow_schema(_NEAREST))
         found = tiles.applyInArrow(lambda asking, stored: search.run(asking, stored), _NEAREST)
-
-        # The lists of a crowded cell's parts are merged a few dozen at a time.
-        remaining = sizes.agg(F.max("vector_parts")).first()[0] or 1
-        while (remaining := math.ceil(remaining / 64)) > 1:
-            found = found.groupBy("query_id", F.pmod("part", remaining).alias("part")).agg(self._merged())
+        return self._best_of_parts(found, sizes.agg(F.max("vector_parts")).first()[0] or 1)
+
+    def scan(self, queries: pa.Table, vectors: DataFrame, n_vectors: int) -> DataFrame:
+        """(query_id, nearest) among all `vectors` (id, embedding) for a few `queries`, which travel to them."""
+        search, tile_rows = _TileSearch(self.k, self.dimensions, arrow_schema(_NEAREST)), self.tile_rows
+        queries = queries.append_column("buckets", pa.array([[0]] * len(queries), pa.list_(pa.int64())))
+
+        def in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), tile_rows):
+                    tile = pa.table(batch[start : start + tile_rows])
+                    asking = queries.append_column("vector_part", pa.repeat(tile["id"][0], len(queries)))
+                    yield from search.run(asking, tile.append_column("bucket", pa.repeat(0, len(tile)))).to_batches()
+
+        found = vectors.mapInArrow(in_tiles, _NEAREST).withColumn("part", F.xxhash64("part"))
+        return self._best_of_parts(found, math.ceil(n_vectors / tile_rows))
+
+    def _best_of_parts(self, found: DataFrame, parts: int) -> DataFrame:
+        """Merge each query's lists from about so many `parts` of the vectors, a few dozen at a time."""
+        while (parts := math.ceil(parts / _LISTS_AT_ONCE)) > 1:
+            found = found.groupBy("query_id", F.pmod("part", parts).alias("part")).agg(self._merged())
         return found.groupBy("query_id").agg(self._merged())
 
     def _merged(self) -> Column:
