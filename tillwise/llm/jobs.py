@@ -2,11 +2,15 @@
 
 The folder holds Parquet tables: `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark`
 (item_id, text) and `embeddings` (vec_id, embedding). A job opens only those it needs.
+
+The three jobs that score with a model learn it from the folder, but never from held-out documents' labels. Given
+the output folder of `fit_models` as `model_folder`, they learn nothing and need only doc_id and text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import run_concurrently
 from tillwise.llm.batches import use_small_batches
 from tillwise.llm.decontamination import MIN_WORDS, find_contamination
 from tillwise.llm.language import LanguageModel, identify_languages
@@ -15,16 +19,21 @@ from tillwise.llm.line_dedup import MIN_DOCUMENTS, LineIndex, deduplicate_lines
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_classes
 from tillwise.llm.neighbours import NEIGHBOURS, RECALL, nearest_neighbours
 from tillwise.llm.packing import pack_pieces
-from tillwise.llm.quality import score_quality
+from tillwise.llm.quality import QualityModel, describe, score_quality
+from tillwise.llm.saved_models import load_arrays, save_arrays
 from tillwise.llm.substring_dedup import WINDOW_WORDS, deduplicate_substrings
 from tillwise.llm.tokens import token_pieces
-from tillwise.llm.toxicity import fit_toxicity_model, score_toxicity
+from tillwise.llm.toxicity import FactorizationMachine, fit_toxicity_model, score_toxicity
 from tillwise.llm.training import binary_labels, is_held_out
+from tillwise.sources.output import Output
+from tillwise.sources.workspace import materialize, small_table
 
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.3
 QUERY_EVERY = 20
 
+LANGUAGE_MODEL, QUALITY_MODEL, TOXICITY_MODEL = "language_model", "quality_model", "toxicity_model"
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named Parquet table, with whatever columns it has, in a session set up for long rows."""
@@ -56,14 +65,17 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(checksummed_pieces(read_corpus_table(spark, folder, "documents")).drop("token_ids"))
 
 
-def language_model(spark: SparkSession, folder: str) -> LanguageModel:
-    """The language model of the documents that are not held out."""
+def language_model(spark: SparkSession, folder: str, model_folder: str | None = None) -> LanguageModel:
+    """The saved language model, or else that of the documents that are not held out."""
+    if model_folder:
+        return LanguageModel.from_arrays(load_arrays(Output(spark, model_folder), LANGUAGE_MODEL))
     return LanguageModel.fit(read_corpus_table(spark, folder, "documents").where(~is_held_out()))
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Each document's language and its number of single-language spans. Held-out documents are not learned from."""
-    verdicts = identify_languages(read_corpus_table(spark, folder, "documents"), language_model(spark, folder))
+    docs = read_corpus_table(spark, folder, "documents")
+    verdicts = identify_languages(docs, language_model(spark, folder, model_folder))
     predicted, spans = F.col("lang").alias("lang_pred"), F.size("spans").alias("n_spans")
     return verdicts.select("doc_id", is_held_out().alias("held_out"), predicted, "score", spans)
 
@@ -77,19 +89,45 @@ def _with_decision(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
-def quality_scores(spark: SparkSession, folder: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, folder: str, threshold: float = QUALITY_THRESHOLD, model_folder: str | None = None
+) -> DataFrame:
     """How likely each document is to be of good quality. The labels of held-out documents are not learned from."""
     docs = read_corpus_table(spark, folder, "documents")
+    if model_folder:
+        model = QualityModel.from_arrays(load_arrays(Output(spark, model_folder), QUALITY_MODEL))
+        return _with_decision(model.score(describe(docs)), threshold)
     return _with_decision(score_quality(docs, _training_labels(spark, folder, "quality")), threshold)
 
 
-def toxicity_scores(spark: SparkSession, folder: str, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, folder: str, threshold: float = TOXICITY_THRESHOLD, model_folder: str | None = None
+) -> DataFrame:
     """How likely each document is to be toxic. The labels of held-out documents are not learned from."""
     docs = read_corpus_table(spark, folder, "documents")
-    model = fit_toxicity_model(docs, _training_labels(spark, folder, "toxic"))
+    if model_folder:
+        model = FactorizationMachine.from_arrays(load_arrays(Output(spark, model_folder), TOXICITY_MODEL))
+    else:
+        model = fit_toxicity_model(docs, _training_labels(spark, folder, "toxic"))
     return _with_decision(score_toxicity(docs, model), threshold)
 
 
+def fit_models(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Save the language, quality and toxicity models of a labelled corpus, and list where each lies and its size."""
+    output, docs = Output.at(spark, output_folder), read_corpus_table(spark, folder, "documents")
+    models = run_concurrently(
+        spark,
+        lambda: language_model(spark, folder),
+        lambda: QualityModel.fit(materialize(describe(docs)), _training_labels(spark, folder, "quality")),
+        lambda: fit_toxicity_model(docs, _training_labels(spark, folder, "toxic")),
+    )
+    rows = []
+    for name, model in zip((LANGUAGE_MODEL, QUALITY_MODEL, TOXICITY_MODEL), models):
+        save_arrays(output, name, arrays := model.to_arrays())
+        rows.append((name, output.path(name), sum(array.size for array in arrays.values())))
+    return small_table(spark, rows, "model string, path string, parameters bigint")
+
+
 def duplicate_classes(spark: SparkSession, folder: str, threshold: float = Similarity.threshold) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one of them to keep."""
     classes = near_duplicate_classes(read_corpus_table(spark, folder, "documents"), Similarity(threshold))
@@ -125,6 +163,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 JOBS = {
     job.__name__: job
     for job in (
+        fit_models,
         document_languages,
         quality_scores,
         toxicity_scores,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import GOLDEN, list_array, offsets_of, owners_of, portions, ranges, runs, struct_array
 from tillwise.llm.batches import from_text, text_slices, whole_text
+from tillwise.llm.saved_models import Arrays
 from tillwise.llm.scripts import NO_LETTER, SCRIPTS, script_table
 from tillwise.llm.training import lot
 
@@ -140,6 +141,15 @@ class LanguageModel:
         written_in = letters >= _SCRIPT_SHARE * letters.sum(axis=0)
         return cls(languages, np.ascontiguousarray(log_probabilities, np.float32), written_in)
 
+    def to_arrays(self) -> Arrays:
+        """All that was learned, for `save_arrays`."""
+        return {**vars(self), "languages": np.array(self.languages, str)}
+
+    @classmethod
+    def from_arrays(cls, arrays: Arrays) -> "LanguageModel":
+        """The model that `to_arrays` was called on."""
+        return cls(tuple(arrays["languages"].tolist()), arrays["log_probabilities"], arrays["written_in"])
+
     def verdict(self, switch_penalty: float = SWITCH_PENALTY) -> Column:
         """A record about the column `text`:
 

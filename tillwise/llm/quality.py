@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import binary_parts, count_within, list_array, owners_of, run_starts, sigmoid
 from tillwise.llm.batches import from_text, whole_text
+from tillwise.llm.saved_models import Arrays
 from tillwise.llm.words import ALPHANUMERIC, Words, byte_class, in_class, phrase_hashes
 from tillwise.sources.workspace import materialize
 
@@ -186,6 +187,18 @@ class QualityModel:
         examples = _stabilised(described.join(labels, "doc_id"), centre)
         return cls(centre, QuadraticDiscriminant.fit(examples, len(STATISTICS), pooling, sphering))
 
+    def to_arrays(self) -> Arrays:
+        """All that was learned, for `save_arrays`. That includes the Cholesky factors, so loading computes nothing."""
+        classes = vars(self.discriminant.negative), vars(self.discriminant.positive)
+        by_label = {name: np.array([own[name] for own in classes]) for name in classes[0]}
+        return {"centre": np.array(self.centre), **by_label}
+
+    @classmethod
+    def from_arrays(cls, arrays: Arrays) -> "QualityModel":
+        """The model that `to_arrays` was called on."""
+        classes = map(_Gaussian, arrays["mean"], arrays["whitening"], arrays["log_weight"].tolist())
+        return cls(arrays["centre"].tolist(), QuadraticDiscriminant(*classes))
+
     def score(self, described: DataFrame) -> DataFrame:
         """doc_id and `score`, the probability of label 1, for rows of `describe`. An empty text scores 0."""
         score = F.when(F.col("size") > 0, self.discriminant.probability("features")).otherwise(0.0)

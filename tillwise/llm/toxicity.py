@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import combine, count_within, list_array, offsets_of, owners_of, ranges, sigmoid, struct_array
 from tillwise.llm.batches import from_text, text_slices, whole_text
+from tillwise.llm.saved_models import Arrays
 from tillwise.llm.training import lot
 from tillwise.llm.words import ALPHANUMERIC, Words
 from tillwise.sources.workspace import materialize
@@ -64,6 +65,15 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def to_arrays(self) -> Arrays:
+        """All that was learned, for `save_arrays`."""
+        return {name: np.array(value) for name, value in vars(self).items()}
+
+    @classmethod
+    def from_arrays(cls, arrays: Arrays) -> "FactorizationMachine":
+        """The model that `to_arrays` was called on."""
+        return cls(pa.array(arrays["buckets"]), float(arrays["bias"]), arrays["weights"], arrays["factors"])
+
     def probability(self) -> Column:
         """The probability of label 1 for the column `text`. A null or wordless text gets that of the bias."""
 
