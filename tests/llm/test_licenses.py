@@ -105,6 +105,29 @@ def test_every_named_licence_is_recognised_by_its_identifier(spark):
     assert_rows(found, [(number, [name]) for number, name in enumerate(NAMED_LICENSES)])
 
 
+def test_every_notice_opening_is_recognised_before_a_short_name(spark):
+    verbs = ["Licensed", "Released", "Distributed", "Published", "Available", "Modify it", "Modify this document"]
+    openings = [f"{verb} under" for verb in verbs]
+    openings += ["Subject to", "Governed by", "SPDX-License-Identifier:", "License:"]
+    names = {
+        "CC BY-SA 4.0 unless otherwise noted": ("CC-BY-SA-4.0", "copyleft"),
+        "CC BY-NC 4.0": ("CC-BY-NC-4.0", "restricted"),
+        "CC0": ("CC0-1.0", "public_domain"),
+        "the GNU GPL v3": ("GPL-3.0-only", "copyleft"),
+        "the MPL 2.0": ("MPL-2.0", "weak_copyleft"),
+        "Apache 2.0": ("Apache-2.0", "permissive"),
+        "the BSD 3-Clause": ("BSD-3-Clause", "permissive"),
+    }
+    cases = [(f"{opening} {name}.", [spdx], kind) for opening in openings for name, (spdx, kind) in names.items()]
+    cases += [
+        ("Copyright 2020 Example. Use is governed by the MPL 2.0.", ["MPL-2.0"], "weak_copyleft"),
+        ("Released under the MIT License. Or under the GPL v3.", ["GPL-3.0-only", "MIT"], "copyleft"),
+        ("This text is not available under CC BY-SA 4.0.", [], "none"),
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for text, *_ in cases))).drop("sentence_ids")
+    assert_rows(found, [(number, *case[1:]) for number, case in enumerate(cases)])
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*odd_documents(), (None, "no id"), (None, "no id")]
     assert_rows(scan_licenses(documents(spark, rows)), [(doc_id, [], [], "none") for doc_id, _ in rows])

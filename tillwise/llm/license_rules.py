@@ -7,12 +7,6 @@ everything else. Licences have their SPDX identifiers.
 # From the fewest obligations to the most.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 
-# A sentence is compared with the known ones only if it holds one of these.
-KEYWORDS = (
-    "advertising", "commons", "copyright", "distribut", "domain", "liable", "licen", "misrepresented", "permission",
-    "released", "reserved", "warrant",
-)
-
 # The names of the GNU licences, with their categories and versions.
 _GNU = {
     "AGPL": ("affero general public license|agpl", "copyleft", ("3.0",)),

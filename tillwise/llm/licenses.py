@@ -7,8 +7,6 @@ shuffle, no join and no Python on the executors.
 
 import re
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +36,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Case, punctuation, comment marks and line wrapping do not matter. A null or empty text has no licence. Repeated
     rows and rows without id are scanned like any other, and other columns are ignored.
     """
-    texts = docs.select("doc_id", F.lower(whole_text()).alias("lowered"))
-    sentences = F.when(_has_keyword(F.col("lowered")), F.split("lowered", _SENTENCE_END)).otherwise(F.array())
-    sequences = texts.select("doc_id", F.flatten(F.transform(sentences, _identifiers)).alias("sequence"))
+    sentences = F.split(F.lower(whole_text()), _SENTENCE_END)
+    sequences = docs.select("doc_id", F.flatten(F.transform(sentences, _identifiers)).alias("sequence"))
     matched = sequences.select(
         "doc_id",
         F.array_remove("sequence", _UNKNOWN).alias("sentence_ids"),
@@ -49,21 +46,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     return matched.withColumn("category", _strictest_category(F.col("licenses")))
 
 
-def _has_keyword(lowered: Column) -> Column:
-    return reduce(or_, [lowered.contains(keyword) for keyword in known.KEYWORDS])
-
-
 def _normalised(lowered: Column) -> Column:
-    spelled = F.regexp_replace(F.replace(lowered, F.lit("licenc"), F.lit("licens")), r"(?<=\d)\+", " or later")
-    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
+    spelled = F.regexp_replace(F.replace(lowered, F.lit("licenc"), F.lit("licens")), r"\+(?<=\d\+)", " or later")
+    # A single space, by far the commonest gap, needs no replacing.
+    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]+|(?<! ))", " "))
 
 
 def _identifiers(sentence: Column) -> Column:
     """The known sentences within one, or a mark for an unknown one. Lines without full stops may hold several."""
     names = "|".join(name for name, _ in known.NAMED_LICENSES.values())
-    any_known = rf"\b(?:{'|'.join(known.SENTENCES.values())}|{_NOTICE}(?:{names}))\b"
+    any_known = rf"(?<![^ ])(?:{'|'.join(known.SENTENCES.values())}|{_NOTICE}(?:{names}))\b"
     found = F.regexp_extract_all(_normalised(sentence), F.lit(any_known), 0)
-    identified = F.when(_has_keyword(sentence), F.transform(found, _identifier))
+    identified = F.transform(found, _identifier)
     return _let(identified, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit(_UNKNOWN))))
 
 
@@ -111,7 +105,8 @@ def _licenses(sequence: Column) -> Column:
 
     nothing = F.array().cast("array<string>")
     start = state(F.concat(F.lit(" "), F.array_join(sequence, " "), F.lit(" ")), nothing)
-    return F.when(F.size(sequence) > 0, F.aggregate(_rules(), start, apply, finish)).otherwise(nothing)
+    has_known = F.size(F.array_remove(sequence, _UNKNOWN)) > 0
+    return F.when(has_known, F.aggregate(_rules(), start, apply, finish)).otherwise(nothing)
 
 
 def _strictest_category(licenses: Column) -> Column:
