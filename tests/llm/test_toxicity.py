@@ -53,6 +53,24 @@ def test_factors_learn_an_interaction_that_weights_alone_miss(spark, paired, ran
     assert least <= ((scores.score > 0.5) == scores.doc_id.map(dict(marks))).mean() <= most
 
 
+@pytest.mark.parametrize("size", [4_000, 9_000])
+def test_uncommon_terms_that_matter_only_in_pairs_are_learned_in_a_large_vocabulary(spark, size):
+    """Each paired word is in 5% of either label's texts; 300 words are commoner, and thousands tell more alone."""
+    generator, rows, marks = random.Random(2), [], []
+    common, rare = [f"c{number}" for number in range(300)], [f"r{number}" for number in range(9_000)]
+    for number in range(size + 2_000):
+        slur, group = divmod(number // 10 % 4, 2)
+        label = int(slur == group)
+        telling = ["snerk"] * label if number % 10 else [("grunk", "flarp")[slur], ("zorbs", "vexil")[group]]
+        rows.append((number, " ".join(prose(generator, 25, common) + prose(generator, 5, rare) + telling * 2)))
+        marks.append((number, label))
+    model = fit_toxicity_model(documents(spark, rows), _labels(spark, marks[:size]))
+    scores = to_frame(score_toxicity(documents(spark, rows[size::10]), model))
+    assert ((scores.score > 0.5) == scores.doc_id.map(dict(marks))).mean() >= 0.9
+    trained = toxicity._terms(pa.array([text for _, text in rows[:size]]))[1]
+    assert len(model.buckets) > 8_000 and set(model.buckets.to_pylist()) == set(trained)
+
+
 def test_a_bounded_sample_with_odd_rows_gives_the_same_model_in_any_layout(spark):
     generator = random.Random(1)
     rows = [(key, " ".join(prose(generator, 30, FILLER) + ["grunk"] * 2 * (key % 5 == 0))) for key in range(500)]

@@ -15,7 +15,7 @@ from tillwise.sources.workspace import small_table
 Arrays = Mapping[str, np.ndarray]
 
 # Parameters fit only the features that they were learned on. This changes whenever a hash or a statistic does.
-FEATURE_VERSION = "features_1"
+FEATURE_VERSION = "features_2"
 
 
 def save_arrays(output: Output, name: str, arrays: Arrays) -> None:

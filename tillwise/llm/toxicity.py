@@ -5,8 +5,12 @@ So an insult and a mention of a group can be harmless apart and toxic together,
 
 A text's terms are its lower-cased words and their stems. A term's value is the root of its share of the words,
 so the values of a text of any length have about the same norm.
+
+Every hash bucket that occurs in the training texts has a weight and a vector. Tasks descend on one shard of the
+texts each, and their parameters are averaged at intervals (McDonald, Hall and Mann, 2010).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,25 +21,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import combine, count_within, list_array, offsets_of, owners_of, ranges, sigmoid, struct_array
-from tillwise.llm.batches import from_text, text_slices, whole_text
+from tillwise.llm.batches import from_text, whole_text
 from tillwise.llm.saved_models import Arrays
 from tillwise.llm.training import lot
 from tillwise.llm.words import ALPHANUMERIC, Words
 from tillwise.sources.workspace import materialize
 
 ROWS_PER_LABEL = 10_000
-TELLING_TERMS = 2048
-FREQUENT_TERMS = 256
+SHARD_ROWS = 4096
 RANK = 4
 
-_BUCKET_BITS = 24
+_BUCKET_BITS = 20
 _STEM_BYTES = 6
 # Added to a text's length, so that the few words of a very short text do not get extreme values.
 _PADDING_WORDS = 50
 
-_STEPS, _BATCH_ROWS = 1500, 256
+_STEPS, _BATCH_ROWS, _AVERAGINGS = 1500, 256, 6
 _WEIGHT_RATE, _FACTOR_RATE = 4.0, 0.5
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.03, 0.1
+# AdaGrad's first step is as long for a term of one text as for any other, so rare terms would learn their texts by
+# heart before a pair could. A term's squared gradients therefore start at this over the square of its text count.
+_WEIGHT_DAMPING, _FACTOR_DAMPING = 1e-3, 1.0
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,47 +97,105 @@ class FactorizationMachine:
         single = np.bincount(owners, self.weights[terms] * values - own_pairs / 2, size)
         return self.bias + single + sum(np.square(total) / 2 for total in sums), sums
 
-    def descend(self, rows: pa.ListArray, labels: np.ndarray, random: np.random.Generator) -> None:
-        """Minimise the logistic loss by AdaGrad, with a lasso on the weights and a ridge on the factors."""
-        counts = rows.value_lengths().to_numpy()
-        offsets = offsets_of(counts)
-        all_terms, all_values = (field.to_numpy() for field in rows.flatten().flatten())
-        width, size = len(self.weights), min(_BATCH_ROWS, len(labels))
-        bias_squares, weight_squares, factor_squares = 1e-4, np.full(width, 1e-8), np.full(self.factors.shape, 1e-8)
-        for _ in range(_STEPS):
-            batch = random.choice(len(labels), size, replace=False)
-            owners, entries = owners_of(counts[batch]), ranges(offsets[batch], counts[batch])
-            terms, values = all_terms[entries].astype(np.intp), all_values[entries]
-            log_odds, sums = self._log_odds(owners, terms, values, size)
-            errors = (sigmoid(log_odds) - labels[batch]) / size
-            pulls = errors[owners] * values
 
-            bias_squares += errors.sum() ** 2
-            self.bias -= errors.sum() / np.sqrt(bias_squares)
+@dataclass
+class _Descent:
+    """An AdaGrad descent under way. A bucket's row of `state` has its weight and factors, then their squared gradients.
 
-            gradient = np.bincount(terms, pulls, width)
-            weight_squares += np.square(gradient)
-            rates = _WEIGHT_RATE / np.sqrt(weight_squares)
-            moved = self.weights - rates * gradient
-            self.weights = np.sign(moved) * np.maximum(np.abs(moved) - rates * _WEIGHT_PENALTY / len(labels), 0)
+    `bias` is such a pair too. `shares` is the part of each bucket's penalty that a shard with this bucket bears.
+    """
 
-            own_pairs = np.bincount(terms, pulls * values, width)
-            for factor, squares, total in zip(self.factors, factor_squares, sums):
-                gradient = np.bincount(terms, pulls * total[owners], width) - own_pairs * factor
-                squares += np.square(gradient)
-                rates = _FACTOR_RATE / np.sqrt(squares)
-                factor[:] = (factor - rates * gradient) / (1 + rates * _FACTOR_PENALTY / len(labels))
+    buckets: np.ndarray
+    shares: np.ndarray
+    bias: np.ndarray
+    state: np.ndarray
+
+    def within(self, buckets: np.ndarray) -> "_Descent":
+        """A copy that has only these buckets."""
+        rows = np.searchsorted(self.buckets, buckets)
+        return _Descent(buckets, self.shares[rows], self.bias.copy(), self.state[rows])
+
+    def advance(self, shard: pa.Table, steps: int, batch_rows: int, random: np.random.Generator) -> "_Descent":
+        """The shard's buckets after so many steps on the logistic loss, with a lasso on weights, a ridge on factors."""
+        labels, counts = shard["label"].to_numpy(), pc.list_value_length(shard["buckets"]).to_numpy()
+        buckets, all_terms = np.unique(_flat(shard["buckets"]), return_inverse=True)
+        own, offsets, all_values = self.within(buckets), offsets_of(counts), _flat(shard["values"])
+        size, shares = min(batch_rows, len(labels)), own.shares / len(labels)
+        slots, penalised = np.zeros(len(buckets), np.intp), np.zeros(len(buckets), np.float32)
+        for step in range(steps):
+            batch = random.choice(len(labels), size, replace=False)
+            entries = ranges(offsets[batch], counts[batch])
+            present, terms = _renumbered(all_terms[entries], slots)
+            # A step visits only the buckets of its batch, which first pay the penalties of the steps they missed.
+            state = np.ascontiguousarray(own.state.take(present, axis=0).transpose(1, 2, 0))
+            _penalise(state, shares[present], step - penalised[present])
+            _step(own.bias, state, counts[batch], terms, all_values[entries], labels[batch])
+            own.state[present], penalised[present] = state.transpose(2, 0, 1), step
+        _penalise(own.state.transpose(1, 2, 0), shares, steps - penalised)
+        return own
+
+
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _renumbered(terms: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms and each term's position among them, without sorting. `slots` is overwritten."""
+    slots[terms] = entries = np.arange(len(terms))
+    distinct = terms[slots[terms] == entries]
+    slots[distinct] = np.arange(len(distinct))
+    return distinct, slots[terms]
+
+
+def _step(
+    bias: np.ndarray, state: np.ndarray, counts: np.ndarray, terms: np.ndarray, values: np.ndarray, labels: np.ndarray
+) -> None:
+    """Move the parameters against the gradient of one batch of texts with `counts` terms."""
+    (parameters, squares), width = state, state.shape[2]
+    filled, starts = counts > 0, offsets_of(counts)[:-1]
+
+    def per_text(entries: np.ndarray) -> np.ndarray:
+        totals = np.zeros((*entries.shape[:-1], len(labels)), np.float32)
+        totals[..., filled] = np.add.reduceat(entries, starts[filled], axis=-1)
+        return totals
+
+    scaled = parameters.take(terms, axis=1) * values
+    sums = per_text(scaled)
+    pairs = np.square(sums[1:]).sum(axis=0) - per_text(np.square(scaled[1:]).sum(axis=0))
+    errors = ((sigmoid(bias[0] + sums[0] + pairs / 2) - labels) / len(labels)).astype(np.float32)
+
+    bias[1] += errors.sum() ** 2
+    bias[0] -= errors.sum() / np.sqrt(bias[1])
+
+    pulls, others = np.repeat(errors, counts) * values, np.repeat(sums[1:], counts, axis=1) - scaled[1:]
+    gradients = np.array([np.bincount(terms, pull, width) for pull in (pulls, *others * pulls)], np.float32)
+    squares += np.square(gradients)
+    gradients /= np.sqrt(squares)
+    parameters[0] -= _WEIGHT_RATE * gradients[0]
+    parameters[1:] -= _FACTOR_RATE * gradients[1:]
+
+
+def _penalise(state: np.ndarray, shares: np.ndarray, steps: np.ndarray) -> None:
+    """Shrink each bucket's parameters as its number of `steps` without a gradient would."""
+    parameters, squares = state
+    rates = shares / np.sqrt(squares)
+    lasso = rates[0] * steps * (_WEIGHT_RATE * _WEIGHT_PENALTY)
+    parameters[0] -= np.clip(parameters[0], -lasso, lasso)
+    parameters[1:] *= np.exp(-steps * np.log1p(rates[1:] * (_FACTOR_RATE * _FACTOR_PENALTY)))
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, rank: int = RANK, rows_per_label: int = ROWS_PER_LABEL
+    docs: DataFrame,
+    labels: DataFrame,
+    rank: int = RANK,
+    rows_per_label: int = ROWS_PER_LABEL,
+    shard_rows: int = SHARD_ROWS,
 ) -> FactorizationMachine:
     """Learn from the whole texts of `docs` (doc_id, text) and from `labels`, as given by `binary_labels`.
 
-    The sample has at most `rows_per_label` documents of each label, and equal texts count once. Parameters go
-    to the `TELLING_TERMS` buckets that differ most between the labels and to the `FREQUENT_TERMS` commonest,
-    which may matter only in pairs. The descent therefore runs on a matrix of bounded size. `rank` 0 gives a
-    linear model. Unless both labels occur, every score is the smoothed share of label 1.
+    The sample has at most `rows_per_label` documents of each label, and equal texts count once. All its terms get
+    parameters, and a task holds about `shard_rows` of its texts. `rank` 0 gives a linear model. Unless both labels
+    occur, every score is the smoothed share of label 1.
     """
     labelled = materialize(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     sizes = dict(labelled.groupBy("label").count().collect())
@@ -144,45 +208,68 @@ def fit_toxicity_model(
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sample = materialize(texts.select("label", "text").distinct())
-    buckets = _useful_buckets(sample)
-
-    def sparse_rows(texts: pa.Array) -> pa.ListArray:
-        owners, terms, values = _known_terms(texts, buckets)
-        return list_array(struct_array(term=terms, value=values), owners, len(texts))
+    n_shards = math.ceil(sample.count() / shard_rows)
+    shards = materialize(_shards(sample, n_shards))
 
-    row = from_text(sparse_rows, "array<struct<term: smallint, value: float>>").alias("row")
-    matrix = sample.select(F.xxhash64("text", "label").alias("order"), "label", row).toArrow().sort_by("order")
-    random = np.random.default_rng(0)
-    model = FactorizationMachine(buckets, prior, np.zeros(len(buckets)), random.normal(0, 0.1, (rank, len(buckets))))
-    model.descend(matrix["row"].combine_chunks(), matrix["label"].to_numpy(), random)
+    descent, averagings = _start(shards, prior, rank), _AVERAGINGS if n_shards > 1 else 1
+    for seed in range(averagings):
+        descent = _averaged(descent, shards, _STEPS // averagings, math.ceil(_BATCH_ROWS / n_shards), seed)
     # Sampling the labels at different rates shifts the log odds by a known amount.
-    model.bias += np.log(min(rows_per_label / sizes[0], 1) / min(rows_per_label / sizes[1], 1))
-    return model
-
-
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts, how many of each label hold each bucket."""
-    for batch in batches:
-        for rows in text_slices(batch["text"], 4 << 20):
-            owners, buckets, _ = _terms(batch["text"][rows])
-            distinct, position, documents = np.unique(buckets, return_inverse=True, return_counts=True)
-            toxic = np.bincount(position, batch["label"][rows].to_numpy()[owners], len(distinct)).astype(np.int64)
-            yield pa.record_batch({"bucket": distinct, "toxic": toxic, "clean": documents - toxic})
-
-
-def _useful_buckets(sample: DataFrame) -> pa.Array:
-    """The commonest buckets and those that tell the labels apart best, by the G statistic."""
-    partial = sample.mapInArrow(_count_documents, "bucket int, toxic bigint, clean bigint")
-    counts = materialize(partial.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    toxic_share = sample.agg(F.avg("label")).first()[0]
-    documents = F.col("toxic") + F.col("clean")
-    surprise = sum(
-        F.zeroifnull(F.col(label) * F.log(F.col(label) / (documents * share)))
-        for label, share in (("toxic", toxic_share), ("clean", 1 - toxic_share))
-    )
-    telling = counts.orderBy(surprise.desc(), "bucket").limit(TELLING_TERMS)
-    frequent = counts.orderBy(documents.desc(), "bucket").limit(FREQUENT_TERMS)
-    return pa.array(sorted({row.bucket for row in telling.union(frequent).collect()}), pa.int32())
+    bias = descent.bias[0] + np.log(min(rows_per_label / sizes[0], 1) / min(rows_per_label / sizes[1], 1))
+    parameters = np.ascontiguousarray(descent.state[:, 0].T)
+    return FactorizationMachine(pa.array(descent.buckets), bias, parameters[0], parameters[1:])
+
+
+def _shards(sample: DataFrame, count: int) -> DataFrame:
+    """The terms of the texts, with a partition for each shard. Only a text and its label decide where it goes."""
+
+    def sparse_rows(texts: pa.Array) -> pa.StructArray:
+        owners, *columns = _terms(texts)
+        buckets, values = (list_array(column, owners, len(texts)) for column in columns)
+        return struct_array(buckets=buckets, values=values)
+
+    row = from_text(sparse_rows, "struct<buckets: array<int>, values: array<float>>").alias("row")
+    rows = sample.select(F.xxhash64("text", "label").alias("order"), "label", row).select("order", "label", "row.*")
+    return rows.repartitionById(count, F.pmod("order", F.lit(count)).cast("int"))
+
+
+def _start(shards: DataFrame, bias: float, rank: int) -> _Descent:
+    """Zero weights and small random factors for all buckets of the shards."""
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _BUCKET_BITS, np.int64)
+        for batch in batches:
+            counts += np.bincount(_flat(batch["buckets"]), minlength=len(counts))
+        yield pa.record_batch({"bucket": np.flatnonzero(counts).astype(np.int32), "texts": counts[counts > 0]})
+
+    found = shards.select("buckets").mapInArrow(count_texts, "bucket int, texts bigint").toArrow()
+    buckets, rows, holders = np.unique(found["bucket"].to_numpy(), return_inverse=True, return_counts=True)
+    texts = np.bincount(rows, found["texts"].to_numpy())
+    state = np.zeros((len(buckets), 2, 1 + rank), np.float32)
+    state[:, 0, 1:] = np.random.default_rng(0).normal(0, 0.1, (len(buckets), rank))
+    state[:, 1] = 1e-8 + np.outer(1 / np.square(texts), [_WEIGHT_DAMPING] + [_FACTOR_DAMPING] * rank)
+    return _Descent(buckets, (1 / holders).astype(np.float32), np.array([bias, 1e-4]), state)
+
+
+def _averaged(descent: _Descent, shards: DataFrame, steps: int, batch_rows: int, seed: int) -> _Descent:
+    """Advance on every shard in a task of its own, then average each bucket over the shards that have it."""
+    shared = shards.sparkSession.sparkContext.broadcast(descent)
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            shard = pa.Table.from_batches(batches).sort_by("order")
+            own = shared.value.advance(shard, steps, batch_rows, np.random.default_rng(seed))
+            arrays = {name: [getattr(own, name).tobytes()] for name in ("buckets", "bias", "state")}
+            yield pa.record_batch({"order": [shard["order"][0].as_py()], **arrays})
+
+    results = sorted(shards.mapInArrow(advance, "order bigint, buckets binary, bias binary, state binary").collect())
+    shared.destroy()
+    state = np.zeros_like(descent.state)
+    for result in results:
+        rows = np.searchsorted(descent.buckets, np.frombuffer(result.buckets, np.int32))
+        state[rows] += np.frombuffer(result.state, np.float32).reshape(-1, *state.shape[1:])
+    bias = np.mean([np.frombuffer(result.bias) for result in results], axis=0)
+    return _Descent(descent.buckets, descent.shares, bias, state * descent.shares[:, None, None])
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
