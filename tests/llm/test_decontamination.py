@@ -86,6 +86,23 @@ def test_only_quoting_documents_are_removed(spark, benchmark, block_bytes):
     assert_rows(kept.select("doc_id", "text"), [row for row in DOCUMENTS if not _findings(row[1])[1]])
 
 
+def test_only_one_block_of_a_large_benchmark_is_collected(spark, monkeypatch):
+    generator, block_bytes, collected = random.Random(1), 8_000, []
+    items = [(number, " ".join(prose(generator, 15))) for number in range(400)]
+    docs, large = documents(spark, items), small_table(spark, items, "item_id bigint, text string")
+    to_arrow = type(large).toArrow
+
+    def recorded(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(large), "toArrow", recorded)
+    found = find_contamination(docs, large, block_bytes=block_bytes)
+    assert_rows(found.select("doc_id", "matches.item_id"), [(number, [str(number)]) for number, _ in items])
+    assert sum(table.nbytes for table in collected) < 2 * block_bytes
+    assert "BroadcastNestedLoopJoin" not in physical_plan(found)
+
+
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
     assert decontaminate(documents(spark, DOCUMENTS), benchmark.limit(0)).count() == len(DOCUMENTS)

@@ -2,12 +2,13 @@
 
 Each task cuts its documents into shards, sorts a shard's suffixes and binary-searches every benchmark suffix in
 them. The corpus is never shuffled: the benchmark travels to it, in blocks of bounded size with one scan each.
+Only the first block is sent with the tasks' code; all others stay in Spark, and a task holds one at a time.
 Words are compared exactly, not by hash. A word is a run of ASCII letters, digits and non-ASCII characters, with
 A-Z lower-cased.
 """
 
 import math
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import covered, list_array, owners_of, portions, ranges, run_starts, struct_array
-from tillwise.llm.batches import from_text, whole_text
+from tillwise.llm.batches import arrow_schema, from_text, text_slices, whole_text
 from tillwise.llm.suffix_array import BREAK, SuffixArray
 from tillwise.llm.words import ALPHANUMERIC, Words
 from tillwise.operators.joins import broadcast_if_small
+from tillwise.sources.workspace import materialize
 
 MIN_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -47,11 +49,11 @@ def find_contamination(
     A null or wordless text neither matches nor is matched. Repeated items count once, and an item with a null
     id matches like any other. Other columns are ignored.
     """
-    first, *later = _searches(benchmark, min_words, block_bytes)
-    if not later:
+    first, later = _blocks(benchmark, min_words, block_bytes)
+    if later is None:
         return _scan(docs, first).drop("digest")
     lists = ("hit_words", "matches")
-    further = _quoting(docs, later).groupBy("digest")
+    further = _quoting(docs, later, min_words).groupBy("digest")
     further = further.agg(*[F.collect_set(name).alias(f"more_{name}") for name in lists])
     merged = [F.array_union(name, F.coalesce(F.flatten(f"more_{name}"), name)) for name in lists]
     return _scan(docs, first).join(further, "digest", "left").select(
@@ -63,11 +65,11 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    first, *later = _searches(benchmark, min_words, block_bytes)
+    first, later = _blocks(benchmark, min_words, block_bytes)
     kept = docs.where(F.size(first["matches"]) == 0)
-    if not later:
+    if later is None:
         return kept
-    affected = broadcast_if_small(_quoting(docs, later).select("digest").distinct())
+    affected = broadcast_if_small(_quoting(docs, later, min_words).select("digest").distinct())
     return kept.join(affected, F.md5(whole_text()) == affected["digest"], "left_anti")
 
 
@@ -77,24 +79,49 @@ def _scan(docs: DataFrame, search: Column) -> DataFrame:
     return found.select("doc_id", "digest", "found.*")
 
 
-def _quoting(docs: DataFrame, searches: list[Column]) -> DataFrame:
-    """The rows of each scan that have a match. As a plain filter, this would make Spark search them twice."""
-    rows = reduce(DataFrame.union, [_scan(docs, search) for search in searches])
-    return rows.select(F.inline(F.when(F.size("matches") > 0, F.array(F.struct(*rows.columns)))))
-
-
-def _searches(benchmark: DataFrame, min_words: int, block_bytes: int) -> list[Column]:
-    """For each block of the benchmark, a column with what the column `text` quotes of it."""
+def _quoting(docs: DataFrame, blocks: DataFrame, min_words: int) -> DataFrame:
+    """The digest and findings of each text for each of the blocks that it quotes."""
+    shard_columns, columns = "shard array<struct<digest: string, text: string>>", f"digest string, found {_FINDINGS}"
+    shard_schema, schema = arrow_schema(shard_columns), arrow_schema(columns)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], SHARD_BYTES):
+                shard = batch[rows].to_struct_array()
+                yield pa.record_batch({"shard": pa.ListArray.from_arrays([0, len(shard)], shard)}).cast(shard_schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = suffixes = None
+        for batch in batches:
+            for shard, block, items in zip(batch["shard"], batch["block"].to_pylist(), batch["items"]):
+                if block != held:
+                    held, suffixes = block, _TestSuffixes(pa.Table.from_struct_array(items.values), min_words)
+                digests, texts = shard.values.flatten()
+                found = suffixes.search(texts)
+                quotes = pc.greater(found.field("matches").value_lengths(), 0)
+                yield pa.record_batch({"digest": digests, "found": found}).cast(schema).filter(quotes)
+
+    texts = docs.select(F.md5(whole_text()).alias("digest"), whole_text().alias("text"))
+    # The hint pairs partitions where they are; a broadcast would gather all blocks in one process.
+    pairs = texts.mapInArrow(cut, shard_columns).crossJoin(blocks.hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(search, columns).select("digest", "found.*")
+
+
+def _blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> tuple[Column, DataFrame | None]:
+    """A column with what the column `text` quotes of the first block, and any others as a row and partition each."""
     if min_words < 1:
         raise ValueError("a match needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text")).distinct()
     size = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()[0]
-    blocks, searches = max(1, math.ceil(size / block_bytes)), []
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).toArrow()
-        search = _TestSuffixes(block.sort_by([("item_id", "ascending"), ("text", "ascending")]), min_words).search
-        searches.append(from_text(search, _FINDINGS, max_bytes=SHARD_BYTES))
-    return searches
+    count = max(1, math.ceil(size / block_bytes))
+    block = F.pmod(F.xxhash64("item_id", "text"), count).cast("int")
+    search = _TestSuffixes(items.where(block == 0).toArrow(), min_words).search
+    first = from_text(search, _FINDINGS, max_bytes=SHARD_BYTES)
+    if count == 1:
+        return first, None
+    later = items.where(block > 0).groupBy(block.alias("block"))
+    later = later.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    return first, materialize(later.repartitionById(count - 1, F.col("block") - 1))
 
 
 class _Tokens:
@@ -116,6 +143,7 @@ class _TestSuffixes:
     """The suffixes of one block of benchmark items that are long enough to begin a match."""
 
     def __init__(self, items: pa.Table, min_words: int):
+        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words = Words.of(pc.ascii_lower(items["text"].combine_chunks()), ALPHANUMERIC)
         self.item_ids = items["item_id"].combine_chunks()
         self.vocabulary = words.spellings().unique()
