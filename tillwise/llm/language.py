@@ -239,8 +239,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, with all their columns, whose language scores at least `min_score`.
 
-    That rejects texts without letters, texts in scripts that were not learned and texts with no main language.
-    A model that has learned no language can judge only the first of these.
+    That rejects texts without letters and texts almost wholly in scripts that were not learned. The score only
+    compares the learned languages with each other, so gibberish or another language in a learned script passes, as
+    does a mixed text whose largest language holds a large enough share. A model that has learned no language
+    rejects only texts without letters.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
