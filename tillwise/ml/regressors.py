@@ -1,11 +1,14 @@
-"""Squared-error regressors from MLlib. Each predictor adds `prediction`."""
+"""Squared-error regressors. Each predictor adds `prediction`."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 
-from tillwise.ml.examples import Predictor
+from tillwise.ml.bagging import grow_forests
+from tillwise.ml.examples import Predictor, without_each
+from tillwise.ml.trees import Bins, Ensemble
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,16 @@ class RegressionTree:
         return estimator.fit(examples).transform
 
 
+@dataclass(frozen=True)
+class ForestMean:
+    """A fitted random forest."""
+
+    forest: Ensemble
+
+    def __call__(self, examples: DataFrame) -> DataFrame:
+        return examples.withColumn("prediction", self.forest.total() / len(self.forest.trees))
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """The mean of trees grown on bootstrap samples, trying `split_features` features (or all) per split.
@@ -44,13 +57,18 @@ class RandomForest:
     min_leaf: int = 1
     split_features: int | None = None
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.min_leaf) < 1 or min(self.max_depth, self.split_features or 0) < 0:
+            raise ValueError(f"trees and min_leaf must be positive, and no setting negative: {self}")
+
     def fit(self, examples: DataFrame) -> Predictor:
         """Learn from all given examples."""
-        estimator = RandomForestRegressor(
-            numTrees=self.trees,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy=str(self.split_features or "all"),
-            maxDepth=self.max_depth,
-            seed=0,
-        )
-        return estimator.fit(examples).transform
+        return self.fit_together([self], examples, [None])[0][0]
+
+    @staticmethod
+    def fit_together(
+        learners: Sequence["RandomForest"], examples: DataFrame, left_out: Sequence[int | None]
+    ) -> list[list[Predictor]]:
+        """Fit each forest without each of the folds, all in one pass per level."""
+        forests = grow_forests(learners, examples, without_each(examples, left_out, Bins.learn))
+        return [list(map(ForestMean, by_fold)) for by_fold in forests]
