@@ -11,6 +11,7 @@ from tests.support import to_frame
 from tillwise.ml import bagging, search, trees
 from tillwise.ml.examples import as_examples, laid_out
 from tillwise.ml.regressors import ForestMean, RandomForest
+from tillwise.plans.fares import pricing
 from tillwise.sources.workspace import small_table
 
 
@@ -91,3 +92,18 @@ def test_a_forest_search_grows_each_different_tree_once_and_all_in_the_same_pass
     ((alone,),) = RandomForest.fit_together([candidates[2]], tampered, [1])
     errors = dict(search.rmse(alone(examples), ["fold"]).collect())
     assert [errors[0], errors[1]] == pytest.approx([trials[2].fit_scores[1], trials[2].fold_scores[1]])
+
+
+@pytest.fixture(scope="module")
+def price_data(examples) -> pricing.PriceData:
+    fares = pricing.with_split(examples.withColumns({"fare_id": F.col("id"), "price": F.col("y")}))
+    return pricing.PriceData(fares, fares.where(F.col("split") == "train"), [])
+
+
+def test_comparing_price_models_grows_forests_once_for_the_search_and_once_for_the_winner(price_data):
+    spaces = pricing.search_spaces(forest_depth=1)
+    with _calls(bagging, "grow") as growings:
+        (forest,) = pricing.compare_models(price_data, {"forest": spaces["forest"]}).collect()
+    searched, refitted = (len(growths) for _, _, growths, _ in growings)
+    assert searched == 125 * 6 * 2 and refitted in (100, 125)
+    assert forest.chosen and forest.test_r2 > 0
