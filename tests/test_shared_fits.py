@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import to_frame
 from tillwise.ml import bagging, search, trees
-from tillwise.ml.examples import as_examples, laid_out
+from tillwise.ml.examples import as_examples, laid_out, sorted_by_features
 from tillwise.ml.regressors import ForestMean, RandomForest
 from tillwise.plans.fares import pricing
 from tillwise.sources.workspace import small_table
@@ -107,3 +107,18 @@ def test_comparing_price_models_grows_forests_once_for_the_search_and_once_for_t
     searched, refitted = (len(growths) for _, _, growths, _ in growings)
     assert searched == 125 * 6 * 2 and refitted in (100, 125)
     assert forest.chosen and forest.test_r2 > 0
+
+
+def test_forests_are_scored_on_sorted_examples_with_the_same_errors(price_data):
+    space = search.SearchSpace(RandomForest, {"max_depth": (2,), "trees": (3,)})
+    with _calls(search, "sorted_by_features") as sortings:
+        scores = to_frame(pricing.search_scores(price_data, {"forest": space})).sort_values("fold")
+    (unsorted,) = search.cross_validate(space.grid(), price_data.train, 2, search.rmse)
+    assert len(sortings) == 1
+    assert [*scores.fit_rmse, *scores.held_out_rmse] == pytest.approx(unsorted.fit_scores + unsorted.fold_scores)
+
+
+def test_sorting_spreads_equal_examples_over_the_tasks(spark):
+    equal = as_examples(spark.range(3_000, numPartitions=3), {"constant": F.lit(1)}, "id")
+    sizes = to_frame(sorted_by_features(equal).select(F.spark_partition_id().alias("task"))).task.value_counts()
+    assert sizes.sum() == 3_000 and sizes.max() < 1_500

@@ -82,6 +82,11 @@ class PriceData:
         train = examples.where(is_train).withColumn("fold", random_fold(["fare_id"], FOLDS, SEED))
         return cls(examples, laid_out(train.drop("split", "price"), ["fare_id"]), scores)
 
+    def trials(self, candidates: Sequence[Learner]) -> list[Trial]:
+        """Cross-validate the candidates on the train fares by root mean squared error."""
+        has_forests = any(isinstance(candidate, RandomForest) for candidate in candidates)
+        return search.cross_validate(candidates, self.train, FOLDS, search.rmse, score_sorted=has_forests)
+
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -95,7 +100,7 @@ class PriceModel:
     def tune(cls, space: SearchSpace, data: PriceData) -> "PriceModel":
         """Cross-validate the candidates by root mean squared error, if there are several, and refit the best."""
         candidates = space.grid()
-        trials = search.cross_validate(candidates, data.train, FOLDS, search.rmse) if len(candidates) > 1 else []
+        trials = data.trials(candidates) if len(candidates) > 1 else []
         learner = search.best_trial(trials, higher_is_better=False).learner if trials else candidates[0]
         return cls(learner, learner.fit(data.train), trials)
 
@@ -132,7 +137,7 @@ def search_scores(data: PriceData, models: Mapping[str, SearchSpace]) -> DataFra
     spark, sizes = data.train.sparkSession, dict(data.train.groupBy("fold").count().collect())
 
     def scores(model: str) -> list[tuple]:
-        trials = search.cross_validate(models[model].grid(), data.train, FOLDS, search.rmse)
+        trials = data.trials(models[model].grid())
         best, rows = search.best_trial(trials, higher_is_better=False), []
         for trial, fold in product(trials, range(FOLDS)):
             candidate = "/".join(str(getattr(trial.learner, setting)) for setting in models[model].options)
