@@ -4,14 +4,20 @@ from contextlib import contextmanager
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests.support import to_frame
-from tillwise.ml import bagging, search, trees
+from tillwise.ml import bagging, boosting, classifiers, search, trees
+from tillwise.ml.classifiers import BoostedTrees, TreeOdds
 from tillwise.ml.examples import as_examples, laid_out, sorted_by_features
 from tillwise.ml.regressors import ForestMean, RandomForest
+from tillwise.ml.store import load_model, save_model
+from tillwise.plans.churn import models
+from tillwise.plans.churn.training import Encoding
 from tillwise.plans.fares import pricing
+from tillwise.sources.output import Output
 from tillwise.sources.workspace import small_table
 
 
@@ -50,12 +56,13 @@ def test_a_tree_summed_from_several_tasks_is_mllibs(examples, monkeypatch, colle
     assert _output(found, examples) == pytest.approx(_output(expected, examples), abs=1e-10)
 
 
+@pytest.mark.parametrize("subtract", [False, True])
 @pytest.mark.parametrize("split_features", [1, 3, 6])
-def test_each_node_takes_the_best_split_among_the_features_that_it_tries(split_features):
+def test_each_node_takes_the_best_split_among_the_features_that_it_tries(split_features, subtract):
     random, sizes = np.random.default_rng(0), np.array([9, 2, 32, 3, 2, 7])
     codes, counts = random.integers(0, sizes, (900, 6)).T.astype(np.uint8), random.integers(1, 4, 900)
     labels = codes.sum(axis=0) + random.normal(size=900)
-    growth, tree = trees.Growth(sizes, 1, 4, 25, split_features), trees.Tree.root(6)
+    growth, tree = trees.Growth(sizes, 1, 4, 25, split_features, subtract), trees.Tree.root(6)
 
     def error(*parts: np.ndarray) -> float:
         drawn = [labels[part].repeat(counts[part]) for part in parts]
@@ -122,3 +129,42 @@ def test_sorting_spreads_equal_examples_over_the_tasks(spark):
     equal = as_examples(spark.range(3_000, numPartitions=3), {"constant": F.lit(1)}, "id")
     sizes = to_frame(sorted_by_features(equal).select(F.spark_partition_id().alias("task"))).task.value_counts()
     assert sizes.sum() == 3_000 and sizes.max() < 1_500
+
+
+@pytest.fixture(scope="module")
+def classes(examples):
+    return examples.withColumn("label", (F.col("y") > 0.5).cast("double"))
+
+
+def test_boosters_fitted_together_are_mllibs_whose_saved_models_still_load(spark, classes, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    _, (_, found) = BoostedTrees.fit_together([BoostedTrees(2, 1), BoostedTrees(4, 3, 0.3)], classes, [None, 1])
+    mllib = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.3, minInstancesPerNode=20).fit(classes.where("fold = 0"))
+    assert found.trees.featureImportances.toArray() == pytest.approx(mllib.featureImportances.toArray())
+
+    output = Output(spark, str(tmp_path))
+    save_model(output, "model", {}, TreeOdds(mllib))
+    _, expected = load_model(output, "model")
+    assert _output(found, classes, "log_odds") == pytest.approx(_output(expected, classes, "log_odds"), abs=1e-10)
+
+
+def test_boosting_one_block_and_several_gives_the_same_model(classes):
+    one, several = (BoostedTrees(3, 2, feature_share=0.5).fit(rows) for rows in (classes.coalesce(1), classes))
+    assert _output(one, classes, "log_odds") == pytest.approx(_output(several, classes, "log_odds"), abs=1e-10)
+
+
+@pytest.fixture
+def churn_data(classes) -> models.ChurnData:
+    columns = {f"x{at}": F.col("x")[at] for at in range(6)}
+    split = F.lit(["train", "test", "predict"])[F.col("id") % 3]
+    rows = classes.withColumns({**columns, "split": split, "churn": F.col("label"), "fold": F.col("id") % 5})
+    return models.ChurnData(rows, Encoding(list(columns), {}), rows.where(F.col("split") == "train"))
+
+
+def test_a_search_and_its_winner_take_one_series_of_boosting_passes(churn_data):
+    spaces = {"boosting": search.SearchSpace(BoostedTrees, {"trees": (2,), "depth": (1, 2), "row_share": (0.8,)})}
+    with _calls(classifiers, "boost") as boostings:
+        winners = models.random_search(churn_data, {"boosting": 2}, 0, spaces)["winners"]
+        model = churn_data.fit(models.learner_of(*models.best_winner(winners)))
+    assert len(boostings) == 1
+    assert model.predictor.trees.as_lists() == model.learner.fit(churn_data.train).trees.as_lists()
