@@ -8,9 +8,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from tests.support import to_frame
-from tillwise.ml import bagging, boosting, classifiers, search, trees
-from tillwise.ml.classifiers import BoostedTrees, TreeOdds
+from tests import brute_force
+from tests.support import assert_rows, to_frame
+from tillwise.ml import bagging, boosting, classifiers, metrics, score_runs, search, trees
+from tillwise.ml.classifiers import BoostedTrees, GaussianBayes, TreeOdds
 from tillwise.ml.examples import as_examples, laid_out, sorted_by_features
 from tillwise.ml.regressors import ForestMean, RandomForest
 from tillwise.ml.store import load_model, save_model
@@ -168,3 +169,28 @@ def test_a_search_and_its_winner_take_one_series_of_boosting_passes(churn_data):
         model = churn_data.fit(models.learner_of(*models.best_winner(winners)))
     assert len(boostings) == 1
     assert model.predictor.trees.as_lists() == model.learner.fit(churn_data.train).trees.as_lists()
+
+
+def test_all_smoothings_share_one_aggregate_per_fold(classes):
+    candidates = [GaussianBayes(1e-9), GaussianBayes(1.0)]
+    with _calls(classifiers.Moments, "aggregate") as aggregates:
+        trials = search.cross_validate(candidates, classes, 2, search.auc)
+    assert len(aggregates) == 2
+    fitted = candidates[1].fit(classes.where("fold = 0"))
+    held_out = to_frame(fitted(classes.where("fold = 1")).select("label", "log_odds"))
+    assert trials[1].fold_scores[1] == pytest.approx(brute_force.auc(held_out.label, held_out.log_odds), abs=1e-12)
+
+
+def test_the_area_is_exact_across_runs_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(score_runs, "_SCORES_PER_MARK", 3)
+    monkeypatch.setattr(score_runs, "_MARKS_PER_SLICE", 4)
+    random = np.random.default_rng(0)
+    labels = random.integers(0, 2, 2_000)
+    scores = (labels + random.normal(size=2_000)).round(1).clip(0.5)
+    rows = [(None, *pair) for pair in zip(labels.tolist(), scores.tolist())] + [(None, None, 1.0), (None, 1, None)]
+    rows += [("extremes", 1, np.nan), ("extremes", 0, np.inf), ("extremes", 1, -0.0), ("extremes", 0, 0.0)]
+    rows += [("one class", 1, 0.5), ("no scores", 1, None)]
+    scored = small_table(spark, rows, "grp string, label int, score double").repartition(2)
+    expected = [(None, brute_force.auc(labels, scores)), ("extremes", 0.625), ("one class", None)]
+    assert_rows(metrics.roc_auc(scored, "label", "score", by=["grp"]), expected)
+    assert_rows(metrics.roc_auc(scored.where("grp = 'no scores'"), "label", "score"), [(None,)])
