@@ -194,3 +194,13 @@ def test_the_area_is_exact_across_runs_and_slices(spark, monkeypatch):
     expected = [(None, brute_force.auc(labels, scores)), ("extremes", 0.625), ("one class", None)]
     assert_rows(metrics.roc_auc(scored, "label", "score", by=["grp"]), expected)
     assert_rows(metrics.roc_auc(scored.where("grp = 'no scores'"), "label", "score"), [(None,)])
+
+
+def test_the_leaderboard_fits_all_boosters_on_all_folds_and_all_rows_in_one_series_of_passes(churn_data):
+    learners = {"shallow": BoostedTrees(2, 1), "deep": BoostedTrees(2, 2)}
+    with _calls(classifiers, "boost") as boostings:
+        board = to_frame(models.leaderboard(churn_data, learners)).set_index("model")
+    assert [(len(boosters), list(binnings)) for boosters, _, binnings in boostings] == [(2, [0, 1, 2, 3, 4, None])]
+    alone = learners["deep"].fit(churn_data.train)
+    test = to_frame(alone(churn_data.rows.where("split = 'test'")).select("churn", "log_odds"))
+    assert board.test_auc["deep"] == pytest.approx(brute_force.auc(test.churn, test.log_odds), abs=1e-12)
