@@ -204,3 +204,13 @@ def test_the_leaderboard_fits_all_boosters_on_all_folds_and_all_rows_in_one_seri
     alone = learners["deep"].fit(churn_data.train)
     test = to_frame(alone(churn_data.rows.where("split = 'test'")).select("churn", "log_odds"))
     assert board.test_auc["deep"] == pytest.approx(brute_force.auc(test.churn, test.log_odds), abs=1e-12)
+
+
+def test_shallow_forests_are_read_off_the_deepest(price_data):
+    with _calls(bagging, "grow") as growings:
+        errors = to_frame(pricing.errors_by_depth(price_data, (4, 2), forest_trees=5))
+    assert [[growth.max_depth for growth in growths.values()] for _, _, growths, _ in growings] == [[4] * 5]
+    alone = RandomForest(2, trees=5).fit(price_data.train)
+    expected = dict(search.rmse(alone(price_data.fares.where("split != 'test'")), ["split"]).collect())
+    found = errors.query("model == 'forest' and depth == 2").set_index("split").rmse.to_dict()
+    assert len(errors) == 8 and found == pytest.approx(expected)

@@ -5,7 +5,7 @@ import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import numpy as np
 from pyspark import StorageLevel, cloudpickle
@@ -38,17 +38,17 @@ def _bootstrap_samples(common: Bins, binnings: Mapping[int | None, Bins], block:
 def grow_forests(forests: Sequence, examples: DataFrame, binnings: Mapping[int | None, Bins]) -> list[list[Ensemble]]:
     """For each `RandomForest`, its trees without each of the folds that `binnings` has bins for.
 
-    A tree depends on its number and its forest's other settings, so a smaller forest is the start of a larger one.
+    A tree's random choices depend on its number alone, so a smaller or shallower forest is part of a larger one.
     """
 
     def growths(forest, left_out: int | None) -> dict[tuple, Growth]:
         sizes = binnings[left_out].sizes
-        rules = forest.max_depth, forest.min_leaf, min(forest.split_features or len(sizes), len(sizes))
-        return {(left_out, tree_no, *rules): Growth(sizes, tree_no, *rules) for tree_no in range(forest.trees)}
+        rules = forest.min_leaf, min(forest.split_features or len(sizes), len(sizes))
+        return {(left_out, no, *rules): Growth(sizes, no, forest.max_depth, *rules) for no in range(forest.trees)}
 
-    wanted = {}
+    wanted, deepest_last = {}, sorted(forests, key=attrgetter("max_depth"))
     for left_out in binnings:
-        of_fold = {key: growth for forest in forests for key, growth in growths(forest, left_out).items()}
+        of_fold = {key: growth for forest in deepest_last for key, growth in growths(forest, left_out).items()}
         wanted |= {key: of_fold[key] for key in sorted(of_fold, key=itemgetter(1))}
     common = Bins.common(list(binnings.values()))
     blocks = common.blocks(examples, similar_together=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -59,7 +59,7 @@ def grow_forests(forests: Sequence, examples: DataFrame, binnings: Mapping[int |
 
     def ensemble(forest, left_out: int | None) -> Ensemble:
         # Out of very few examples, a tree may draw none. It then has no vote.
-        trees = [grown[key] for key in growths(forest, left_out)]
+        trees = [grown[key].top(forest.max_depth) for key in growths(forest, left_out)]
         trees = [tree for tree in trees if not np.isnan(tree.value[0])] or trees
         return Ensemble(binnings[left_out], trees, [1.0] * len(trees))
 

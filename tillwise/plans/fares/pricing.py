@@ -8,7 +8,7 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import map_concurrently
+from tillwise.concurrency import map_concurrently, run_concurrently
 from tillwise.ml import search
 from tillwise.ml.examples import Learner, Predictor, as_examples, laid_out
 from tillwise.ml.features import FeatureScore, category_levels, one_hot, ordinal, score_features
@@ -119,17 +119,25 @@ def split_metrics(predictions: DataFrame, *splits: str) -> DataFrame:
 
 def errors_by_depth(data: PriceData, depths: Sequence[int], forest_trees: int) -> DataFrame:
     """Train and validation errors of a tree and of a forest, both with one-fare leaves, at each `depth`."""
-    names = list(regression_metrics("price", "predicted_price"))
-    learners = {"forest": partial(RandomForest, trees=forest_trees), "tree": RegressionTree}
+    spark, names = data.fares.sparkSession, list(regression_metrics("price", "predicted_price"))
+
+    def measure(kind: str, model: PriceModel) -> list[tuple]:
+        errors = split_metrics(model.predictions(data), "train", "validation")
+        return [(kind, model.learner.max_depth, *row) for row in errors.collect()]
+
+    def of_forests() -> list[list[tuple]]:
+        forests = [RandomForest(depth, forest_trees) for depth in depths]
+        fits = RandomForest.fit_together(forests, data.train, [None])
+        models = [PriceModel(forest, predictor, []) for forest, (predictor,) in zip(forests, fits)]
+        return map_concurrently(spark, partial(measure, "forest"), models)
 
-    def measure(task: tuple[str, int]) -> list[tuple]:
-        learner = learners[task[0]](task[1])
-        predictions = PriceModel(learner, learner.fit(data.train), []).predictions(data)
-        return [(*task, *row) for row in split_metrics(predictions, "train", "validation").collect()]
+    def of_trees() -> list[list[tuple]]:
+        trees = map(RegressionTree, depths)
+        return map_concurrently(spark, lambda tree: measure("tree", PriceModel(tree, tree.fit(data.train), [])), trees)
 
-    measured = map_concurrently(data.fares.sparkSession, measure, product(learners, depths))
+    measured = chain(*run_concurrently(spark, of_forests, of_trees))
     columns = ", ".join(["model string, depth int, split string", *[f"{name} double" for name in names]])
-    return small_table(data.fares.sparkSession, chain.from_iterable(measured), columns)
+    return small_table(spark, chain.from_iterable(measured), columns)
 
 
 def search_scores(data: PriceData, models: Mapping[str, SearchSpace]) -> DataFrame:
