@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, to_frame
-from tillwise.ml import bagging, boosting, classifiers, metrics, score_runs, search, trees
+from tillwise.ml import bagging, boosting, classifiers, metrics, neural, score_runs, search, trees
 from tillwise.ml.classifiers import BoostedTrees, GaussianBayes, TreeOdds
 from tillwise.ml.examples import as_examples, laid_out, sorted_by_features
-from tillwise.ml.regressors import ForestMean, RandomForest
+from tillwise.ml.regressors import ForestMean, RandomForest, RegressionTree
 from tillwise.ml.store import load_model, save_model
 from tillwise.plans.churn import models
 from tillwise.plans.churn.training import Encoding
@@ -126,6 +126,77 @@ def test_forests_are_scored_on_sorted_examples_with_the_same_errors(price_data):
     assert [*scores.fit_rmse, *scores.held_out_rmse] == pytest.approx(unsorted.fit_scores + unsorted.fold_scores)
 
 
+def test_a_tree_search_gives_the_errors_of_separate_fits_without_making_them(examples, monkeypatch):
+    monkeypatch.setattr(trees, "_COLLECTED_BINS", 100_000)
+    # Sums of whole numbers are exact, so even the many ties between splits of small nodes must fall alike.
+    priced = examples.withColumn("label", F.round(F.col("y") * 1_000))
+    candidates = search.SearchSpace(RegressionTree, {"max_depth": (14, 15), "min_leaf": (1, 5)}).grid()
+    with _calls(DecisionTreeRegressor, "fit") as separate_fits:
+        trials = search.cross_validate(candidates, priced, 2, search.rmse)
+    assert not separate_fits
+    for trial in trials:
+        errors = dict(search.rmse(trial.learner.fit(priced.where("fold = 0"))(priced), ["fold"]).collect())
+        assert [trial.fit_scores[1], trial.fold_scores[1]] == pytest.approx([errors[0], errors[1]], rel=1e-12)
+
+
+@pytest.mark.parametrize("feature, label", [(1.0, None), (1.0, np.inf), (np.nan, 1.0), (-np.inf, 1.0)])
+def test_trees_fitted_together_refuse_values_that_are_not_finite(spark, feature, label):
+    rows = small_table(spark, [(0.0, 0.0), (feature, label)], "x double, y double")
+    with pytest.raises(Exception, match="finite labels and features"):
+        RegressionTree.fit_together([RegressionTree(1)], as_examples(rows, {"x": F.col("x")}, "y"), [None])
+
+
+@pytest.mark.parametrize("collected_bins", [0, 10**9])
+def test_a_level_split_in_slices_equals_one_split_at_once(examples, monkeypatch, collected_bins):
+    learner = RandomForest(5, trees=2, min_leaf=20, split_features=4)
+    expected = learner.fit(examples).forest
+    monkeypatch.setattr(trees, "_COLLECTED_BINS", collected_bins)
+    monkeypatch.setattr(trees, "_SLICE_NODES", 3)
+    for found, whole in zip(learner.fit(examples).forest.trees, expected.trees, strict=True):
+        assert found.questions == whole.questions and found.value == pytest.approx(whole.value)
+
+
+def test_trees_of_different_leaf_sizes_share_their_sums_until_they_part_ways(spark, examples, monkeypatch):
+    summed, draw = spark.sparkContext.accumulator(0), bagging._bootstrap_samples
+
+    def counted(common, binnings, block, keys):
+        summed.add(len(keys))
+        return draw(common, binnings, block, keys)
+
+    learners = [RandomForest(4, trees=2, min_leaf=min_leaf) for min_leaf in (1, 2, 150)]
+    alone = [_output(learner.fit(examples), examples) for learner in learners]
+    monkeypatch.setattr(bagging, "_bootstrap_samples", counted)
+    together = [_output(fit, examples) for (fit,) in RandomForest.fit_together(learners, examples, [None])]
+    blocks, levels, trees_per_forest = 3, 4, 2
+    assert summed.value < 2 * blocks * levels * trees_per_forest
+    assert np.array(together) == pytest.approx(np.array(alone)) and together[0] != pytest.approx(together[2])
+
+
+def test_all_forests_of_a_search_are_scored_by_one_query(examples):
+    candidates = [RandomForest(depth, count) for depth in (2, 3) for count in (2, 3)]
+    with _calls(search, "rmse") as scorings:
+        trials = search.cross_validate(candidates, examples, 2, search.rmse)
+    assert len(scorings) == 1
+    for trial, (alone,) in zip(trials, RandomForest.fit_together(candidates, examples, [0]), strict=True):
+        errors = dict(search.rmse(alone(examples), ["fold"]).collect())
+        assert [trial.fold_scores[0], trial.fit_scores[0]] == pytest.approx([errors[0], errors[1]])
+
+
+def test_bins_placed_by_a_sample_are_the_same_in_every_run(spark):
+    many = as_examples(spark.range(30_000, numPartitions=2), {"x": F.col("id")}, "id")
+    assert list(trees.Bins.learn(many).edges[0]) == list(trees.Bins.learn(many).edges[0])
+
+
+def test_more_passes_of_the_network_do_not_read_the_examples_more_often(spark, examples):
+    def rows_read(passes: int) -> int:
+        read = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda label: read.add(1) or label, "double")
+        neural.NeuralNetwork(hidden=(4,), passes=passes).fit(examples.withColumn("label", counted("label")))
+        return read.value
+
+    assert rows_read(1) == rows_read(3) > 0
+
+
 def test_sorting_spreads_equal_examples_over_the_tasks(spark):
     equal = as_examples(spark.range(3_000, numPartitions=3), {"constant": F.lit(1)}, "id")
     sizes = to_frame(sorted_by_features(equal).select(F.spark_partition_id().alias("task"))).task.value_counts()

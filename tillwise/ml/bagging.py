@@ -43,8 +43,10 @@ def grow_forests(forests: Sequence, examples: DataFrame, binnings: Mapping[int |
 
     def growths(forest, left_out: int | None) -> dict[tuple, Growth]:
         sizes = binnings[left_out].sizes
-        rules = forest.min_leaf, min(forest.split_features or len(sizes), len(sizes))
-        return {(left_out, no, *rules): Growth(sizes, no, forest.max_depth, *rules) for no in range(forest.trees)}
+        tried = min(forest.split_features or len(sizes), len(sizes))
+        growth = partial(Growth, sizes, max_depth=forest.max_depth, min_leaf=forest.min_leaf, split_features=tried)
+        families = [(left_out, no, tried) for no in range(forest.trees)]
+        return {(*family, forest.min_leaf): growth(no, family=family) for no, family in enumerate(families)}
 
     wanted, deepest_last = {}, sorted(forests, key=attrgetter("max_depth"))
     for left_out in binnings:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.ml.examples import Moments
+from tillwise.sources.workspace import materialize
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,6 +38,9 @@ _BLOCK_SIZE = 2_048
 # Adam's usual constants (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+# The matrix and the bias of each layer.
+_Layers = list[tuple[np.ndarray, np.ndarray]]
+
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
@@ -58,46 +62,67 @@ class _Network:
             parts += [random.uniform(-limit, limit, inputs * units), np.zeros(units)]
         return np.concatenate(parts)
 
-    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        """Views of the weights, one matrix per layer, whose last row is the bias."""
+    def layers(self, weights: np.ndarray) -> _Layers:
+        """Views of the weights."""
         views, start = [], 0
         for inputs, units in pairwise(self.widths):
-            views.append(weights[start : start + (inputs + 1) * units].reshape(inputs + 1, units))
-            start += views[-1].size
+            layer = weights[start : start + (inputs + 1) * units].reshape(inputs + 1, units)
+            views.append((layer[:-1], layer[-1]))
+            start += layer.size
         return views
 
-    def activations(self, layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
+    def activations(self, layers: _Layers, inputs: np.ndarray) -> list[np.ndarray]:
         """The inputs and what each layer makes of them."""
         values = [inputs]
-        for layer in layers:
-            linear = values[-1] @ layer[:-1] + layer[-1]
-            values.append(linear if layer is layers[-1] else np.maximum(linear, 0))
+        for matrix, bias in layers:
+            linear = values[-1].dot(matrix)
+            linear += bias
+            values.append(linear if len(values) == len(layers) else np.maximum(linear, 0, out=linear))
         return values
 
-    def gradient(self, weights: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, float]:
-        """The gradient of the mean squared error of a batch, whose last column is the label, and its summed error."""
-        layers, gradient = self.layers(weights), np.empty_like(weights)
+    def _backpropagate(self, layers: _Layers, slopes: _Layers, batch: np.ndarray) -> np.ndarray:
+        """Write the `gradient` into `slopes`, and return the error of each row."""
         *values, output = self.activations(layers, batch[:, :-1])
         errors = output - batch[:, -1:]
         upstream = errors * (2 / len(batch))
-        for layer, slopes, inputs in reversed(list(zip(layers, self.layers(gradient), values))):
-            slopes[:-1], slopes[-1] = inputs.T @ upstream, upstream.sum(axis=0)
-            upstream = (upstream @ layer[:-1].T) * (inputs > 0)
+        for (matrix, _), (of_matrix, of_bias), inputs in zip(layers[::-1], slopes[::-1], values[::-1]):
+            inputs.T.dot(upstream, out=of_matrix)
+            np.add.reduce(upstream, out=of_bias)
+            if inputs is not values[0]:
+                upstream = upstream.dot(matrix.T)
+                upstream *= inputs > 0
+        return errors
+
+    def gradient(self, weights: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, float]:
+        """The gradient of the mean squared error of a batch, whose last column is the label, and its summed error."""
+        gradient = np.empty_like(weights)
+        errors = self._backpropagate(self.layers(weights), self.layers(gradient), batch)
         return gradient, float(np.square(errors).sum())
 
     def train(self, state: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Run Adam through the rows. A state is the number of steps so far, the weights and both moments."""
-        steps = float(state[0])
-        weights, means, squares = state[1:].astype(np.float32).reshape(3, -1)
+        steps, numbers = float(state[0]), state[1:].astype(np.float32).reshape(3, -1)
+        # Steps are small and many, so all of them work in the same arrays.
+        (weights, means, squares), moments, changes = numbers, numbers[1:], np.empty_like(numbers[1:])
+        gradient, spare = changes
+        layers, slopes = self.layers(weights), self.layers(gradient)
         for start in range(0, len(rows), self.batch_size):
-            gradient, _ = self.gradient(weights, rows[start : start + self.batch_size])
+            self._backpropagate(layers, slopes, rows[start : start + self.batch_size])
             steps += 1
-            means += (1 - _MEAN_DECAY) * (gradient - means)
-            squares += (1 - _SQUARE_DECAY) * (gradient * gradient - squares)
+            np.square(gradient, out=spare)
+            changes -= moments
+            gradient *= 1 - _MEAN_DECAY
+            spare *= 1 - _SQUARE_DECAY
+            moments += changes
+
             step_size = self.rate * math.sqrt(1 - _SQUARE_DECAY**steps) / (1 - _MEAN_DECAY**steps)
-            weights -= step_size * means / (np.sqrt(squares) + _EPSILON)
+            step, spread = np.multiply(means, step_size, out=gradient), np.sqrt(squares, out=spare)
+            spread += _EPSILON
+            step /= spread
+            weights -= step
         # The moments of inactive units decay towards subnormal numbers, on which arithmetic is very slow.
         means[np.abs(means) < 1e-20] = 0
+        squares[squares < 1e-35] = 0
         return np.concatenate([[steps], weights, means, squares])
 
 
@@ -114,19 +139,22 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray
         yield np.concatenate(waiting)
 
 
+def _packed(size: int, centre: np.ndarray, scale: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """One row per chunk, with the bytes of its standardised values."""
+    for rows in _chunks(batches, size):
+        yield pa.record_batch({"chunk": [((rows - centre) / scale).astype(np.float32).tobytes()]})
+
+
 def _train_partition(
-    network: _Network,
-    state: np.ndarray,
-    centre: np.ndarray,
-    scale: np.ndarray,
-    seed: tuple[int, int],
-    batches: Iterator[pa.RecordBatch],
+    network: _Network, state: np.ndarray, seed: tuple[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's part of a pass: the state that it reaches, times its number of rows."""
     random, count = np.random.default_rng(seed), 0
-    for rows in _chunks(batches, _SHUFFLED_BATCHES * network.batch_size):
-        state = network.train(state, random.permutation((rows - centre) / scale).astype(np.float32))
-        count += len(rows)
+    for batch in batches:
+        for chunk in batch.column(0):
+            rows = np.frombuffer(chunk.as_py(), np.float32).reshape(-1, network.widths[0] + 1)
+            state = network.train(state, random.permutation(rows))
+            count += len(rows)
     total = count * state
     starts = range(0, len(total), _BLOCK_SIZE)
     yield pa.record_batch({"start": starts, "block": [total[start : start + _BLOCK_SIZE] for start in starts]})
@@ -180,13 +208,16 @@ class NeuralNetwork:
         moments = Moments.from_row(rows.agg(Moments.aggregate(array_to_vector("values"))).first()[0])
         scale = np.where(moments.variance > 0, np.sqrt(moments.variance), 1.0)
 
+        pack = partial(_packed, _SHUFFLED_BATCHES * self.batch_size, moments.mean, scale)
+        chunks = materialize(rows.mapInArrow(pack, "chunk binary"))
+
         network = _Network((len(scale) - 1, *self.hidden, 1), self.rate, self.batch_size)
         weights = network.starting_weights(self.seed)
         state = np.concatenate([[0.0], weights, np.zeros(2 * len(weights))])
         history = []
         for pass_no in range(1, self.passes + 1):
-            task = partial(_train_partition, network, state, moments.mean, scale, (self.seed, pass_no))
-            blocks = rows.mapInArrow(task, "start bigint, block array<double>")
+            task = partial(_train_partition, network, state, (self.seed, pass_no))
+            blocks = chunks.mapInArrow(task, "start bigint, block array<double>")
             sums = dict(blocks.groupBy("start").agg(Summarizer.sum(array_to_vector("block"))).collect())
             state = np.concatenate([sums[start].toArray() for start in sorted(sums)]) / moments.rows
             history.append(state[1 : 1 + len(weights)].copy())

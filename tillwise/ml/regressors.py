@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.ml.bagging import grow_forests
 from tillwise.ml.examples import Predictor, without_each
+from tillwise.ml.single_trees import grow_trees
 from tillwise.ml.trees import Bins, Ensemble
 
+_TREE_BINS = 64
+
 
 @dataclass(frozen=True)
 class LeastSquares:
@@ -27,23 +32,46 @@ class RegressionTree:
     max_depth: int
     min_leaf: int = 1
 
+    def __post_init__(self) -> None:
+        if self.min_leaf < 1 or self.max_depth < 0:
+            raise ValueError(f"min_leaf must be positive, and max_depth not negative: {self}")
+
     def fit(self, examples: DataFrame) -> Predictor:
         """Learn from all given examples."""
         estimator = DecisionTreeRegressor(
-            maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, maxBins=64, seed=0
+            maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, maxBins=_TREE_BINS, seed=0
         )
         return estimator.fit(examples).transform
 
+    @staticmethod
+    def fit_together(
+        learners: Sequence["RegressionTree"], examples: DataFrame, left_out: Sequence[int | None]
+    ) -> list[list[Predictor]]:
+        """Fit each tree without each of the folds, by the rules of `fit` but all in one pass per level.
+
+        Above 10,000 examples both place the bins by a sample, though not by the same one.
+        """
+        binnings = without_each(examples, left_out, partial(Bins.learn, most=_TREE_BINS))
+        return [list(map(ForestMean, by_fold)) for by_fold in grow_trees(learners, examples, binnings)]
+
 
 @dataclass(frozen=True)
 class ForestMean:
-    """A fitted random forest."""
+    """The mean of fitted trees: a random forest, or a single tree."""
 
     forest: Ensemble
 
     def __call__(self, examples: DataFrame) -> DataFrame:
         return examples.withColumn("prediction", self.forest.total() / len(self.forest.trees))
 
+    @staticmethod
+    def predict_together(predictors: Sequence["ForestMean"], examples: DataFrame) -> DataFrame:
+        """Each example once per `predictor_no`, with that forest's `prediction`, from one scan."""
+        forests = [predictor.forest for predictor in predictors]
+        totals = F.posexplode_outer(Ensemble.totals(forests)).alias("predictor_no", "prediction")
+        trees = F.lit([len(forest.trees) for forest in forests])[F.col("predictor_no")]
+        return examples.select("*", totals).withColumn("prediction", F.col("prediction") / trees)
+
 
 @dataclass(frozen=True)
 class RandomForest:
