@@ -60,6 +60,16 @@ def test_the_snapshots_scan_the_bookings_twice_and_parse_their_items_once(spark,
     assert "product_metadata" not in physical_plan(result)
 
 
+def test_the_shop_reports_share_one_scan_of_each_source(spark, odd_folder, monkeypatch):
+    steps = []
+    monkeypatch.setattr(shop, "materialize", lambda rows: steps.append(physical_plan(rows)) or materialize(rows))
+    monkeypatch.setattr(shop, "publish_pack", lambda output, reports: "".join(map(physical_plan, reports.values())))
+    reports = shop.shop_report_pack(spark, odd_folder)
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", "".join(steps) + reports)
+    assert sorted(scanned) == [shop.CLICKS, "shop_catalog_lines", shop.CUSTOMERS, shop.TRANSACTIONS]
+    assert not re.search(r"hashpartitioning\(.*booking_id", reports)
+
+
 @pytest.mark.parametrize("job", [fares.fare_price_sample, shop.product_popularity])
 def test_top_rows_are_cut_before_the_shuffle(spark, generated_folder, job):
     assert re.search(r"row_number\(\), \d+, Partial", physical_plan(job(spark, generated_folder)))

@@ -94,3 +94,13 @@ def test_the_pack_publishes_every_report_from_csv_exports(spark, odd_folder, tmp
     for name, count in counts.items():
         assert assert_matches_sql(spark.read.parquet(f"{tmp_path}/output/{name}"), odd_folder, name) == count
     assert read_frame(tmp_path / "output", "source_counts").table_name.nunique() == 4
+
+
+@pytest.mark.parametrize("tables", ["odd_folder", "empty_folder"])
+def test_the_pack_copes_with_nulls_copies_hot_sessions_and_empty_sources(spark, request, tmp_path, monkeypatch, tables):
+    folder = request.getfixturevalue(tables)
+    monkeypatch.setattr(jobs, "hot_key_splits", partial(hot_key_splits, rows_per_split=20))
+    for name, count in jobs.shop_report_pack(spark, folder, str(tmp_path)).collect():
+        assert assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), folder, name) == count
+    sizes = read_frame(tmp_path, "source_counts").groupby("table_name").row_count.max()
+    assert sizes.to_dict() == {name: len(read_frame(folder, name)) for name in sizes.index} and len(sizes) == 4

@@ -2,10 +2,10 @@
 
 The export repeats some events exactly, so reports count distinct event ids. That is their one large shuffle:
 it carries only the id and the columns to count by, and is balanced whatever those columns hold. Reports take
-`event_counts` or `search_counts` of their own grain or a finer one, so that several can share that shuffle.
+`event_counts` of their own grain or a finer one, so that several can share that shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
@@ -27,11 +27,27 @@ def metadata_fields(clicks: DataFrame) -> DataFrame:
 
 
 def event_counts(clicks: DataFrame, *grain: str) -> DataFrame:
-    """The number of distinct `events` per `event_name` and further click columns, or `event_month`."""
-    dated = clicks.withColumn("event_month", month_start("event_time"))
+    """The number of distinct `events` per `event_name` and further click columns, `event_month` or `event_year`."""
+    dated = with_event_year(clicks.withColumn("event_month", month_start("event_time")))
     return dated.groupBy("event_name", *grain).agg(F.count_distinct("event_id").alias("events"))
 
 
+def with_event_year(rows: DataFrame) -> DataFrame:
+    """Add the `event_year` of each row's `event_month`."""
+    return rows.withColumn("event_year", F.year("event_month"))
+
+
+def _is_search() -> Column:
+    return (F.col("event_name") == "SEARCH") & F.col("event_metadata").isNotNull()
+
+
+def keep_reported_metadata(clicks: DataFrame, keyword: str) -> DataFrame:
+    """All events, but with metadata only where a report reads it: in searches and in mentions of the keyword."""
+    flagged = with_keyword_flag(clicks, keyword)
+    reported = F.when(_is_search() | F.col("has_keyword"), F.col("event_metadata"))
+    return flagged.withColumn("event_metadata", reported).drop("has_keyword")
+
+
 def with_keyword_flag(clicks: DataFrame, keyword: str) -> DataFrame:
     """Add `has_keyword`: whether an event's metadata mentions the keyword."""
     return clicks.withColumn("has_keyword", F.col("event_metadata").contains(keyword))
@@ -60,15 +76,16 @@ def traffic_event_mix(counts: DataFrame) -> DataFrame:
 def events_same_period(counts: DataFrame, through_month: int) -> DataFrame:
     """Events per year and type, up to the same month of each year, from counts by `event_month`."""
     comparable = counts.where(F.month("event_month") <= through_month)
-    return rolled_up(comparable.withColumn("event_year", F.year("event_month")), "event_year")
+    return rolled_up(with_event_year(comparable), "event_year")
+
 
+def search_counts(counts: DataFrame) -> DataFrame:
+    """Search events per year and `search_text`, from counts by `event_metadata` and `event_year`.
 
-def search_counts(clicks: DataFrame) -> DataFrame:
-    """Distinct search events per year and `search_text`, which is the whole metadata text, unparsed."""
-    searches = clicks.where((F.col("event_name") == "SEARCH") & F.col("event_metadata").isNotNull())
-    return searches.groupBy(
-        F.col("event_metadata").alias("search_text"), F.year("event_time").alias("event_year")
-    ).agg(F.count_distinct("event_id").alias("searches"))
+    The search text is the whole metadata text, unparsed.
+    """
+    searches = rolled_up(counts.where(_is_search()), "event_metadata", "event_year")
+    return searches.drop("event_name").withColumnsRenamed({"event_metadata": "search_text", "events": "searches"})
 
 
 def top_searches(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -66,18 +66,25 @@ def sketched_event_reach(clicks: DataFrame, transactions: DataFrame, session_spl
 
 
 def checkout_rate(
-    activity: DataFrame, transactions: DataFrame, customers: DataFrame, session_splits: Mapping
+    activity: DataFrame,
+    transactions: DataFrame,
+    customers: DataFrame,
+    session_splits: Mapping,
+    *,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Booking events over add-to-cart events, by gender and by home location.
 
-    Every booking credits its customer with its session's events.
+    Every booking credits its customer with its session's events. Copies are dropped, unless the transactions are
+    already `deduplicated`.
     """
     steps = {"add_to_cart_events": "ADD_TO_CART", "booking_events": "BOOKING"}
     name = F.col("event_name")
     counts = [F.sum(F.when(name == steps[step], F.col("events"))).alias(step) for step in steps]
     sessions = activity.where(name.isin(*steps.values())).groupBy("session_id").agg(*counts)
     summed = [F.zeroifnull(F.sum(step)).alias(step) for step in steps]
-    bookings = unique_bookings(transactions, "session_id", "customer_id")
+    owners = ("session_id", "customer_id")
+    bookings = transactions.select("booking_id", *owners) if deduplicated else unique_bookings(transactions, *owners)
     credits = salted_join(bookings, sessions, ["session_id"], session_splits).groupBy("customer_id").agg(*summed)
     credited = customers.join(credits, "customer_id", "left")
     return (

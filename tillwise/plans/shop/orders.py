@@ -1,4 +1,8 @@
-"""Reports on the shop's bookings. All take the raw transactions, repeated rows included."""
+"""Reports on the shop's bookings. All take the raw transactions, repeated rows included.
+
+Those that count bookings drop the copies first. Several can share that shuffle: give them `unique_bookings` and say
+that the rows are `deduplicated`.
+"""
 
 from datetime import date
 
@@ -12,7 +16,7 @@ from tillwise.operators.reshaping import long_form
 from tillwise.plans.shop.bookings import is_successful, purchases, unique_bookings
 
 
-def orders_by_period(transactions: DataFrame, through_month: int) -> DataFrame:
+def orders_by_period(transactions: DataFrame, through_month: int, *, deduplicated: bool = False) -> DataFrame:
     """Successful bookings by month of the year, weekday and hour, and by year up to the same month of each."""
     time = F.col("created_at")
     periods = {
@@ -21,7 +25,8 @@ def orders_by_period(transactions: DataFrame, through_month: int) -> DataFrame:
         "weekday": weekday_name(F.weekday(time)),
         "hour": F.hour(time),
     }
-    bookings = unique_bookings(transactions.where(is_successful()), "created_at")
+    paid = transactions.where(is_successful())
+    bookings = paid if deduplicated else unique_bookings(paid, "created_at")
     return (
         long_form(bookings, periods, "grain", "string")
         .dropna()
@@ -50,29 +55,32 @@ def promo_seasonality(transactions: DataFrame) -> DataFrame:
     )
 
 
-def payment_mix(transactions: DataFrame) -> DataFrame:
+def payment_mix(transactions: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Shares of payment outcomes among all bookings, and of payment methods among the successful ones."""
     dimensions = {
         "payment_status": F.col("payment_status"),
         "payment_method": F.when(is_successful(), F.col("payment_method")),
     }
-    return value_counts(unique_bookings(transactions, *dimensions), dimensions, "bookings")
+    bookings = transactions if deduplicated else unique_bookings(transactions, *dimensions)
+    return value_counts(bookings, dimensions, "bookings")
 
 
-def promo_performance(transactions: DataFrame) -> DataFrame:
+def promo_performance(transactions: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Bookings and mean discount per promo code."""
-    promoted = unique_bookings(transactions.where(F.col("promo_code").isNotNull()), "promo_code", "promo_amount")
-    return promoted.groupBy("promo_code").agg(
+    promoted = transactions.where(F.col("promo_code").isNotNull())
+    bookings = promoted if deduplicated else unique_bookings(promoted, "promo_code", "promo_amount")
+    return bookings.groupBy("promo_code").agg(
         F.count("*").alias("bookings"), F.avg("promo_amount").alias("average_promo_amount")
     )
 
 
-def shipment_lead_time(transactions: DataFrame) -> DataFrame:
+def shipment_lead_time(transactions: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Bookings by the whole days from order to shipping deadline."""
+    count = F.count if deduplicated else F.count_distinct
     return (
         transactions.where(F.col("shipment_date_limit").isNotNull())
         .groupBy(whole_days("created_at", "shipment_date_limit").alias("lead_days"))
-        .agg(F.count_distinct("booking_id").alias("bookings"))
+        .agg(count("booking_id").alias("bookings"))
     )
 
 
