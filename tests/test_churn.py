@@ -73,6 +73,34 @@ def test_later_bookings_and_events_never_change_a_feature(spark, odd_folder):
     assert_rows(known_then.drop("churn"), rows_of(run_sql(odd_folder, in_hindsight)))
 
 
+def test_sessions_across_hours_with_copies_ties_reused_ids_and_nulls(spark, tmp_path, many_partitions):
+    before, after = datetime(2022, 1, 31, 22, 59, 59), datetime(2022, 1, 31, 23, 0, 1, 500_000)
+    # Made-up events, some of them damaged on purpose.
+    events = [
+        *[("e2", "long", "CLICK", before, "WEB")] * 3,
+        *[("e1", "long", "SCROLL", before, "MOBILE")] * 2,
+        ("e2", "long", "SEARCH", before, "WEB"),
+        ("e0", "long", "click", after, "APP"),
+        ("e2", "long", "CLICK", after, "WEB"),
+        ("e3", "long", "CLICK", datetime(2022, 2, 1), "WEB"),
+        ("e4", "long", "CLICK", None, "WEB"),
+        *[(None, "bare", "CLICK", before, None)] * 2,
+        ("e5", "bare", None, after, "WEB"),
+        ("e6", None, "CLICK", before, "WEB"),
+    ]
+    fields = ("event_id", "session_id", "event_name", "event_time", "traffic_source")
+    bookings = [
+        {"booking_id": f"b{customer}", "customer_id": customer, "session_id": session, "created_at": after}
+        for customer, session in enumerate(["long", "bare", None])
+    ]
+    tables = {"click_stream": [dict(zip(fields, event)) for event in events], "shop_transactions": bookings}
+    found = jobs.churn_session_features(spark, write_tables(tmp_path, tables))
+    assert_rows(
+        found.select("customer_id", "tot_time_spent", "fav_traffic_source", "tot_click", "tot_scroll", "tot_search"),
+        [(0, 2.5, "MOBILE", 2, 1, 1), (1, 2.5, None, 1, 0, 0), (2, 0.0, None, 0, 0, 0)],
+    )
+
+
 def test_splitting_hot_sessions_and_products_changes_no_feature(spark, odd_folder, many_partitions, monkeypatch):
     monkeypatch.setattr(features, "hot_key_splits", partial(hot_key_splits, rows_per_split=20))
     assert_matches_sql(jobs.churn_snapshots(spark, odd_folder), odd_folder, "churn_snapshots")

@@ -60,6 +60,13 @@ def test_the_snapshots_scan_the_bookings_twice_and_parse_their_items_once(spark,
     assert "product_metadata" not in physical_plan(result)
 
 
+def test_the_snapshots_shuffle_events_once_by_session_and_hour(spark, odd_folder):
+    plan = physical_plan(churn.churn_snapshots(spark, odd_folder))
+    ((columns, keys),) = re.findall(r"Exchange\nInput (.*event_id.*)\nArguments: hashpartitioning(.*)", plan)
+    assert re.findall(r"(\w+)#", keys) == ["session_id", features.PERIOD, "hour"]
+    assert "event_name" not in columns
+
+
 def test_the_shop_reports_share_one_scan_of_each_source(spark, odd_folder, monkeypatch):
     steps = []
     monkeypatch.setattr(shop, "materialize", lambda rows: steps.append(physical_plan(rows)) or materialize(rows))

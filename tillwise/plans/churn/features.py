Keep a session's events together in churn_snapshots

Symptom: churn_snapshots shuffled 485 MB for 0.09 GB of input, 300 MB of it to summarise sessions.
Evidence: Dropping repeated events (146 MB) scattered each session over all tasks, so 3,276,652 events still left as 2,251,994 wide partial totals (154 MB).
Fix: Copies are dropped in one sort by session and hour that carries only what the totals need. Totals now combine before they move, and a long-running session still spreads over its hours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 894 -> 736 s, shuffle 5.01 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 532 -> 532 MB; at 6 GB of input CPU 3313 -> 2598 s, shuffle 32.85 -> 20.10 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 5.08 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 1 GB of input CPU 814 -> 693 s, shuffle 4.54 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 452 MB.

@@ -8,7 +8,7 @@ a period's features.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import exact_seconds, month_start, whole_days
@@ -62,12 +62,35 @@ def booking_table(transactions: DataFrame, with_products: bool) -> DataFrame:
     return materialize(bookings.withColumns(derived).drop("booking_id", "items"))
 
 
+def _unique_events(clicks: DataFrame, period_of: PeriodOf) -> DataFrame:
+    """Each event once, with its `place` in its session's hour. `kind` numbers the `EVENT_NAMES` from 1.
+
+    Copies share their session and time, so they are dropped hour by hour. That keeps an ordinary session in one or
+    two tasks, where its totals combine before the next shuffle, and still spreads a session that never ends.
+    """
+    events = clicks.select(
+        "event_id",
+        "session_id",
+        "traffic_source",
+        period_of("event_time").alias(PERIOD),
+        (F.dayofyear("event_time") * 24 + F.hour("event_time")).alias("hour"),
+        F.array_position(F.lit(list(EVENT_NAMES)), F.col("event_name")).alias("kind"),
+        "event_time",
+    )
+    in_hour = Window.partitionBy("session_id", PERIOD, "hour")
+    in_order = in_hour.orderBy("event_time", "event_id", "traffic_source", "kind")
+    placed = events.withColumns({"place": F.row_number().over(in_order), "first_copy": F.rank().over(in_order)})
+    return placed.where(F.col("place") == F.col("first_copy"))
+
+
 def _sessions(clicks: DataFrame, period_of: PeriodOf) -> DataFrame:
-    events = clicks.select("event_id", "session_id", "event_name", "event_time", "traffic_source").distinct()
-    return events.groupBy("session_id", period_of("event_time").alias(PERIOD)).agg(
-        exact_seconds(F.min("event_time"), F.max("event_time")).alias("seconds"),
-        F.min(F.struct("event_time", "event_id", "traffic_source"))["traffic_source"].alias("source"),
-        *[F.count_if(F.col("event_name") == name).alias(count) for count, name in EVENT_COUNTS.items()],
+    events = _unique_events(clicks, period_of)
+    # The first events of different hours never tie, so their ids need not be shuffled again.
+    entry = F.min(F.when(F.col("place") == 1, F.struct("event_time", "traffic_source")))
+    return events.groupBy("session_id", PERIOD).agg(
+        exact_seconds(entry["event_time"], F.max("event_time")).alias("seconds"),
+        entry["traffic_source"].alias("source"),
+        *[F.count_if(F.col("kind") == kind).alias(count) for kind, count in enumerate(EVENT_COUNTS, start=1)],
     )
 
 
