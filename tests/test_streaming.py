@@ -1,12 +1,13 @@
 """Streaming tables across batches, restarts, failures and repeated deliveries."""
 
 import re
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, export_csv, physical_plan
+from tests.support import assert_matches_sql, assert_rows, export_csv, physical_plan, write_tables
 from tillwise.sources.tables import read_stream
 from tillwise.sources.workspace import small_table
 from tillwise.streaming import aggregates, jobs
@@ -93,6 +94,27 @@ def test_no_row_of_a_stream_passes_through_python(spark, odd_folder, aggregate,
     assert "StreamingDeduplicate" in plan and not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_the_session_summary_shuffles_no_event_names(spark, odd_folder):
+    summary = aggregates.session_summary(read_stream(spark, odd_folder, "click_stream", files_per_batch=1))
+    shuffled = re.findall(r"Exchange\nInput (.*)", physical_plan(summary))
+    assert len(shuffled) == 2 and not re.search("event_name|event_metadata", "".join(shuffled))
+
+
+def test_the_session_summary_counts_events_without_a_name_session_or_time(spark, tmp_path):
+    early, late = datetime(2022, 1, 1), datetime(2022, 1, 1, 0, 0, 1, 500_000)
+    # Made-up events, some of them damaged on purpose.
+    events = [
+        *[("e2", "s", "ADD_TO_CART", early, "WEB")] * 2,
+        ("e1", "s", None, early, None),
+        ("e3", "s", "booking", late, "WEB"),
+        *[("e4", None, "BOOKING", None, "MOBILE")] * 2,
+    ]
+    fields = ("event_id", "session_id", "event_name", "event_time", "traffic_source")
+    folder = write_tables(tmp_path, {"click_stream": [dict(zip(fields, event)) for event in events]})
+    expected = [("s", early, late, 1.5, 3, 1, 0, None), (None, None, None, None, 1, 0, 1, "MOBILE")]
+    assert_rows(jobs.stream_session_summary(spark, folder), expected)
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_folder, tmp_path):
     jobs.stream_experiment_monitor(spark, odd_folder, str(tmp_path))
     assert list(tmp_path.glob("*/progress/state/**/*.changelog"))

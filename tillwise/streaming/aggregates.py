@@ -19,15 +19,18 @@ def _once(rows: DataFrame, row_id: str, *columns: str) -> DataFrame:
 
 def session_summary(clicks: DataFrame) -> DataFrame:
     """Per session: first and last event, the time between, event counts, and the source of its earliest event."""
-    events = _once(clicks, "event_id", "session_id", "event_name", "event_time", "traffic_source")
+    # Every event is shuffled to the state of its id, and two flags travel lighter than its name.
+    name = F.col("event_name")
+    flagged = clicks.withColumns({"is_add_to_cart": name == "ADD_TO_CART", "is_booking": name == "BOOKING"})
+    events = _once(flagged, "event_id", "session_id", "is_add_to_cart", "is_booking", "event_time", "traffic_source")
     first, last = F.min("event_time"), F.max("event_time")
     return events.groupBy("session_id").agg(
         first.alias("first_event"),
         last.alias("last_event"),
         exact_seconds(first, last).cast("double").alias("duration_seconds"),
         F.count("*").alias("events"),
-        F.count_if(F.col("event_name") == "ADD_TO_CART").alias("add_to_cart_events"),
-        F.count_if(F.col("event_name") == "BOOKING").alias("booking_events"),
+        F.count_if("is_add_to_cart").alias("add_to_cart_events"),
+        F.count_if("is_booking").alias("booking_events"),
         F.min(F.struct("event_time", "event_id", "traffic_source"))["traffic_source"].alias("entry_source"),
     )
 
